@@ -164,3 +164,27 @@ def xmin_holders(sessions: DataFrame, polls: DataFrame) -> DataFrame:
     w = Window.partitionBy(*INSTANCE).orderBy(F.col("xmin_age").desc(), F.col("pid").asc())
     return aged.select(*INSTANCE, F.lit("session").alias("kind"), "pid", "usename", "state",
                        "xmin_age", F.row_number().over(w).cast("int").alias("rank"))
+
+
+def lock_wait_chains(pairs: DataFrame) -> DataFrame:
+    """For every waiting process, the root blockers reached through waits, and cycles.
+
+    ``pairs`` has ``host, snapshot_ts, blocked_pid, blocking_pid`` (the blocking-lock
+    pairs).  A root is a reached process that waits for nobody; ``depth`` is the length
+    of the shortest wait path to it.  A process that reaches only cycles gets one row
+    without a root.
+    """
+    from dbfleet.operators.graph import reachability
+
+    edges = pairs.select(*INSTANCE, F.col("blocked_pid").alias("src"),
+                         F.col("blocking_pid").alias("dst")).distinct()
+    closure = reachability(edges, INSTANCE)
+    waiters = edges.select(*INSTANCE, F.col("src").alias("pid")).distinct()
+    cyclic = closure.filter(F.col("src") == F.col("dst")).select(
+        *INSTANCE, F.col("src").alias("pid"), F.lit(True).alias("_cyc"))
+    roots = (closure.join(waiters.withColumnRenamed("pid", "dst"), [*INSTANCE, "dst"], "left_anti")
+             .select(*INSTANCE, F.col("src").alias("pid"), F.col("dst").alias("root_pid"), "depth"))
+    rows = waiters.join(roots, [*INSTANCE, "pid"], "left").join(cyclic, [*INSTANCE, "pid"], "left")
+    in_cycle = F.coalesce(F.col("_cyc"), F.lit(False)) | F.col("root_pid").isNull()
+    return rows.select(*INSTANCE, F.col("pid").cast("int"), F.col("root_pid").cast("int"),
+                       F.col("depth").cast("int"), in_cycle.alias("in_cycle"))

@@ -186,3 +186,14 @@ def database_throughput(databases: DataFrame) -> DataFrame:
     return d.select("host", "datname", "snapshot_ts", F.col("p_snapshot_ts").alias("prev_ts"), "seconds",
                     rate("xact_commit").alias("commits_per_s"), rate("xact_rollback").alias("rollbacks_per_s"),
                     rate("blks_read").alias("reads_per_s"), "reset")
+
+
+def merge_latest_state(current: DataFrame | None, batch: DataFrame) -> DataFrame:
+    """Upsert ``batch`` into a latest-state table: per host the greatest (snapshot_ts, poll_id) wins.
+
+    Rows equal to the stored one change nothing, so applying a batch twice gives the same table.
+    """
+    if current is None:
+        return batch
+    both = current.unionByName(batch.select(*current.columns)).distinct()
+    return latest_per_host(both, [F.col("snapshot_ts").desc(), F.col("poll_id").desc()])

@@ -272,3 +272,26 @@ def grantable_objects(relations: DataFrame) -> DataFrame:
         F.when(is_table, F.lit("TABLE")).otherwise(F.lit("VIEW")).alias("object_type"),
         F.when(is_table, F.lit("SELECT,INSERT,UPDATE,DELETE")).otherwise(F.lit("SELECT,INSERT"))
          .alias("privileges"))
+
+
+def partition_tree(relations: DataFrame) -> DataFrame:
+    """Every partitioned table's tree: the root and all descendants with level and size."""
+    from dbfleet.operators.graph import reachability
+
+    rel = drop_copies(relations.select(*DATABASE, "oid", "relname", "relkind", "relispartition",
+                                       "parent_oid", "total_bytes"), "relation_polls")
+    roots = rel.filter((F.col("relkind") == "p") & ~F.col("relispartition"))
+    edges = rel.filter(F.col("relispartition") & F.col("parent_oid").isNotNull()).select(
+        *DATABASE, F.col("parent_oid").alias("src"), F.col("oid").alias("dst"))
+    reached = reachability(edges, DATABASE, starts=roots.select(*DATABASE, F.col("oid").alias("src")))
+    members = reached.select(*DATABASE, F.col("src").alias("root_oid"), F.col("dst").alias("oid"),
+                             F.col("depth").alias("level")).unionByName(
+        roots.select(*DATABASE, F.col("oid").alias("root_oid"), "oid", F.lit(0).alias("level")))
+    # a relation belongs to one tree: the nearest root wins should two trees ever share it
+    w = Window.partitionBy(*DATABASE, "oid").orderBy("level", "root_oid")
+    members = members.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
+    names = roots.select(*DATABASE, F.col("oid").alias("root_oid"), F.col("relname").alias("root_name"))
+    return (members.join(names, [*DATABASE, "root_oid"])
+            .join(rel.select(*DATABASE, "oid", "relname", "relkind", "total_bytes"), [*DATABASE, "oid"])
+            .select(*DATABASE, "root_name", "oid", "relname", "relkind", F.col("level").cast("int"),
+                    "total_bytes"))
