@@ -197,3 +197,32 @@ def merge_latest_state(current: DataFrame | None, batch: DataFrame) -> DataFrame
         return batch
     both = current.unionByName(batch.select(*current.columns)).distinct()
     return latest_per_host(both, [F.col("snapshot_ts").desc(), F.col("poll_id").desc()])
+
+
+def node_transitions(probes: DataFrame, down_after: int = 3, up_after: int = 2) -> DataFrame:
+    """UP/DOWN transitions of each node from its connect probes in time order.
+
+    Every node starts UP.  Probes form runs of equal results; a failing run of at least
+    ``down_after`` probes always leaves the node DOWN and a good run of at least
+    ``up_after`` always leaves it UP, shorter runs change nothing.  So the state entering
+    a run is fixed by the last decisive run before it, and a decisive run whose result
+    differs from that state makes a transition at its ``down_after``-th (or
+    ``up_after``-th) probe.  Written with windows over each host's probes.
+    """
+    p = probes.select("host", "snapshot_ts", "poll_id", F.col("connect_ok").alias("ok")).distinct()
+    order = Window.partitionBy("host").orderBy("snapshot_ts", "poll_id")
+    p = p.withColumn("_change", F.when(F.lag("ok").over(order).eqNullSafe(F.col("ok")), 0).otherwise(1))
+    p = p.withColumn("_run", F.sum("_change").over(order.rowsBetween(Window.unboundedPreceding, 0)))
+    p = p.withColumn("_pos", F.row_number().over(Window.partitionBy("host", "_run").orderBy("snapshot_ts", "poll_id")))
+    runs = p.groupBy("host", "_run").agg(
+        F.first("ok").alias("ok"), F.count(F.lit(1)).alias("_len"),
+        F.max(F.when(~F.col("ok") & (F.col("_pos") == down_after), F.col("snapshot_ts"))).alias("_down_at"),
+        F.max(F.when(F.col("ok") & (F.col("_pos") == up_after), F.col("snapshot_ts"))).alias("_up_at"))
+    decisive = F.when(~F.col("ok") & (F.col("_len") >= down_after), F.lit("DOWN")) \
+        .when(F.col("ok") & (F.col("_len") >= up_after), F.lit("UP"))
+    runs = runs.withColumn("_ends", decisive)
+    before = Window.partitionBy("host").orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("_entering", F.coalesce(F.last("_ends", ignorenulls=True).over(before), F.lit("UP")))
+    moves = runs.filter(F.col("_ends").isNotNull() & (F.col("_ends") != F.col("_entering")))
+    return moves.select("host", F.when(F.col("_ends") == "DOWN", F.col("_down_at")).otherwise(F.col("_up_at"))
+                        .alias("snapshot_ts"), F.col("_ends").alias("state"))
