@@ -227,3 +227,29 @@ def updated_queue(rules: DataFrame, outcomes: DataFrame) -> DataFrame:
     return rules.join(done, "rule_id", "left").withColumn(
         "status", F.when(F.col("_done"), F.lit("DONE")).otherwise(F.col("status"))).drop("_done") \
         .select(*rules.columns)
+
+
+# Reference SQL (DuckDB dialect) for the role listings.
+
+USER_ROLES_SQL = """
+WITH e AS (SELECT host, snapshot_ts, rolname, unnest(member_of) AS parent FROM role_polls WHERE rolcanlogin),
+n AS (SELECT DISTINCT host, snapshot_ts, oid, rolname FROM role_polls),
+named AS (SELECT e.host, e.snapshot_ts, e.rolname AS username, n.rolname AS role_name
+          FROM e JOIN n ON e.host = n.host AND e.snapshot_ts = n.snapshot_ts AND e.parent = n.oid),
+users AS (SELECT DISTINCT host, snapshot_ts, rolname AS username FROM role_polls WHERE rolcanlogin)
+SELECT DISTINCT u.host, u.snapshot_ts, u.username, named.role_name
+FROM users u LEFT JOIN named ON u.host = named.host AND u.snapshot_ts = named.snapshot_ts
+                             AND u.username = named.username
+"""
+
+ROLE_MEMBERSHIPS_SQL = """
+WITH e AS (SELECT host, snapshot_ts, oid, unnest(member_of) AS parent FROM role_polls),
+n AS (SELECT DISTINCT host, snapshot_ts, oid, rolname FROM role_polls),
+names AS (SELECT e.host, e.snapshot_ts, e.oid, list_sort(list_distinct(list(n.rolname))) AS member_of_names
+          FROM e JOIN n ON e.host = n.host AND e.snapshot_ts = n.snapshot_ts AND e.parent = n.oid
+          GROUP BY e.host, e.snapshot_ts, e.oid)
+SELECT r.host, r.snapshot_ts, r.rolname, r.rolsuper, r.rolinherit, r.rolcreaterole, r.rolcreatedb,
+       r.rolcanlogin, r.rolreplication, r.rolconnlimit, r.rolvaliduntil,
+       coalesce(names.member_of_names, CAST([] AS VARCHAR[])) AS member_of_names
+FROM role_polls r LEFT JOIN names ON r.host = names.host AND r.snapshot_ts = names.snapshot_ts AND r.oid = names.oid
+"""

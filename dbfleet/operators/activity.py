@@ -188,3 +188,12 @@ def lock_wait_chains(pairs: DataFrame) -> DataFrame:
     in_cycle = F.coalesce(F.col("_cyc"), F.lit(False)) | F.col("root_pid").isNull()
     return rows.select(*INSTANCE, F.col("pid").cast("int"), F.col("root_pid").cast("int"),
                        F.col("depth").cast("int"), in_cycle.alias("in_cycle"))
+
+
+# Reference SQL (DuckDB dialect) for the lock waiters of every answered poll.
+LOCK_WAITER_COUNT_SQL = """
+WITH p AS (SELECT DISTINCT host, snapshot_ts FROM host_polls WHERE connect_ok),
+w AS (SELECT host, snapshot_ts, count(DISTINCT pid) AS n FROM lock_polls WHERE NOT granted GROUP BY host, snapshot_ts)
+SELECT p.host, p.snapshot_ts, CAST(coalesce(w.n, 0) AS BIGINT) AS waiters
+FROM p LEFT JOIN w ON p.host = w.host AND p.snapshot_ts = w.snapshot_ts
+"""

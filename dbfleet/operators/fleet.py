@@ -165,3 +165,13 @@ def collector_reports(polls: DataFrame, relations: DataFrame, databases: DataFra
 
 __all__ = ["health_scorecard", "settings_as_of", "size_history_samples", "collector_reports",
            "COLLECTOR_REPORTS", "SERVICE_DATABASES"]
+
+
+# Reference SQL (DuckDB dialect) for the settings in force at 2024-03-08 12:00:00.
+SETTINGS_AS_OF_SQL = """
+WITH s AS (SELECT DISTINCT host, snapshot_ts, name, setting, unit FROM setting_polls
+           WHERE snapshot_ts <= TIMESTAMP '2024-03-08 12:00:00'),
+l AS (SELECT host, max(snapshot_ts) AS ts FROM s GROUP BY host)
+SELECT s.host, s.name, s.setting, s.unit, s.snapshot_ts AS valid_from
+FROM s JOIN l ON s.host = l.host AND s.snapshot_ts = l.ts
+"""

@@ -125,7 +125,7 @@ def range_partitions(relations: DataFrame) -> tuple[DataFrame, DataFrame]:
     parents = rel.filter(F.col("relkind") == "p").select(
         *DATABASE, F.col("oid").alias("parent_oid"), F.col("schemaname").alias("parent_schema"),
         F.col("relname").alias("parent_name"))
-    children = rel.filter(F.col("partition_bound").rlike(RANGE_BOUND)).select(
+    children = rel.filter(F.col("relispartition") & F.col("partition_bound").rlike(RANGE_BOUND)).select(
         *DATABASE, "parent_oid", F.col("relname").alias("partition_name"),
         F.to_timestamp_ntz(F.regexp_extract("partition_bound", RANGE_BOUND, 1)).alias("lower_bound"),
         F.to_timestamp_ntz(F.regexp_extract("partition_bound", RANGE_BOUND, 2)).alias("upper_bound"))
@@ -184,3 +184,52 @@ def route_to_ranges(relations: DataFrame, databases: DataFrame) -> DataFrame:
     return hit.join(parents.drop("snapshot_ts"), scope).select(
         "host", "datname", F.concat_ws(".", "parent_schema", "parent_name").alias("parent"),
         F.col("_t").alias("snapshot_ts"), "partition_name")
+
+
+# Reference SQL (DuckDB dialect, fleet tables registered as views under their names) that
+# states what the reports above return; the tests compare the Spark jobs with it.
+
+BACKUP_SUMMARY_SQL = """
+WITH j AS (SELECT DISTINCT * FROM backup_jobs WHERE kind <> 'wal_archive')
+SELECT host, run_id, count(*) AS jobs,
+       count(*) FILTER (WHERE ok) AS ok_jobs,
+       count(*) FILTER (WHERE NOT ok) AS failed_jobs,
+       count(*) FILTER (WHERE ok IS NULL) AS killed_jobs,
+       sum(deleted_files) AS deleted_files, min(started_at) AS started_at, max(finished_at) AS finished_at
+FROM j GROUP BY host, run_id
+"""
+
+BACKUP_GENERATIONS_SQL = """
+WITH d AS (SELECT DISTINCT job_id, host, datname, started_at FROM backup_jobs WHERE kind = 'dump' AND ok),
+g AS (SELECT *, CAST(row_number() OVER (PARTITION BY host, datname ORDER BY started_at DESC, job_id DESC) AS INT)
+             AS generation FROM d)
+SELECT job_id, host, datname, started_at, generation, generation <= 3 AS keep FROM g
+"""
+
+BACKUP_PLAN_SQL = """
+WITH latest AS (SELECT host, max(snapshot_ts) AS ts FROM database_polls GROUP BY host),
+dbs AS (SELECT DISTINCT d.host, d.datname FROM database_polls d
+        JOIN latest l ON d.host = l.host AND d.snapshot_ts = l.ts
+        WHERE d.datname NOT IN ('postgres', 'powa', 'template0', 'template1')),
+fmt AS (SELECT host, datname, format FROM (
+          SELECT host, datname, format,
+                 row_number() OVER (PARTITION BY host, datname ORDER BY started_at DESC, job_id DESC) AS rn
+          FROM backup_jobs WHERE kind = 'dump') WHERE rn = 1)
+SELECT dbs.host, dbs.datname, coalesce(fmt.format, 'custom') AS format, CAST(3 AS INT) AS keep_days,
+       'all' AS schemas, fmt.format IS NOT NULL AS configured
+FROM dbs LEFT JOIN fmt ON dbs.host = fmt.host AND dbs.datname = fmt.datname
+"""
+
+PARTITION_RETENTION_SQL = r"""
+WITH latest AS (SELECT host, datname, max(snapshot_ts) AS ts FROM relation_polls GROUP BY host, datname),
+r AS (SELECT DISTINCT p.host, p.datname, p.oid, p.relname, p.relispartition, p.parent_oid, p.partition_bound
+      FROM relation_polls p JOIN latest l ON p.host = l.host AND p.datname = l.datname AND p.snapshot_ts = l.ts),
+parts AS (SELECT *, CAST(regexp_extract(partition_bound,
+                   '^FOR VALUES FROM \(''([^'']*)''\) TO \(''([^'']*)''\)$', 2) AS TIMESTAMP) AS upper_bound
+          FROM r WHERE relispartition
+            AND regexp_matches(partition_bound, '^FOR VALUES FROM \(''([^'']*)''\) TO \(''([^'']*)''\)$'))
+SELECT DISTINCT parts.host, parts.datname, par.relname AS parent, parts.relname AS partition_name,
+       parts.upper_bound, 'drop' AS action
+FROM parts LEFT JOIN r par ON par.host = parts.host AND par.datname = parts.datname AND par.oid = parts.parent_oid
+WHERE parts.upper_bound <= TIMESTAMP '2024-03-11 00:00:00' - INTERVAL 7 DAY
+"""

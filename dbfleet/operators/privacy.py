@@ -115,3 +115,13 @@ def password_reuse_check(requests: DataFrame, n: int = 10, per_user: bool = True
                                                            F.lit(False))
     return resets.select("request_id", "host", "username", "digest", accepted.alias("accepted"),
                          F.when(accepted, F.col("requested_at") + F.expr("INTERVAL 6 MONTH")).alias("valid_until"))
+
+
+# Reference SQL (DuckDB dialect) for the digest lookup.
+PASSWORD_HASH_LOOKUP_SQL = """
+WITH r AS (SELECT DISTINCT request_id, host, username, password, action FROM admin_requests
+           WHERE password IS NOT NULL),
+p AS (SELECT DISTINCT '\\x' || sha256(password) AS digest FROM r WHERE lower(trim(action)) = 'create_user')
+SELECT request_id, host, username, '\\x' || sha256(password) AS digest
+FROM r WHERE '\\x' || sha256(password) IN (SELECT digest FROM p)
+"""

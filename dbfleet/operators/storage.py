@@ -295,3 +295,15 @@ def partition_tree(relations: DataFrame) -> DataFrame:
             .join(rel.select(*DATABASE, "oid", "relname", "relkind", "total_bytes"), [*DATABASE, "oid"])
             .select(*DATABASE, "root_name", "oid", "relname", "relkind", F.col("level").cast("int"),
                     "total_bytes"))
+
+
+# Reference SQL (DuckDB dialect) for the per-database dead-row totals.
+DEAD_TUPLE_TOTAL_SQL = """
+WITH r AS (SELECT DISTINCT host, snapshot_ts, datname, oid, relkind, schemaname, n_dead_tup FROM relation_polls),
+u AS (SELECT *, relkind = 'r' AND schemaname NOT IN ('pg_catalog', 'information_schema')
+                AND NOT starts_with(schemaname, 'pg_toast') AS is_user FROM r)
+SELECT host, snapshot_ts, datname,
+       CAST(coalesce(sum(n_dead_tup) FILTER (WHERE is_user), 0) AS BIGINT) AS dead_rows,
+       count(*) FILTER (WHERE is_user) AS tables
+FROM u GROUP BY host, snapshot_ts, datname
+"""
