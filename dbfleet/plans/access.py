@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dbfleet.operators import access, admin, privacy
+from dbfleet.operators import storage as storage_ops
 from dbfleet.session import run_dir
 from dbfleet.sources import sinks
 from dbfleet.sources.fleet import read_table
@@ -165,3 +166,42 @@ def schema_role_templates(spark: SparkSession, root: str, out: str | None = None
 def poll_constraint_violations(spark: SparkSession, root: str) -> DataFrame:
     return admin.constraint_violations(_t(spark, root, "host_polls"), _t(spark, root, "database_polls"),
                                        _t(spark, root, "session_polls"), _t(spark, root, "rule_requests"))
+
+
+# ---------------------------------------------------------------- SQL surface
+
+# A relation report written purely in SQL against the registered functions.
+RELATION_SURFACE_SQL = """
+SELECT r.host, r.snapshot_ts, r.datname, r.schemaname, r.relname, r.relkind, r.total_bytes,
+       fleet_size_pretty(r.total_bytes) AS total_pretty,
+       fleet_relation_option(r.reloptions, 'fillfactor') AS fillfactor,
+       fleet_relation_option(r.reloptions, 'autovacuum_vacuum_threshold') AS vacuum_threshold,
+       g.privileges AS grantable_privileges
+FROM relation_polls r
+LEFT JOIN fleet_grantable_objects() g
+  ON g.host = r.host AND g.snapshot_ts = r.snapshot_ts AND g.datname = r.datname
+ AND g.schema_name = r.schemaname AND g.object_name = r.relname
+"""
+
+
+def register_sql_surface(spark: SparkSession, root: str) -> list[str]:
+    """Register the scalar functions, the fleet tables as views and the listing table functions."""
+    from dbfleet.functions import sql as fsql
+
+    names = fsql.register_scalar_functions(spark)
+    for table in ("relation_polls", "role_polls", "admin_requests"):
+        _t(spark, root, table).createOrReplaceTempView(table)
+    rel, roles = _t(spark, root, "relation_polls"), _t(spark, root, "role_polls")
+    names += fsql.register_table_functions(spark, {
+        "role_privileges": access.role_privileges(rel, roles),
+        "roles_with_grants": access.roles_with_grants(rel, roles),
+        "user_roles": access.user_roles(roles),
+        "grantable_objects": storage_ops.grantable_objects(rel),
+    })
+    return names
+
+
+def sql_function_surface(spark: SparkSession, root: str) -> DataFrame:
+    """Every relation snapshot with readable size, options and grantable privileges, all through SQL functions."""
+    register_sql_surface(spark, root)
+    return spark.sql(RELATION_SURFACE_SQL)
