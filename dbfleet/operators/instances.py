@@ -61,9 +61,9 @@ def latest_snapshot(df: DataFrame, partition: list[str], cut=None) -> DataFrame:
     """Rows of each partition's latest ``snapshot_ts`` (at or before ``cut`` if given)."""
     if cut is not None:
         df = df.filter(F.col("snapshot_ts") <= F.lit(cut).cast("timestamp_ntz"))
-    w = Window.partitionBy(*partition)
-    return (df.withColumn("_latest", F.max("snapshot_ts").over(w))
-            .filter(F.col("snapshot_ts") == F.col("_latest")).drop("_latest"))
+    # one row per partition key, joined back: no task ever holds a whole host's rows
+    latest = df.groupBy(*partition).agg(F.max("snapshot_ts").alias("snapshot_ts"))
+    return df.join(latest, [*partition, "snapshot_ts"], "left_semi")
 
 
 def config_advice(polls: DataFrame, settings: DataFrame) -> DataFrame:

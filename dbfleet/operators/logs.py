@@ -66,13 +66,20 @@ _SLOW = r"^duration: ([0-9]+(?:\.[0-9]+)?) ms  statement: (.*)$"
 
 
 def slow_statement_log(parsed: DataFrame, threshold_ms: float = 500) -> DataFrame:
-    """Statements logged with their duration, at or above the threshold."""
-    msg = F.col("message")
-    rows = parsed.filter(F.col("parsed") & msg.startswith("duration: ") & msg.rlike("(?s)" + _SLOW))
-    dur = F.regexp_extract(msg, "(?s)" + _SLOW, 1).cast("double")
-    stmt = F.regexp_extract(msg, "(?s)" + _SLOW, 2)
+    """Statements logged with their duration, at or above the threshold.
+
+    The message is matched once: duration and statement come out of one rewrite joined by
+    a separator, since every further reference to ``message`` would repeat the prefix parse
+    that produced it.
+    """
+    sep = "\u0001"
+    both = F.regexp_replace(F.col("message"), "(?s)" + _SLOW, "\u0002$1" + sep + "$2")
+    rows = parsed.filter(F.col("parsed")).select(
+        "line_id", "host", "log_time", "usename", "datname", F.split(both, sep, 2).alias("_p"))
+    rows = rows.filter(F.startswith(F.element_at("_p", 1), F.lit("\u0002")))
     rows = rows.select("line_id", "host", "log_time", "usename", "datname",
-                       dur.alias("duration_ms"), stmt.alias("statement"))
+                       F.substring(F.element_at("_p", 1), 2, 64).cast("double").alias("duration_ms"),
+                       F.element_at("_p", 2).alias("statement"))
     return rows.filter(F.col("duration_ms") >= threshold_ms).select(
         "line_id", "host", "log_time", "usename", "datname", "duration_ms",
         F.upper(F.split(F.col("statement"), " ", 2)[0]).alias("command"), "statement")

@@ -14,7 +14,7 @@ from dbfleet.operators import activity, alarms, fleet, instances, storage
 from dbfleet.session import run_dir
 from dbfleet.sources import sinks
 from dbfleet.sources.fleet import INSTANCE, read_table
-from dbfleet.sources.logs import parse_server_logs
+from dbfleet.sources.logs import ERROR_LEVELS, parse_server_logs
 
 AS_OF = "2024-03-11 00:00:00"
 SETTINGS_AS_OF = "2024-03-08 12:00:00"
@@ -36,10 +36,20 @@ def partition_tree(spark: SparkSession, root: str) -> DataFrame:
 def fleet_health_scorecard(spark: SparkSession, root: str) -> DataFrame:
     return fleet.health_scorecard(
         _t(spark, root, "host_polls"), _t(spark, root, "session_polls"), _t(spark, root, "setting_polls"),
-        _t(spark, root, "database_polls"), parse_server_logs(_t(spark, root, "server_logs")),
+        _t(spark, root, "database_polls"), _error_lines(spark, root),
         _t(spark, root, "backup_jobs"))
 
 
+def _error_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Parsed lines of the error levels only; raw lines without an error level are never parsed."""
+    raw = _t(spark, root, "server_logs")
+    cond = None
+    for level in ERROR_LEVELS:
+        c = F.col("value").contains(f"{level}:  ")
+        cond = c if cond is None else cond | c
+    return parse_server_logs(raw.filter(cond))
+
+
 def settings_as_of(spark: SparkSession, root: str, as_of: str = SETTINGS_AS_OF,
                    delay_seconds: int = 0) -> DataFrame:
     return fleet.settings_as_of(_t(spark, root, "setting_polls"), as_of, delay_seconds)

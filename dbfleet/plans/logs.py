@@ -3,16 +3,30 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dbfleet.operators import logs
 from dbfleet.session import run_dir
 from dbfleet.sources import sinks
 from dbfleet.sources.fleet import read_table
-from dbfleet.sources.logs import parse_server_logs
+from dbfleet.sources.logs import ERROR_LEVELS, parse_server_logs
 
 
-def _parsed(spark: SparkSession, root: str) -> DataFrame:
-    return parse_server_logs(read_table(spark, root, "server_logs"))
+def _parsed(spark: SparkSession, root: str, *markers: str) -> DataFrame:
+    """Parsed log lines; with ``markers``, only raw lines containing one of them are parsed.
+
+    A report that only looks at one kind of message passes the text that kind must contain
+    (for example ``'duration: '``).  The substring test on the raw line is far cheaper than
+    the prefix parse, and Spark evaluates it first, right after the scan.
+    """
+    logs = read_table(spark, root, "server_logs")
+    if markers:
+        cond = None
+        for m in markers:
+            c = F.col("value").contains(m)
+            cond = c if cond is None else cond | c
+        logs = logs.filter(cond)
+    return parse_server_logs(logs)
 
 
 def server_log_parse(spark: SparkSession, root: str) -> DataFrame:
@@ -21,11 +35,11 @@ def server_log_parse(spark: SparkSession, root: str) -> DataFrame:
 
 
 def auth_failure_audit(spark: SparkSession, root: str) -> DataFrame:
-    return logs.auth_failure_audit(_parsed(spark, root))
+    return logs.auth_failure_audit(_parsed(spark, root, logs.AUTH_FAILURE))
 
 
 def log_error_summary(spark: SparkSession, root: str) -> DataFrame:
-    return logs.log_error_summary(_parsed(spark, root))
+    return logs.log_error_summary(_parsed(spark, root, *[f"{lv}:  " for lv in ("WARNING", *ERROR_LEVELS)]))
 
 
 def log_message_patterns(spark: SparkSession, root: str) -> DataFrame:
@@ -33,7 +47,7 @@ def log_message_patterns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def slow_statement_log(spark: SparkSession, root: str) -> DataFrame:
-    return logs.slow_statement_log(_parsed(spark, root))
+    return logs.slow_statement_log(_parsed(spark, root, "duration: "))
 
 
 def ddl_policy_violations(spark: SparkSession, root: str) -> DataFrame:
