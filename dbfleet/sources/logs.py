@@ -103,8 +103,7 @@ def parse_server_logs(logs: DataFrame, keep: list[str] | None = None) -> DataFra
         return F.nullif(field(f), F.lit(""))
 
     parsed = F.col("_fmt").isNotNull()
-    return df.select(
-        "line_id", "host", *keep,
+    fields = F.struct(
         F.to_timestamp_ntz(field("log_time"), F.lit("yyyy-MM-dd HH:mm:ss.SSS")).alias("log_time"),
         nonempty("pid").try_cast("int").alias("pid"),
         nonempty("client").alias("client"), nonempty("datname").alias("datname"),
@@ -112,6 +111,11 @@ def parse_server_logs(logs: DataFrame, keep: list[str] | None = None) -> DataFra
         nonempty("command_tag").alias("command_tag"), nonempty("level").alias("level"),
         F.when(parsed, field("message")).otherwise(F.col("value")).alias("message"),
         parsed.alias("parsed"))
+    # The fields leave through a one-row generator.  Catalyst pushes a filter down through
+    # projections by substituting each column's expression, so a report filtering on
+    # ``message`` or ``level`` would repeat the whole-line regex once per reference; a
+    # filter on a generator's output stays above it, and the regex runs once per line.
+    return df.select("line_id", "host", *keep, F.inline(F.array(fields)))
 
 
 def parsed_lines(logs: DataFrame) -> DataFrame:
