@@ -4,13 +4,24 @@ Each function takes column names, so the same job runs over any table with a gro
 ordering value and a unique key.  Whole-group values (means, extremes, counts) are
 aggregates joined back by group, which Spark computes with partial aggregation before
 the shuffle; only the order-dependent values (positions, ranks, neighbours) use windows.
+
+A window sorts each group inside one task, so the ranking jobs first measure the largest
+group.  Above ``WINDOW_GROUP_LIMIT`` rows they switch to positions: the rows are
+range-sorted across all partitions (a hot group spreads over many tasks), each row takes
+its global position, and ranks, neighbours and shares follow from per-price-peer and
+per-group aggregates joined back by key.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dbfleet.functions.ids import consecutive_ids
+
+# Largest group one window task sorts; larger groups are ranked by global positions.
+WINDOW_GROUP_LIMIT = 5_000_000
+
 
 def group_mean(df: DataFrame, group: str, value: str) -> DataFrame:
     """Mean of ``value`` (NULLs ignored) and row count per ``group``; a NULL group is one group."""
@@ -26,8 +37,20 @@ def _group_stats(df: DataFrame, group: str, value: str) -> DataFrame:
         F.when(F.count(F.lit(1)) == F.count(value), F.max(value)).alias("highest"))
 
 
-def rank_windows(df: DataFrame, group: str, value: str, key: str) -> DataFrame:
+def largest_group(df: DataFrame, group: str) -> int:
+    """Row count of the largest ``group`` (partial aggregation, one row to the driver)."""
+    return df.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
+
+
+def _use_windows(df: DataFrame, group: str, limit: int | None) -> bool:
+    return largest_group(df, group) <= (WINDOW_GROUP_LIMIT if limit is None else limit)
+
+
+def rank_windows(df: DataFrame, group: str, value: str, key: str,
+                 window_group_limit: int | None = None) -> DataFrame:
     """Per row: group mean, position, rank, dense rank, group extremes and neighbours' values."""
+    if not _use_windows(df, group, window_group_limit):
+        return _rank_by_positions(df, group, value, key)
     order = Window.partitionBy(group).orderBy(F.col(value).asc_nulls_last(), F.col(key).asc())
     peers = Window.partitionBy(group).orderBy(F.col(value).asc_nulls_last())
     rows = df.select(key, group, value)
@@ -48,8 +71,11 @@ def rank_windows(df: DataFrame, group: str, value: str, key: str) -> DataFrame:
                          F.col("next_price").cast("double"), F.col("diff_next").cast("double"))
 
 
-def distribution_windows(df: DataFrame, group: str, value: str, key: str, buckets: int = 4) -> DataFrame:
+def distribution_windows(df: DataFrame, group: str, value: str, key: str, buckets: int = 4,
+                         window_group_limit: int | None = None) -> DataFrame:
     """Per row: percent rank, cumulative share, bucket number and the third value so far."""
+    if not _use_windows(df, group, window_group_limit):
+        return _distribution_by_positions(df, group, value, key, buckets)
     peers = Window.partitionBy(group).orderBy(F.col(value).asc_nulls_last())
     order = Window.partitionBy(group).orderBy(F.col(value).asc_nulls_last(), F.col(key).asc())
     return df.select(
@@ -61,6 +87,84 @@ def distribution_windows(df: DataFrame, group: str, value: str, key: str, bucket
         F.nth_value(value, 3).over(peers).cast("double").alias("third_price"))
 
 
+def _position_facts(df: DataFrame, group: str, value: str, key: str, neighbours: bool) -> DataFrame:
+    """Rows with their global position and the facts of their price peers and group.
+
+    ``_pos`` is the row's place in (group, value NULLs last, key) order over all rows;
+    ``_first``/``_cnt`` locate its run of equal values, ``_gstart``/``_n`` its group.
+    With ``neighbours``, ``_dpos``/``_dstart`` number the distinct values and
+    ``_prev_peer``/``_next_peer`` are the values of the adjacent runs in the group.
+    """
+    order = [F.col(group).asc_nulls_first(), F.col(value).asc_nulls_last(), F.col(key).asc_nulls_last()]
+    pos = consecutive_ids(df.select(key, group, value), order, name="_pos", start=0)
+    groups = pos.groupBy(group).agg(
+        F.min("_pos").alias("_gstart"), F.count(F.lit(1)).alias("_n"),
+        F.avg(value).cast("double").alias("group_avg"), F.min(value).alias("lowest"),
+        # the last value in order (NULLs last) is NULL as soon as one value is NULL
+        F.when(F.count(F.lit(1)) == F.count(value), F.max(value)).alias("highest"))
+    # partial aggregation collapses a hot value before the shuffle
+    peers = pos.groupBy(group, value).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_cnt"))
+    if neighbours:
+        # runs are numbered in the order of their first rows, which is (group, value) order
+        peers = consecutive_ids(peers, ["_first"], name="_dpos", start=0)
+    g = groups.withColumnRenamed(group, "_g")
+    facts = peers.join(g, peers[group].eqNullSafe(g["_g"])).drop("_g")
+    # the group's third row lies in the run covering in-group offsets up to 2
+    third_run = (F.col("_first") - F.col("_gstart") <= 2) & (F.col("_first") + F.col("_cnt") - F.col("_gstart") >= 3)
+    per_group = [F.max(F.when(third_run, F.col(value))).alias("_third")]
+    if neighbours:
+        per_group.append(F.min("_dpos").alias("_dstart"))
+    extra = facts.groupBy(F.col(group).alias("_g")).agg(*per_group)
+    facts = facts.join(extra, facts[group].eqNullSafe(extra["_g"])).drop("_g")
+    if neighbours:
+        before = peers.select((F.col("_dpos") + 1).alias("_dpos"), F.col(group).alias("_pg"),
+                              F.col(value).alias("_prev_peer"))
+        after = peers.select((F.col("_dpos") - 1).alias("_dpos"), F.col(group).alias("_ng"),
+                             F.col(value).alias("_next_peer"))
+        facts = (facts.join(before, "_dpos", "left").join(after, "_dpos", "left")
+                 .withColumn("_prev_peer", F.when(F.col("_pg").eqNullSafe(F.col(group)), F.col("_prev_peer")))
+                 .withColumn("_next_peer", F.when(F.col("_ng").eqNullSafe(F.col(group)), F.col("_next_peer")))
+                 .drop("_pg", "_ng"))
+    f = facts.withColumnRenamed(group, "_fg").withColumnRenamed(value, "_fv")
+    return pos.join(f, pos[group].eqNullSafe(f["_fg"]) & pos[value].eqNullSafe(f["_fv"])).drop("_fg", "_fv")
+
+
+def _ntile(row_num: Column, n: Column, buckets: int) -> Column:
+    """Bucket of the ``row_num``-th of ``n`` rows: the first ``n % buckets`` buckets hold one more."""
+    size = F.floor(n / F.lit(buckets))
+    extra = n % F.lit(buckets)
+    in_big = extra * (size + 1)
+    return F.when(row_num <= in_big, F.floor((row_num - 1) / (size + 1)) + 1) \
+        .otherwise(extra + F.floor((row_num - 1 - in_big) / F.greatest(size, F.lit(1))) + 1)
+
+
+def _rank_by_positions(df: DataFrame, group: str, value: str, key: str) -> DataFrame:
+    p = _position_facts(df, group, value, key, neighbours=True)
+    prev = F.when(F.col("_pos") == F.col("_first"), F.col("_prev_peer")).otherwise(F.col(value))
+    nxt = F.when(F.col("_pos") == F.col("_first") + F.col("_cnt") - 1, F.col("_next_peer")).otherwise(F.col(value))
+    return p.select(
+        key, group, F.col(value).cast("double").alias(value), "group_avg",
+        (F.col("_pos") - F.col("_gstart") + 1).cast("int").alias("row_num"),
+        (F.col("_first") - F.col("_gstart") + 1).cast("int").alias("rnk"),
+        (F.col("_dpos") - F.col("_dstart") + 1).cast("int").alias("dense_rnk"),
+        F.col("lowest").cast("double"), F.col("highest").cast("double"),
+        prev.cast("double").alias("prev_price"), (F.col(value) - prev).cast("double").alias("diff_prev"),
+        nxt.cast("double").alias("next_price"), (F.col(value) - nxt).cast("double").alias("diff_next"))
+
+
+def _distribution_by_positions(df: DataFrame, group: str, value: str, key: str, buckets: int) -> DataFrame:
+    p = _position_facts(df, group, value, key, neighbours=False)
+    n = F.col("_n")
+    rank = F.col("_first") - F.col("_gstart") + 1
+    through = F.col("_first") + F.col("_cnt") - F.col("_gstart")
+    return p.select(
+        key, group,
+        F.when(n > 1, (rank - 1) / (n - 1)).otherwise(F.lit(0.0)).cast("double").alias("pct_rank"),
+        (through / n).cast("double").alias("cume"),
+        _ntile(F.col("_pos") - F.col("_gstart") + 1, n, buckets).cast("int").alias("quartile"),
+        F.when(through >= 3, F.col("_third")).cast("double").alias("third_price"))
+
+
 def latest_children(parents: DataFrame, children: DataFrame, parent_key: str, child_parent: str,
                     date_col: str, n: int = 3) -> DataFrame:
     """Children from each parent's ``n`` latest distinct dates (ties kept), NULL dates last.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from dbfleet.session import ensure_checkpoint_dir
 
 
-def consecutive_ids(df: DataFrame, order: list[str], name: str = "position", start: int = 1) -> DataFrame:
+def consecutive_ids(df: DataFrame, order: list, name: str = "position", start: int = 1) -> DataFrame:
     """Add ``name`` = start, start + 1, ... in the order of ``order`` (which must be unique)."""
     ensure_checkpoint_dir(df.sparkSession)
     sorted_df = (df.orderBy(*order)

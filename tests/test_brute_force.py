@@ -244,6 +244,69 @@ def test_rank_windows_example(spark):
     assert [d[k].third_price for k in (1, 2, 3, 4)] == [None, None, 800, 800]
 
 
+def _brute_windows(rows, buckets=4):
+    """Plain-Python ranking: group by g, order by (v NULLs last, k)."""
+    groups = defaultdict(list)
+    for k, g, v in rows:
+        groups[g].append((k, v))
+    ranks, dists = [], []
+    for g, items in groups.items():
+        items.sort(key=lambda kv: (kv[1] is None, kv[1] or 0, kv[0]))
+        vals = [v for _, v in items]
+        n, known = len(vals), [v for v in vals if v is not None]
+        avg = sum(known) / len(known) if known else None
+        distinct = [v for i, v in enumerate(vals) if i == 0 or vals[i - 1] != v]
+        size, extra = divmod(n, buckets)
+        tiles = [b + 1 for b in range(buckets) for _ in range(size + (b < extra))]
+        for i, (k, v) in enumerate(items):
+            first = vals.index(v)
+            last = n - 1 - vals[::-1].index(v)
+            prev = vals[i - 1] if i else None
+            nxt = vals[i + 1] if i < n - 1 else None
+            sub = lambda a, b: None if a is None or b is None else a - b
+            ranks.append((k, g, v, avg, i + 1, first + 1, distinct.index(v) + 1, vals[0], vals[-1],
+                          prev, sub(v, prev), nxt, sub(v, nxt)))
+            dists.append((k, g, first / (n - 1) if n > 1 else 0.0, (last + 1) / n, tiles[i],
+                          vals[2] if last + 1 >= 3 else None))
+    return ranks, dists
+
+
+def _assert_same(got, want):
+    """Same multiset of rows; floats (group means summed in any order) to a relative 1e-9."""
+    order = lambda t: tuple((x is None, str(round(x, 3)) if isinstance(x, float) else str(x)) for x in t)
+    got, want = sorted(map(tuple, got), key=order), sorted(map(tuple, want), key=order)
+    assert len(got) == len(want)
+    for g, w in zip(got, want):
+        assert len(g) == len(w)
+        for x, y in zip(g, w):
+            assert (x == pytest.approx(y, rel=1e-9)) if isinstance(y, float) else x == y, f"{g} != {w}"
+
+
+@pytest.mark.parametrize("limit", [None, 0])
+def test_rank_windows_match_brute_force(spark, limit):
+    # made-up products: ties, NULL prices, a NULL brand, one-row and all-NULL groups, a repeated row
+    import random
+    rnd = random.Random(7)
+    rows = [(i, rnd.choice(["a", "b", None]), rnd.choice([None, 1.5, 2.0, 2.0, 3.25, 7.0, 9.5])) for i in range(60)]
+    rows += [(100, "solo", 4.0), (101, "nulls", None), (102, "nulls", None), (103, "a", 2.0), (103, "a", 2.0)]
+    df = spark.createDataFrame(rows, "k long, g string, v double")
+    want_ranks, want_dists = _brute_windows(rows)
+    got_ranks = [tuple(r) for r in windows.rank_windows(df, "g", "v", "k", window_group_limit=limit).collect()]
+    got_dists = [tuple(r) for r in windows.distribution_windows(df, "g", "v", "k", window_group_limit=limit).collect()]
+    _assert_same(got_ranks, want_ranks)
+    _assert_same(got_dists, want_dists)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_position_ranking_matches_windows(spark, folder):
+    part = spark.read.parquet(os.path.join(data_root(folder), "part.parquet")) \
+        .select("p_partkey", "p_brand", "p_retailprice")
+    for job in (windows.rank_windows, windows.distribution_windows):
+        by_windows = job(part, "p_brand", "p_retailprice", "p_partkey").collect()
+        by_positions = job(part, "p_brand", "p_retailprice", "p_partkey", window_group_limit=0).collect()
+        _assert_same(by_positions, by_windows)
+
+
 def test_latest_children_ties_and_orphans(spark):
     parents = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "pk long, name string")
     kids = [(10 + i, 1, T0 + dt.timedelta(days=i)) for i in range(4)] + [(20 + i, 2, T0) for i in range(4)]
