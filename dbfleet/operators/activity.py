@@ -175,9 +175,12 @@ def lock_wait_chains(pairs: DataFrame) -> DataFrame:
     without a root.
     """
     from dbfleet.operators.graph import reachability
+    from dbfleet.session import ensure_checkpoint_dir
 
+    ensure_checkpoint_dir(pairs.sparkSession)
+    # the waiters and every closure round read the edges: compute the lock pairs once
     edges = pairs.select(*INSTANCE, F.col("blocked_pid").alias("src"),
-                         F.col("blocking_pid").alias("dst")).distinct()
+                         F.col("blocking_pid").alias("dst")).distinct().checkpoint()
     closure = reachability(edges, INSTANCE)
     waiters = edges.select(*INSTANCE, F.col("src").alias("pid")).distinct()
     cyclic = closure.filter(F.col("src") == F.col("dst")).select(

@@ -26,7 +26,9 @@ def reachability(edges: DataFrame, scope: list[str], src: str = "src", dst: str
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
-    e = edges.select(*scope, F.col(src).alias("_a"), F.col(dst).alias("_b")).distinct()
+    # the edges are joined once per round: materialise them once instead of recomputing
+    # whatever produced them
+    e = edges.select(*scope, F.col(src).alias("_a"), F.col(dst).alias("_b")).distinct().checkpoint()
     if starts is not None:
         s = starts.select(*scope, F.col(src).alias("_a")).distinct()
         frontier = e.join(s, [*scope, "_a"], "left_semi")
@@ -34,15 +36,31 @@ def reachability(edges: DataFrame, scope: list[str], src: str = "src", dst: str
         frontier = e
     frontier = frontier.select(*scope, F.col("_a").alias("_s"), F.col("_b").alias("_d"),
                                F.lit(1).alias("depth")).checkpoint()
-    reached = frontier
+    # The pairs reached so far are the union of the checkpointed rounds: nothing is
+    # rewritten per round, and every COMPACT_ROUNDS rounds the union is checkpointed as
+    # one table to keep the plan short on deep graphs.
+    rounds = [frontier]
     step = e.select(*scope, F.col("_a").alias("_d"), F.col("_b").alias("_n"))
     for depth in range(2, max_rounds + 1):
+        reached = _union(rounds)
         nxt = (frontier.join(step, [*scope, "_d"])
                .select(*scope, "_s", F.col("_n").alias("_d")).distinct()
                .join(reached.select(*scope, "_s", "_d"), [*scope, "_s", "_d"], "left_anti")
                .withColumn("depth", F.lit(depth))).checkpoint()
         if nxt.isEmpty():
             break
-        reached = reached.unionByName(nxt).checkpoint()
+        rounds.append(nxt)
+        if len(rounds) >= COMPACT_ROUNDS:
+            rounds = [_union(rounds).checkpoint()]
         frontier = nxt
-    return reached.select(*scope, F.col("_s").alias(src), F.col("_d").alias(dst), "depth")
+    return _union(rounds).select(*scope, F.col("_s").alias(src), F.col("_d").alias(dst), "depth")
+
+
+COMPACT_ROUNDS = 16
+
+
+def _union(parts: list[DataFrame]) -> DataFrame:
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
