@@ -35,3 +35,18 @@ def test_materialize_refresh(spark, tmp_path):
     target = str(tmp_path / "mv")
     assert tables.materialize_refresh(spark.range(3), target).count() == 3
     assert tables.materialize_refresh(spark.range(5), target).count() == 5
+
+
+def test_append_with_defaults(spark):
+    target = spark.createDataFrame([(1, "a", "md5", "x"), (7, "b", "trust", None)],
+                                   "rule_id long, user_name string, method string, note string")
+    # user_name given (one explicit NULL), method defaulted, note omitted without a default
+    rows = spark.createDataFrame([("z", 30), (None, 10), ("y", 20)], "user_name string, seq int")
+    out = tables.append_with_defaults(target, rows, {"method": F.lit("md5")}, "rule_id", ["seq"])
+    assert out.columns == target.columns
+    assert [(f.name, f.dataType) for f in out.schema] == [(f.name, f.dataType) for f in target.schema]
+    got = sorted((tuple(r) for r in out.collect()), key=str)
+    assert got == sorted([(8, None, "md5", None), (9, "y", "md5", None), (10, "z", "md5", None)], key=str)
+    plain = tables.append_with_defaults(target, rows.drop("seq"))
+    assert sorted((tuple(r) for r in plain.collect()), key=str) == sorted([
+        (None, None, None, None), (None, "y", None, None), (None, "z", None, None)], key=str)
