@@ -121,9 +121,16 @@ def clean_lower(c: str | Column) -> Column:
 
 
 def format_ts(c: str | Column, pattern: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """Timestamps as text: to the second by default, ``yyyy-MM-dd HH:mm`` to the minute,
+    ``yyyyMMdd_HHmmss`` for file-name stamps."""
     return F.date_format(col_(c), pattern)
 
 
+def format_count(c: str | Column, width: int = 14) -> Column:
+    """A count rounded to a whole number, with thousands separators, right-aligned in ``width``."""
+    return F.lpad(F.format_number(F.round(col_(c).cast("double")), 0), width, " ")
+
+
 def round_half_up(c: str | Column, places: int) -> Column:
     """Half-up rounding of a double through an exact decimal, returned as double."""
     return F.round(col_(c).cast("decimal(38,10)"), places).cast("double")

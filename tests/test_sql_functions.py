@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from dbfleet.functions import scalars
@@ -48,3 +50,12 @@ def test_table_functions(spark):
         assert n == direct.filter(F.col("role") == some.role).count()
     out = access_jobs.sql_function_surface(spark, root)
     assert out.count() == spark.read.parquet(f"{root}/relation_polls.parquet").count()
+
+
+def test_value_formats(spark):
+    df = spark.createDataFrame([(1234567.6, dt.datetime(2024, 3, 4, 5, 6, 7))], "n double, t timestamp_ntz")
+    r = df.select(scalars.format_count("n").alias("c"), scalars.format_ts("t").alias("s"),
+                  scalars.format_ts("t", "yyyy-MM-dd HH:mm").alias("m"),
+                  scalars.format_ts("t", "yyyyMMdd_HHmmss").alias("f")).first()
+    assert r.c == "     1,234,568" and len(r.c) == 14
+    assert (r.s, r.m, r.f) == ("2024-03-04 05:06:07", "2024-03-04 05:06", "20240304_050607")
