@@ -85,3 +85,24 @@ def alarm_feed(polls: DataFrame, active: DataFrame, limit: DataFrame) -> DataFra
     return feed.select(*INSTANCE, "alarm_id", "alarm_text", "severity",
                        F.col("raised").cast("int"), F.col("service_model").cast("int"),
                        record.alias("record"))
+
+
+# Reference SQL (DuckDB dialect) for the connection-limit alarm of every answered poll.
+CONNECTION_LIMIT_ALARM_SQL = """
+WITH p AS (SELECT DISTINCT host, snapshot_ts FROM host_polls WHERE connect_ok),
+c AS (SELECT host, snapshot_ts, count(DISTINCT pid) AS n FROM session_polls GROUP BY host, snapshot_ts),
+snap AS (SELECT p.host, p.snapshot_ts, max(s.snapshot_ts) AS sts FROM p
+         JOIN (SELECT DISTINCT host, snapshot_ts FROM setting_polls) s
+           ON s.host = p.host AND s.snapshot_ts <= p.snapshot_ts GROUP BY p.host, p.snapshot_ts),
+lim AS (SELECT snap.host, snap.snapshot_ts, max(TRY_CAST(sp.setting AS INTEGER)) AS max_connections FROM snap
+        JOIN setting_polls sp ON sp.host = snap.host AND sp.snapshot_ts = snap.sts AND sp.name = 'max_connections'
+        GROUP BY snap.host, snap.snapshot_ts),
+j AS (SELECT p.host, p.snapshot_ts, CAST(coalesce(c.n, 0) AS BIGINT) AS sessions,
+             CAST(coalesce(c.n, 0) AS DOUBLE) * 100 / lim.max_connections AS pct
+      FROM p LEFT JOIN c ON c.host = p.host AND c.snapshot_ts = p.snapshot_ts
+      LEFT JOIN lim ON lim.host = p.host AND lim.snapshot_ts = p.snapshot_ts)
+SELECT host, snapshot_ts, sessions, pct,
+       CASE WHEN pct > 95 THEN 'CRITICAL' WHEN pct > 90 THEN 'MAJOR' ELSE 'MINOR' END AS severity,
+       CASE WHEN pct > 80 THEN 1 ELSE 0 END AS raised
+FROM j
+"""

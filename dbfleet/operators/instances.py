@@ -226,3 +226,22 @@ def node_transitions(probes: DataFrame, down_after: int = 3, up_after: int = 2)
     moves = runs.filter(F.col("_ends").isNotNull() & (F.col("_ends") != F.col("_entering")))
     return moves.select("host", F.when(F.col("_ends") == "DOWN", F.col("_down_at")).otherwise(F.col("_up_at"))
                         .alias("snapshot_ts"), F.col("_ends").alias("state"))
+
+
+# Reference SQL (DuckDB dialect) for per-second rates between consecutive database polls.
+DATABASE_THROUGHPUT_SQL = """
+WITH d AS (SELECT DISTINCT * FROM database_polls),
+l AS (SELECT host, datname, snapshot_ts, xact_commit, xact_rollback, blks_read, stats_reset,
+             lag(snapshot_ts) OVER w AS prev_ts, lag(xact_commit) OVER w AS pc, lag(xact_rollback) OVER w AS pr,
+             lag(blks_read) OVER w AS pb, lag(stats_reset) OVER w AS ps, row_number() OVER w AS n
+      FROM d WINDOW w AS (PARTITION BY host, datname ORDER BY snapshot_ts)),
+x AS (SELECT *, date_diff('microsecond', prev_ts, snapshot_ts) / 1e6 AS seconds,
+             (stats_reset IS DISTINCT FROM ps) OR coalesce(xact_commit < pc, false)
+             OR coalesce(xact_rollback < pr, false) OR coalesce(blks_read < pb, false) AS reset
+      FROM l WHERE n > 1)
+SELECT host, datname, snapshot_ts, prev_ts, seconds,
+       CASE WHEN NOT reset THEN (xact_commit - pc) / seconds END AS commits_per_s,
+       CASE WHEN NOT reset THEN (xact_rollback - pr) / seconds END AS rollbacks_per_s,
+       CASE WHEN NOT reset THEN (blks_read - pb) / seconds END AS reads_per_s, reset
+FROM x
+"""

@@ -73,3 +73,19 @@ def statement_deltas(statements: DataFrame) -> DataFrame:
     return d.select("host", *ENTRY, "snapshot_ts", "prev_ts", "calls_delta", "time_delta",
                     F.when(F.col("calls_delta") != 0, F.col("time_delta") / F.col("calls_delta")).alias("mean_ms"),
                     "reset")
+
+
+# Reference SQL (DuckDB dialect) for the top statements by total time per statement snapshot.
+TOP_STATEMENTS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM statement_polls),
+t AS (SELECT *, sum(total_time) OVER (PARTITION BY host, snapshot_ts) AS all_time FROM e),
+r AS (SELECT host, snapshot_ts, queryid, datname, usename, left(query, 50) AS short_query, calls, rows,
+             CAST(round(CAST(total_time AS DECIMAL(38, 10)), 2) AS DOUBLE) AS total_ms,
+             CASE WHEN calls <> 0 THEN CAST(round(CAST(total_time / calls AS DECIMAL(38, 10)), 2) AS DOUBLE) END AS mean_ms,
+             CAST(round(CAST(100 * total_time / all_time AS DECIMAL(38, 10)), 2) AS DOUBLE) AS pct FROM t),
+k AS (SELECT *, row_number() OVER (PARTITION BY host, snapshot_ts
+                                   ORDER BY total_ms DESC NULLS LAST, queryid ASC NULLS FIRST,
+                                            datname ASC NULLS FIRST, usename ASC NULLS FIRST) AS rank FROM r)
+SELECT host, snapshot_ts, queryid, datname, usename, short_query, calls, rows, total_ms, mean_ms, pct,
+       CAST(rank AS INTEGER) AS rank FROM k WHERE rank <= 20
+"""

@@ -307,3 +307,47 @@ SELECT host, snapshot_ts, datname,
        count(*) FILTER (WHERE is_user) AS tables
 FROM u GROUP BY host, snapshot_ts, datname
 """
+
+
+# Reference SQL (DuckDB dialect) for the top tables by vacuum pressure per database snapshot.
+VACUUM_PRESSURE_SQL = """
+WITH r AS (SELECT DISTINCT * FROM relation_polls),
+s AS (SELECT host, snapshot_ts,
+             max(CASE WHEN name = 'autovacuum_vacuum_scale_factor' THEN TRY_CAST(setting AS DOUBLE) END) AS sf,
+             max(CASE WHEN name = 'autovacuum_vacuum_threshold' THEN TRY_CAST(setting AS DOUBLE) END) AS thr
+      FROM setting_polls GROUP BY host, snapshot_ts),
+p AS (SELECT r.*, r.n_dead_tup / (r.n_live_tup * s.sf + s.thr) AS pressure
+      FROM r JOIN s ON r.host = s.host AND r.snapshot_ts = s.snapshot_ts
+      WHERE r.n_dead_tup IS NOT NULL AND r.n_dead_tup > 10000 AND s.sf IS NOT NULL AND s.thr IS NOT NULL),
+k AS (SELECT *, row_number() OVER (PARTITION BY host, snapshot_ts, datname
+                                   ORDER BY pressure DESC NULLS LAST, oid ASC NULLS FIRST) AS rank FROM p)
+SELECT host, snapshot_ts, datname, schemaname, relname, n_live_tup, n_dead_tup,
+       strftime(last_autovacuum, '%Y-%m-%d %H:%M:%S') AS last_autovacuum, pressure, CAST(rank AS INTEGER) AS rank
+FROM k WHERE rank <= 30
+"""
+
+
+# Reference SQL (DuckDB dialect) for the largest
+# non-index relations per database snapshot.
+LARGEST_RELATIONS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM relation_polls),
+f AS (SELECT * FROM r WHERE relkind <> 'i' AND schemaname NOT IN ('pg_catalog', 'information_schema')
+      AND NOT starts_with(schemaname, 'pg_toast') AND total_bytes > 100000000),
+k AS (SELECT *, row_number() OVER (PARTITION BY host, snapshot_ts, datname
+                                   ORDER BY total_bytes DESC, oid ASC NULLS FIRST) AS rank FROM f)
+SELECT host, snapshot_ts, datname, schemaname AS schema_name, relname AS table_name,
+       CASE WHEN regexp_full_match(schemaname, '[a-z_][a-z0-9_]*') THEN schemaname
+            ELSE '"' || replace(schemaname, '"', '""') || '"' END
+       || '.' ||
+       CASE WHEN regexp_full_match(relname, '[a-z_][a-z0-9_]*') THEN relname
+            ELSE '"' || replace(relname, '"', '""') || '"' END AS qualified_name,
+       total_bytes AS table_size,
+       CASE WHEN total_bytes IS NULL THEN NULL
+            WHEN round(total_bytes) < 10240 THEN CAST(round(total_bytes) AS BIGINT) || ' bytes'
+            WHEN round(total_bytes / 1024) < 10240 THEN CAST(round(total_bytes / 1024) AS BIGINT) || ' kB'
+            WHEN round(total_bytes / 1048576) < 10240 THEN CAST(round(total_bytes / 1048576) AS BIGINT) || ' MB'
+            WHEN round(total_bytes / 1073741824) < 10240 THEN CAST(round(total_bytes / 1073741824) AS BIGINT) || ' GB'
+            ELSE CAST(round(total_bytes / 1099511627776) AS BIGINT) || ' TB' END AS size_pretty,
+       CAST(rank AS INTEGER) AS rank
+FROM k WHERE rank <= 30
+"""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from dbfleet.operators import access, activity, admin, fleet, lifecycle, privacy, storage
+from dbfleet.operators import access, activity, admin, alarms, fleet, instances, lifecycle, privacy, statements, storage
 from dbfleet.plans import access as access_jobs
 from dbfleet.plans import fleet as fleet_jobs
 from dbfleet.plans import health, lifecycle as lifecycle_jobs
@@ -25,6 +25,11 @@ CASES = {
     "poll_constraint_violations": (access_jobs.poll_constraint_violations, admin.CONSTRAINT_VIOLATIONS_SQL),
     "password_hash_lookup": (access_jobs.password_hash_lookup, privacy.PASSWORD_HASH_LOOKUP_SQL),
     "settings_as_of": (fleet_jobs.settings_as_of, fleet.SETTINGS_AS_OF_SQL),
+    "vacuum_pressure": (storage_jobs.vacuum_pressure, storage.VACUUM_PRESSURE_SQL),
+    "largest_relations": (storage_jobs.largest_relations, storage.LARGEST_RELATIONS_SQL),
+    "database_throughput": (health.database_throughput, instances.DATABASE_THROUGHPUT_SQL),
+    "connection_limit_alarm": (health.connection_limit_alarm, alarms.CONNECTION_LIMIT_ALARM_SQL),
+    "top_statements": (health.top_statements, statements.TOP_STATEMENTS_SQL),
 }
 
 
