@@ -200,3 +200,25 @@ w AS (SELECT host, snapshot_ts, count(DISTINCT pid) AS n FROM lock_polls WHERE N
 SELECT p.host, p.snapshot_ts, CAST(coalesce(w.n, 0) AS BIGINT) AS waiters
 FROM p LEFT JOIN w ON p.host = w.host AND p.snapshot_ts = w.snapshot_ts
 """
+
+
+# Reference SQL (DuckDB dialect) for blocking lock pairs with both sessions.
+BLOCKING_LOCKS_SQL = """
+WITH pairs AS (
+  SELECT DISTINCT b.host, b.snapshot_ts, b.pid AS blocked_pid, k.pid AS blocking_pid
+  FROM lock_polls b JOIN lock_polls k
+    ON b.host = k.host AND b.snapshot_ts = k.snapshot_ts AND b.pid <> k.pid AND b.locktype = k.locktype
+   AND b.database IS NOT DISTINCT FROM k.database AND b.relation IS NOT DISTINCT FROM k.relation
+   AND b.page IS NOT DISTINCT FROM k.page AND b.tuple IS NOT DISTINCT FROM k.tuple
+   AND b.virtualxid IS NOT DISTINCT FROM k.virtualxid AND b.transactionid IS NOT DISTINCT FROM k.transactionid
+   AND b.classid IS NOT DISTINCT FROM k.classid AND b.objid IS NOT DISTINCT FROM k.objid
+   AND b.objsubid IS NOT DISTINCT FROM k.objsubid
+  WHERE NOT b.granted)
+SELECT DISTINCT p.host, p.snapshot_ts, p.blocked_pid, sb.usename AS blocked_user, p.blocking_pid,
+       sk.usename AS blocking_user, sb.query AS blocked_statement, sk.query AS blocking_statement,
+       sb.application_name AS blocked_application, sk.application_name AS blocking_application
+FROM pairs p
+JOIN session_polls sb ON sb.host = p.host AND sb.snapshot_ts = p.snapshot_ts AND sb.pid = p.blocked_pid
+JOIN session_polls sk ON sk.host = p.host AND sk.snapshot_ts = p.snapshot_ts AND sk.pid = p.blocking_pid
+WHERE sk.usename IS NOT NULL AND sk.usename <> 'postgres'
+"""

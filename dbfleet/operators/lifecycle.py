@@ -233,3 +233,22 @@ SELECT DISTINCT parts.host, parts.datname, par.relname AS parent, parts.relname
 FROM parts LEFT JOIN r par ON par.host = parts.host AND par.datname = parts.datname AND par.oid = parts.parent_oid
 WHERE parts.upper_bound <= TIMESTAMP '2024-03-11 00:00:00' - INTERVAL 7 DAY
 """
+
+
+# Reference SQL (DuckDB dialect) for files past retention at 2024-03-11 00:00:00, keeping 3 days.
+EXPIRED_BACKUP_FILES_SQL = """
+WITH f AS (SELECT job_id, any_value(host) AS host, any_value(kind) AS kind, any_value(datname) AS datname,
+                  any_value(path) AS path, any_value(started_at) AS started_at, any_value(finished_at) AS finished_at
+           FROM (SELECT DISTINCT * FROM backup_jobs WHERE ok AND finished_at IS NOT NULL) GROUP BY job_id),
+a AS (SELECT *, date_diff('microsecond', finished_at, TIMESTAMP '2024-03-11 00:00:00') / 1e6 AS age_s FROM f),
+latest AS (SELECT host, max(snapshot_ts) AS ts FROM host_polls
+           WHERE snapshot_ts <= TIMESTAMP '2024-03-11 00:00:00' GROUP BY host),
+primaries AS (SELECT DISTINCT h.host FROM host_polls h JOIN latest l ON h.host = l.host AND h.snapshot_ts = l.ts
+              WHERE h.in_recovery = false)
+SELECT job_id, host, kind, path, CAST(floor(age_s / 86400) AS INTEGER) AS age_days FROM a
+WHERE (kind IN ('dump', 'role_dump', 'full_dump') AND floor(age_s / 86400) > 3
+       AND EXISTS (SELECT 1 FROM backup_jobs j WHERE j.ok AND j.host = a.host AND j.kind = a.kind
+                   AND j.datname IS NOT DISTINCT FROM a.datname AND j.started_at > a.started_at))
+   OR (kind = 'export' AND floor(age_s / 86400) > 3)
+   OR (kind = 'wal_archive' AND age_s > 1440 * 60 AND host IN (SELECT host FROM primaries))
+"""

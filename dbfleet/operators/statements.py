@@ -89,3 +89,19 @@ k AS (SELECT *, row_number() OVER (PARTITION BY host, snapshot_ts
 SELECT host, snapshot_ts, queryid, datname, usename, short_query, calls, rows, total_ms, mean_ms, pct,
        CAST(rank AS INTEGER) AS rank FROM k WHERE rank <= 20
 """
+
+
+# Reference SQL (DuckDB dialect) for per-interval statement deltas.
+STATEMENT_DELTAS_SQL = """
+WITH e AS (SELECT DISTINCT * FROM statement_polls),
+l AS (SELECT host, queryid, datname, usename, snapshot_ts, calls, total_time,
+             lag(snapshot_ts) OVER w AS prev_ts, lag(calls) OVER w AS pc, lag(total_time) OVER w AS pt,
+             row_number() OVER w AS n
+      FROM e WINDOW w AS (PARTITION BY host, queryid, datname, usename ORDER BY snapshot_ts)),
+x AS (SELECT *, coalesce(calls < pc, false) OR coalesce(total_time < pt, false) AS reset FROM l WHERE n > 1),
+d AS (SELECT *, CASE WHEN reset THEN calls ELSE calls - pc END AS calls_delta,
+             CASE WHEN reset THEN total_time ELSE total_time - pt END AS time_delta FROM x)
+SELECT host, queryid, datname, usename, snapshot_ts, prev_ts, calls_delta, time_delta,
+       CASE WHEN calls_delta <> 0 THEN time_delta / calls_delta END AS mean_ms, reset
+FROM d
+"""

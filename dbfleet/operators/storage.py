@@ -351,3 +351,39 @@ SELECT host, snapshot_ts, datname, schemaname AS schema_name, relname AS table_n
        CAST(rank AS INTEGER) AS rank
 FROM k WHERE rank <= 30
 """
+
+
+# Reference SQL (DuckDB dialect) for autovacuum trigger levels of user tables.
+AUTOVACUUM_DUE_SQL = """
+WITH r AS (SELECT DISTINCT * FROM relation_polls),
+s AS (SELECT host, snapshot_ts,
+             max(CASE WHEN name = 'autovacuum_vacuum_threshold' THEN TRY_CAST(setting AS DOUBLE) END) AS thr,
+             max(CASE WHEN name = 'autovacuum_vacuum_scale_factor' THEN TRY_CAST(setting AS DOUBLE) END) AS sf
+      FROM setting_polls GROUP BY host, snapshot_ts),
+t AS (SELECT r.*,
+             list_filter(r.reloptions, lambda o: starts_with(o, 'autovacuum_vacuum_threshold='))[1] AS o_thr,
+             list_filter(r.reloptions, lambda o: starts_with(o, 'autovacuum_vacuum_scale_factor='))[1] AS o_sf,
+             s.thr AS s_thr, s.sf AS s_sf
+      FROM r LEFT JOIN s ON r.host = s.host AND r.snapshot_ts = s.snapshot_ts
+      WHERE r.relkind = 'r' AND r.schemaname NOT IN ('pg_catalog', 'information_schema')
+        AND NOT starts_with(r.schemaname, 'pg_toast') AND r.n_live_tup IS NOT NULL),
+v AS (SELECT *,
+             CASE WHEN o_thr IS NOT NULL THEN TRY_CAST(substr(o_thr, 29) AS DOUBLE) ELSE s_thr END
+             + CASE WHEN o_sf IS NOT NULL THEN TRY_CAST(substr(o_sf, 32) AS DOUBLE) ELSE s_sf END * reltuples
+             AS vacuum_limit
+      FROM t)
+SELECT host, snapshot_ts, datname, schemaname, relname, reltuples, n_dead_tup, vacuum_limit,
+       CASE WHEN n_dead_tup > vacuum_limit THEN '*' ELSE '' END AS due,
+       strftime(last_autovacuum, '%Y-%m-%d %H:%M') AS last_autovacuum
+FROM v
+"""
+
+
+# Reference SQL (DuckDB dialect) for groups of duplicate indexes.
+DUPLICATE_INDEXES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM relation_polls WHERE relkind = 'i')
+SELECT host, snapshot_ts, datname, indrelid, amname, list_sort(list(relname)) AS index_names,
+       CAST(count(*) AS INTEGER) AS n, CAST(sum(total_bytes) AS BIGINT) AS total_bytes
+FROM r GROUP BY host, snapshot_ts, datname, indrelid, indkey, indclass, amname
+HAVING count(*) > 1
+"""

@@ -30,6 +30,11 @@ CASES = {
     "database_throughput": (health.database_throughput, instances.DATABASE_THROUGHPUT_SQL),
     "connection_limit_alarm": (health.connection_limit_alarm, alarms.CONNECTION_LIMIT_ALARM_SQL),
     "top_statements": (health.top_statements, statements.TOP_STATEMENTS_SQL),
+    "autovacuum_due": (storage_jobs.autovacuum_due, storage.AUTOVACUUM_DUE_SQL),
+    "duplicate_indexes": (storage_jobs.duplicate_indexes, storage.DUPLICATE_INDEXES_SQL),
+    "blocking_locks": (health.blocking_locks, activity.BLOCKING_LOCKS_SQL),
+    "statement_deltas": (health.statement_deltas, statements.STATEMENT_DELTAS_SQL),
+    "expired_backup_files": (lifecycle_jobs.expired_backup_files, lifecycle.EXPIRED_BACKUP_FILES_SQL),
 }
 
 
