@@ -222,3 +222,27 @@ JOIN session_polls sb ON sb.host = p.host AND sb.snapshot_ts = p.snapshot_ts AND
 JOIN session_polls sk ON sk.host = p.host AND sk.snapshot_ts = p.snapshot_ts AND sk.pid = p.blocking_pid
 WHERE sk.usename IS NOT NULL AND sk.usename <> 'postgres'
 """
+
+
+# Reference SQL (DuckDB dialect) for sessions as a share of the connection limit per answered poll.
+CONNECTION_USAGE_SQL = """
+WITH p AS (SELECT DISTINCT host, snapshot_ts FROM host_polls WHERE connect_ok),
+c AS (SELECT host, snapshot_ts, count(DISTINCT pid) AS n FROM session_polls GROUP BY host, snapshot_ts),
+snap AS (SELECT p.host, p.snapshot_ts, max(s.snapshot_ts) AS sts FROM p
+         JOIN (SELECT DISTINCT host, snapshot_ts FROM setting_polls) s
+           ON s.host = p.host AND s.snapshot_ts <= p.snapshot_ts GROUP BY p.host, p.snapshot_ts),
+lim AS (SELECT snap.host, snap.snapshot_ts, max(TRY_CAST(sp.setting AS INTEGER)) AS max_connections FROM snap
+        JOIN setting_polls sp ON sp.host = snap.host AND sp.snapshot_ts = snap.sts AND sp.name = 'max_connections'
+        GROUP BY snap.host, snap.snapshot_ts)
+SELECT p.host, p.snapshot_ts, CAST(coalesce(c.n, 0) AS BIGINT) AS sessions, lim.max_connections,
+       CASE WHEN lim.max_connections <> 0 THEN (coalesce(c.n, 0) * 100) // lim.max_connections END AS usage_pct
+FROM p LEFT JOIN c ON c.host = p.host AND c.snapshot_ts = p.snapshot_ts
+LEFT JOIN lim ON lim.host = p.host AND lim.snapshot_ts = p.snapshot_ts
+"""
+
+
+# Reference SQL (DuckDB dialect) for sessions per client, user and database.
+CONNECTIONS_BY_CLIENT_SQL = """
+SELECT host, snapshot_ts, client_addr, usename, datname, count(*) AS sessions
+FROM (SELECT DISTINCT * FROM session_polls) GROUP BY host, snapshot_ts, client_addr, usename, datname
+"""

@@ -245,3 +245,18 @@ SELECT host, datname, snapshot_ts, prev_ts, seconds,
        CASE WHEN NOT reset THEN (blks_read - pb) / seconds END AS reads_per_s, reset
 FROM x
 """
+
+
+# Reference SQL (DuckDB dialect) for databases by size per instance snapshot.
+DATABASE_SIZES_SQL = """
+WITH d AS (SELECT DISTINCT * FROM database_polls)
+SELECT host, snapshot_ts, datname, size_bytes, CASE WHEN size_bytes IS NULL THEN NULL
+  WHEN round(size_bytes) < 10240 THEN CAST(round(size_bytes) AS BIGINT) || ' bytes'
+  WHEN round(size_bytes / 1024) < 10240 THEN CAST(round(size_bytes / 1024) AS BIGINT) || ' kB'
+  WHEN round(size_bytes / 1048576) < 10240 THEN CAST(round(size_bytes / 1048576) AS BIGINT) || ' MB'
+  WHEN round(size_bytes / 1073741824) < 10240 THEN CAST(round(size_bytes / 1073741824) AS BIGINT) || ' GB'
+  ELSE CAST(round(size_bytes / 1099511627776) AS BIGINT) || ' TB' END AS size_pretty,
+       CAST(row_number() OVER (PARTITION BY host, snapshot_ts ORDER BY size_bytes ASC NULLS FIRST, datname ASC NULLS FIRST)
+            AS INTEGER) AS rank
+FROM d
+"""

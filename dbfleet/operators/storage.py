@@ -387,3 +387,85 @@ SELECT host, snapshot_ts, datname, indrelid, amname, list_sort(list(relname)) AS
 FROM r GROUP BY host, snapshot_ts, datname, indrelid, indkey, indclass, amname
 HAVING count(*) > 1
 """
+
+
+# Reference SQL (DuckDB dialect) for the ten largest user tables per database snapshot.
+TABLE_SIZE_BREAKDOWN_SQL = """
+WITH r AS (SELECT DISTINCT * FROM relation_polls WHERE relkind = 'r' AND schemaname NOT IN ('pg_catalog', 'information_schema') AND NOT starts_with(schemaname, 'pg_toast')),
+k AS (SELECT *, row_number() OVER (PARTITION BY host, snapshot_ts, datname
+                                   ORDER BY total_bytes DESC NULLS LAST, oid ASC NULLS FIRST) AS rank FROM r)
+SELECT host, snapshot_ts, datname, schemaname, relname, total_bytes, heap_bytes, total_bytes - heap_bytes AS other_bytes,
+       CASE WHEN total_bytes IS NULL THEN NULL
+  WHEN round(total_bytes) < 10240 THEN CAST(round(total_bytes) AS BIGINT) || ' bytes'
+  WHEN round(total_bytes / 1024) < 10240 THEN CAST(round(total_bytes / 1024) AS BIGINT) || ' kB'
+  WHEN round(total_bytes / 1048576) < 10240 THEN CAST(round(total_bytes / 1048576) AS BIGINT) || ' MB'
+  WHEN round(total_bytes / 1073741824) < 10240 THEN CAST(round(total_bytes / 1073741824) AS BIGINT) || ' GB'
+  ELSE CAST(round(total_bytes / 1099511627776) AS BIGINT) || ' TB' END AS total_pretty, CAST(rank AS INTEGER) AS rank
+FROM k WHERE rank <= 10
+"""
+
+
+# Reference SQL (DuckDB dialect) for heap bytes per schema.
+SCHEMA_SIZES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM relation_polls WHERE relkind = 'r'),
+g AS (SELECT host, snapshot_ts, datname, schemaname, CAST(sum(heap_bytes) AS BIGINT) AS heap_bytes
+      FROM r GROUP BY host, snapshot_ts, datname, schemaname)
+SELECT host, snapshot_ts, datname, schemaname, heap_bytes, CASE WHEN heap_bytes IS NULL THEN NULL
+  WHEN round(heap_bytes) < 10240 THEN CAST(round(heap_bytes) AS BIGINT) || ' bytes'
+  WHEN round(heap_bytes / 1024) < 10240 THEN CAST(round(heap_bytes / 1024) AS BIGINT) || ' kB'
+  WHEN round(heap_bytes / 1048576) < 10240 THEN CAST(round(heap_bytes / 1048576) AS BIGINT) || ' MB'
+  WHEN round(heap_bytes / 1073741824) < 10240 THEN CAST(round(heap_bytes / 1073741824) AS BIGINT) || ' GB'
+  ELSE CAST(round(heap_bytes / 1099511627776) AS BIGINT) || ' TB' END AS size_pretty FROM g
+"""
+
+
+# Reference SQL (DuckDB dialect) for indexes never scanned.
+UNUSED_INDEXES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM relation_polls)
+SELECT i.host, i.snapshot_ts, i.datname, i.schemaname, i.relname AS index_name, t.relname AS table_name,
+       i.total_bytes AS index_bytes
+FROM r i LEFT JOIN r t
+  ON t.host = i.host AND t.snapshot_ts = i.snapshot_ts AND t.datname = i.datname AND t.oid = i.indrelid
+WHERE i.relkind = 'i' AND i.idx_scan = 0
+"""
+
+
+# Reference SQL (DuckDB dialect) for the index share of scans per user table.
+INDEX_USAGE_PCT_SQL = """
+WITH r AS (SELECT DISTINCT * FROM relation_polls WHERE relkind = 'r' AND schemaname NOT IN ('pg_catalog', 'information_schema') AND NOT starts_with(schemaname, 'pg_toast') AND n_live_tup IS NOT NULL)
+SELECT host, snapshot_ts, datname, schemaname, relname,
+       CASE WHEN idx_scan IS NOT NULL AND seq_scan + idx_scan <> 0
+            THEN (100 * idx_scan) // (seq_scan + idx_scan) END AS pct, n_live_tup
+FROM r
+"""
+
+
+# Reference SQL (DuckDB dialect) for user tables read sequentially, fewest scans first.
+SEQ_SCAN_REPORT_SQL = """
+WITH r AS (SELECT DISTINCT * FROM relation_polls WHERE relkind = 'r' AND schemaname NOT IN ('pg_catalog', 'information_schema') AND NOT starts_with(schemaname, 'pg_toast') AND seq_tup_read > 0),
+k AS (SELECT *, row_number() OVER (PARTITION BY host, snapshot_ts, datname
+                                   ORDER BY seq_scan ASC NULLS LAST, seq_tup_read ASC, oid ASC NULLS FIRST) AS rank
+      FROM r)
+SELECT host, snapshot_ts, datname, schemaname, relname, seq_scan, seq_tup_read,
+       CASE WHEN seq_scan <> 0 THEN seq_tup_read // seq_scan END AS rows_per_scan, CAST(rank AS INTEGER) AS rank
+FROM k WHERE rank <= 5
+"""
+
+
+# Reference SQL (DuckDB dialect) for user tables ranked by writes.
+WRITE_ACTIVITY_SQL = """
+WITH r AS (SELECT DISTINCT * FROM relation_polls WHERE relkind = 'r' AND schemaname NOT IN ('pg_catalog', 'information_schema') AND NOT starts_with(schemaname, 'pg_toast') AND n_live_tup IS NOT NULL),
+w AS (SELECT *,
+             coalesce(n_tup_ins, 0) + 2 * coalesce(n_tup_upd, 0) - coalesce(n_tup_hot_upd, 0) + coalesce(n_tup_del, 0)
+             AS writes,
+             CAST(round(CAST(coalesce(n_tup_hot_upd, 0) * 100.0
+                             / CASE WHEN coalesce(n_tup_upd, 0) > 0 THEN n_tup_upd ELSE 1 END AS DECIMAL(38, 10)), 2)
+                  AS DOUBLE) AS hot_rate,
+             TRY_CAST(regexp_extract(list_filter(reloptions, lambda o: starts_with(o, 'fillfactor='))[1],
+                                     '^fillfactor=([0-9]+)', 1) AS INTEGER) AS fillfactor
+      FROM r),
+k AS (SELECT *, row_number() OVER (PARTITION BY host, snapshot_ts, datname
+                                   ORDER BY writes DESC, oid ASC NULLS FIRST) AS rank FROM w)
+SELECT host, snapshot_ts, datname, schemaname, relname, writes, hot_rate, fillfactor, CAST(rank AS INTEGER) AS rank
+FROM k WHERE rank <= 50
+"""

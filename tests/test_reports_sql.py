@@ -35,6 +35,15 @@ CASES = {
     "blocking_locks": (health.blocking_locks, activity.BLOCKING_LOCKS_SQL),
     "statement_deltas": (health.statement_deltas, statements.STATEMENT_DELTAS_SQL),
     "expired_backup_files": (lifecycle_jobs.expired_backup_files, lifecycle.EXPIRED_BACKUP_FILES_SQL),
+    "table_size_breakdown": (storage_jobs.table_size_breakdown, storage.TABLE_SIZE_BREAKDOWN_SQL),
+    "schema_sizes": (storage_jobs.schema_sizes, storage.SCHEMA_SIZES_SQL),
+    "unused_indexes": (storage_jobs.unused_indexes, storage.UNUSED_INDEXES_SQL),
+    "index_usage_pct": (storage_jobs.index_usage_pct, storage.INDEX_USAGE_PCT_SQL),
+    "seq_scan_report": (storage_jobs.seq_scan_report, storage.SEQ_SCAN_REPORT_SQL),
+    "write_activity": (storage_jobs.write_activity, storage.WRITE_ACTIVITY_SQL),
+    "database_sizes": (health.database_sizes, instances.DATABASE_SIZES_SQL),
+    "connection_usage": (health.connection_usage, activity.CONNECTION_USAGE_SQL),
+    "connections_by_client": (health.connections_by_client, activity.CONNECTIONS_BY_CLIENT_SQL),
 }
 
 
