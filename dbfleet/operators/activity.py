@@ -246,3 +246,45 @@ CONNECTIONS_BY_CLIENT_SQL = """
 SELECT host, snapshot_ts, client_addr, usename, datname, count(*) AS sessions
 FROM (SELECT DISTINCT * FROM session_polls) GROUP BY host, snapshot_ts, client_addr, usename, datname
 """
+
+
+# Reference SQL (DuckDB dialect) for sessions running a statement other than the idle marker or monitoring.
+RUNNING_QUERIES_SQL = """
+SELECT DISTINCT host, snapshot_ts, pid, usename, query,
+       date_diff('microsecond', query_start, snapshot_ts) / 1e6 AS age_s
+FROM session_polls
+WHERE query <> '<IDLE>' AND NOT contains(lower(query), 'pg_stat_activity')
+"""
+
+
+# Reference SQL (DuckDB dialect) for sessions whose statement started over two minutes before the poll.
+LONG_RUNNING_QUERIES_SQL = """
+SELECT DISTINCT host, snapshot_ts, pid, date_diff('microsecond', query_start, snapshot_ts) / 1e6 AS runtime_s,
+       usename, datname, waiting, state, query
+FROM session_polls
+WHERE date_diff('microsecond', query_start, snapshot_ts) > 120 * 1000000
+"""
+
+
+# Reference SQL (DuckDB dialect) for transaction and statement ages of every session.
+TRANSACTION_AGES_SQL = """
+SELECT DISTINCT host, snapshot_ts, pid, client_addr, usename, datname,
+       date_diff('microsecond', xact_start, snapshot_ts) / 1e6 AS xact_age_s,
+       date_diff('microsecond', query_start, snapshot_ts) / 1e6 AS query_age_s, query
+FROM session_polls
+"""
+
+
+# Reference SQL (DuckDB dialect) for sessions idle inside a transaction.
+IDLE_IN_TRANSACTION_SQL = """
+SELECT DISTINCT host, snapshot_ts, pid, usename, datname, client_addr, state, xact_start, query
+FROM session_polls
+WHERE state IN ('idle in transaction', 'idle in transaction (aborted)')
+"""
+
+
+# Reference SQL (DuckDB dialect) for sessions flagged as waiting.
+WAITING_SESSIONS_SQL = """
+SELECT DISTINCT host, snapshot_ts, pid, usename, datname, state, query_start, query
+FROM session_polls WHERE waiting
+"""

@@ -106,3 +106,17 @@ SELECT host, snapshot_ts, sessions, pct,
        CASE WHEN pct > 80 THEN 1 ELSE 0 END AS raised
 FROM j
 """
+
+
+# Reference SQL (DuckDB dialect) for the active-session alarm of every answered poll.
+ACTIVE_SESSION_ALARM_SQL = """
+WITH p AS (SELECT DISTINCT host, snapshot_ts FROM host_polls WHERE connect_ok),
+a AS (SELECT host, snapshot_ts, count(DISTINCT pid) AS n FROM session_polls WHERE state = 'active'
+      GROUP BY host, snapshot_ts),
+j AS (SELECT p.host, p.snapshot_ts, CAST(coalesce(a.n, 0) AS BIGINT) AS active
+      FROM p LEFT JOIN a ON a.host = p.host AND a.snapshot_ts = p.snapshot_ts)
+SELECT host, snapshot_ts, active,
+       CASE WHEN active > 500 THEN 'CRITICAL' WHEN active > 300 THEN 'MAJOR' ELSE 'MINOR' END AS severity,
+       CASE WHEN active > 300 THEN 1 ELSE 0 END AS raised
+FROM j
+"""

@@ -260,3 +260,32 @@ SELECT host, snapshot_ts, datname, size_bytes, CASE WHEN size_bytes IS NULL THEN
             AS INTEGER) AS rank
 FROM d
 """
+
+
+# Reference SQL (DuckDB dialect) for cache hit percentages per user database and per instance.
+CACHE_HIT_RATIO_SQL = """
+WITH d AS (SELECT DISTINCT * FROM database_polls),
+per_db AS (SELECT host, snapshot_ts, datname,
+                  CASE WHEN blks_hit + blks_read <> 0
+                       THEN CAST(round(CAST(CAST(blks_hit AS DOUBLE) * 100 / (blks_hit + blks_read) AS DECIMAL(38, 10)), 2)
+                                 AS DOUBLE) END AS hit_pct
+           FROM d WHERE datname NOT IN ('postgres', 'powa', 'template0', 'template1')),
+per_instance AS (SELECT host, snapshot_ts, CAST(NULL AS VARCHAR) AS datname,
+                        CASE WHEN sum(blks_hit + blks_read) <> 0
+                             THEN CAST(sum(blks_hit) AS DOUBLE) * 100 / CAST(sum(blks_hit + blks_read) AS DOUBLE) END
+                        AS hit_pct
+                 FROM d GROUP BY host, snapshot_ts)
+SELECT host, snapshot_ts, datname, hit_pct, hit_pct > 90 AS healthy
+FROM (SELECT * FROM per_db UNION ALL SELECT * FROM per_instance)
+"""
+
+
+# Reference SQL (DuckDB dialect) for commit and rollback percentages per database.
+DATABASE_ANOMALIES_SQL = """
+WITH d AS (SELECT DISTINCT *, xact_commit + xact_rollback AS t FROM database_polls),
+p AS (SELECT *, CASE WHEN t <> 0 THEN (xact_commit * 100) // t END AS commit_pct,
+             CASE WHEN t <> 0 THEN (xact_rollback * 100) // t END AS rollback_pct FROM d)
+SELECT host, snapshot_ts, datname, commit_pct, rollback_pct, commit_pct > 95 AS commit_ok, rollback_pct < 5 AS rollback_ok,
+       deadlocks, conflicts, temp_files, temp_bytes
+FROM p
+"""

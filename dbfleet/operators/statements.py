@@ -105,3 +105,24 @@ SELECT host, queryid, datname, usename, snapshot_ts, prev_ts, calls_delta, time_
        CASE WHEN calls_delta <> 0 THEN time_delta / calls_delta END AS mean_ms, reset
 FROM d
 """
+
+
+# Reference SQL (DuckDB dialect) for the mean statement time per statement snapshot.
+MEAN_STATEMENT_TIME_SQL = """
+WITH e AS (SELECT DISTINCT * FROM statement_polls)
+SELECT host, snapshot_ts,
+       CASE WHEN sum(calls) <> 0
+            THEN CAST(round(CAST(sum(total_time) / sum(calls) AS DECIMAL(38, 10)), 3) AS DECIMAL(18, 3)) END AS mean_ms
+FROM e GROUP BY host, snapshot_ts
+"""
+
+
+# Reference SQL (DuckDB dialect) for statements that dirtied shared blocks, by blocks dirtied.
+STATEMENTS_BY_IO_SQL = """
+WITH e AS (SELECT DISTINCT * FROM statement_polls WHERE shared_blks_dirtied > 0)
+SELECT host, snapshot_ts, queryid, datname, usename, query, CAST(shared_blks_dirtied AS DOUBLE) AS value,
+       CAST(row_number() OVER (PARTITION BY host, snapshot_ts
+                               ORDER BY shared_blks_dirtied DESC, queryid ASC NULLS FIRST,
+                                        datname ASC NULLS FIRST, usename ASC NULLS FIRST) AS INTEGER) AS rank
+FROM e
+"""

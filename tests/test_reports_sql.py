@@ -44,6 +44,16 @@ CASES = {
     "database_sizes": (health.database_sizes, instances.DATABASE_SIZES_SQL),
     "connection_usage": (health.connection_usage, activity.CONNECTION_USAGE_SQL),
     "connections_by_client": (health.connections_by_client, activity.CONNECTIONS_BY_CLIENT_SQL),
+    "running_queries": (health.running_queries, activity.RUNNING_QUERIES_SQL),
+    "long_running_queries": (health.long_running_queries, activity.LONG_RUNNING_QUERIES_SQL),
+    "transaction_ages": (health.transaction_ages, activity.TRANSACTION_AGES_SQL),
+    "idle_in_transaction": (health.idle_in_transaction, activity.IDLE_IN_TRANSACTION_SQL),
+    "waiting_sessions": (health.waiting_sessions, activity.WAITING_SESSIONS_SQL),
+    "active_session_alarm": (health.active_session_alarm, alarms.ACTIVE_SESSION_ALARM_SQL),
+    "cache_hit_ratio": (health.cache_hit_ratio, instances.CACHE_HIT_RATIO_SQL),
+    "database_anomalies": (health.database_anomalies, instances.DATABASE_ANOMALIES_SQL),
+    "mean_statement_time": (health.mean_statement_time, statements.MEAN_STATEMENT_TIME_SQL),
+    "statements_by_io": (health.statements_by_io, statements.STATEMENTS_BY_IO_SQL),
 }
 
 
