@@ -289,3 +289,36 @@ SELECT host, snapshot_ts, datname, commit_pct, rollback_pct, commit_pct > 95 AS
        deadlocks, conflicts, temp_files, temp_bytes
 FROM p
 """
+
+
+# Reference SQL (DuckDB dialect) for node roles and health-check codes per poll.
+NODE_ROLES_SQL = """
+SELECT DISTINCT host, snapshot_ts,
+       CASE WHEN in_recovery IS NULL THEN 'DB Down' WHEN in_recovery THEN 'Standby' ELSE 'Primary' END AS role,
+       CASE WHEN in_recovery IS NULL THEN 503 WHEN in_recovery THEN 206 ELSE 200 END AS code
+FROM host_polls
+"""
+
+
+# Reference SQL (DuckDB dialect) for background writer flags per answered poll.
+BGWRITER_HEALTH_SQL = """
+SELECT DISTINCT host, snapshot_ts, buffers_clean, maxwritten_clean > 0 AS maxwritten_flag,
+       buffers_backend_fsync > 0 AS fsync_flag,
+       CASE WHEN checkpoints_req > checkpoints_timed THEN 'bad' ELSE 'good' END AS checkpoints
+FROM host_polls WHERE connect_ok
+"""
+
+
+# Reference SQL (DuckDB dialect) for transaction id ages per database.
+XID_WRAPAROUND_RISK_SQL = """
+WITH d AS (SELECT DISTINCT * FROM database_polls),
+h AS (SELECT DISTINCT host, snapshot_ts, current_xid FROM host_polls WHERE current_xid IS NOT NULL),
+a AS (SELECT d.host, d.snapshot_ts, d.datname,
+             CASE WHEN d.datfrozenxid < 3 THEN 2147483647
+                  ELSE ((h.current_xid - d.datfrozenxid + 2147483648) % 4294967296 + 4294967296) % 4294967296
+                       - 2147483648 END AS xid_age
+      FROM d JOIN h ON h.host = d.host AND h.snapshot_ts = d.snapshot_ts)
+SELECT host, snapshot_ts, datname, CAST(xid_age AS BIGINT) AS xid_age,
+       CAST(round(CAST(100 * xid_age / 2147483648 AS DECIMAL(38, 10)), 2) AS DOUBLE) AS pct_of_limit
+FROM a
+"""

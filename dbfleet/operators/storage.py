@@ -469,3 +469,62 @@ k AS (SELECT *, row_number() OVER (PARTITION BY host, snapshot_ts, datname
 SELECT host, snapshot_ts, datname, schemaname, relname, writes, hot_rate, fillfactor, CAST(rank AS INTEGER) AS rank
 FROM k WHERE rank <= 50
 """
+
+
+# Reference SQL (DuckDB dialect) for index block reads and hits per database snapshot.
+INDEX_CACHE_RATIO_SQL = """
+WITH r AS (SELECT DISTINCT * FROM relation_polls
+           WHERE relkind = 'i' AND schemaname NOT IN ('pg_catalog', 'information_schema')
+             AND NOT starts_with(schemaname, 'pg_toast'))
+SELECT host, snapshot_ts, datname, CAST(sum(idx_blks_read) AS BIGINT) AS idx_blks_read,
+       CAST(sum(idx_blks_hit) AS BIGINT) AS idx_blks_hit,
+       CASE WHEN sum(idx_blks_hit) <> 0
+            THEN CAST(sum(idx_blks_hit) - sum(idx_blks_read) AS DOUBLE) / CAST(sum(idx_blks_hit) AS DOUBLE) END AS ratio
+FROM r GROUP BY host, snapshot_ts, datname
+"""
+
+
+# Reference SQL (DuckDB dialect) for index column names in key order.
+INDEX_COLUMNS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM relation_polls),
+t AS (SELECT * FROM r WHERE relkind = 'r' AND relname NOT LIKE 'pg_%'),
+i AS (SELECT * FROM r WHERE relkind = 'i')
+SELECT i.host, i.snapshot_ts, i.datname, t.relname AS table_name, i.relname AS index_name,
+       array_to_string(list_transform(list_filter(coalesce(i.indkey, []),
+                                                  lambda a: a > 0 AND a <= len(coalesce(t.column_names, []))),
+                                      lambda a: t.column_names[a]), ', ') AS columns
+FROM i JOIN t ON t.host = i.host AND t.snapshot_ts = i.snapshot_ts AND t.datname = i.datname AND t.oid = i.indrelid
+"""
+
+
+# Reference SQL (DuckDB dialect) for vacuum and analyze times of user tables.
+MAINTENANCE_STATUS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM relation_polls WHERE relkind = 'r' AND schemaname NOT IN ('pg_catalog', 'information_schema') AND NOT starts_with(schemaname, 'pg_toast') AND n_live_tup IS NOT NULL)
+SELECT host, snapshot_ts, datname, schemaname, relname, last_vacuum, last_autovacuum, last_analyze, last_autoanalyze,
+       greatest(last_vacuum, last_autovacuum, last_analyze, last_autoanalyze) AS last_maintained, n_dead_tup
+FROM r
+"""
+
+
+# Reference SQL (DuckDB dialect) for public tables scanned sequentially more than by index.
+MISSING_INDEX_CANDIDATES_SQL = """
+WITH r AS (SELECT DISTINCT * FROM relation_polls
+           WHERE relkind = 'r' AND schemaname = 'public' AND heap_bytes > 80000 AND n_live_tup IS NOT NULL)
+SELECT host, snapshot_ts, datname, relname, heap_bytes, seq_scan - idx_scan AS excess,
+       CASE WHEN seq_scan - idx_scan > 0 THEN 'Missing Index?' ELSE 'OK' END AS verdict
+FROM r
+"""
+
+
+# Reference SQL (DuckDB dialect) for tables and views that may be granted.
+GRANTABLE_OBJECTS_SQL = """
+WITH r AS (SELECT DISTINCT * FROM relation_polls
+           WHERE relkind IN ('r', 'v') AND relname NOT LIKE 'pg_%'
+             AND schemaname NOT IN ('information_schema', 'pg_catalog', 'admin_schema', 'sox')
+             AND schemaname NOT LIKE 'pg_toast%' AND schemaname NOT LIKE 'sys%'
+             AND schemaname NOT LIKE '%timescaledb%')
+SELECT DISTINCT host, snapshot_ts, datname, schemaname AS schema_name, relname AS object_name,
+       CASE relkind WHEN 'r' THEN 'TABLE' ELSE 'VIEW' END AS object_type,
+       CASE relkind WHEN 'r' THEN 'SELECT,INSERT,UPDATE,DELETE' ELSE 'SELECT,INSERT' END AS privileges
+FROM r
+"""

@@ -54,6 +54,14 @@ CASES = {
     "database_anomalies": (health.database_anomalies, instances.DATABASE_ANOMALIES_SQL),
     "mean_statement_time": (health.mean_statement_time, statements.MEAN_STATEMENT_TIME_SQL),
     "statements_by_io": (health.statements_by_io, statements.STATEMENTS_BY_IO_SQL),
+    "index_cache_ratio": (storage_jobs.index_cache_ratio, storage.INDEX_CACHE_RATIO_SQL),
+    "index_columns": (storage_jobs.index_columns, storage.INDEX_COLUMNS_SQL),
+    "maintenance_status": (storage_jobs.maintenance_status, storage.MAINTENANCE_STATUS_SQL),
+    "missing_index_candidates": (storage_jobs.missing_index_candidates, storage.MISSING_INDEX_CANDIDATES_SQL),
+    "grantable_objects": (storage_jobs.grantable_objects, storage.GRANTABLE_OBJECTS_SQL),
+    "node_roles": (health.node_roles, instances.NODE_ROLES_SQL),
+    "bgwriter_health": (health.bgwriter_health, instances.BGWRITER_HEALTH_SQL),
+    "xid_wraparound_risk": (health.xid_wraparound_risk, instances.XID_WRAPAROUND_RISK_SQL),
 }
 
 
