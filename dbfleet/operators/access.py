@@ -253,3 +253,67 @@ SELECT r.host, r.snapshot_ts, r.rolname, r.rolsuper, r.rolinherit, r.rolcreatero
        coalesce(names.member_of_names, CAST([] AS VARCHAR[])) AS member_of_names
 FROM role_polls r LEFT JOIN names ON r.host = names.host AND r.snapshot_ts = names.snapshot_ts AND r.oid = names.oid
 """
+
+
+# Reference SQL (DuckDB dialect) for object privileges of non-login roles decoded from access lists.
+ROLE_PRIVILEGES_SQL = """
+WITH items AS (SELECT host, snapshot_ts, datname, schemaname, relname, unnest(relacl) AS item
+               FROM (SELECT DISTINCT * FROM relation_polls WHERE relkind IN ('r', 'v', 'p') AND relacl IS NOT NULL)),
+parsed AS (SELECT *, CASE WHEN split_part(item, '=', 1) = '' THEN 'PUBLIC' ELSE split_part(item, '=', 1) END AS grantee,
+                  split_part(split_part(item, '=', 2), '/', 1) AS letters FROM items),
+letters AS (SELECT *, unnest(string_split(letters, '')) AS letter FROM parsed),
+named AS (SELECT *, CASE letter WHEN 'a' THEN 'INSERT' WHEN 'r' THEN 'SELECT' WHEN 'w' THEN 'UPDATE'
+                     WHEN 'd' THEN 'DELETE' WHEN 'D' THEN 'TRUNCATE' WHEN 'x' THEN 'REFERENCES'
+                     WHEN 't' THEN 'TRIGGER' END AS privilege FROM letters),
+roles AS (SELECT DISTINCT host, snapshot_ts, rolname FROM role_polls WHERE rolcanlogin = false)
+SELECT DISTINCT n.host, n.snapshot_ts, n.datname, n.grantee AS role, n.schemaname AS table_schema,
+       n.schemaname || '.' || n.relname AS object, n.privilege
+FROM named n JOIN roles r ON r.host = n.host AND r.snapshot_ts = n.snapshot_ts AND r.rolname = n.grantee
+WHERE n.privilege IS NOT NULL
+"""
+
+
+# Reference SQL (DuckDB dialect) for non-login roles holding table privileges.
+ROLES_WITH_GRANTS_SQL = """
+WITH p AS (
+WITH items AS (SELECT host, snapshot_ts, datname, schemaname, relname, unnest(relacl) AS item
+               FROM (SELECT DISTINCT * FROM relation_polls WHERE relkind IN ('r', 'v', 'p') AND relacl IS NOT NULL)),
+parsed AS (SELECT *, CASE WHEN split_part(item, '=', 1) = '' THEN 'PUBLIC' ELSE split_part(item, '=', 1) END AS grantee,
+                  split_part(split_part(item, '=', 2), '/', 1) AS letters FROM items),
+letters AS (SELECT *, unnest(string_split(letters, '')) AS letter FROM parsed),
+named AS (SELECT *, CASE letter WHEN 'a' THEN 'INSERT' WHEN 'r' THEN 'SELECT' WHEN 'w' THEN 'UPDATE'
+                     WHEN 'd' THEN 'DELETE' WHEN 'D' THEN 'TRUNCATE' WHEN 'x' THEN 'REFERENCES'
+                     WHEN 't' THEN 'TRIGGER' END AS privilege FROM letters),
+roles AS (SELECT DISTINCT host, snapshot_ts, rolname FROM role_polls WHERE rolcanlogin = false)
+SELECT DISTINCT n.host, n.snapshot_ts, n.datname, n.grantee AS role, n.schemaname AS table_schema,
+       n.schemaname || '.' || n.relname AS object, n.privilege
+FROM named n JOIN roles r ON r.host = n.host AND r.snapshot_ts = n.snapshot_ts AND r.rolname = n.grantee
+WHERE n.privilege IS NOT NULL
+),
+d AS (SELECT DISTINCT host, snapshot_ts, role, datname, object, privilege FROM p)
+SELECT host, snapshot_ts, role AS rolname, count(*) AS privileges FROM d GROUP BY host, snapshot_ts, role
+"""
+
+
+# Reference SQL (DuckDB dialect) for transitive role membership with shortest depths.
+EFFECTIVE_ROLE_CLOSURE_SQL = """
+WITH RECURSIVE ro AS (SELECT DISTINCT host, snapshot_ts, oid, rolname, member_of FROM role_polls),
+e AS (SELECT DISTINCT c.host, c.snapshot_ts, c.oid AS src, p.oid AS dst
+      FROM (SELECT host, snapshot_ts, oid, unnest(member_of) AS parent FROM ro) c
+      JOIN ro p ON p.host = c.host AND p.snapshot_ts = c.snapshot_ts AND p.oid = c.parent),
+n AS (SELECT host, snapshot_ts, count(DISTINCT oid) AS roles FROM ro GROUP BY host, snapshot_ts),
+reach(host, snapshot_ts, src, dst, depth) AS (
+  SELECT host, snapshot_ts, src, dst, 1 FROM e
+  UNION
+  SELECT r.host, r.snapshot_ts, r.src, e.dst, r.depth + 1
+  FROM reach r JOIN e ON e.host = r.host AND e.snapshot_ts = r.snapshot_ts AND e.src = r.dst
+  JOIN n ON n.host = r.host AND n.snapshot_ts = r.snapshot_ts
+  WHERE r.depth < n.roles),
+best AS (SELECT host, snapshot_ts, src, dst, min(depth) AS depth FROM reach GROUP BY host, snapshot_ts, src, dst)
+SELECT b.host, b.snapshot_ts, s.rolname, g.rolname AS granted_role, CAST(b.depth AS INTEGER) AS depth
+FROM best b
+JOIN (SELECT DISTINCT host, snapshot_ts, oid, rolname FROM ro) s
+  ON s.host = b.host AND s.snapshot_ts = b.snapshot_ts AND s.oid = b.src
+JOIN (SELECT DISTINCT host, snapshot_ts, oid, rolname FROM ro) g
+  ON g.host = b.host AND g.snapshot_ts = b.snapshot_ts AND g.oid = b.dst
+"""

@@ -322,3 +322,11 @@ SELECT host, snapshot_ts, datname, CAST(xid_age AS BIGINT) AS xid_age,
        CAST(round(CAST(100 * xid_age / 2147483648 AS DECIMAL(38, 10)), 2) AS DOUBLE) AS pct_of_limit
 FROM a
 """
+
+
+# Reference SQL (DuckDB dialect) for standby replay lag per poll.
+REPLICATION_LAG_SQL = """
+SELECT DISTINCT upstream_host AS primary_host, host AS standby_host, snapshot_ts,
+       CAST(replay_lag_ms AS DOUBLE) / 1000 AS lag_s, snapshot_ts - to_milliseconds(replay_lag_ms) AS standby_time
+FROM host_polls WHERE in_recovery AND replay_lag_ms IS NOT NULL
+"""

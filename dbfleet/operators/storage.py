@@ -528,3 +528,19 @@ SELECT DISTINCT host, snapshot_ts, datname, schemaname AS schema_name, relname A
        CASE relkind WHEN 'r' THEN 'SELECT,INSERT,UPDATE,DELETE' ELSE 'SELECT,INSERT' END AS privileges
 FROM r
 """
+
+
+# Reference SQL (DuckDB dialect) for partition trees from every root.
+PARTITION_TREE_SQL = """
+WITH RECURSIVE r AS (SELECT DISTINCT * FROM relation_polls),
+tree(host, snapshot_ts, datname, root_name, oid, relname, relkind, level, total_bytes) AS (
+  SELECT host, snapshot_ts, datname, relname, oid, relname, relkind, 0, total_bytes
+  FROM r WHERE relkind = 'p' AND relispartition = false
+  UNION
+  SELECT c.host, c.snapshot_ts, c.datname, t.root_name, c.oid, c.relname, c.relkind, t.level + 1, c.total_bytes
+  FROM tree t JOIN r c ON c.host = t.host AND c.snapshot_ts = t.snapshot_ts AND c.datname = t.datname
+   AND c.parent_oid = t.oid AND c.relispartition = true
+  WHERE t.level < 1000)
+SELECT host, snapshot_ts, datname, root_name, oid, relname, relkind, CAST(level AS INTEGER) AS level, total_bytes
+FROM tree
+"""

@@ -62,6 +62,11 @@ CASES = {
     "node_roles": (health.node_roles, instances.NODE_ROLES_SQL),
     "bgwriter_health": (health.bgwriter_health, instances.BGWRITER_HEALTH_SQL),
     "xid_wraparound_risk": (health.xid_wraparound_risk, instances.XID_WRAPAROUND_RISK_SQL),
+    "replication_lag": (health.replication_lag, instances.REPLICATION_LAG_SQL),
+    "role_privileges": (access_jobs.role_privileges, access.ROLE_PRIVILEGES_SQL),
+    "roles_with_grants": (access_jobs.roles_with_grants, access.ROLES_WITH_GRANTS_SQL),
+    "effective_role_closure": (access_jobs.effective_role_closure, access.EFFECTIVE_ROLE_CLOSURE_SQL),
+    "partition_tree": (fleet_jobs.partition_tree, storage.PARTITION_TREE_SQL),
 }
 
 
