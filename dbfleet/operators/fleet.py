@@ -87,13 +87,14 @@ def _throttle(seed_col: str):
     return accept
 
 
-def size_history_samples(databases: DataFrame, last_accepted: DataFrame | None = None) -> DataFrame:
-    """Database sizes of the samples the one-hour throttle accepts.
+def accepted_times(databases: DataFrame, last_accepted: DataFrame | None = None) -> DataFrame:
+    """Poll times (``host, snapshot_ts``) the one-hour throttle accepts.
 
     The throttle is a running rule (a sample counts only against the last *accepted*
     one), so it runs per host over that host's distinct sample times in a grouped
     pandas function; each group holds one number per poll of the host, never its rows.
-    ``last_accepted`` (``host, record_date``) continues the clock of an existing history.
+    ``last_accepted`` (``host, record_date``) continues the clock of an existing history:
+    only later samples are considered, against its latest time per host.
     """
     samples = databases.select("host", "snapshot_ts").distinct().withColumn("_us", ntz_to_micros("snapshot_ts"))
     if last_accepted is not None:
@@ -104,13 +105,22 @@ def size_history_samples(databases: DataFrame, last_accepted: DataFrame | None =
         samples = samples.withColumn("_seed", F.lit(None).cast("long"))
     accepted = (samples.select("host", "_us", "_seed").groupBy("host")
                 .applyInPandas(_throttle("_seed"), "host string, _us long"))
-    times = accepted.join(samples.select("host", "_us", "snapshot_ts"), ["host", "_us"]).drop("_us")
+    return accepted.join(samples.select("host", "_us", "snapshot_ts"), ["host", "_us"]).drop("_us")
+
+
+def history_rows(databases: DataFrame, times: DataFrame) -> DataFrame:
+    """User-database sizes at the given poll times (``host, snapshot_ts``)."""
     dbs = drop_copies(databases.filter(is_user_database("datname"))
                       .select(*DATABASE, "size_bytes"), "database_polls")
     return dbs.join(times, INSTANCE, "left_semi").select(
         "host", "datname", F.col("snapshot_ts").alias("record_date"), "size_bytes")
 
 
+def size_history_samples(databases: DataFrame, last_accepted: DataFrame | None = None) -> DataFrame:
+    """Database sizes of the samples the one-hour throttle accepts (see ``accepted_times``)."""
+    return history_rows(databases, accepted_times(databases, last_accepted))
+
+
 # ---------------------------------------------------------------- collector reports
 
 
@@ -163,7 +173,7 @@ def collector_reports(polls: DataFrame, relations: DataFrame, databases: DataFra
     return reports, out, hosts.select("host")
 
 
-__all__ = ["health_scorecard", "settings_as_of", "size_history_samples", "collector_reports",
+__all__ = ["health_scorecard", "settings_as_of", "accepted_times", "history_rows", "size_history_samples", "collector_reports",
            "COLLECTOR_REPORTS", "SERVICE_DATABASES"]
 
 

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dbfleet.operators import access, alarms, fleet, instances
@@ -200,27 +200,95 @@ def stream_collect_stats(spark: SparkSession, root: str, out: str | None = None,
 
 def stream_size_history(spark: SparkSession, root: str, out: str | None = None,
                         source: str | None = None) -> DataFrame:
-    """The one-hour size-history throttle over a stream of database polls."""
+    """The one-hour size-history throttle over a stream of database polls.
+
+    Every micro-batch appends what it accepted: poll times under ``accepted/batch=<id>``
+    and their database sizes under ``history/batch=<id>``.  It then commits with
+    ``marks/batch=<id>``: for each host it touched, the earliest new sample time ``t0``
+    and the host's last accepted and last seen sample times, the state the next batch
+    continues from.  A host whose new samples all come after every sample seen so far is
+    throttled against its last accepted time alone, so the work grows with the new data.
+    A host that receives an older sample is throttled again from that sample's time over
+    its stored samples; the batch's rows for it then replace its rows from ``t0`` on,
+    which readers apply through the marks (``resolved_batches``).  The result equals the
+    batch throttle however the samples are split into batches, and a replayed batch only
+    overwrites its own folders.
+    """
     out = out or run_dir(spark, "stream_size_history")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select("host", "snapshot_ts", "datname", "size_bytes").dropDuplicates(
             COPY_KEYS["database_polls"])
         write_batch(rows, out, "samples", batch_id)
-        stored = read_batches(spark, out, "samples", batch_id)
-        hosts = stored.filter(F.col("batch") == batch_id).select("host").distinct().persist()
+        new = spark.read.parquet(f"{out}/samples/batch={batch_id}").persist()
         try:
-            fresh = fleet.size_history_samples(stored.drop("batch").join(hosts, "host", "left_semi"))
-            current = sinks.read_latest(spark, f"{out}/history", schema=fresh.schema)
-            sinks.write_version(sinks.replace_scope(current, fresh, hosts), f"{out}/history")
+            if new.isEmpty():
+                return
+            _throttle_batch(spark, out, new, batch_id)
         finally:
-            hosts.unpersist()
+            new.unpersist()
 
     run_batches(read_stream(spark, _source(spark, root, "database_polls", source)), handle, f"{out}/_checkpoint")
-    history = sinks.read_latest(spark, f"{out}/history")
-    if history is None:
+    marks = read_batches(spark, out, "marks")
+    if marks is None:
         return spark.createDataFrame([], "host string, datname string, record_date timestamp_ntz, size_bytes bigint")
-    return history
+    return resolved_batches(read_batches(spark, out, "history"), marks, "record_date")
+
+
+def resolved_batches(rows: DataFrame, marks: DataFrame, time_col: str) -> DataFrame:
+    """Rows of committed batches that no later batch replaced.
+
+    A row of batch ``b`` and host ``h`` is replaced when a later batch marked ``h`` with a
+    ``t0`` at or before the row's time.  Marks hold one row per batch and host, so the
+    running minimum of later ``t0`` values is a window over a host's marks, not its rows.
+    """
+    later = Window.partitionBy("host").orderBy("batch").rowsBetween(1, Window.unboundedFollowing)
+    cuts = marks.select("host", "batch", F.min("t0").over(later).alias("_cut"))
+    kept = rows.join(cuts, ["host", "batch"], "inner")
+    return kept.filter(F.col("_cut").isNull() | (F.col(time_col) < F.col("_cut"))).drop("_cut", "batch")
+
+
+def _throttle_batch(spark: SparkSession, out: str, new: DataFrame, batch_id: int) -> None:
+    touched = new.groupBy("host").agg(F.min("snapshot_ts").alias("t0"), F.max("snapshot_ts").alias("_newest"))
+    marks = read_batches(spark, out, "marks")
+    if marks is not None:
+        marks = marks.filter(F.col("batch") < batch_id)
+        prior = marks.groupBy("host").agg(F.max_by("last_accepted", "batch").alias("_accepted"),
+                                          F.max_by("last_seen", "batch").alias("_seen"))
+        hosts = touched.join(prior, "host", "left")
+    else:
+        hosts = touched.withColumn("_accepted", F.lit(None).cast("timestamp_ntz")) \
+            .withColumn("_seen", F.lit(None).cast("timestamp_ntz"))
+    hosts = hosts.withColumn("_late", F.col("_seen").isNotNull() & (F.col("t0") <= F.col("_seen"))).persist()
+    try:
+        on_time = hosts.filter(~F.col("_late"))
+        samples = new.join(on_time.select("host"), "host", "left_semi")
+        seeds = on_time.filter(F.col("_accepted").isNotNull()).select("host", F.col("_accepted").alias("record_date"))
+        late = hosts.filter(F.col("_late")).select("host", "t0")
+        if not late.isEmpty():
+            # throttle late hosts again from t0 over their stored samples, continuing from
+            # the last time accepted before t0
+            stored = read_batches(spark, out, "samples", batch_id).drop("batch")
+            samples = samples.unionByName(stored.join(late, "host").filter(F.col("snapshot_ts") >= F.col("t0"))
+                                          .drop("t0"))
+            times = resolved_batches(read_batches(spark, out, "accepted").filter(F.col("batch") < batch_id),
+                                     marks, "snapshot_ts")
+            before = times.join(late, "host").filter(F.col("snapshot_ts") < F.col("t0")) \
+                .groupBy("host").agg(F.max("snapshot_ts").alias("record_date"))
+            seeds = seeds.unionByName(before)
+        accepted = fleet.accepted_times(samples, seeds)
+        write_batch(accepted, out, "accepted", batch_id)
+        taken = spark.read.parquet(f"{out}/accepted/batch={batch_id}")
+        write_batch(fleet.history_rows(samples, taken), out, "history", batch_id)
+        # the commit: a batch's rows count only once its marks are written
+        newest = taken.groupBy("host").agg(F.max("snapshot_ts").alias("_taken"))
+        late_seed = seeds.groupBy("host").agg(F.max("record_date").alias("_seed"))
+        commit = (hosts.join(newest, "host", "left").join(late_seed, "host", "left")
+                  .select("host", "t0", F.coalesce("_taken", "_seed").alias("last_accepted"),
+                          F.greatest("_seen", "_newest").alias("last_seen")))
+        write_batch(commit, out, "marks", batch_id)
+    finally:
+        hosts.unpersist()
 
 
 # ---------------------------------------------------------------- log ingest

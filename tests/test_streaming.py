@@ -49,6 +49,23 @@ def test_stream_size_history_equal_batch(spark, tmp_path):
     assert _rows(got) == _rows(fleet.size_history_samples(dbs))
 
 
+def test_stream_size_history_late_samples_and_restart(spark, tmp_path):
+    root = data_root("sf0.01")
+    src, out = str(tmp_path / "src"), str(tmp_path / "out")
+    dbs = spark.read.parquet(os.path.join(root, "database_polls.parquet"))
+    groups = dbs.withColumn("g", F.pmod(F.xxhash64("host", "snapshot_ts"), F.lit(3)))
+    groups.filter("g = 0").repartition(2).write.partitionBy("g").parquet(src)
+    jobs.stream_size_history(spark, root, out=out, source=src)
+    first = _rows(spark.read.parquet(os.path.join(out, "history", "batch=0")))
+    # the other groups arrive later and hold samples older than ones already seen
+    groups.filter("g > 0").repartition(3).write.mode("append").partitionBy("g").parquet(src)
+    got = jobs.stream_size_history(spark, root, out=out, source=src)
+    assert _rows(got) == _rows(fleet.size_history_samples(dbs))
+    # earlier batches are never rewritten: the restart only appended batches
+    assert _rows(spark.read.parquet(os.path.join(out, "history", "batch=0"))) == first
+    assert len([d for d in os.listdir(os.path.join(out, "marks")) if d.startswith("batch=")]) > 2
+
+
 def test_stream_rule_queue_once_across_restarts(spark, tmp_path):
     root = data_root("sf0.01")
     src, out = str(tmp_path / "src"), str(tmp_path / "out")
