@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dbfleet.sources.logs import ERROR_LEVELS
+from dbfleet.sources.logs import ERROR_LEVELS, SERVER_LOG_PARSE_SQL
 
 AUTH_FAILURE = 'password authentication failed for user "'
 
@@ -100,3 +100,22 @@ def ddl_policy_violations(parsed: DataFrame, allowed_users=("postgres",)) -> Dat
     out = rows.select("line_id", "host", "log_time", "usename",
                       F.concat(verb, F.lit(" "), kind).alias("tag"), obj.alias("object"))
     return out.filter(F.col("usename").isNull() | ~F.col("usename").isin(*allowed_users))
+
+
+# Reference SQL (DuckDB dialect) for failed password logins and for warning and error counts.
+AUTH_FAILURE_AUDIT_SQL = f"""
+WITH p AS ({SERVER_LOG_PARSE_SQL}),
+f AS (SELECT host, CAST(log_time AS DATE) AS day, client, log_time,
+             split_part(substr(message, length('password authentication failed for user "') + 1), '"', 1) AS target_user
+      FROM p WHERE parsed AND level = 'FATAL' AND starts_with(message, 'password authentication failed for user "'))
+SELECT host, target_user, day, count(*) AS failures, count(DISTINCT client) AS clients,
+       min(log_time) AS first_seen, max(log_time) AS last_seen
+FROM f GROUP BY host, target_user, day
+"""
+
+LOG_ERROR_SUMMARY_SQL = f"""
+WITH p AS ({SERVER_LOG_PARSE_SQL})
+SELECT host, date_trunc('hour', log_time) AS hour, level, count(*) AS lines, min(line_id) AS first_line_id
+FROM p WHERE parsed AND level IN ('WARNING', 'ERROR', 'FATAL', 'PANIC')
+GROUP BY host, date_trunc('hour', log_time), level
+"""

@@ -121,3 +121,36 @@ def parse_server_logs(logs: DataFrame, keep: list[str] | None = None) -> DataFra
 def parsed_lines(logs: DataFrame) -> DataFrame:
     """Only the lines whose prefix parsed."""
     return parse_server_logs(logs).filter(F.col("parsed"))
+
+
+# Reference SQL (DuckDB dialect) for the parsed lines: each prefix format as one full-line
+# pattern, tried A, C, B.
+_SQL_TIME = r"(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}) UTC"
+_SQL_LEVEL = r"(DEBUG[1-5]|INFO|NOTICE|WARNING|ERROR|LOG|FATAL|PANIC|DETAIL|HINT|QUERY|CONTEXT|STATEMENT|LOCATION)"
+_SQL_FORMAT_A = rf"^{_SQL_TIME} (\S*) (\S*) (\S*) (.*) (\d+) (.*?) {_SQL_LEVEL}:  (.*)$"
+_SQL_FORMAT_C = rf"^{_SQL_TIME} \[(\d+)\] (\S*) (\S*) (\S*) (.*?) {_SQL_LEVEL}:  (.*)$"
+_SQL_FORMAT_B = rf"^{_SQL_TIME} \[(\d+)\] {_SQL_LEVEL}:  (.*)$"
+
+SERVER_LOG_PARSE_SQL = rf"""
+WITH f AS (SELECT *, CASE WHEN regexp_matches(value, '(?s){_SQL_FORMAT_A}') THEN 'A'
+                          WHEN regexp_matches(value, '(?s){_SQL_FORMAT_C}') THEN 'C'
+                          WHEN regexp_matches(value, '(?s){_SQL_FORMAT_B}') THEN 'B' END AS fmt
+           FROM server_logs),
+p AS (SELECT line_id, host, value, fmt,
+             regexp_extract(value, '(?s){_SQL_FORMAT_A}', ['t', 'client', 'db', 'usr', 'app', 'pid', 'tag', 'lvl', 'msg']) AS a,
+             regexp_extract(value, '(?s){_SQL_FORMAT_C}', ['t', 'pid', 'client', 'db', 'usr', 'tag', 'lvl', 'msg']) AS c,
+             regexp_extract(value, '(?s){_SQL_FORMAT_B}', ['t', 'pid', 'lvl', 'msg']) AS b
+      FROM f)
+SELECT line_id, host,
+       CAST(CASE fmt WHEN 'A' THEN a.t WHEN 'C' THEN c.t WHEN 'B' THEN b.t END AS TIMESTAMP) AS log_time,
+       TRY_CAST(CASE fmt WHEN 'A' THEN a.pid WHEN 'C' THEN c.pid WHEN 'B' THEN b.pid END AS INTEGER) AS pid,
+       nullif(CASE fmt WHEN 'A' THEN a.client WHEN 'C' THEN c.client END, '') AS client,
+       nullif(CASE fmt WHEN 'A' THEN a.db WHEN 'C' THEN c.db END, '') AS datname,
+       nullif(CASE fmt WHEN 'A' THEN a.usr WHEN 'C' THEN c.usr END, '') AS usename,
+       nullif(CASE fmt WHEN 'A' THEN a.app END, '') AS application,
+       nullif(CASE fmt WHEN 'A' THEN a.tag WHEN 'C' THEN c.tag END, '') AS command_tag,
+       CASE fmt WHEN 'A' THEN a.lvl WHEN 'C' THEN c.lvl WHEN 'B' THEN b.lvl END AS level,
+       CASE fmt WHEN 'A' THEN a.msg WHEN 'C' THEN c.msg WHEN 'B' THEN b.msg ELSE value END AS message,
+       fmt IS NOT NULL AS parsed
+FROM p
+"""

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import pytest
 
-from dbfleet.operators import access, activity, admin, alarms, fleet, instances, lifecycle, privacy, statements, storage
+from dbfleet.operators import access, activity, admin, alarms, fleet, instances, lifecycle, logs, privacy, statements, storage
 from dbfleet.plans import access as access_jobs
 from dbfleet.plans import fleet as fleet_jobs
 from dbfleet.plans import health, lifecycle as lifecycle_jobs
+from dbfleet.plans import logs as log_jobs
 from dbfleet.plans import storage as storage_jobs
+from dbfleet.sources import logs as log_sources
 
 from .conftest import assert_same_rows, data_root, duck
 
@@ -67,6 +69,9 @@ CASES = {
     "roles_with_grants": (access_jobs.roles_with_grants, access.ROLES_WITH_GRANTS_SQL),
     "effective_role_closure": (access_jobs.effective_role_closure, access.EFFECTIVE_ROLE_CLOSURE_SQL),
     "partition_tree": (fleet_jobs.partition_tree, storage.PARTITION_TREE_SQL),
+    "server_log_parse": (log_jobs.server_log_parse, log_sources.SERVER_LOG_PARSE_SQL),
+    "auth_failure_audit": (log_jobs.auth_failure_audit, logs.AUTH_FAILURE_AUDIT_SQL),
+    "log_error_summary": (log_jobs.log_error_summary, logs.LOG_ERROR_SUMMARY_SQL),
 }
 
 
