@@ -185,3 +185,27 @@ l AS (SELECT host, max(snapshot_ts) AS ts FROM s GROUP BY host)
 SELECT s.host, s.name, s.setting, s.unit, s.snapshot_ts AS valid_from
 FROM s JOIN l ON s.host = l.host AND s.snapshot_ts = l.ts
 """
+
+
+# Reference SQL (DuckDB dialect) for the throttled size history: a recursive walk from each
+# accepted sample to the first sample at least an hour later; and the history shown three
+# hours earlier.
+SIZE_HISTORY_THROTTLE_SQL = """
+WITH RECURSIVE s AS (SELECT DISTINCT host, snapshot_ts FROM database_polls),
+accepted(host, t) AS (
+  SELECT host, min(snapshot_ts) FROM s GROUP BY host
+  UNION ALL
+  SELECT n.host, n.t FROM (
+    SELECT a.host, (SELECT min(s.snapshot_ts) FROM s
+                    WHERE s.host = a.host AND s.snapshot_ts >= a.t + INTERVAL 1 HOUR) AS t
+    FROM accepted a) n
+  WHERE n.t IS NOT NULL)
+SELECT DISTINCT d.host, d.datname, d.snapshot_ts AS record_date, d.size_bytes
+FROM database_polls d JOIN accepted a ON a.host = d.host AND a.t = d.snapshot_ts
+WHERE d.datname NOT IN ('postgres', 'powa', 'template0', 'template1')
+"""
+
+SIZE_HISTORY_SHIFTED_SQL = f"""
+WITH h AS ({SIZE_HISTORY_THROTTLE_SQL})
+SELECT host, datname, record_date - INTERVAL 3 HOUR AS record_date, size_bytes FROM h
+"""

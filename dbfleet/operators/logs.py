@@ -119,3 +119,24 @@ SELECT host, date_trunc('hour', log_time) AS hour, level, count(*) AS lines, min
 FROM p WHERE parsed AND level IN ('WARNING', 'ERROR', 'FATAL', 'PANIC')
 GROUP BY host, date_trunc('hour', log_time), level
 """
+
+# Reference SQL (DuckDB dialect) for slow statements and for DDL by users outside the allowed list.
+SLOW_STATEMENT_LOG_SQL = rf"""
+WITH p AS ({SERVER_LOG_PARSE_SQL}),
+s AS (SELECT *, regexp_extract(message, '(?s)^duration: ([0-9]+(?:\.[0-9]+)?) ms  statement: (.*)$', ['d', 'st']) AS m
+      FROM p WHERE parsed AND regexp_matches(message, '(?s)^duration: ([0-9]+(?:\.[0-9]+)?) ms  statement: (.*)$'))
+SELECT line_id, host, log_time, usename, datname, CAST(m.d AS DOUBLE) AS duration_ms,
+       upper(split_part(m.st, ' ', 1)) AS command, m.st AS statement
+FROM s WHERE CAST(m.d AS DOUBLE) >= 500
+"""
+
+DDL_POLICY_VIOLATIONS_SQL = rf"""
+WITH p AS ({SERVER_LOG_PARSE_SQL}),
+d AS (SELECT *, regexp_extract(message, '(?is)^statement: (create|alter|drop) (function|rule|trigger|table)(?: (.*))?$',
+                               ['verb', 'kind', 'rest']) AS m
+      FROM p WHERE parsed
+        AND regexp_matches(message, '(?is)^statement: (create|alter|drop) (function|rule|trigger|table)(?: (.*))?$'))
+SELECT line_id, host, log_time, usename, upper(m.verb) || ' ' || upper(m.kind) AS tag,
+       split_part(split_part(m.rest, ' ', 1), '(', 1) AS object
+FROM d WHERE usename IS NULL OR usename <> 'postgres'
+"""

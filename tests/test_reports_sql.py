@@ -72,6 +72,10 @@ CASES = {
     "server_log_parse": (log_jobs.server_log_parse, log_sources.SERVER_LOG_PARSE_SQL),
     "auth_failure_audit": (log_jobs.auth_failure_audit, logs.AUTH_FAILURE_AUDIT_SQL),
     "log_error_summary": (log_jobs.log_error_summary, logs.LOG_ERROR_SUMMARY_SQL),
+    "slow_statement_log": (log_jobs.slow_statement_log, logs.SLOW_STATEMENT_LOG_SQL),
+    "ddl_policy_violations": (log_jobs.ddl_policy_violations, logs.DDL_POLICY_VIOLATIONS_SQL),
+    "size_history_throttle": (fleet_jobs.size_history_throttle, fleet.SIZE_HISTORY_THROTTLE_SQL),
+    "size_history_shifted": (lifecycle_jobs.size_history_shifted, fleet.SIZE_HISTORY_SHIFTED_SQL),
 }
 
 
