@@ -288,3 +288,18 @@ WAITING_SESSIONS_SQL = """
 SELECT DISTINCT host, snapshot_ts, pid, usename, datname, state, query_start, query
 FROM session_polls WHERE waiting
 """
+
+
+# Reference SQL (DuckDB dialect) for sessions holding back cleanup.
+XMIN_HOLDERS_SQL = """
+WITH s AS (SELECT DISTINCT host, snapshot_ts, pid, usename, state, backend_xmin FROM session_polls
+           WHERE backend_xmin IS NOT NULL),
+h AS (SELECT DISTINCT host, snapshot_ts, current_xid FROM host_polls WHERE current_xid IS NOT NULL),
+a AS (SELECT s.*, CASE WHEN s.backend_xmin < 3 THEN 2147483647
+                       ELSE ((h.current_xid - s.backend_xmin + 2147483648) % 4294967296 + 4294967296) % 4294967296
+                            - 2147483648 END AS xmin_age
+      FROM s JOIN h ON h.host = s.host AND h.snapshot_ts = s.snapshot_ts)
+SELECT host, snapshot_ts, 'session' AS kind, pid, usename, state, CAST(xmin_age AS BIGINT) AS xmin_age,
+       CAST(row_number() OVER (PARTITION BY host, snapshot_ts ORDER BY xmin_age DESC, pid ASC) AS INTEGER) AS rank
+FROM a
+"""

@@ -330,3 +330,27 @@ SELECT DISTINCT upstream_host AS primary_host, host AS standby_host, snapshot_ts
        CAST(replay_lag_ms AS DOUBLE) / 1000 AS lag_s, snapshot_ts - to_milliseconds(replay_lag_ms) AS standby_time
 FROM host_polls WHERE in_recovery AND replay_lag_ms IS NOT NULL
 """
+
+
+# Reference SQL (DuckDB dialect) for settings against the sizing formulas.
+CONFIG_ADVICE_SQL = """
+WITH lp AS (SELECT host, max(snapshot_ts) AS ts FROM host_polls WHERE connect_ok GROUP BY host),
+hw AS (SELECT h.host, any_value(h.cores) AS cores, any_value(h.ram_bytes) AS ram, any_value(h.os_cache_bytes) AS os_cache
+       FROM host_polls h JOIN lp ON lp.host = h.host AND lp.ts = h.snapshot_ts WHERE h.connect_ok GROUP BY h.host),
+ls AS (SELECT host, max(snapshot_ts) AS ts FROM setting_polls GROUP BY host),
+st AS (SELECT s.host, s.name, max(TRY_CAST(s.setting AS DOUBLE) * CASE s.unit WHEN '8kB' THEN 8192 WHEN 'kB' THEN 1024
+                                                                  WHEN 'MB' THEN 1048576 ELSE 1 END) AS current
+       FROM setting_polls s JOIN ls ON ls.host = s.host AND ls.ts = s.snapshot_ts GROUP BY s.host, s.name),
+b AS (SELECT hw.*, least(CAST(ram AS DOUBLE) / 2, 10737418240) AS buf,
+             (SELECT current FROM st WHERE st.host = hw.host AND st.name = 'autovacuum_max_workers') AS workers
+      FROM hw WHERE hw.host IN (SELECT host FROM ls)),
+names AS (SELECT unnest(['max_connections', 'shared_buffers', 'work_mem', 'maintenance_work_mem',
+                         'effective_cache_size']) AS name)
+SELECT b.host, n.name, st.current,
+       CAST(CASE n.name WHEN 'max_connections' THEN greatest(4 * b.cores, 100)
+                        WHEN 'shared_buffers' THEN b.buf
+                        WHEN 'work_mem' THEN (b.ram - b.buf) / (16 * b.cores)
+                        WHEN 'maintenance_work_mem' THEN least(0.15 * (b.ram - b.buf) / b.workers, 1073741824)
+                        WHEN 'effective_cache_size' THEN b.buf + b.os_cache END AS DOUBLE) AS recommended
+FROM b CROSS JOIN names n LEFT JOIN st ON st.host = b.host AND st.name = n.name
+"""

@@ -140,3 +140,16 @@ SELECT line_id, host, log_time, usename, upper(m.verb) || ' ' || upper(m.kind) A
        split_part(split_part(m.rest, ' ', 1), '(', 1) AS object
 FROM d WHERE usename IS NULL OR usename <> 'postgres'
 """
+
+
+# Reference SQL (DuckDB dialect) for message patterns per level.
+LOG_MESSAGE_PATTERNS_SQL = f"""
+WITH p AS ({SERVER_LOG_PARSE_SQL}),
+m AS (SELECT level, host, log_time, line_id,
+             regexp_replace(regexp_replace(regexp_replace(message, '''[^'']*''', '?', 'g'),
+                                           '"[^"]*"', '?', 'g'), '[0-9]+', '#', 'g') AS pattern
+      FROM p WHERE parsed)
+SELECT level, pattern, count(*) AS lines, count(DISTINCT host) AS hosts, min(log_time) AS first_seen,
+       max(log_time) AS last_seen, min(line_id) AS example_line_id
+FROM m GROUP BY level, pattern
+"""

@@ -76,6 +76,9 @@ CASES = {
     "ddl_policy_violations": (log_jobs.ddl_policy_violations, logs.DDL_POLICY_VIOLATIONS_SQL),
     "size_history_throttle": (fleet_jobs.size_history_throttle, fleet.SIZE_HISTORY_THROTTLE_SQL),
     "size_history_shifted": (lifecycle_jobs.size_history_shifted, fleet.SIZE_HISTORY_SHIFTED_SQL),
+    "log_message_patterns": (log_jobs.log_message_patterns, logs.LOG_MESSAGE_PATTERNS_SQL),
+    "xmin_holders": (health.xmin_holders, activity.XMIN_HOLDERS_SQL),
+    "config_advice": (health.config_advice, instances.CONFIG_ADVICE_SQL),
 }
 
 
