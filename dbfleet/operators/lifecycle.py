@@ -252,3 +252,60 @@ WHERE (kind IN ('dump', 'role_dump', 'full_dump') AND floor(age_s / 86400) > 3
    OR (kind = 'export' AND floor(age_s / 86400) > 3)
    OR (kind = 'wal_archive' AND age_s > 1440 * 60 AND host IN (SELECT host FROM primaries))
 """
+
+
+# Reference SQL (DuckDB dialect) for routing samples to range partitions, the partition
+# calendar at 2024-03-11 with four days made ahead, and export candidates in 'archive'; all
+# read each host and database's latest relation snapshot.
+_LATEST_RELATIONS = """latest AS (SELECT host, datname, max(snapshot_ts) AS ts FROM relation_polls GROUP BY host, datname),
+r AS (SELECT DISTINCT rp.* FROM relation_polls rp
+      JOIN latest l ON l.host = rp.host AND l.datname = rp.datname AND l.ts = rp.snapshot_ts)"""
+
+_RANGES = r"""ranges AS (
+  SELECT host, datname, parent_oid, relname AS partition_name,
+         TRY_CAST(regexp_extract(partition_bound, '^FOR VALUES FROM \(''([^'']*)''\) TO \(''([^'']*)''\)$', 1) AS TIMESTAMP) AS lo,
+         TRY_CAST(regexp_extract(partition_bound, '^FOR VALUES FROM \(''([^'']*)''\) TO \(''([^'']*)''\)$', 2) AS TIMESTAMP) AS hi
+  FROM r WHERE regexp_matches(partition_bound, '^FOR VALUES FROM \(''([^'']*)''\) TO \(''([^'']*)''\)$'))"""
+
+ROUTE_TO_RANGES_SQL = rf"""
+WITH {_LATEST_RELATIONS},
+parents AS (SELECT DISTINCT host, datname, oid, schemaname || '.' || relname AS parent FROM r WHERE relkind = 'p'),
+{_RANGES},
+samples AS (SELECT DISTINCT host, datname, snapshot_ts FROM database_polls)
+SELECT s.host, s.datname, p.parent, s.snapshot_ts,
+       (SELECT min(g.partition_name) FROM ranges g
+        WHERE g.host = p.host AND g.datname = p.datname AND g.parent_oid = p.oid
+          AND s.snapshot_ts >= g.lo AND s.snapshot_ts < g.hi) AS partition_name
+FROM samples s JOIN parents p ON p.host = s.host AND p.datname = s.datname
+"""
+
+PARTITION_CALENDAR_SQL = rf"""
+WITH {_LATEST_RELATIONS},
+parents AS (SELECT DISTINCT host, datname, oid, schemaname || '.' || relname AS parent FROM r WHERE relkind = 'p'),
+{_RANGES},
+firsts AS (SELECT p.host, p.datname, p.oid, p.parent, min(CAST(g.lo AS DATE)) AS first_day
+           FROM parents p JOIN ranges g ON g.host = p.host AND g.datname = p.datname AND g.parent_oid = p.oid
+           GROUP BY p.host, p.datname, p.oid, p.parent),
+days AS (SELECT host, datname, oid, parent,
+                CAST(unnest(generate_series(first_day, DATE '2024-03-15', INTERVAL 1 DAY)) AS DATE) AS partition_date
+         FROM firsts)
+SELECT d.host, d.datname, d.parent, d.partition_date,
+       (SELECT count(*) FROM ranges g WHERE g.host = d.host AND g.datname = d.datname AND g.parent_oid = d.oid
+          AND g.lo = CAST(d.partition_date AS TIMESTAMP) AND g.hi = CAST(d.partition_date + 1 AS TIMESTAMP)) > 0 AS exists,
+       (SELECT min(g.partition_name) FROM ranges g WHERE g.host = d.host AND g.datname = d.datname AND g.parent_oid = d.oid
+          AND g.lo = CAST(d.partition_date AS TIMESTAMP) AND g.hi = CAST(d.partition_date + 1 AS TIMESTAMP))
+       AS partition_name
+FROM days d
+"""
+
+EXPORT_CANDIDATES_SQL = rf"""
+WITH {_LATEST_RELATIONS},
+t AS (SELECT host, datname, schemaname, relname,
+             regexp_extract(relname, '^(.*)_([1-9][0-9]*)_([1-9][0-9]*)_([1-9][0-9]*)$', ['stem', 'y', 'm', 'd']) AS p
+      FROM r WHERE relkind = 'r' AND schemaname IN ('archive')
+        AND regexp_matches(relname, '^(.*)_([1-9][0-9]*)_([1-9][0-9]*)_([1-9][0-9]*)$')),
+dated AS (SELECT *, TRY_CAST(p.y || '-' || lpad(p.m, 2, '0') || '-' || lpad(p.d, 2, '0') AS DATE) AS table_date
+          FROM t WHERE length(p.m) <= 2 AND length(p.d) <= 2)
+SELECT DISTINCT host, datname, schemaname, relname, p.stem AS stem, table_date FROM dated
+WHERE table_date BETWEEN CAST(DATE '2024-03-11' - INTERVAL 1 MONTH AS DATE) AND DATE '2024-03-10'
+"""

@@ -79,6 +79,9 @@ CASES = {
     "log_message_patterns": (log_jobs.log_message_patterns, logs.LOG_MESSAGE_PATTERNS_SQL),
     "xmin_holders": (health.xmin_holders, activity.XMIN_HOLDERS_SQL),
     "config_advice": (health.config_advice, instances.CONFIG_ADVICE_SQL),
+    "route_to_ranges": (lifecycle_jobs.route_to_ranges, lifecycle.ROUTE_TO_RANGES_SQL),
+    "partition_calendar": (lifecycle_jobs.partition_calendar, lifecycle.PARTITION_CALENDAR_SQL),
+    "export_candidates": (lifecycle_jobs.export_candidates, lifecycle.EXPORT_CANDIDATES_SQL),
 }
 
 
