@@ -317,3 +317,34 @@ JOIN (SELECT DISTINCT host, snapshot_ts, oid, rolname FROM ro) s
 JOIN (SELECT DISTINCT host, snapshot_ts, oid, rolname FROM ro) g
   ON g.host = b.host AND g.snapshot_ts = b.snapshot_ts AND g.oid = b.dst
 """
+
+
+# Reference SQL (DuckDB dialect) for the access-rule audit and the rules of audited databases.
+_RULE_SCOPE = """rules AS (SELECT DISTINCT h.host, trim(r.db_name) AS db_name, trim(r.ip_address) AS client_ip, 32 AS ip_mask
+          FROM rule_requests r JOIN (SELECT DISTINCT host, cluster_name FROM host_polls) h
+            ON h.cluster_name = r.cluster_name
+          WHERE trim(r.status) = 'DONE'),
+prod AS (SELECT DISTINCT host FROM host_polls WHERE upper(trim(environment)) = 'PRODUCTION'),
+pairs AS (SELECT DISTINCT d.host, d.datname FROM database_polls d JOIN prod ON prod.host = d.host
+          WHERE d.datname NOT IN ('template0', 'template1')),
+trusted AS (SELECT host AS client FROM prod
+            UNION SELECT h.server_addr FROM host_polls h JOIN prod ON prod.host = h.host WHERE h.server_addr IS NOT NULL)"""
+
+ACCESS_RULE_AUDIT_SQL = f"""
+WITH {_RULE_SCOPE}
+SELECT DISTINCT r.host, r.db_name, r.client_ip, r.ip_mask,
+       r.host || ' : ' || r.db_name || ' : ' || r.client_ip || ' : ' || CAST(r.ip_mask AS VARCHAR) AS label
+FROM rules r
+WHERE r.db_name IS NOT NULL AND r.client_ip IS NOT NULL AND r.client_ip <> '127.0.0.1'
+  AND r.host IN (SELECT host FROM pairs)
+  AND (r.db_name IN ('all', 'samerole', 'sameuser', 'replication')
+       OR EXISTS (SELECT 1 FROM pairs p WHERE p.host = r.host AND p.datname = r.db_name))
+  AND (r.ip_mask <> 32 OR r.client_ip NOT IN (SELECT client FROM trusted))
+"""
+
+AUDITED_RULES_SQL = f"""
+WITH {_RULE_SCOPE}
+SELECT DISTINCT r.host, r.db_name, r.client_ip, r.ip_mask
+FROM rules r JOIN pairs p ON p.host = r.host AND p.datname = r.db_name
+WHERE r.client_ip IS NOT NULL
+"""

@@ -303,3 +303,31 @@ SELECT host, snapshot_ts, 'session' AS kind, pid, usename, state, CAST(xmin_age
        CAST(row_number() OVER (PARTITION BY host, snapshot_ts ORDER BY xmin_age DESC, pid ASC) AS INTEGER) AS rank
 FROM a
 """
+
+
+# Reference SQL (DuckDB dialect) for lock wait chains: a recursive walk over the blocking pairs,
+# bounded by the number of processes in the poll, keeping the shortest depth per pair.
+LOCK_WAIT_CHAINS_SQL = f"""
+WITH RECURSIVE bl AS ({BLOCKING_LOCKS_SQL}),
+e AS (SELECT DISTINCT host, snapshot_ts, blocked_pid AS src, blocking_pid AS dst FROM bl),
+nodes AS (SELECT host, snapshot_ts, count(*) AS k FROM (SELECT host, snapshot_ts, src FROM e
+                                                       UNION SELECT host, snapshot_ts, dst FROM e)
+          GROUP BY host, snapshot_ts),
+reach(host, snapshot_ts, src, dst, depth) AS (
+  SELECT host, snapshot_ts, src, dst, 1 FROM e
+  UNION
+  SELECT r.host, r.snapshot_ts, r.src, e.dst, r.depth + 1
+  FROM reach r JOIN e ON e.host = r.host AND e.snapshot_ts = r.snapshot_ts AND e.src = r.dst
+  JOIN nodes n ON n.host = r.host AND n.snapshot_ts = r.snapshot_ts
+  WHERE r.depth < n.k),
+best AS (SELECT host, snapshot_ts, src, dst, min(depth) AS depth FROM reach GROUP BY host, snapshot_ts, src, dst),
+waiters AS (SELECT DISTINCT host, snapshot_ts, src AS pid FROM e),
+roots AS (SELECT b.* FROM best b
+          WHERE NOT EXISTS (SELECT 1 FROM e WHERE e.host = b.host AND e.snapshot_ts = b.snapshot_ts AND e.src = b.dst)),
+cyclic AS (SELECT DISTINCT host, snapshot_ts, src AS pid FROM best WHERE src = dst)
+SELECT w.host, w.snapshot_ts, w.pid, r.dst AS root_pid, CAST(r.depth AS INTEGER) AS depth,
+       c.pid IS NOT NULL OR r.dst IS NULL AS in_cycle
+FROM waiters w
+LEFT JOIN roots r ON r.host = w.host AND r.snapshot_ts = w.snapshot_ts AND r.src = w.pid
+LEFT JOIN cyclic c ON c.host = w.host AND c.snapshot_ts = w.snapshot_ts AND c.pid = w.pid
+"""

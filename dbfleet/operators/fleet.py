@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from dbfleet.functions.scalars import SERVICE_DATABASES, is_user_database, ntz_to_micros
 from dbfleet.operators import alarms, instances, storage
 from dbfleet.sources.fleet import DATABASE, INSTANCE, drop_copies
-from dbfleet.sources.logs import ERROR_LEVELS
+from dbfleet.sources.logs import ERROR_LEVELS, SERVER_LOG_PARSE_SQL
 
 HOUR_US = 3_600_000_000
 
@@ -209,3 +209,34 @@ SIZE_HISTORY_SHIFTED_SQL = f"""
 WITH h AS ({SIZE_HISTORY_THROTTLE_SQL})
 SELECT host, datname, record_date - INTERVAL 3 HOUR AS record_date, size_bytes FROM h
 """
+
+
+# Reference SQL (DuckDB dialect) for the daily health scorecard, built from the alarm, cache and log SQL.
+FLEET_HEALTH_SCORECARD_SQL = f"""
+WITH days AS (SELECT host, CAST(snapshot_ts AS DATE) AS day, count(DISTINCT snapshot_ts) AS polls,
+                     count(DISTINCT CASE WHEN connect_ok = false THEN snapshot_ts END) AS down_polls
+              FROM host_polls GROUP BY host, CAST(snapshot_ts AS DATE)),
+active AS ({alarms.ACTIVE_SESSION_ALARM_SQL}),
+limits AS ({alarms.CONNECTION_LIMIT_ALARM_SQL}),
+hits AS ({instances.CACHE_HIT_RATIO_SQL}),
+lines AS ({SERVER_LOG_PARSE_SQL}),
+a AS (SELECT host, CAST(snapshot_ts AS DATE) AS day, max(active) AS max_active, sum(raised) AS raised
+      FROM active GROUP BY host, CAST(snapshot_ts AS DATE)),
+c AS (SELECT host, CAST(snapshot_ts AS DATE) AS day, sum(raised) AS raised
+      FROM limits GROUP BY host, CAST(snapshot_ts AS DATE)),
+h AS (SELECT host, CAST(snapshot_ts AS DATE) AS day, min(hit_pct) AS min_hit_pct
+      FROM hits WHERE datname IS NULL GROUP BY host, CAST(snapshot_ts AS DATE)),
+l AS (SELECT host, CAST(log_time AS DATE) AS day, count(*) AS log_errors
+      FROM lines WHERE parsed AND level IN ('ERROR', 'FATAL', 'PANIC') GROUP BY host, CAST(log_time AS DATE)),
+b AS (SELECT host, CAST(started_at AS DATE) AS day, count(DISTINCT job_id) AS failed_backups
+      FROM backup_jobs WHERE ok = false GROUP BY host, CAST(started_at AS DATE))
+SELECT d.host, d.day, d.polls, d.down_polls, CAST(coalesce(a.max_active, 0) AS BIGINT) AS max_active,
+       CAST(coalesce(a.raised, 0) + coalesce(c.raised, 0) AS BIGINT) AS raised_alarms, h.min_hit_pct,
+       coalesce(l.log_errors, 0) AS log_errors, coalesce(b.failed_backups, 0) AS failed_backups
+FROM days d
+LEFT JOIN a ON a.host = d.host AND a.day = d.day
+LEFT JOIN c ON c.host = d.host AND c.day = d.day
+LEFT JOIN h ON h.host = d.host AND h.day = d.day
+LEFT JOIN l ON l.host = d.host AND l.day = d.day
+LEFT JOIN b ON b.host = d.host AND b.day = d.day
+"""

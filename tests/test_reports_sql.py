@@ -82,6 +82,10 @@ CASES = {
     "route_to_ranges": (lifecycle_jobs.route_to_ranges, lifecycle.ROUTE_TO_RANGES_SQL),
     "partition_calendar": (lifecycle_jobs.partition_calendar, lifecycle.PARTITION_CALENDAR_SQL),
     "export_candidates": (lifecycle_jobs.export_candidates, lifecycle.EXPORT_CANDIDATES_SQL),
+    "access_rule_audit": (access_jobs.access_rule_audit, access.ACCESS_RULE_AUDIT_SQL),
+    "audited_rules": (access_jobs.audited_rules, access.AUDITED_RULES_SQL),
+    "lock_wait_chains": (fleet_jobs.lock_wait_chains, activity.LOCK_WAIT_CHAINS_SQL),
+    "fleet_health_scorecard": (fleet_jobs.fleet_health_scorecard, fleet.FLEET_HEALTH_SCORECARD_SQL),
 }
 
 
