@@ -125,3 +125,34 @@ p AS (SELECT DISTINCT '\\x' || sha256(password) AS digest FROM r WHERE lower(tri
 SELECT request_id, host, username, '\\x' || sha256(password) AS digest
 FROM r WHERE '\\x' || sha256(password) IN (SELECT digest FROM p)
 """
+
+
+# Reference SQL (DuckDB dialect) for the masked view seen by 'auditor' (seed 'fleet') and for
+# password reuse against the last ten digests.
+MASK_ADMIN_REQUESTS_SQL = """
+SELECT request_id, host, datname, requested_at, action,
+       CASE WHEN username IS NOT NULL THEN left(username, 2) || '******' || right(username, 2) END AS username,
+       rolename, CASE WHEN password IS NOT NULL THEN '********' END AS password, privilege, schema_name, object_name,
+       CASE WHEN request_id IS NOT NULL THEN
+         ['alder', 'birch', 'cedar', 'elm', 'fir', 'hazel', 'oak', 'yew'][
+           CAST(('0x' || substr(md5('fleet:' || CAST(request_id AS VARCHAR)), 1, 8))::UBIGINT % 8 AS INTEGER) + 1] END
+       AS requested_by
+FROM admin_requests
+"""
+
+PASSWORD_REUSE_CHECK_SQL = """
+WITH r AS (SELECT request_id, any_value(host) AS host, any_value(requested_at) AS requested_at,
+                  any_value(lower(trim(action))) AS action, any_value(trim(username)) AS username,
+                  any_value(password) AS password
+           FROM (SELECT DISTINCT * FROM admin_requests
+                 WHERE lower(trim(action)) IN ('create_user', 'reset_password'))
+           GROUP BY request_id),
+d AS (SELECT *, 'md5' || md5(password || username) AS digest FROM r),
+w AS (SELECT *, list(digest) OVER (PARTITION BY host, username ORDER BY requested_at, request_id
+                                   ROWS BETWEEN 10 PRECEDING AND 1 PRECEDING) AS earlier FROM d)
+SELECT request_id, host, username, digest,
+       password IS NOT NULL AND NOT coalesce(list_contains(earlier, digest), false) AS accepted,
+       CASE WHEN password IS NOT NULL AND NOT coalesce(list_contains(earlier, digest), false)
+            THEN requested_at + INTERVAL 6 MONTH END AS valid_until
+FROM w WHERE action = 'reset_password'
+"""

@@ -315,3 +315,30 @@ def stream_log_ingest(spark: SparkSession, root: str, out: str | None = None,
     lines = spark.read.parquet(f"{out}/lines").select(*PARSED_COLUMNS)
     quarantine = spark.read.parquet(f"{out}/quarantine").select(*PARSED_COLUMNS)
     return lines.unionByName(quarantine)
+
+
+# Reference SQL (DuckDB dialect) for the final results of the alarm and size-history streams:
+# every poll seen in the session stream, and the batch throttle over the whole table.
+STREAM_ALARMS_SQL = """
+WITH p AS (SELECT DISTINCT host, snapshot_ts FROM session_polls),
+a AS (SELECT host, snapshot_ts, count(DISTINCT pid) FILTER (WHERE state = 'active') AS active,
+             count(DISTINCT pid) AS sessions FROM session_polls GROUP BY host, snapshot_ts),
+snap AS (SELECT p.host, p.snapshot_ts, max(s.snapshot_ts) AS sts FROM p
+         JOIN (SELECT DISTINCT host, snapshot_ts FROM setting_polls) s
+           ON s.host = p.host AND s.snapshot_ts <= p.snapshot_ts GROUP BY p.host, p.snapshot_ts),
+lim AS (SELECT snap.host, snap.snapshot_ts, max(TRY_CAST(sp.setting AS INTEGER)) AS max_connections FROM snap
+        JOIN setting_polls sp ON sp.host = snap.host AND sp.snapshot_ts = snap.sts AND sp.name = 'max_connections'
+        GROUP BY snap.host, snap.snapshot_ts),
+j AS (SELECT a.host, a.snapshot_ts, a.active, a.sessions, lim.max_connections,
+             CAST(a.sessions AS DOUBLE) * 100 / lim.max_connections AS pct
+      FROM a LEFT JOIN lim ON lim.host = a.host AND lim.snapshot_ts = a.snapshot_ts)
+SELECT host, snapshot_ts, active,
+       CASE WHEN active > 500 THEN 'CRITICAL' WHEN active > 300 THEN 'MAJOR' ELSE 'MINOR' END AS active_severity,
+       CASE WHEN active > 300 THEN 1 ELSE 0 END AS active_raised,
+       sessions, max_connections,
+       CASE WHEN pct > 95 THEN 'CRITICAL' WHEN pct > 90 THEN 'MAJOR' ELSE 'MINOR' END AS limit_severity,
+       CASE WHEN pct > 80 THEN 1 ELSE 0 END AS limit_raised
+FROM j
+"""
+
+STREAM_SIZE_HISTORY_SQL = fleet.SIZE_HISTORY_THROTTLE_SQL

@@ -11,6 +11,7 @@ from dbfleet.plans import health, lifecycle as lifecycle_jobs
 from dbfleet.plans import logs as log_jobs
 from dbfleet.plans import storage as storage_jobs
 from dbfleet.sources import logs as log_sources
+from dbfleet.streaming import jobs as streaming
 
 from .conftest import assert_same_rows, data_root, duck
 
@@ -86,6 +87,10 @@ CASES = {
     "audited_rules": (access_jobs.audited_rules, access.AUDITED_RULES_SQL),
     "lock_wait_chains": (fleet_jobs.lock_wait_chains, activity.LOCK_WAIT_CHAINS_SQL),
     "fleet_health_scorecard": (fleet_jobs.fleet_health_scorecard, fleet.FLEET_HEALTH_SCORECARD_SQL),
+    "mask_admin_requests": (access_jobs.mask_admin_requests, privacy.MASK_ADMIN_REQUESTS_SQL),
+    "password_reuse_check": (access_jobs.password_reuse_check, privacy.PASSWORD_REUSE_CHECK_SQL),
+    "stream_alarms": (streaming.stream_alarms, streaming.STREAM_ALARMS_SQL),
+    "stream_size_history": (streaming.stream_size_history, streaming.STREAM_SIZE_HISTORY_SQL),
 }
 
 
