@@ -342,3 +342,25 @@ FROM j
 """
 
 STREAM_SIZE_HISTORY_SQL = fleet.SIZE_HISTORY_THROTTLE_SQL
+
+# Reference SQL (DuckDB dialect) for the node state transitions: runs of equal probe results,
+# the third probe of a failed run and the second of a good run as candidates, and a recursive
+# walk alternating from the first DOWN candidate to the next UP one and back.
+STREAM_HEALTH_STATE_SQL = """
+WITH RECURSIVE p AS (SELECT DISTINCT host, snapshot_ts, poll_id, coalesce(connect_ok, false) AS ok FROM host_polls),
+o AS (SELECT *, row_number() OVER (PARTITION BY host ORDER BY snapshot_ts, poll_id) AS rn FROM p),
+g AS (SELECT *, rn - row_number() OVER (PARTITION BY host, ok ORDER BY snapshot_ts, poll_id) AS run FROM o),
+r AS (SELECT *, row_number() OVER (PARTITION BY host, ok, run ORDER BY rn) AS pos FROM g),
+cand AS (SELECT host, rn, snapshot_ts, CASE WHEN ok THEN 'UP' ELSE 'DOWN' END AS state FROM r
+         WHERE (NOT ok AND pos = 3) OR (ok AND pos = 2)),
+t(host, rn, state) AS (
+  SELECT host, min(rn), 'DOWN' FROM cand WHERE state = 'DOWN' GROUP BY host
+  UNION ALL
+  SELECT n.host, n.rn, n.state FROM (
+    SELECT t.host, CASE t.state WHEN 'DOWN' THEN 'UP' ELSE 'DOWN' END AS state,
+           (SELECT min(c.rn) FROM cand c WHERE c.host = t.host AND c.rn > t.rn
+              AND c.state = CASE t.state WHEN 'DOWN' THEN 'UP' ELSE 'DOWN' END) AS rn
+    FROM t) n
+  WHERE n.rn IS NOT NULL)
+SELECT t.host, c.snapshot_ts, t.state FROM t JOIN cand c ON c.host = t.host AND c.rn = t.rn
+"""

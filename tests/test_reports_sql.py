@@ -100,3 +100,9 @@ def test_matches_reference_sql(spark, name, folder):
     job, sql = CASES[name]
     root = data_root(folder)
     assert_same_rows(job(spark, root), duck(sql, root))
+
+
+def test_node_state_matches_reference_sql_with_outages(spark):
+    # the smaller folders hold no failed probe; sf0.1 has outages of one to six polls
+    root = data_root("sf0.1")
+    assert_same_rows(streaming.stream_health_state(spark, root), duck(streaming.STREAM_HEALTH_STATE_SQL, root))
