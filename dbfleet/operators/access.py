@@ -348,3 +348,29 @@ SELECT DISTINCT r.host, r.db_name, r.client_ip, r.ip_mask
 FROM rules r JOIN pairs p ON p.host = r.host AND p.datname = r.db_name
 WHERE r.client_ip IS NOT NULL
 """
+
+
+# Reference SQL (DuckDB dialect) for one run of the rule queue at 2024-03-11 00:00:00.
+ACCESS_RULE_QUEUE_RUN_SQL = r"""
+WITH q AS (SELECT DISTINCT rule_id, trim(cluster_name) AS cluster_name, coalesce(trim(rule_type), '') AS t,
+                  coalesce(trim(db_name), '') AS db, coalesce(trim(user_name), '') AS usr,
+                  coalesce(trim(ip_address), '') AS ip, coalesce(trim(method), '') AS m,
+                  coalesce(trim(comment), '') AS cmt
+           FROM rule_requests WHERE trim(status) = 'PROGRESS'),
+c AS (SELECT *, regexp_extract(ip, '^([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)$', ['a', 'b', 'c', 'd']) AS o,
+             regexp_matches(ip, '^([0-9]+)\.([0-9]+)\.([0-9]+)\.([0-9]+)$') AS shaped FROM q),
+v AS (SELECT *, CASE WHEN t NOT IN ('host', 'hostssl', 'hostnossl') THEN 'type'
+                     WHEN db = '' THEN 'database'
+                     WHEN usr = '' THEN 'user'
+                     WHEN NOT shaped OR TRY_CAST(o.a AS INTEGER) > 255 OR TRY_CAST(o.b AS INTEGER) > 255
+                          OR TRY_CAST(o.c AS INTEGER) > 255 OR TRY_CAST(o.d AS INTEGER) > 255
+                          OR TRY_CAST(o.a AS INTEGER) IS NULL OR TRY_CAST(o.b AS INTEGER) IS NULL
+                          OR TRY_CAST(o.c AS INTEGER) IS NULL OR TRY_CAST(o.d AS INTEGER) IS NULL THEN 'address'
+                     WHEN m NOT IN ('md5', 'scram-sha-256') THEN 'method' END AS reason
+      FROM c)
+SELECT rule_id, cluster_name, reason, CASE WHEN reason IS NULL THEN 'DONE' ELSE 'PROGRESS' END AS new_status,
+       CASE WHEN reason IS NULL THEN
+         t || chr(9) || db || chr(9) || chr(9) || usr || chr(9) || chr(9) || ip || '/32 ' || m
+           || chr(9) || chr(9) || chr(9) || '## ' || cmt || ' ->> added 2024.03.11 00:00:00' END AS line
+FROM v
+"""

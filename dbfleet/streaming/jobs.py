@@ -364,3 +364,6 @@ t(host, rn, state) AS (
   WHERE n.rn IS NOT NULL)
 SELECT t.host, c.snapshot_ts, t.state FROM t JOIN cand c ON c.host = t.host AND c.rn = t.rn
 """
+
+# The rule-queue stream ends with the outcomes of one queue run over the whole table.
+STREAM_RULE_QUEUE_SQL = access.ACCESS_RULE_QUEUE_RUN_SQL

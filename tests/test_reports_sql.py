@@ -91,6 +91,8 @@ CASES = {
     "password_reuse_check": (access_jobs.password_reuse_check, privacy.PASSWORD_REUSE_CHECK_SQL),
     "stream_alarms": (streaming.stream_alarms, streaming.STREAM_ALARMS_SQL),
     "stream_size_history": (streaming.stream_size_history, streaming.STREAM_SIZE_HISTORY_SQL),
+    "access_rule_queue_run": (access_jobs.access_rule_queue_run, access.ACCESS_RULE_QUEUE_RUN_SQL),
+    "stream_rule_queue": (streaming.stream_rule_queue, streaming.STREAM_RULE_QUEUE_SQL),
 }
 
 
