@@ -354,3 +354,14 @@ SELECT b.host, n.name, st.current,
                         WHEN 'effective_cache_size' THEN b.buf + b.os_cache END AS DOUBLE) AS recommended
 FROM b CROSS JOIN names n LEFT JOIN st ON st.host = b.host AND st.name = n.name
 """
+
+
+# Reference SQL (DuckDB dialect) for the latest state of every host.
+HOST_STATE_UPSERT_SQL = """
+WITH h AS (SELECT DISTINCT * FROM host_polls),
+k AS (SELECT *, row_number() OVER (PARTITION BY host ORDER BY snapshot_ts DESC, poll_id DESC) AS n FROM h)
+SELECT host, poll_id, snapshot_ts, received_at, in_recovery,
+       CASE WHEN in_recovery IS NULL THEN 'DB Down' WHEN in_recovery THEN 'Standby' ELSE 'Primary' END AS status,
+       server_version, cluster_name, connect_ok
+FROM k WHERE n = 1
+"""

@@ -15,7 +15,7 @@ from pyspark.sql.types import (
     BooleanType, DateType, StringType, TimestampNTZType, TimestampType,
 )
 
-from dbfleet.sources.logs import ERROR_LEVELS, parse_server_logs
+from dbfleet.sources.logs import ERROR_LEVELS, SERVER_LOG_PARSE_SQL, parse_server_logs
 
 # ---------------------------------------------------------------- file system helpers
 
@@ -224,3 +224,12 @@ def dump_tables(tables: dict[str, DataFrame], out_root: str, fmt: str = "parquet
     manifest = spark.createDataFrame(rows, schema)
     manifest.coalesce(1).write.mode("overwrite").json(f"{out_root.rstrip('/')}/{alias}manifest_{stamp}")
     return manifest
+
+
+# Reference SQL (DuckDB dialect) for the summary of the day-partitioned log store.
+WRITE_LOGS_BY_DAY_SQL = f"""
+WITH p AS ({SERVER_LOG_PARSE_SQL})
+SELECT CAST(log_time AS DATE) AS log_day, host, count(*) AS lines,
+       count(*) FILTER (WHERE level IN ('ERROR', 'FATAL', 'PANIC')) AS errors
+FROM p WHERE parsed GROUP BY CAST(log_time AS DATE), host
+"""

@@ -11,6 +11,7 @@ from dbfleet.plans import health, lifecycle as lifecycle_jobs
 from dbfleet.plans import logs as log_jobs
 from dbfleet.plans import storage as storage_jobs
 from dbfleet.sources import logs as log_sources
+from dbfleet.sources import sinks
 from dbfleet.streaming import jobs as streaming
 
 from .conftest import assert_same_rows, data_root, duck
@@ -93,6 +94,10 @@ CASES = {
     "stream_size_history": (streaming.stream_size_history, streaming.STREAM_SIZE_HISTORY_SQL),
     "access_rule_queue_run": (access_jobs.access_rule_queue_run, access.ACCESS_RULE_QUEUE_RUN_SQL),
     "stream_rule_queue": (streaming.stream_rule_queue, streaming.STREAM_RULE_QUEUE_SQL),
+    "append_rule_requests": (access_jobs.append_rule_requests, admin.APPEND_RULE_REQUESTS_SQL),
+    "admin_audit_records": (access_jobs.admin_audit_records, admin.ADMIN_AUDIT_RECORDS_SQL),
+    "host_state_upsert": (fleet_jobs.host_state_upsert, instances.HOST_STATE_UPSERT_SQL),
+    "write_logs_by_day": (log_jobs.write_logs_by_day, sinks.WRITE_LOGS_BY_DAY_SQL),
 }
 
 
