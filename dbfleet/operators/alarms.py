@@ -120,3 +120,30 @@ SELECT host, snapshot_ts, active,
        CASE WHEN active > 300 THEN 1 ELSE 0 END AS raised
 FROM j
 """
+
+
+# Reference SQL (DuckDB dialect) for the alarm records of every poll.
+ALARM_FEED_RUN_SQL = f"""
+WITH p AS (SELECT DISTINCT * FROM host_polls),
+active AS ({ACTIVE_SESSION_ALARM_SQL}),
+limits AS ({CONNECTION_LIMIT_ALARM_SQL}),
+probes AS (
+  SELECT host, snapshot_ts, 'Service' AS alarm_id, 'Service Problem' AS alarm_text, 'CRITICAL' AS severity,
+         CASE WHEN service_ok = false THEN 1 ELSE 0 END AS raised FROM p
+  UNION ALL
+  SELECT host, snapshot_ts, 'IPReachControl:' || server_addr,
+         CASE WHEN ping_ok = false THEN 'IP -> DOWN' ELSE 'IP -> OK' END, 'CRITICAL',
+         CASE WHEN ping_ok = false THEN 1 ELSE 0 END FROM p
+  UNION ALL
+  SELECT host, snapshot_ts, 'DBConnect', 'DB connection Problem', 'CRITICAL',
+         CASE WHEN connect_ok = false THEN 1 ELSE 0 END FROM p
+  UNION ALL
+  SELECT a.host, a.snapshot_ts, 'ActiveSession', 'Active Session reached:' || CAST(a.active AS VARCHAR) || ' ',
+         a.severity, a.raised FROM active a
+  UNION ALL
+  SELECT l.host, l.snapshot_ts, 'ClusterConnectionLimit',
+         'Cluster Connection limit is reached:' || CAST(l.sessions AS VARCHAR) || ' ', l.severity, l.raised FROM limits l)
+SELECT host, snapshot_ts, alarm_id, alarm_text, severity, raised, 1 AS service_model,
+       alarm_id || '|||' || alarm_text || '|||' || severity || '|||' || CAST(raised AS VARCHAR) || '|||1' AS record
+FROM probes
+"""

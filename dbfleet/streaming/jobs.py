@@ -24,7 +24,7 @@ from dbfleet.operators.activity import session_counts, setting_as_of_poll
 from dbfleet.session import run_dir
 from dbfleet.sources import sinks
 from dbfleet.sources.fleet import COPY_KEYS, INSTANCE, table_path
-from dbfleet.sources.logs import PARSED_COLUMNS, parse_server_logs
+from dbfleet.sources.logs import PARSED_COLUMNS, SERVER_LOG_PARSE_SQL, parse_server_logs
 
 AS_OF = "2024-03-11 00:00:00"
 
@@ -367,3 +367,6 @@ SELECT t.host, c.snapshot_ts, t.state FROM t JOIN cand c ON c.host = t.host AND
 
 # The rule-queue stream ends with the outcomes of one queue run over the whole table.
 STREAM_RULE_QUEUE_SQL = access.ACCESS_RULE_QUEUE_RUN_SQL
+
+# The log-ingest stream stores exactly the parsed lines of the whole table.
+STREAM_LOG_INGEST_SQL = SERVER_LOG_PARSE_SQL

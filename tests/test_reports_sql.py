@@ -98,6 +98,9 @@ CASES = {
     "admin_audit_records": (access_jobs.admin_audit_records, admin.ADMIN_AUDIT_RECORDS_SQL),
     "host_state_upsert": (fleet_jobs.host_state_upsert, instances.HOST_STATE_UPSERT_SQL),
     "write_logs_by_day": (log_jobs.write_logs_by_day, sinks.WRITE_LOGS_BY_DAY_SQL),
+    "stream_log_ingest": (streaming.stream_log_ingest, streaming.STREAM_LOG_INGEST_SQL),
+    "alarm_feed_run": (fleet_jobs.alarm_feed_run, alarms.ALARM_FEED_RUN_SQL),
+    "schema_role_templates": (access_jobs.schema_role_templates, admin.SCHEMA_ROLE_TEMPLATES_SQL),
 }
 
 
