@@ -233,3 +233,53 @@ SELECT CAST(log_time AS DATE) AS log_day, host, count(*) AS lines,
        count(*) FILTER (WHERE level IN ('ERROR', 'FATAL', 'PANIC')) AS errors
 FROM p WHERE parsed GROUP BY CAST(log_time AS DATE), host
 """
+
+
+# Reference SQL (DuckDB dialect) for the manifest of a parquet dump with alias 'fleet_' at
+# 2024-03-11 00:00:00, and for the copy-text lines of admin_requests.
+DUMP_MANAGER_RUN_SQL = """
+SELECT 'host_polls' AS table_name, 'parquet' AS format, 'fleet_host_polls_parquet_20240311_000000' AS path,
+       count(*) AS rows, 'OK' AS status FROM host_polls
+UNION ALL
+SELECT 'setting_polls' AS table_name, 'parquet' AS format, 'fleet_setting_polls_parquet_20240311_000000' AS path,
+       count(*) AS rows, 'OK' AS status FROM setting_polls
+UNION ALL
+SELECT 'database_polls' AS table_name, 'parquet' AS format, 'fleet_database_polls_parquet_20240311_000000' AS path,
+       count(*) AS rows, 'OK' AS status FROM database_polls
+UNION ALL
+SELECT 'relation_polls' AS table_name, 'parquet' AS format, 'fleet_relation_polls_parquet_20240311_000000' AS path,
+       count(*) AS rows, 'OK' AS status FROM relation_polls
+UNION ALL
+SELECT 'session_polls' AS table_name, 'parquet' AS format, 'fleet_session_polls_parquet_20240311_000000' AS path,
+       count(*) AS rows, 'OK' AS status FROM session_polls
+UNION ALL
+SELECT 'lock_polls' AS table_name, 'parquet' AS format, 'fleet_lock_polls_parquet_20240311_000000' AS path,
+       count(*) AS rows, 'OK' AS status FROM lock_polls
+UNION ALL
+SELECT 'statement_polls' AS table_name, 'parquet' AS format, 'fleet_statement_polls_parquet_20240311_000000' AS path,
+       count(*) AS rows, 'OK' AS status FROM statement_polls
+UNION ALL
+SELECT 'role_polls' AS table_name, 'parquet' AS format, 'fleet_role_polls_parquet_20240311_000000' AS path,
+       count(*) AS rows, 'OK' AS status FROM role_polls
+UNION ALL
+SELECT 'admin_requests' AS table_name, 'parquet' AS format, 'fleet_admin_requests_parquet_20240311_000000' AS path,
+       count(*) AS rows, 'OK' AS status FROM admin_requests
+UNION ALL
+SELECT 'rule_requests' AS table_name, 'parquet' AS format, 'fleet_rule_requests_parquet_20240311_000000' AS path,
+       count(*) AS rows, 'OK' AS status FROM rule_requests
+UNION ALL
+SELECT 'server_logs' AS table_name, 'parquet' AS format, 'fleet_server_logs_parquet_20240311_000000' AS path,
+       count(*) AS rows, 'OK' AS status FROM server_logs
+UNION ALL
+SELECT 'backup_jobs' AS table_name, 'parquet' AS format, 'fleet_backup_jobs_parquet_20240311_000000' AS path,
+       count(*) AS rows, 'OK' AS status FROM backup_jobs
+"""
+
+EXPORT_COPY_TEXT_SQL = r"""
+SELECT CAST(requested_at AS DATE) AS requested_date,
+       coalesce(CAST(request_id AS VARCHAR), '\N') || chr(9) || coalesce(replace(replace(replace(replace(CAST(host AS VARCHAR), '\', '\\'), chr(9), '\t'), chr(10), '\n'), chr(13), '\r'), '\N') || chr(9) || coalesce(replace(replace(replace(replace(CAST(datname AS VARCHAR), '\', '\\'), chr(9), '\t'), chr(10), '\n'), chr(13), '\r'), '\N') || chr(9) || coalesce(strftime(requested_at, '%Y-%m-%d %H:%M:%S') || CASE WHEN microsecond(requested_at) % 1000000 = 0 THEN '' ELSE '.' || rtrim(lpad(CAST(microsecond(requested_at) % 1000000 AS VARCHAR), 6, '0'), '0') END, '\N')
+       || chr(9) || coalesce(replace(replace(replace(replace(CAST(action AS VARCHAR), '\', '\\'), chr(9), '\t'), chr(10), '\n'), chr(13), '\r'), '\N') || chr(9) || coalesce(replace(replace(replace(replace(CAST(username AS VARCHAR), '\', '\\'), chr(9), '\t'), chr(10), '\n'), chr(13), '\r'), '\N') || chr(9) || coalesce(replace(replace(replace(replace(CAST(rolename AS VARCHAR), '\', '\\'), chr(9), '\t'), chr(10), '\n'), chr(13), '\r'), '\N') || chr(9)
+       || coalesce(replace(replace(replace(replace(CAST(password AS VARCHAR), '\', '\\'), chr(9), '\t'), chr(10), '\n'), chr(13), '\r'), '\N') || chr(9) || coalesce(replace(replace(replace(replace(CAST(privilege AS VARCHAR), '\', '\\'), chr(9), '\t'), chr(10), '\n'), chr(13), '\r'), '\N') || chr(9) || coalesce(replace(replace(replace(replace(CAST(schema_name AS VARCHAR), '\', '\\'), chr(9), '\t'), chr(10), '\n'), chr(13), '\r'), '\N') || chr(9)
+       || coalesce(replace(replace(replace(replace(CAST(object_name AS VARCHAR), '\', '\\'), chr(9), '\t'), chr(10), '\n'), chr(13), '\r'), '\N') || chr(9) || coalesce(replace(replace(replace(replace(CAST(requested_by AS VARCHAR), '\', '\\'), chr(9), '\t'), chr(10), '\n'), chr(13), '\r'), '\N') AS line
+FROM admin_requests
+"""

@@ -101,6 +101,8 @@ CASES = {
     "stream_log_ingest": (streaming.stream_log_ingest, streaming.STREAM_LOG_INGEST_SQL),
     "alarm_feed_run": (fleet_jobs.alarm_feed_run, alarms.ALARM_FEED_RUN_SQL),
     "schema_role_templates": (access_jobs.schema_role_templates, admin.SCHEMA_ROLE_TEMPLATES_SQL),
+    "dump_manager_run": (lifecycle_jobs.dump_manager_run, sinks.DUMP_MANAGER_RUN_SQL),
+    "export_copy_text": (lifecycle_jobs.export_copy_text, sinks.EXPORT_COPY_TEXT_SQL),
 }
 
 
