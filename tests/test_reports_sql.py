@@ -103,6 +103,7 @@ CASES = {
     "schema_role_templates": (access_jobs.schema_role_templates, admin.SCHEMA_ROLE_TEMPLATES_SQL),
     "dump_manager_run": (lifecycle_jobs.dump_manager_run, sinks.DUMP_MANAGER_RUN_SQL),
     "export_copy_text": (lifecycle_jobs.export_copy_text, sinks.EXPORT_COPY_TEXT_SQL),
+    "account_request_batch": (access_jobs.account_request_batch, admin.ACCOUNT_REQUEST_BATCH_SQL),
 }
 
 
