@@ -240,3 +240,35 @@ LEFT JOIN h ON h.host = d.host AND h.day = d.day
 LEFT JOIN l ON l.host = d.host AND l.day = d.day
 LEFT JOIN b ON b.host = d.host AND b.day = d.day
 """
+
+
+# Reference SQL (DuckDB dialect) for the collector report counts at 2024-03-11 00:00:00: every
+# collected host's databases in its latest relation snapshot, one count per report.
+STATS_COLLECTOR_RUN_SQL = f"""
+WITH hp AS (SELECT DISTINCT * FROM host_polls WHERE snapshot_ts <= TIMESTAMP '2024-03-11 00:00:00'),
+lh AS (SELECT host, in_recovery, server_version,
+              row_number() OVER (PARTITION BY host ORDER BY snapshot_ts DESC, poll_id DESC) AS n FROM hp),
+hosts AS (SELECT host, server_version FROM lh WHERE n = 1 AND in_recovery = false),
+snap AS (SELECT r.host, max(r.snapshot_ts) AS ts FROM relation_polls r JOIN hosts h ON h.host = r.host
+         WHERE r.snapshot_ts <= TIMESTAMP '2024-03-11 00:00:00' GROUP BY r.host),
+scopes AS (SELECT DISTINCT r.host, r.datname FROM relation_polls r JOIN snap s ON s.host = r.host AND s.ts = r.snapshot_ts
+           WHERE r.datname NOT IN ('postgres', 'powa', 'template0', 'template1')),
+vp AS ({storage.VACUUM_PRESSURE_SQL}),
+lr AS ({storage.LARGEST_RELATIONS_SQL}),
+ch AS ({instances.CACHE_HIT_RATIO_SQL}),
+counts AS (
+  SELECT 'dead_rows' AS report, x.host, x.datname, count(*) AS n FROM vp x
+    JOIN snap s ON s.host = x.host AND s.ts = x.snapshot_ts GROUP BY x.host, x.datname
+  UNION ALL
+  SELECT 'large_tables', x.host, x.datname, count(*) FROM lr x
+    JOIN snap s ON s.host = x.host AND s.ts = x.snapshot_ts GROUP BY x.host, x.datname
+  UNION ALL
+  SELECT 'cache_hit', x.host, x.datname, count(*) FROM ch x
+    JOIN snap s ON s.host = x.host AND s.ts = x.snapshot_ts WHERE x.datname IS NOT NULL GROUP BY x.host, x.datname),
+reports AS (SELECT unnest(['dead_rows', 'cache_hit', 'large_tables']) AS report)
+SELECT r.report, sc.host, sc.datname, CAST(coalesce(c.n, 0) AS BIGINT) AS rows
+FROM scopes sc CROSS JOIN reports r
+LEFT JOIN counts c ON c.report = r.report AND c.host = sc.host AND c.datname = sc.datname
+UNION ALL
+SELECT 'version', host, CAST(NULL AS VARCHAR), CAST(1 AS BIGINT) FROM hosts
+"""

@@ -370,3 +370,7 @@ STREAM_RULE_QUEUE_SQL = access.ACCESS_RULE_QUEUE_RUN_SQL
 
 # The log-ingest stream stores exactly the parsed lines of the whole table.
 STREAM_LOG_INGEST_SQL = SERVER_LOG_PARSE_SQL
+
+# The collector stream ends with the reports of one run as of the newest poll.
+STREAM_COLLECT_STATS_SQL = fleet.STATS_COLLECTOR_RUN_SQL.replace(
+    "TIMESTAMP '2024-03-11 00:00:00'", "(SELECT max(snapshot_ts) FROM host_polls)")

@@ -104,6 +104,8 @@ CASES = {
     "dump_manager_run": (lifecycle_jobs.dump_manager_run, sinks.DUMP_MANAGER_RUN_SQL),
     "export_copy_text": (lifecycle_jobs.export_copy_text, sinks.EXPORT_COPY_TEXT_SQL),
     "account_request_batch": (access_jobs.account_request_batch, admin.ACCOUNT_REQUEST_BATCH_SQL),
+    "stats_collector_run": (fleet_jobs.stats_collector_run, fleet.STATS_COLLECTOR_RUN_SQL),
+    "stream_collect_stats": (streaming.stream_collect_stats, streaming.STREAM_COLLECT_STATS_SQL),
 }
 
 
