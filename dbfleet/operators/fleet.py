@@ -77,13 +77,14 @@ def _throttle(seed_col: str):
     def accept(pdf: pd.DataFrame) -> pd.DataFrame:
         times = np.sort(pdf["_us"].to_numpy(dtype=np.int64))
         seed = pdf[seed_col].iloc[0]
-        last = None if pd.isna(seed) else int(seed)
-        keep = np.zeros(len(times), dtype=bool)
-        for i, t in enumerate(times):
-            if last is None or t - last >= HOUR_US:
-                keep[i] = True
-                last = int(t)
-        return pd.DataFrame({"host": pdf["host"].iloc[0], "_us": times[keep]})
+        # jump from one accepted time straight to the first time an hour later: the loop
+        # runs once per accepted sample, not once per sample
+        i = 0 if pd.isna(seed) else int(np.searchsorted(times, int(seed) + HOUR_US, "left"))
+        picked = []
+        while i < len(times):
+            picked.append(i)
+            i = int(np.searchsorted(times, times[i] + HOUR_US, "left"))
+        return pd.DataFrame({"host": pdf["host"].iloc[0], "_us": times[picked]})
     return accept
 
 
