@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dbfleet.operators import activity, alarms, fleet, instances, storage
 from dbfleet.session import run_dir
 from dbfleet.sources import sinks
-from dbfleet.sources.fleet import INSTANCE, read_table
+from dbfleet.sources.fleet import INSTANCE, read_table, spread_over_cores
 from dbfleet.sources.logs import ERROR_LEVELS, parse_server_logs
 
 AS_OF = "2024-03-11 00:00:00"
@@ -47,7 +47,7 @@ def _error_lines(spark: SparkSession, root: str) -> DataFrame:
     for level in ERROR_LEVELS:
         c = F.col("value").contains(f"{level}:  ")
         cond = c if cond is None else cond | c
-    return parse_server_logs(raw.filter(cond))
+    return parse_server_logs(spread_over_cores(raw.filter(cond)))
 
 
 def settings_as_of(spark: SparkSession, root: str, as_of: str = SETTINGS_AS_OF,

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dbfleet.operators import logs
 from dbfleet.session import run_dir
 from dbfleet.sources import sinks
-from dbfleet.sources.fleet import read_table
+from dbfleet.sources.fleet import read_table, spread_over_cores
 from dbfleet.sources.logs import ERROR_LEVELS, parse_server_logs
 
 
@@ -26,7 +26,7 @@ def _parsed(spark: SparkSession, root: str, *markers: str) -> DataFrame:
             c = F.col("value").contains(m)
             cond = c if cond is None else cond | c
         logs = logs.filter(cond)
-    return parse_server_logs(logs)
+    return parse_server_logs(spread_over_cores(logs))
 
 
 def server_log_parse(spark: SparkSession, root: str) -> DataFrame:
