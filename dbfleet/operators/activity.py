@@ -181,7 +181,7 @@ def lock_wait_chains(pairs: DataFrame) -> DataFrame:
     # the waiters and every closure round read the edges: compute the lock pairs once
     edges = pairs.select(*INSTANCE, F.col("blocked_pid").alias("src"),
                          F.col("blocking_pid").alias("dst")).distinct().checkpoint()
-    closure = reachability(edges, INSTANCE)
+    closure = reachability(edges, INSTANCE, materialised=True)
     waiters = edges.select(*INSTANCE, F.col("src").alias("pid")).distinct()
     cyclic = closure.filter(F.col("src") == F.col("dst")).select(
         *INSTANCE, F.col("src").alias("pid"), F.lit(True).alias("_cyc"))

@@ -17,18 +17,23 @@ from dbfleet.session import ensure_checkpoint_dir
 
 
 def reachability(edges: DataFrame, scope: list[str], src: str = "src", dst: str = "dst",
-                 starts: DataFrame | None = None, max_rounds: int = 10_000) -> DataFrame:
+                 starts: DataFrame | None = None, max_rounds: int = 10_000,
+                 materialised: bool = False) -> DataFrame:
     """All pairs ``(scope, src, dst, depth)`` with ``dst`` reachable from ``src``.
 
     ``edges`` has columns ``scope + [src, dst]``.  With ``starts`` (columns
     ``scope + [src]``) only paths beginning at those nodes are followed.  ``depth`` is
     the length of the shortest path; a node reaches itself only through a cycle.
+    ``materialised`` says the caller already checkpointed distinct edges, which are then
+    used as they are.
     """
     spark = edges.sparkSession
     ensure_checkpoint_dir(spark)
     # the edges are joined once per round: materialise them once instead of recomputing
     # whatever produced them
-    e = edges.select(*scope, F.col(src).alias("_a"), F.col(dst).alias("_b")).distinct().checkpoint()
+    e = edges.select(*scope, F.col(src).alias("_a"), F.col(dst).alias("_b"))
+    if not materialised:
+        e = e.distinct().checkpoint()
     if starts is not None:
         s = starts.select(*scope, F.col(src).alias("_a")).distinct()
         frontier = e.join(s, [*scope, "_a"], "left_semi")
