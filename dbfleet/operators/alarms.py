@@ -41,20 +41,25 @@ def active_session_alarm(sessions: DataFrame, polls: DataFrame, critical: int =
     return out.select(*INSTANCE, "active", sev.alias("severity"), raised.cast("int").alias("raised"))
 
 
-def connection_limit_alarm(sessions: DataFrame, settings: DataFrame, polls: DataFrame,
-                           levels=(95, 90, 80)) -> DataFrame:
-    """All sessions as a percentage of the connection limit, and the alarm they raise."""
+def session_load(sessions: DataFrame, settings: DataFrame, polls: DataFrame) -> DataFrame:
+    """Answered polls with their session and active counts, the connection limit in force
+    and the sessions as a percentage of it, from one pass over the sessions."""
     p = answered_polls(polls)
-    counts = session_counts(sessions).select(*INSTANCE, "sessions")
     limit = setting_as_of_poll(p, settings, "max_connections", "max_connections") \
         .withColumn("max_connections", F.col("max_connections").try_cast("int"))
-    out = (p.join(counts, INSTANCE, "left").join(limit, INSTANCE, "left")
-           .withColumn("sessions", F.coalesce(F.col("sessions"), F.lit(0)).cast("long"))
-           .withColumn("pct", F.try_divide(F.col("sessions") * 100.0,
-                                           F.nullif(F.col("max_connections"), F.lit(0)).cast("double"))))
+    return (p.join(session_counts(sessions), INSTANCE, "left").join(limit, INSTANCE, "left")
+            .withColumn("active", F.coalesce(F.col("active"), F.lit(0)).cast("long"))
+            .withColumn("sessions", F.coalesce(F.col("sessions"), F.lit(0)).cast("long"))
+            .withColumn("pct", F.try_divide(F.col("sessions") * 100.0,
+                                            F.nullif(F.col("max_connections"), F.lit(0)).cast("double"))))
+
+
+def connection_limit_alarm(sessions: DataFrame, settings: DataFrame, polls: DataFrame,
+                           levels=(95, 90, 80)) -> DataFrame:
+    """All sessions as a percentage of the connection limit, and the alarm they raise."""
     sev, raised = limit_severity(F.col("pct"), levels)
-    return out.select(*INSTANCE, "sessions", "pct", sev.alias("severity"),
-                      raised.cast("int").alias("raised"))
+    return session_load(sessions, settings, polls).select(
+        *INSTANCE, "sessions", "pct", sev.alias("severity"), raised.cast("int").alias("raised"))
 
 
 def alarm_feed(polls: DataFrame, active: DataFrame, limit: DataFrame) -> DataFrame:

@@ -32,11 +32,12 @@ def health_scorecard(polls: DataFrame, sessions: DataFrame, settings: DataFrame,
     base = p.groupBy("host", day.alias("day")).agg(
         F.count_distinct("snapshot_ts").alias("polls"),
         F.count_distinct(F.when(~F.col("connect_ok"), F.col("snapshot_ts"))).alias("down_polls"))
-    active = alarms.active_session_alarm(sessions, polls)
-    limit = alarms.connection_limit_alarm(sessions, settings, polls)
-    act = active.groupBy("host", day.alias("day")).agg(F.max("active").alias("max_active"),
-                                                      F.sum("raised").alias("_r1"))
-    lim = limit.groupBy("host", day.alias("day")).agg(F.sum("raised").alias("_r2"))
+    # both session alarms come from one per-poll row, so the sessions are read once
+    _, active_raised = alarms.active_severity(F.col("active"))
+    _, limit_raised = alarms.limit_severity(F.col("pct"))
+    act = alarms.session_load(sessions, settings, polls).groupBy("host", day.alias("day")).agg(
+        F.max("active").alias("max_active"), F.sum(active_raised).alias("_r1"),
+        F.sum(limit_raised).alias("_r2"))
     hits = (instances.cache_hit_ratio(databases).filter(F.col("datname").isNull())
             .groupBy("host", day.alias("day")).agg(F.min("hit_pct").alias("min_hit_pct")))
     errs = (parsed_logs.filter(F.col("level").isin(*ERROR_LEVELS))
@@ -45,7 +46,7 @@ def health_scorecard(polls: DataFrame, sessions: DataFrame, settings: DataFrame,
               .groupBy("host", F.to_date("started_at").alias("day"))
               .agg(F.count_distinct("job_id").alias("failed_backups")))
     keys = ["host", "day"]
-    out = (base.join(act, keys, "left").join(lim, keys, "left").join(hits, keys, "left")
+    out = (base.join(act, keys, "left").join(hits, keys, "left")
            .join(errs, keys, "left").join(failed, keys, "left"))
     zero = F.lit(0).cast("long")
     return out.select(
