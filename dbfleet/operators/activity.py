@@ -120,9 +120,13 @@ def lock_waiter_count(locks: DataFrame, polls: DataFrame) -> DataFrame:
 
 def session_counts(sessions: DataFrame) -> DataFrame:
     """Per poll: distinct processes, and distinct processes in state 'active'."""
-    return sessions.groupBy(*INSTANCE).agg(
-        F.count_distinct("pid").alias("sessions"),
-        F.count_distinct(F.when(F.col("state") == "active", F.col("pid"))).alias("active"))
+    # one row per process first (a process counts as active if any of its rows is), then
+    # plain counts: two ordinary aggregations instead of an expansion of every row for
+    # two distinct counts; rows without a pid count for neither but keep their poll
+    procs = sessions.groupBy(*INSTANCE, "pid").agg(F.max(F.col("state") == "active").alias("_active"))
+    return procs.groupBy(*INSTANCE).agg(
+        F.count("pid").alias("sessions"),
+        F.count_if(F.col("_active") & F.col("pid").isNotNull()).alias("active"))
 
 
 def setting_as_of_poll(polls: DataFrame, settings: DataFrame, name: str, alias: str) -> DataFrame:

@@ -28,17 +28,18 @@ def health_scorecard(polls: DataFrame, sessions: DataFrame, settings: DataFrame,
     hosts x days rows only, however large the inputs are.
     """
     day = F.to_date("snapshot_ts")
-    p = drop_copies(polls.select("poll_id", *INSTANCE, "connect_ok"), "host_polls")
-    base = p.groupBy("host", day.alias("day")).agg(
-        F.count_distinct("snapshot_ts").alias("polls"),
-        F.count_distinct(F.when(~F.col("connect_ok"), F.col("snapshot_ts"))).alias("down_polls"))
+    # one row per poll (repeated rows fold in), down if any of its rows failed to connect
+    per_poll = polls.groupBy(*INSTANCE).agg(F.max(~F.col("connect_ok")).alias("_down"))
+    base = per_poll.groupBy("host", day.alias("day")).agg(
+        F.count("snapshot_ts").alias("polls"),
+        F.count_if(F.col("_down") & F.col("snapshot_ts").isNotNull()).alias("down_polls"))
     # both session alarms come from one per-poll row, so the sessions are read once
     _, active_raised = alarms.active_severity(F.col("active"))
     _, limit_raised = alarms.limit_severity(F.col("pct"))
     act = alarms.session_load(sessions, settings, polls).groupBy("host", day.alias("day")).agg(
         F.max("active").alias("max_active"), F.sum(active_raised).alias("_r1"),
         F.sum(limit_raised).alias("_r2"))
-    hits = (instances.cache_hit_ratio(databases).filter(F.col("datname").isNull())
+    hits = (instances.instance_hit_ratio(databases)
             .groupBy("host", day.alias("day")).agg(F.min("hit_pct").alias("min_hit_pct")))
     errs = (parsed_logs.filter(F.col("level").isin(*ERROR_LEVELS))
             .groupBy("host", F.to_date("log_time").alias("day")).agg(F.count(F.lit(1)).alias("log_errors")))

@@ -130,14 +130,23 @@ def cache_hit_ratio(databases: DataFrame) -> DataFrame:
         *DATABASE,
         F.round(F.try_divide(F.col("blks_hit") * 100.0, F.nullif(denom, F.lit(0)).cast("double")), 2)
          .alias("hit_pct"))
-    inst = dbs.groupBy(*INSTANCE).agg(F.sum("blks_hit").alias("h"), F.sum(denom).alias("t")).select(
-        *INSTANCE, F.lit(None).cast("string").alias("datname"),
-        F.try_divide(F.col("h") * 100.0, F.nullif(F.col("t"), F.lit(0)).cast("double")).alias("hit_pct"))
+    inst = instance_hit_ratio(databases).select(*INSTANCE, F.lit(None).cast("string").alias("datname"),
+                                                "hit_pct")
     both = per_db.unionByName(inst)
     return both.select(*DATABASE, F.col("hit_pct").cast("double"),
                        (F.col("hit_pct") > 90).alias("healthy"))
 
 
+def instance_hit_ratio(databases: DataFrame) -> DataFrame:
+    """Buffer cache hit percentage over all databases of an instance, for every poll."""
+    dbs = drop_copies(databases.select(*DATABASE, "blks_hit", "blks_read"), "database_polls",
+                      scope=INSTANCE)
+    agg = dbs.groupBy(*INSTANCE).agg(F.sum("blks_hit").alias("h"),
+                                     F.sum(F.col("blks_hit") + F.col("blks_read")).alias("t"))
+    return agg.select(*INSTANCE, F.try_divide(F.col("h") * 100.0,
+                                              F.nullif(F.col("t"), F.lit(0)).cast("double")).alias("hit_pct"))
+
+
 def database_anomalies(databases: DataFrame) -> DataFrame:
     """Commit and rollback percentages, deadlocks, conflicts and temp use per database."""
     dbs = drop_copies(databases.select(*DATABASE, "xact_commit", "xact_rollback", "deadlocks",
