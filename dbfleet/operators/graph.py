@@ -34,13 +34,13 @@ def reachability(edges: DataFrame, scope: list[str], src: str = "src", dst: str
     e = edges.select(*scope, F.col(src).alias("_a"), F.col(dst).alias("_b"))
     if not materialised:
         e = e.distinct().checkpoint()
+    first = e.select(*scope, F.col("_a").alias("_s"), F.col("_b").alias("_d"), F.lit(1).alias("depth"))
     if starts is not None:
-        s = starts.select(*scope, F.col(src).alias("_a")).distinct()
-        frontier = e.join(s, [*scope, "_a"], "left_semi")
+        s = starts.select(*scope, F.col(src).alias("_s")).distinct()
+        frontier = first.join(s, [*scope, "_s"], "left_semi").checkpoint()
     else:
-        frontier = e
-    frontier = frontier.select(*scope, F.col("_a").alias("_s"), F.col("_b").alias("_d"),
-                               F.lit(1).alias("depth")).checkpoint()
+        # every edge starts a path: the first round is the checkpointed edges themselves
+        frontier = first
     # The pairs reached so far are the union of the checkpointed rounds: nothing is
     # rewritten per round, and every COMPACT_ROUNDS rounds the union is checkpointed as
     # one table to keep the plan short on deep graphs.
