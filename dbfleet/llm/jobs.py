@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from dbfleet.llm import perplexity
+from dbfleet.llm import line_quality, perplexity, toxicity
 
 
 def documents(spark: SparkSession, root: str, *columns: str) -> DataFrame:
@@ -16,3 +17,22 @@ def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Word counts, repetition, perplexity and the resulting verdict on every document."""
     scored = perplexity.perplexity_rules(documents(spark, root, "doc_id", "text", "lang"))
     return scored.select("doc_id", *perplexity.COUNTS, "base_failed", "kept", "log_perplexity")
+
+
+def split_of(key: str, parts: int) -> Column:
+    """Number from 0 to ``parts`` - 1 that deals rows into splits by their key."""
+    return F.crc32(F.col(key).cast("string")) % parts
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document; split 0 of 5 is held out from training."""
+    docs = documents(spark, root, "doc_id", "text").withColumn("held_out", split_of("doc_id", 5) == 0)
+    scored = toxicity.toxicity_scores(docs, docs.where("not held_out"), spark.read.parquet(f"{root}/labels.parquet"))
+    return scored.select("doc_id", "held_out", "score", "predicted")
+
+
+def line_quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality of every document from its lines; split 1 of 3 is held out from training."""
+    docs = documents(spark, root, "doc_id", "text").withColumn("held_out", split_of("doc_id", 3) == 1)
+    scored = line_quality.quality_scores(docs, docs.where("not held_out"), spark.read.parquet(f"{root}/labels.parquet"))
+    return scored.select("doc_id", "held_out", "score", "predicted")
