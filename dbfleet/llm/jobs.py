@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dbfleet.llm import line_quality, perplexity, toxicity
+from dbfleet.llm import line_quality, packing, perplexity, sentencepieces, toxicity
 
 
 def documents(spark: SparkSession, root: str, *columns: str) -> DataFrame:
@@ -36,3 +38,20 @@ def line_quality_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = documents(spark, root, "doc_id", "text").withColumn("held_out", split_of("doc_id", 3) == 1)
     scored = line_quality.quality_scores(docs, docs.where("not held_out"), spark.read.parquet(f"{root}/labels.parquet"))
     return scored.select("doc_id", "held_out", "score", "predicted")
+
+
+def tokenizer_file(name: str, folder: str | None) -> str:
+    """Path of a tokenizer's file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def packed_sequences(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each piece of each document lies in training sequences of 2048 tokens."""
+    pieces = packing.token_pieces(documents(spark, root, "doc_id", "text"), tokenizer_file("byte_bpe_50k.tiktoken", tokenizers))
+    return packing.pack(pieces, ["doc_id", "piece"])
+
+
+def sentencepiece_round_trip(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Number of pieces of every document, and digests of their ids and of the text they spell."""
+    encoded = sentencepieces.round_trip(documents(spark, root, "doc_id", "text"), tokenizer_file("piece_bpe_32k.model", tokenizers))
+    return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")

@@ -149,6 +149,11 @@ def repeated(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return many, later
 
 
+def spread(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """Indices of consecutive runs: ``starts[k]`` and the ``counts[k] - 1`` after it, for each k."""
+    return np.arange(int(counts.sum())) + np.repeat(starts - (np.cumsum(counts) - counts), counts)
+
+
 def bounded_batches(df: DataFrame) -> DataFrame:
     """Have Spark hand over Arrow batches of bounded size, for texts of any length."""
     df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BATCH_BYTES)
@@ -156,7 +161,8 @@ def bounded_batches(df: DataFrame) -> DataFrame:
 
 
 def append_columns(df: DataFrame, text: str, schema: StructType,
-                   compute: Callable[[], Callable[[Texts], list[np.ndarray]]]) -> DataFrame:
+                   compute: Callable[[], Callable[[Texts], list[np.ndarray]]],
+                   slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Add columns computed from a text column, slice by slice.
 
     ``compute()`` runs once in each task and returns the function of a slice that gives
@@ -169,7 +175,7 @@ def append_columns(df: DataFrame, text: str, schema: StructType,
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work = compute()
         for batch in batches:
-            parts = [work(texts) for texts in text_slices(batch.column(at))]
+            parts = [work(texts) for texts in text_slices(batch.column(at), slice_bytes)]
             if not parts:
                 continue
             made = [pa.concat_arrays([pa.array(p[k], f.type) for p in parts]) for k, f in enumerate(new)]
