@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dbfleet.llm import line_quality, packing, perplexity, sentencepieces, toxicity
+from dbfleet.llm import line_quality, near_copies, packing, perplexity, sentencepieces, toxicity
 
 
 def documents(spark: SparkSession, root: str, *columns: str) -> DataFrame:
@@ -55,3 +55,8 @@ def sentencepiece_round_trip(spark: SparkSession, root: str, tokenizers: str | N
     """Number of pieces of every document, and digests of their ids and of the text they spell."""
     encoded = sentencepieces.round_trip(documents(spark, root, "doc_id", "text"), tokenizer_file("piece_bpe_32k.model", tokenizers))
     return encoded.select("doc_id", "n_tokens", "ids_sha256", "decoded_sha256")
+
+
+def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return near_copies.near_copies(documents(spark, root, "doc_id", "text"))

@@ -5,6 +5,9 @@ only if longer than a sequence; the first piece then takes the odd length.  Each
 where the sum of squared counts of open sequences, over the room they have left, becomes
 smallest, which keeps sequences of every room at hand.
 
+What is left open at the end is packed once more, longest pieces first, each where the least
+room remains.
+
 Packing needs only the pieces' lengths.  They are dealt over groups of about
 ``GROUP_PIECES`` by a hash, so groups are packed at the same time and each loses less than
 a few sequences.  Null and empty texts are a single end id.
@@ -13,6 +16,7 @@ a few sequences.  Null and empty texts are a single end id.
 from __future__ import annotations
 
 import base64
+import bisect
 import zlib
 from pathlib import Path
 
@@ -174,6 +178,25 @@ def place(lengths: np.ndarray, room: int = LENGTH) -> tuple[np.ndarray, np.ndarr
             open_by_room[left].append(chosen)
             counts[left] += 1
         sequence[k], offset[k] = chosen, room - size - left
+    return _repack(lengths, sequence, offset, room)
+
+
+def _repack(lengths: np.ndarray, sequence: np.ndarray, offset: np.ndarray, room: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pack the pieces of sequences that aren't full again, if that takes fewer sequences."""
+    loose = np.flatnonzero(np.bincount(sequence, lengths)[sequence] < room) if len(lengths) else sequence
+    freed = np.unique(sequence[loose])
+    left: list[tuple[int, int]] = []
+    moved = []
+    used = 0
+    for k in loose[np.argsort(-lengths[loose], kind="stable")].tolist():
+        at = bisect.bisect_left(left, (int(lengths[k]), 0))
+        rest, into = left.pop(at) if at < len(left) else (room, used)
+        used = max(used, into + 1)
+        moved.append((k, into, room - rest))
+        bisect.insort(left, (rest - int(lengths[k]), into))
+    if used < len(freed):
+        piece, into, at = np.array(moved).T
+        sequence[piece], offset[piece] = freed[into], at
     return sequence, offset
 
 

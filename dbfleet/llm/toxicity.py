@@ -143,7 +143,7 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame, labels: DataFrame, key
                     label: str = "toxic", text: str = "text") -> DataFrame:
     """Append ``score`` and ``predicted`` to ``docs``; learns from ``labelled`` texts alone."""
     sample = labelled_sample(labelled, labels, key, label, PER_CLASS, MAX_BYTES, text)
-    bags = [bag for texts in tb.text_slices(sample.texts) for bag in text_bags(texts)]
+    bags = [bag for texts in tb.text_slices(sample.texts, 1 << 19) for bag in text_bags(texts)]
     model = docs.sparkSession.sparkContext.broadcast(train(bags, sample.labels, sample.shares))
 
     def start():
