@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dbfleet.llm import line_quality, near_copies, packing, perplexity, sentencepieces, toxicity
+from dbfleet.llm import lattice, line_quality, near_copies, packing, perplexity, sentencepieces, toxicity
 
 
 def documents(spark: SparkSession, root: str, *columns: str) -> DataFrame:
@@ -60,3 +60,9 @@ def sentencepiece_round_trip(spark: SparkSession, root: str, tokenizers: str | N
 def near_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return near_copies.near_copies(documents(spark, root, "doc_id", "text"))
+
+
+def text_likelihood(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Probability of every document under a subword model; split 0 of 10 is held out from training."""
+    docs = documents(spark, root, "doc_id", "text").withColumn("held_out", split_of("doc_id", 10) == 0)
+    return lattice.text_likelihood(docs, tokenizer_file("piece_bpe_32k.model", tokenizers))
