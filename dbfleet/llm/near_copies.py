@@ -10,8 +10,9 @@ too few parts also joins on its single shingles.
 
 Equal sets are one node from the start.  In a group of sets with one part's value, each meets
 its ``NEAR`` successors and the group's most connected member, which is every pair of a small
-group and a number of pairs in proportion to its size for a large one.  Every pair is
-verified on the whole sets, and links are closed to components.
+group and a number of pairs in proportion to its size for a large one.  Pairs whose bit
+sketches (each shingle flips one of ``SKETCH_BITS`` bits) already differ in more than D bits
+are dropped, the others are verified on the whole sets, and links are closed to components.
 
 Null, empty and blank texts have an empty set and link with nothing; a text of fewer than
 five words has one shingle.
@@ -23,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from dbfleet.llm import textbytes as tb
 from dbfleet.llm.tables import stored
@@ -31,13 +32,15 @@ from dbfleet.llm.tables import stored
 WORDS = 5
 THRESHOLD = (80, 100)
 NEAR = 12
+SKETCH_BITS = 1024
 GROWTH = 1.5
 SLICE_BYTES = 1 << 22
 # Text bytes whose sketches one task compares.
 BUCKET_BYTES = 16 << 20
 # Sets to verify are picked by a broadcast list up to this many, and by a join beyond.
 MAX_BROADCAST = 2_000_000
-NODE = StructType([StructField("n_shingles", LongType()), StructField("set_id", LongType())])
+NODE = StructType([StructField("n_shingles", LongType()), StructField("set_id", LongType()),
+                   StructField("sketch", BinaryType())])
 
 
 def shingle_sets(texts: tb.Texts) -> tuple[np.ndarray, np.ndarray]:
@@ -72,6 +75,16 @@ def set_ids(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
+def bit_sketches(shingles: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+    """For each set the parity of its shingles on every bit of the sketch."""
+    width = SKETCH_BITS // 64
+    out = np.zeros((len(sizes), width), np.uint64)
+    bit = (shingles >> np.uint64(20)) % np.uint64(SKETCH_BITS)
+    slot = np.repeat(np.arange(len(sizes)), sizes) * width + (bit >> np.uint64(6)).astype(np.int64)
+    np.bitwise_xor.at(out.reshape(-1), slot, np.uint64(1) << (bit & np.uint64(63)))
+    return [row.tobytes() for row in out]
+
+
 def size_bands(largest: int) -> np.ndarray:
     """Upper edges of the size bands."""
     edges = [4]
@@ -112,11 +125,11 @@ def part_values(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np
 
 
 def nodes(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Append the size of each text's set and the set's id."""
+    """Append the size of each text's set, the set's id and its bit sketch."""
     def start():
         def of(texts: tb.Texts) -> list[np.ndarray]:
             shingles, sizes = shingle_sets(texts)
-            return [sizes, set_ids(shingles, sizes)]
+            return [sizes, set_ids(shingles, sizes), bit_sketches(shingles, sizes)]
         return of
     return tb.append_columns(docs, text, NODE, start, SLICE_BYTES)
 
@@ -193,6 +206,22 @@ def group_pairs(values: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.nda
     return a[first], b[first]
 
 
+def close_pairs(pairs: DataFrame, found: DataFrame) -> DataFrame:
+    """The pairs that may be similar enough by their sets' sizes and bit sketches."""
+    def compare(batches):
+        keep, total = THRESHOLD
+        for batch in batches:
+            n, m = (batch.column(k).to_numpy() for k in (2, 4))
+            x, y = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint64).reshape(len(n), -1) for k in (3, 5))
+            differ = np.bitwise_count(x ^ y).sum(1, dtype=np.int64)
+            maybe = ((total + keep) * differ <= (total - keep) * (n + m)) & (total * np.minimum(n, m) >= keep * np.maximum(n, m))
+            yield batch.select(["a", "b"]).filter(pa.array(maybe))
+
+    sets = found.where("n_shingles > 0").select("set_id", "n_shingles", "sketch").dropDuplicates(["set_id"])
+    one, two = (sets.toDF(c, f"size_{c}", f"sketch_{c}") for c in "ab")
+    return pairs.join(one, "a").join(two, "b").select("a", "b", "size_a", "sketch_a", "size_b", "sketch_b").mapInArrow(compare, "a long, b long")
+
+
 def verified_links(docs: DataFrame, pairs: DataFrame, text: str = "text") -> DataFrame:
     """The pairs whose whole sets are similar enough."""
     wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
@@ -252,7 +281,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     """(key, n_shingles, component_id): the smallest key that links reach, for every document."""
     docs = docs.select(key, text)
     found = stored(nodes(docs, text).drop(text), "shingle-nodes")
-    pairs = stored(candidate_pairs(docs, text), "pairs")
+    pairs = stored(close_pairs(candidate_pairs(docs, text), found), "pairs")
     linked = components(verified_links(docs, pairs, text))
     grouped = found.join(linked, found["set_id"] == linked["node"], "left").withColumn("_group", F.coalesce("component", "set_id"))
     smallest = grouped.where("n_shingles > 0").groupBy("_group").agg(F.min(key).alias("_least"))
