@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dbfleet.llm import lattice, line_quality, near_copies, packing, perplexity, sentencepieces, toxicity
+from dbfleet.llm import (lattice, licences, line_quality, near_copies, neighbours, packing, perplexity, sentencepieces,
+                         toxicity)
 
 
 def documents(spark: SparkSession, root: str, *columns: str) -> DataFrame:
@@ -66,3 +67,14 @@ def text_likelihood(spark: SparkSession, root: str, tokenizers: str | None = Non
     """Probability of every document under a subword model; split 0 of 10 is held out from training."""
     docs = documents(spark, root, "doc_id", "text").withColumn("held_out", split_of("doc_id", 10) == 0)
     return lattice.text_likelihood(docs, tokenizer_file("piece_bpe_32k.model", tokenizers))
+
+
+def licence_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Licences that every document names or quotes."""
+    return licences.licence_scan(documents(spark, root, "doc_id", "text")).select("doc_id", "licences", "sentence_ids")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth embedding, by inner product."""
+    vectors = spark.read.parquet(f"{root}/embeddings.parquet").select("vec_id", "embedding")
+    return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
