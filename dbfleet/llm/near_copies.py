@@ -13,6 +13,7 @@ its ``NEAR`` successors and the group's most connected member, which is every pa
 group and a number of pairs in proportion to its size for a large one.  Pairs whose bit
 sketches (each shingle flips one of ``SKETCH_BITS`` bits) already differ in more than D bits
 are dropped, the others are verified on the whole sets, and links are closed to components.
+Each set's closest pair is verified first; after that only pairs between components are left.
 
 Null, empty and blank texts have an empty set and link with nothing; a text of fewer than
 five words has one shingle.
@@ -215,15 +216,20 @@ def close_pairs(pairs: DataFrame, found: DataFrame) -> DataFrame:
             x, y = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint64).reshape(len(n), -1) for k in (3, 5))
             differ = np.bitwise_count(x ^ y).sum(1, dtype=np.int64)
             maybe = ((total + keep) * differ <= (total - keep) * (n + m)) & (total * np.minimum(n, m) >= keep * np.maximum(n, m))
-            yield batch.select(["a", "b"]).filter(pa.array(maybe))
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(differ)], names=["a", "b", "differ"]).filter(pa.array(maybe))
 
     sets = found.where("n_shingles > 0").select("set_id", "n_shingles", "sketch").dropDuplicates(["set_id"])
     one, two = (sets.toDF(c, f"size_{c}", f"sketch_{c}") for c in "ab")
-    return pairs.join(one, "a").join(two, "b").select("a", "b", "size_a", "sketch_a", "size_b", "sketch_b").mapInArrow(compare, "a long, b long")
+    return pairs.join(one, "a").join(two, "b").select("a", "b", "size_a", "sketch_a", "size_b", "sketch_b").mapInArrow(
+        compare, "a long, b long, differ long")
 
 
-def verified_links(docs: DataFrame, pairs: DataFrame, text: str = "text") -> DataFrame:
-    """The pairs whose whole sets are similar enough."""
+def whole_sets(docs: DataFrame, pairs: DataFrame, text: str = "text") -> DataFrame:
+    """(set_id, shingles) of every set in ``pairs``.
+
+    Shingles are cut to 32 bits: two different ones of a pair of texts with n shingles agree with
+    a probability of about n / 2**32 each, and it matters only on the edge of the threshold.
+    """
     wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
     listed = wanted.limit(MAX_BROADCAST + 1).toArrow()["set_id"].to_numpy()
     known = docs.sparkSession.sparkContext.broadcast(np.sort(listed) if len(listed) <= MAX_BROADCAST else None)
@@ -236,27 +242,44 @@ def verified_links(docs: DataFrame, pairs: DataFrame, text: str = "text") -> Dat
                 keep = ~tb.repeated(ids)[1] & (sizes > 0)
                 if known.value is not None:
                     keep &= np.isin(ids, known.value)
-                end = np.cumsum(sizes)
+                end, short = np.cumsum(sizes), shingles.astype(np.uint32)
                 yield pa.RecordBatch.from_arrays([pa.array(ids[keep]), pa.array(
-                    [np.sort(shingles[end[k] - sizes[k]:end[k]]).tobytes() for k in np.flatnonzero(keep)], pa.binary())],
+                    [short[end[k] - sizes[k]:end[k]].tobytes() for k in np.flatnonzero(keep)], pa.binary())],
                     names=["set_id", "shingles"])
 
+    found = tb.bounded_batches(docs).select(text).mapInArrow(sets, "set_id long, shingles binary")
+    if len(listed) > MAX_BROADCAST:
+        found = found.join(wanted, "set_id", "left_semi")
+    return stored(found.dropDuplicates(["set_id"]), "shingle-sets")
+
+
+def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The pairs whose whole sets are similar enough."""
     def compare(batches):
         keep, total = THRESHOLD
         for batch in batches:
-            a, b = ([np.frombuffer(x.as_buffer(), np.uint64) for x in batch.column(k)] for k in (2, 3))
-            shared = np.array([len(x) + len(y) - len(np.union1d(x, y)) for x, y in zip(a, b)], np.int64)
-            union = np.array([len(x) + len(y) for x, y in zip(a, b)], np.int64) - shared
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], names=["a", "b"]).filter(
-                pa.array(total * shared >= keep * union))
-
-    held = stored(tb.bounded_batches(docs).select(text).mapInArrow(sets, "set_id long, shingles binary")
-                  .dropDuplicates(["set_id"]), "shingle-sets")
-    one = held.select(F.col("set_id").alias("a"), F.col("shingles").alias("of_a"))
-    two = held.select(F.col("set_id").alias("b"), F.col("shingles").alias("of_b"))
+            a, b = ([np.frombuffer(x.as_buffer(), np.uint32) for x in batch.column(k)] for k in (2, 3))
+            union = np.array([len(np.union1d(x, y)) for x, y in zip(a, b)], np.int64)
+            shared = np.array([len(x) + len(y) for x, y in zip(a, b)], np.int64) - union
+            yield batch.select(["a", "b"]).filter(pa.array(total * shared >= keep * union))
+
+    one, two = (sets.toDF(c, f"of_{c}") for c in "ab")
     return pairs.join(one, "a").join(two, "b").select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long")
 
 
+def linked_sets(docs: DataFrame, pairs: DataFrame, text: str = "text") -> DataFrame:
+    """(node, component) of the sets that similar pairs connect."""
+    sets = whole_sets(docs, pairs, text)
+    ends = pairs.select("a", "b", "differ", F.explode(F.array("a", "b")).alias("node"))
+    closest = ends.groupBy("node").agg(F.min(F.struct("differ", "a", "b")).alias("p")).select("p.a", "p.b").distinct()
+    links = stored(verified(closest, sets), "links")
+    at = components(links)
+    place = lambda c: at.toDF(c, f"at_{c}")
+    apart = (pairs.select("a", "b").join(place("a"), "a", "left").join(place("b"), "b", "left")
+             .where(F.coalesce("at_a", "a") != F.coalesce("at_b", "b")).select("a", "b").join(closest, ["a", "b"], "left_anti"))
+    return components(links.union(verified(apart, sets)))
+
+
 def components(links: DataFrame) -> DataFrame:
     """(node, component) of every linked node; the component is the smallest node reachable.
 
@@ -282,7 +305,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     docs = docs.select(key, text)
     found = stored(nodes(docs, text).drop(text), "shingle-nodes")
     pairs = stored(close_pairs(candidate_pairs(docs, text), found), "pairs")
-    linked = components(verified_links(docs, pairs, text))
+    linked = linked_sets(docs, pairs, text)
     grouped = found.join(linked, found["set_id"] == linked["node"], "left").withColumn("_group", F.coalesce("component", "set_id"))
     smallest = grouped.where("n_shingles > 0").groupBy("_group").agg(F.min(key).alias("_least"))
     return (grouped.join(smallest, "_group", "left")
