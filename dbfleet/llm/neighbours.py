@@ -25,10 +25,10 @@ from pyspark.sql import functions as F
 from dbfleet.llm.tables import stored
 
 SAMPLE = 20_000
-BRANCHES = 16
-LEAF = 64  # sampled vectors in a leaf
+BRANCHES = 8
+LEAF = 400  # a part of the sample up to this size is a leaf
 PROBES = 200
-RECALL = 0.98
+RECALL = 0.95
 BLOCK = 20_000
 FOUND = "query_id long, vec_id long, score double"
 
@@ -158,10 +158,11 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec
 
     def routes(batches):
         for b in batches:
-            leaves = [tree.value.visits(x, visits) for x in b["v"]]
-            yield pd.DataFrame({"leaf": np.concatenate([np.zeros(0, np.int64), *leaves]).astype(np.int64),
-                                "vec_id": np.repeat(b["vec_id"].to_numpy(), [len(x) for x in leaves]),
-                                "v": [x for x, n in zip(b["v"], leaves) for _ in n]})
+            for begin in range(0, len(b), 64):
+                part = b.iloc[begin:begin + 64]
+                leaves = [tree.value.visits(x, visits) for x in part["v"]]
+                yield pd.DataFrame({"leaf": np.concatenate(leaves), "vec_id": np.repeat(part["vec_id"].to_numpy(), [len(x) for x in leaves]),
+                                    "v": [x for x, n in zip(part["v"], leaves) for _ in n]})
 
     blocks = placed.groupBy("leaf").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
     cut = placed.join(blocks, "leaf").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks")).drop("blocks")
