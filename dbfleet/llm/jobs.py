@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dbfleet.llm import (lattice, licences, line_quality, near_copies, neighbours, packing, perplexity, sentencepieces,
-                         toxicity)
+from dbfleet.llm import (lattice, licences, line_quality, long_repeats, near_copies, neighbours,
+                         packing, perplexity, sentencepieces, toxicity)
 
 
 def documents(spark: SparkSession, root: str, *columns: str) -> DataFrame:
@@ -78,3 +78,9 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth embedding, by inner product."""
     vectors = spark.read.parquet(f"{root}/embeddings.parquet").select("vec_id", "embedding")
     return neighbours.nearest(vectors, vectors.where("vec_id % 20 = 0"))
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without passages that an earlier document has."""
+    left = long_repeats.remove_repeats(documents(spark, root, "doc_id", "text"))
+    return left.select("doc_id", *long_repeats.REMOVED.names)

@@ -310,3 +310,14 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     smallest = grouped.where("n_shingles > 0").groupBy("_group").agg(F.min(key).alias("_least"))
     return (grouped.join(smallest, "_group", "left")
             .select(key, "n_shingles", F.when(F.col("n_shingles") > 0, F.col("_least")).otherwise(F.col(key)).alias("component_id")))
+
+
+def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """Keep the document with the smallest key of every group of near copies.
+
+    Documents without words are all kept; of rows with equal key and text, one is.
+    """
+    marked = docs.withColumn("_copy", F.xxhash64(key, text))
+    groups = near_copies(marked.select(F.struct(key, "_copy").alias("_key"), text), "_key", text)
+    chosen = groups.where(F.col("_key").eqNullSafe(F.col("component_id"))).select("_key._copy").distinct()
+    return marked.join(chosen, "_copy", "left_semi").dropDuplicates(["_copy"]).select(docs.columns)
