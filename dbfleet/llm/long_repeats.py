@@ -37,8 +37,9 @@ from dbfleet.session import run_dir
 LENGTH = 50
 GRAM = 20
 # Text bytes for each bucket of anchors, and bytes of passages indexed at once.
-BUCKET_BYTES = 8 << 20
-INDEX_BYTES = 1 << 20
+BUCKET_BYTES = 4 << 20
+INDEX_BYTES = 1 << 19
+SLICE_BYTES = 1 << 20
 LAST_ID = np.iinfo(np.int64).max
 REMOVED = StructType([StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans")] + [StructField("kept_sha256", StringType())])
 
@@ -159,7 +160,7 @@ def _slices(docs: DataFrame, key: str, text: str) -> DataFrame:
         for batch in batches:
             rest = pa.StructArray.from_arrays([batch.column(k) for k in range(batch.num_columns) if k != at], fields=fields)
             row = 0
-            for texts in tb.text_slices(batch.column(at)):
+            for texts in tb.text_slices(batch.column(at), SLICE_BYTES):
                 number = batch.column(ids).slice(row, len(texts)).cast(pa.int64()).fill_null(LAST_ID).to_numpy()
                 part = rest.slice(row, len(texts))
                 yield pa.RecordBatch.from_arrays([
@@ -221,6 +222,21 @@ def shared_anchors(slices: DataFrame, buckets: int) -> DataFrame:
     return found.groupBy("slice").agg(F.collect_list(F.struct("bucket", "shared")).alias("shared"))
 
 
+def _earlier(earliest: np.ndarray, edge: np.ndarray, sizes: np.ndarray, which: np.ndarray, owners: np.ndarray,
+             starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Compare the first documents of each place's strings with its own document.
+
+    Returns ranges of starts that an earlier document has: the place, and the first and last start.
+    """
+    count = sizes[which] - LENGTH + 1
+    hit = earliest[tb.spread(edge[which], count)] < np.repeat(owners, count)
+    at = tb.spread(starts.astype(np.int64), count)
+    of = np.repeat(np.arange(len(count)), count)
+    opens = hit & np.concatenate([[True], ~hit[:-1] | (of[1:] != of[:-1])])
+    closes = hit & np.concatenate([~hit[1:] | (of[1:] != of[:-1]), [True]])
+    return of[opens], at[opens].astype(np.uint32), at[closes].astype(np.uint32)
+
+
 def repeated_strings(slices: DataFrame, shared: DataFrame, buckets: int) -> DataFrame:
     """(slice, first, last): starts of strings that an earlier document has, as packed ranges."""
     def deal(batches):
@@ -280,14 +296,9 @@ def repeated_strings(slices: DataFrame, shared: DataFrame, buckets: int) -> Data
             index = RunIndex(data[tb.spread(begin[a:b], sizes[a:b])], sizes[a:b], first[a:b])
             earliest[edge[a]:edge[b]] = index.stream(sizes[a:b])
             a = b
-        # Each place compares the first documents of its strings with its own.
-        count = sizes[which] - LENGTH + 1
-        hit = earliest[tb.spread(edge[which], count)] < np.repeat(owners, count)
-        at = tb.spread(starts.astype(np.int64), count)
-        of = np.repeat(np.arange(len(count)), count)
-        opens = hit & np.concatenate([[True], ~hit[:-1] | (of[1:] != of[:-1])])
-        closes = hit & np.concatenate([~hit[1:] | (of[1:] != of[:-1]), [True]])
-        found, low, high = slices[of[opens]], at[opens].astype(np.uint32), at[closes].astype(np.uint32)
+        parts = [_earlier(earliest, edge, sizes, which[k:k + 20_000], owners[k:k + 20_000], starts[k:k + 20_000]) for k in range(0, len(which), 20_000)]
+        found = slices[np.concatenate([p[0] + 20_000 * k for k, p in enumerate(parts)])]
+        low, high = (np.concatenate([p[c] for p in parts]) for c in (1, 2))
         order = np.argsort(found, kind="stable")
         ids, cut = np.unique(found[order], return_index=True)
         pack = lambda x: pa.array([p.tobytes() for p in np.split(x[order], cut[1:])][:len(ids)], pa.binary())
