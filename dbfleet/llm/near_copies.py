@@ -8,9 +8,11 @@ more differ in at most D shingles, D depending on their sizes; with more than D
 agree on one, and joining on the parts' values finds them.  A text whose shingles fill
 too few parts also joins on its single shingles.
 
-Equal sets are one node from the start.  In a group of sets with one part's value, each meets
-its ``NEAR`` successors and the group's most connected member, which is every pair of a small
-group and a number of pairs in proportion to its size for a large one.  Pairs whose bit
+Equal sets are one node from the start.  Of a small group of sets with one part's value,
+every pair is a candidate.  Similar sets agree on more parts than one: on all but D of those in use.
+So a set whose values lie in few large groups meets its partners in small ones, and leaves
+the large groups.  In what remains of those, each set meets its ``NEAR`` successors and the
+group's most connected member, a number of pairs in proportion to the group's size.  Pairs whose bit
 sketches (each shingle flips one of ``SKETCH_BITS`` bits) already differ in more than D bits
 are dropped, the others are verified on the whole sets, and links are closed to components.
 Each set's closest pair is verified first; after that only pairs between components are left.
@@ -94,13 +96,17 @@ def size_bands(largest: int) -> np.ndarray:
     return np.array(edges)
 
 
-def part_values(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Join keys of every set, and the set each belongs to."""
+def part_values(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Join keys of every set, the set each belongs to, and its spare keys.
+
+    A set agrees with any similar one on more keys of a kind than it can spare.  The number
+    (at most 62) is given with the kind of key: 4 * (spare + 1) + kind, where 0 spares none.
+    """
     keep, total = THRESHOLD
     edges = size_bands(int(sizes.max(initial=1)))
     own = np.searchsorted(edges, sizes)
     owner = np.repeat(np.arange(len(sizes)), sizes)
-    keys, sets = [], []
+    keys, sets, spares = [], [], []
     for step in (0, 1):
         # A larger partner in the next band is possible from this size on.
         used = (sizes > 0) & ((step == 0) | (total * sizes >= keep * (edges[own] + 1)))
@@ -117,12 +123,15 @@ def part_values(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np
         of = np.repeat(np.arange(len(sizes)), parts)
         place = np.arange(len(value)) - base[of]
         filled = np.flatnonzero(value)
-        few = used & (np.bincount(of[filled], minlength=len(sizes)) <= differ)
+        filling = np.bincount(of[filled], minlength=len(sizes))
+        few = used & (filling <= differ)
         single = np.flatnonzero(few[o])
         mark = lambda o, place: tb.mix((band[o] * (1 << 32) + place + 1).astype(np.uint64))
         keys += [tb.mix(value[filled] + mark(of[filled], place[filled])), tb.mix(h[single] + mark(o[single], 1 << 31))]
         sets += [of[filled], o[single]]
-    return np.concatenate(keys), np.concatenate(sets)
+        for kind, number, of_set in ((step, filling, of[filled]), (step + 2, sizes, o[single])):
+            spares.append((np.clip(number - differ, 0, 63) * 4 + kind).astype(np.uint8)[of_set])
+    return np.concatenate(keys), np.concatenate(sets), np.concatenate(spares)
 
 
 def nodes(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -147,64 +156,93 @@ def candidate_pairs(docs: DataFrame, text: str = "text") -> DataFrame:
                 ids = set_ids(shingles, sizes)
                 again = tb.repeated(ids)[1]
                 shingles, sizes, ids = shingles[~np.repeat(again, sizes)], sizes[~again], ids[~again]
-                keys, sets = part_values(shingles, sizes)
+                keys, sets, spares = part_values(shingles, sizes)
                 bucket = (keys >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)
                 order = np.argsort(bucket, kind="stable")
                 cut = np.searchsorted(bucket[order], np.arange(buckets + 1))
-                values, sets = keys[order].astype(np.uint32), sets[order].astype(np.uint32)
+                values, sets, spares = keys[order].astype(np.uint32), sets[order], spares[order]
                 some = np.flatnonzero(np.diff(cut))
                 held = [np.unique(sets[cut[k]:cut[k + 1]], return_inverse=True) for k in some]
                 yield pa.RecordBatch.from_arrays([
                     pa.array(some.astype(np.int64)), pa.array([values[cut[k]:cut[k + 1]].tobytes() for k in some], pa.binary()),
                     pa.array([at.astype(np.uint32).tobytes() for _, at in held], pa.binary()),
-                    pa.array([ids[which].tobytes() for which, _ in held], pa.binary())], names=["bucket", "values", "sets", "ids"])
+                    pa.array([ids[which].tobytes() for which, _ in held], pa.binary()),
+                    pa.array([spares[cut[k]:cut[k + 1]].tobytes() for k in some], pa.binary())],
+                    names=["bucket", "values", "sets", "ids", "spares"])
 
     def meet(table: pa.Table) -> pa.Table:
         read = lambda name, kind: [np.frombuffer(x.as_buffer(), kind) for x in table[name]]
-        values = np.concatenate(read("values", np.uint32))
+        values, spares = np.concatenate(read("values", np.uint32)), np.concatenate(read("spares", np.uint8))
         ids = np.concatenate([i[s] for i, s in zip(read("ids", np.int64), read("sets", np.uint32))])
-        a, b = group_pairs(values, ids)
+        (a, b), (value, member, spare) = small_groups(values, ids, spares)
+        # Members of large groups follow as (set, spare, value).
+        value = value.astype(np.int64) | table["bucket"][0].as_py() << 32
+        return pa.table({"a": np.concatenate([a, member]), "b": np.concatenate([b, value]),
+                         "spare": pa.array(np.concatenate([np.full(len(a), -1), spare]).astype(np.int32))})
+
+    sketched = tb.bounded_batches(docs).select(text).mapInArrow(sketch, "bucket long, values binary, sets binary, ids binary, spares binary")
+    met = stored(sketched.groupBy("bucket").applyInArrow(meet, "a long, b long, spare int"), "groups")
+    large = met.where("spare >= 0")
+    # A set that can spare all its keys in large groups has met its partners elsewhere.
+    bound = large.groupBy("a", "spare").count().where("count > shiftright(spare, 2) - 1").drop("count")
+    kept = large.join(bound, ["a", "spare"], "left_semi").withColumn("bucket", F.pmod(F.xxhash64("b"), F.lit(buckets)))
+
+    def meet_large(table: pa.Table) -> pa.Table:
+        a, b = group_pairs(table["b"].to_numpy(), table["a"].to_numpy())
         return pa.table({"a": a, "b": b})
 
-    sketched = tb.bounded_batches(docs).select(text).mapInArrow(sketch, "bucket long, values binary, sets binary, ids binary")
-    return sketched.groupBy("bucket").applyInArrow(meet, "a long, b long").distinct()
+    return met.where("spare < 0").select("a", "b").union(kept.groupBy("bucket").applyInArrow(meet_large, "a long, b long")).distinct()
 
 
-def group_pairs(values: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of different ids with equal values: near ones in the order of ids, and with the hub."""
+def _groups(values: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Rows in the order of values and ids, without repeated ones and values of one id only."""
     order = np.lexsort((ids, values))
+    v, i = values[order], ids[order]
+    new = np.ones(len(i), bool)
+    new[1:] = (v[1:] != v[:-1]) | (i[1:] != i[:-1])
+    order, v = order[new], v[new]
+    same = v[1:] == v[:-1]
+    shared = np.zeros(len(v), bool)
+    shared[1:] |= same
+    shared[:-1] |= same
+    return order[shared]
+
+
+def _unique_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    a, b = np.minimum(a, b), np.maximum(a, b)
+    a, b = a[a != b], b[a != b]
+    first = ~tb.repeated(tb.mix(tb.mix(a.view(np.uint64)) + b.view(np.uint64)))[1]
+    return a[first], b[first]
+
+
+def small_groups(values: np.ndarray, ids: np.ndarray, spares: np.ndarray) -> tuple[tuple, tuple]:
+    """All pairs of ids in groups of up to ``NEAR`` equal values, and the rows of larger groups."""
+    order = _groups(values, ids)
+    v, i = values[order], ids[order]
+    count = np.searchsorted(v, v, "right") - np.searchsorted(v, v)
+    few, many = count <= NEAR, order[count > NEAR]
+    v, i = v[few], i[few]
+    at = [np.flatnonzero(v[k:] == v[:-k]) for k in range(1, NEAR)]
+    pairs = _unique_pairs(np.concatenate([i[a] for a in at]), np.concatenate([i[a + k] for k, a in enumerate(at, 1)]))
+    return pairs, (values[many], ids[many], spares[many])
+
+
+def group_pairs(values: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of ids with equal values: near ones in the order of ids, and each with the group's hub."""
+    order = _groups(values, ids)
     values, ids = values[order], ids[order]
-    new = np.ones(len(ids), bool)
-    new[1:] = (values[1:] != values[:-1]) | (ids[1:] != ids[:-1])
-    values, ids = values[new], ids[new]
-    alone = np.ones(len(ids), bool)
-    same = values[1:] == values[:-1]
-    alone[1:] &= ~same
-    alone[:-1] &= ~same
-    values, ids = values[~alone], ids[~alone]
     if not len(ids):
         return ids, ids
-    left, right = [], []
-    for k in range(1, NEAR):
-        at = np.flatnonzero(values[k:] == values[:-k])
-        left.append(ids[at])
-        right.append(ids[at + k])
-    # The hub of a large group is the member that meets most sets in this bucket.
+    at = [np.flatnonzero(values[k:] == values[:-k]) for k in range(1, NEAR)]
+    # The hub is the member that meets most sets in this bucket.
     starts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
     count = np.diff(np.append(starts, len(values)))
     _, member = np.unique(ids, return_inverse=True)
     weight = np.bincount(member, np.repeat(count, count))[member]
     group = np.repeat(np.arange(len(starts)), count)
     top = np.lexsort((ids, weight, group))[np.cumsum(count) - 1]
-    large = np.flatnonzero(np.repeat(count > NEAR, count))
-    left.append(ids[large])
-    right.append(ids[top[group[large]]])
-    a, b = np.concatenate(left), np.concatenate(right)
-    a, b = np.minimum(a, b), np.maximum(a, b)
-    a, b = a[a != b], b[a != b]
-    key = tb.mix(tb.mix(a.view(np.uint64)) + b.view(np.uint64))
-    first = ~tb.repeated(key)[1]
-    return a[first], b[first]
+    return _unique_pairs(np.concatenate([ids, *(ids[a] for a in at)]),
+                         np.concatenate([ids[top[group]], *(ids[a + k] for k, a in enumerate(at, 1))]))
 
 
 def close_pairs(pairs: DataFrame, found: DataFrame) -> DataFrame:
