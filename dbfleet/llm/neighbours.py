@@ -26,7 +26,7 @@ from dbfleet.llm.tables import stored
 
 SAMPLE = 20_000
 BRANCHES = 8
-LEAF = 400  # a part of the sample up to this size is a leaf
+LEAVES = 20  # a part of the sample is a leaf from this share on: one in 20
 PROBES = 200
 RECALL = 0.95
 BLOCK = 20_000
@@ -83,10 +83,11 @@ def fit(sample: np.ndarray, longest: float, seed: int = 3) -> Tree:
     tree = Tree(np.zeros((1, sample.shape[1] + 1)), np.zeros(1, np.int64), np.zeros(1, np.int64), longest)
     x = tree.lifted(sample)
     centres, first, count, parts = [np.zeros(x.shape[1])], [0], [0], [np.arange(len(x))]
+    leaf = max(50, len(sample) // LEAVES)
     node = 0
     while node < len(parts):
         rows = x[parts[node]]
-        start = np.unique(rows, axis=0) if len(rows) > LEAF else rows[:0]
+        start = np.unique(rows, axis=0) if len(rows) > leaf else rows[:0]
         if len(start) > 1:
             c = rng.permutation(start)[:BRANCHES]
             for _ in range(12):
