@@ -37,9 +37,10 @@ from dbfleet.session import run_dir
 LENGTH = 50
 GRAM = 20
 # Text bytes for each bucket of anchors, and bytes of passages indexed at once.
-BUCKET_BYTES = 4 << 20
-INDEX_BYTES = 1 << 19
+BUCKET_BYTES = 2 << 20
+INDEX_BYTES = 1 << 18
 SLICE_BYTES = 1 << 20
+PLACES = 20_000  # compared at once
 LAST_ID = np.iinfo(np.int64).max
 REMOVED = StructType([StructField(c, LongType()) for c in ("n_bytes", "n_removed", "n_spans")] + [StructField("kept_sha256", StringType())])
 
@@ -275,10 +276,14 @@ def repeated_strings(slices: DataFrame, shared: DataFrame, buckets: int) -> Data
         shift = np.cumsum([0, *map(len, anchors)])[:-1]
         which = np.concatenate([w.astype(np.int64) + s for w, s in zip(which, shift)])
         anchors, sizes = np.concatenate(anchors), np.concatenate(sizes).astype(np.int64)
+        content = []
+        for piece, size in zip(read("data", np.uint8), read("sizes", np.uint16)):
+            end = np.cumsum(size, dtype=np.int64)
+            content.append(tb.span_hashes(tb.prefix_hashes(piece), end - size, end))
         data, owners, starts = (np.concatenate(read(c, t)) for c, t in (("data", np.uint8), ("owners", np.int64), ("starts", np.uint32)))
         begin = np.cumsum(sizes) - sizes
         # Equal passages of several slices are one.
-        _, example, same = np.unique(tb.span_hashes(tb.prefix_hashes(data), begin, begin + sizes), return_index=True, return_inverse=True)
+        _, example, same = np.unique(np.concatenate(content), return_index=True, return_inverse=True)
         which = same[which]
         first = np.full(len(example), LAST_ID)
         np.minimum.at(first, which, owners)
@@ -287,18 +292,23 @@ def repeated_strings(slices: DataFrame, shared: DataFrame, buckets: int) -> Data
         place[order] = np.arange(len(order))
         which, first, example = place[which], first[order], example[order]
         sizes, begin, anchors = sizes[example], begin[example], anchors[example]
-        earliest = np.full(int(sizes.sum()), LAST_ID)
         edge = np.concatenate([[0], np.cumsum(sizes)])
+        places = np.argsort(which, kind="stable")
+        which, slices, owners, starts = which[places], slices[places], owners[places], starts[places]
+        hits = []
         a = 0
         while a < len(sizes):
             b = max(a + 1, int(np.searchsorted(edge, edge[a] + INDEX_BYTES)) - 1)
             b = int(np.searchsorted(anchors, anchors[b - 1], "right"))
             index = RunIndex(data[tb.spread(begin[a:b], sizes[a:b])], sizes[a:b], first[a:b])
-            earliest[edge[a]:edge[b]] = index.stream(sizes[a:b])
+            earliest = index.stream(sizes[a:b])
+            low, high = np.searchsorted(which, [a, b])
+            for k in range(low, high, PLACES):
+                part = slice(k, min(k + PLACES, high))
+                place, *found = _earlier(earliest, edge[a:b] - edge[a], sizes[a:b], which[part] - a, owners[part], starts[part])
+                hits.append((slices[part][place], *found))
             a = b
-        parts = [_earlier(earliest, edge, sizes, which[k:k + 20_000], owners[k:k + 20_000], starts[k:k + 20_000]) for k in range(0, len(which), 20_000)]
-        found = slices[np.concatenate([p[0] + 20_000 * k for k, p in enumerate(parts)])]
-        low, high = (np.concatenate([p[c] for p in parts]) for c in (1, 2))
+        found, low, high = (np.concatenate(x) for x in zip(*hits))
         order = np.argsort(found, kind="stable")
         ids, cut = np.unique(found[order], return_index=True)
         pack = lambda x: pa.array([p.tobytes() for p in np.split(x[order], cut[1:])][:len(ids)], pa.binary())
