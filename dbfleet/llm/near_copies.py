@@ -8,10 +8,10 @@ more differ in at most D shingles, D depending on their sizes; with more than D
 agree on one, and joining on the parts' values finds them.  A text whose shingles fill
 too few parts also joins on its single shingles.
 
-Equal sets are one node from the start.  Of a small group of sets with one part's value,
-every pair is a candidate.  Similar sets agree on more parts than one: on all but D of those in use.
+Equal sets are one node from the start.  Of a group of up to ``NEAR`` sets with one part's
+value, every pair is a candidate.  Similar sets agree on more parts than one: on all but D of those in use.
 So a set whose values lie in few large groups meets its partners in small ones, and leaves
-the large groups.  In what remains of those, each set meets its ``NEAR`` successors and the
+the large groups.  In what remains of those, each set meets its ``NEXT`` successors and the
 group's most connected member, a number of pairs in proportion to the group's size.  Pairs whose bit
 sketches (each shingle flips one of ``SKETCH_BITS`` bits) already differ in more than D bits
 are dropped, the others are verified on the whole sets, and links are closed to components.
@@ -35,6 +35,7 @@ from dbfleet.llm.tables import stored
 WORDS = 5
 THRESHOLD = (80, 100)
 NEAR = 12
+NEXT = 2
 SKETCH_BITS = 1024
 GROWTH = 1.5
 SLICE_BYTES = 1 << 22
@@ -233,7 +234,7 @@ def group_pairs(values: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.nda
     values, ids = values[order], ids[order]
     if not len(ids):
         return ids, ids
-    at = [np.flatnonzero(values[k:] == values[:-k]) for k in range(1, NEAR)]
+    at = [np.flatnonzero(values[k:] == values[:-k]) for k in range(1, 1 + NEXT)]
     # The hub is the member that meets most sets in this bucket.
     starts = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
     count = np.diff(np.append(starts, len(values)))
