@@ -1,4 +1,4 @@
-"""dbfleet: Spark jobs for the operational data of a fleet of PostgreSQL servers.
+"""dbfleet: Spark jobs for the operational data of a fleet of database servers.
 
 Collectors ship catalog snapshots, statistics, sessions, locks, settings, server logs,
 administration requests, access-rule requests and backup jobs from every server into

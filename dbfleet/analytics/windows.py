@@ -5,9 +5,8 @@ ordering value and a unique key.  Whole-group values (means, extremes, counts) a
 aggregates joined back by group, which Spark computes with partial aggregation before
 the shuffle; only the order-dependent values (positions, ranks, neighbours) use windows.
 
-A window sorts each group inside one task, so the ranking jobs first measure the largest
-group.  Above ``WINDOW_GROUP_LIMIT`` rows they switch to positions: the rows are
-range-sorted across all partitions (a hot group spreads over many tasks), each row takes
+A window would sort each group inside one task, so the ranking jobs use positions: the rows
+are range-sorted across all partitions (a hot group spreads over many tasks), each row takes
 its global position, and ranks, neighbours and shares follow from per-price-peer and
 per-group aggregates joined back by key.
 """
@@ -19,9 +18,6 @@ from pyspark.sql import functions as F
 
 from dbfleet.functions.ids import consecutive_ids
 
-# Largest group one window task sorts; larger groups are ranked by global positions.
-WINDOW_GROUP_LIMIT = 5_000_000
-
 
 def group_mean(df: DataFrame, group: str, value: str) -> DataFrame:
     """Mean of ``value`` (NULLs ignored) and row count per ``group``; a NULL group is one group."""
@@ -29,64 +25,6 @@ def group_mean(df: DataFrame, group: str, value: str) -> DataFrame:
                                  F.count(F.lit(1)).alias("products"))
 
 
-def _group_stats(df: DataFrame, group: str, value: str) -> DataFrame:
-    # last value in ascending order with NULLs last is NULL as soon as one value is NULL
-    return df.groupBy(group).agg(
-        F.avg(value).cast("double").alias("group_avg"),
-        F.min(value).alias("lowest"),
-        F.when(F.count(F.lit(1)) == F.count(value), F.max(value)).alias("highest"))
-
-
-def largest_group(df: DataFrame, group: str) -> int:
-    """Row count of the largest ``group`` (partial aggregation, one row to the driver)."""
-    return df.groupBy(group).agg(F.count(F.lit(1)).alias("_n")).agg(F.max("_n")).first()[0] or 0
-
-
-def _use_windows(df: DataFrame, group: str, limit: int | None) -> bool:
-    return largest_group(df, group) <= (WINDOW_GROUP_LIMIT if limit is None else limit)
-
-
-def rank_windows(df: DataFrame, group: str, value: str, key: str,
-                 window_group_limit: int | None = None) -> DataFrame:
-    """Per row: group mean, position, rank, dense rank, group extremes and neighbours' values."""
-    if not _use_windows(df, group, window_group_limit):
-        return _rank_by_positions(df, group, value, key)
-    order = Window.partitionBy(group).orderBy(F.col(value).asc_nulls_last(), F.col(key).asc())
-    peers = Window.partitionBy(group).orderBy(F.col(value).asc_nulls_last())
-    rows = df.select(key, group, value)
-    stats = _group_stats(rows, group, value)
-    prev = F.lag(value).over(order)
-    nxt = F.lead(value).over(order)
-    out = rows.select(
-        key, group, value,
-        F.row_number().over(order).cast("int").alias("row_num"),
-        F.rank().over(peers).cast("int").alias("rnk"),
-        F.dense_rank().over(peers).cast("int").alias("dense_rnk"),
-        prev.alias("prev_price"), (F.col(value) - prev).alias("diff_prev"),
-        nxt.alias("next_price"), (F.col(value) - nxt).alias("diff_next"))
-    joined = out.join(stats, out[group].eqNullSafe(stats[group]), "left").drop(stats[group])
-    return joined.select(key, group, F.col(value).cast("double").alias(value), "group_avg", "row_num",
-                         "rnk", "dense_rnk", F.col("lowest").cast("double"), F.col("highest").cast("double"),
-                         F.col("prev_price").cast("double"), F.col("diff_prev").cast("double"),
-                         F.col("next_price").cast("double"), F.col("diff_next").cast("double"))
-
-
-def distribution_windows(df: DataFrame, group: str, value: str, key: str, buckets: int = 4,
-                         window_group_limit: int | None = None) -> DataFrame:
-    """Per row: percent rank, cumulative share, bucket number and the third value so far."""
-    if not _use_windows(df, group, window_group_limit):
-        return _distribution_by_positions(df, group, value, key, buckets)
-    peers = Window.partitionBy(group).orderBy(F.col(value).asc_nulls_last())
-    order = Window.partitionBy(group).orderBy(F.col(value).asc_nulls_last(), F.col(key).asc())
-    return df.select(
-        key, group,
-        F.percent_rank().over(peers).cast("double").alias("pct_rank"),
-        F.cume_dist().over(peers).cast("double").alias("cume"),
-        F.ntile(buckets).over(order).cast("int").alias("quartile"),
-        # default frame with ORDER BY: everything up to and including the row's peers
-        F.nth_value(value, 3).over(peers).cast("double").alias("third_price"))
-
-
 def _position_facts(df: DataFrame, group: str, value: str, key: str, neighbours: bool) -> DataFrame:
     """Rows with their global position and the facts of their price peers and group.
 
@@ -138,7 +76,7 @@ def _ntile(row_num: Column, n: Column, buckets: int) -> Column:
         .otherwise(extra + F.floor((row_num - 1 - in_big) / F.greatest(size, F.lit(1))) + 1)
 
 
-def _rank_by_positions(df: DataFrame, group: str, value: str, key: str) -> DataFrame:
+def rank_windows(df: DataFrame, group: str, value: str, key: str) -> DataFrame:
     p = _position_facts(df, group, value, key, neighbours=True)
     prev = F.when(F.col("_pos") == F.col("_first"), F.col("_prev_peer")).otherwise(F.col(value))
     nxt = F.when(F.col("_pos") == F.col("_first") + F.col("_cnt") - 1, F.col("_next_peer")).otherwise(F.col(value))
@@ -152,7 +90,7 @@ def _rank_by_positions(df: DataFrame, group: str, value: str, key: str) -> DataF
         nxt.cast("double").alias("next_price"), (F.col(value) - nxt).cast("double").alias("diff_next"))
 
 
-def _distribution_by_positions(df: DataFrame, group: str, value: str, key: str, buckets: int) -> DataFrame:
+def distribution_windows(df: DataFrame, group: str, value: str, key: str, buckets: int = 4) -> DataFrame:
     p = _position_facts(df, group, value, key, neighbours=False)
     n = F.col("_n")
     rank = F.col("_first") - F.col("_gstart") + 1

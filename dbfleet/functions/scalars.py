@@ -84,7 +84,7 @@ def qualified_name(schema: str | Column, name: str | Column) -> Column:
 
 def quote_ident(ident: str | Column) -> Column:
     i = col_(ident)
-    plain = i.rlike(r"^[a-z_][a-z0-9_]*$")
+    plain = i.rlike(r"^[a-z_][a-z0-9_]*\z")
     quoted = F.concat(F.lit('"'), F.replace(i, F.lit('"'), F.lit('""')), F.lit('"'))
     return F.when(plain, i).otherwise(quoted)
 

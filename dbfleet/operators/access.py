@@ -187,8 +187,8 @@ def _blank(c: str):
 def valid_ipv4(c) -> F.Column:
     """Exactly four dot-separated decimal numbers from 0 to 255."""
     octets = F.split(c, r"\.", -1)
-    ok = c.rlike(r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}$")
-    return ok & F.forall(octets, lambda o: o.cast("int") <= 255)
+    ok = c.rlike(r"^[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\.[0-9]{1,3}\z")
+    return ok & F.forall(octets, lambda o: o.try_cast("int") <= 255)
 
 
 def validate_access_rules(rules: DataFrame) -> DataFrame:

@@ -135,14 +135,14 @@ def setting_as_of_poll(polls: DataFrame, settings: DataFrame, name: str, alias:
     An as-of join written as a union and a running ``last(ignorenulls)`` per host, so that
     no poll is compared with every snapshot of its host.
     """
-    snaps = settings.filter(F.col("name") == name).groupBy(*INSTANCE).agg(
-        F.max("setting").alias("_v"))
-    snaps = snaps.select(*INSTANCE, F.col("_v").alias("_v"), F.lit(0).alias("_side"))
-    p = polls.select(*INSTANCE, F.lit(None).cast("string").alias("_v"), F.lit(1).alias("_side"))
+    # a snapshot without the setting counts too: its value is a struct around NULL
+    snaps = settings.groupBy(*INSTANCE).agg(F.max(F.when(F.col("name") == name, F.col("setting"))).alias("_s"))
+    snaps = snaps.select(*INSTANCE, F.struct("_s").alias("_v"), F.lit(0).alias("_side"))
+    p = polls.select(*INSTANCE, F.lit(None).cast("struct<_s:string>").alias("_v"), F.lit(1).alias("_side"))
     w = (Window.partitionBy("host").orderBy("snapshot_ts", "_side")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     both = snaps.unionByName(p).withColumn("_cur", F.last("_v", ignorenulls=True).over(w))
-    return both.filter(F.col("_side") == 1).select(*INSTANCE, F.col("_cur").alias(alias))
+    return both.filter(F.col("_side") == 1).select(*INSTANCE, F.col("_cur._s").alias(alias))
 
 
 def connection_usage(sessions: DataFrame, settings: DataFrame, polls: DataFrame) -> DataFrame:

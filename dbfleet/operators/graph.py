@@ -10,6 +10,8 @@ the lineage with a reliable checkpoint in the session's shared folder.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from dbfleet.session import ensure_checkpoint_dir
 
 
 def reachability(edges: DataFrame, scope: list[str], src: str = "src", dst: str = "dst",
-                 starts: DataFrame | None = None, max_rounds: int = 10_000,
+                 starts: DataFrame | None = None,
                  materialised: bool = False) -> DataFrame:
     """All pairs ``(scope, src, dst, depth)`` with ``dst`` reachable from ``src``.
 
@@ -46,7 +48,7 @@ def reachability(edges: DataFrame, scope: list[str], src: str = "src", dst: str
     # one table to keep the plan short on deep graphs.
     rounds = [frontier]
     step = e.select(*scope, F.col("_a").alias("_d"), F.col("_b").alias("_n"))
-    for depth in range(2, max_rounds + 1):
+    for depth in count(2):
         reached = _union(rounds)
         nxt = (frontier.join(step, [*scope, "_d"])
                .select(*scope, "_s", F.col("_n").alias("_d")).distinct()

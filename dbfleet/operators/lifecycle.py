@@ -98,10 +98,10 @@ def backup_summary(jobs: DataFrame) -> DataFrame:
 
 def export_candidates(relations: DataFrame, as_of: str, schemas: list[str]) -> DataFrame:
     """Daily tables whose date suffix lies from one month before ``as_of`` to the day before."""
-    rel = latest_of(relations.filter((F.col("relkind") == "r") & F.col("schemaname").isin(*schemas))
-                    .select(*DATABASE, "schemaname", "relname"), ["host", "datname"])
+    rel = latest_of(relations.select(*DATABASE, "schemaname", "relname", "relkind"), ["host", "datname"]).filter(
+        (F.col("relkind") == "r") & F.col("schemaname").isin(*schemas))
     parts = [F.regexp_extract("relname", DAILY_SUFFIX, i) for i in range(1, 5)]
-    y, m, d = (p.cast("int") for p in parts[1:])
+    y, m, d = (p.try_cast("int") for p in parts[1:])
     text = F.concat_ws("-", F.lpad(parts[1], 4, "0"), F.lpad(parts[2], 2, "0"), F.lpad(parts[3], 2, "0"))
     day = F.try_to_date(text, "yyyy-MM-dd")
     valid = (F.year(day) == y) & (F.month(day) == m) & (F.dayofmonth(day) == d)
@@ -127,9 +127,10 @@ def range_partitions(relations: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.col("relname").alias("parent_name"))
     children = rel.filter(F.col("relispartition") & F.col("partition_bound").rlike(RANGE_BOUND)).select(
         *DATABASE, "parent_oid", F.col("relname").alias("partition_name"),
-        F.to_timestamp_ntz(F.regexp_extract("partition_bound", RANGE_BOUND, 1)).alias("lower_bound"),
-        F.to_timestamp_ntz(F.regexp_extract("partition_bound", RANGE_BOUND, 2)).alias("upper_bound"))
-    return parents, children
+        F.regexp_extract("partition_bound", RANGE_BOUND, 1).try_cast("timestamp_ntz").alias("lower_bound"),
+        F.regexp_extract("partition_bound", RANGE_BOUND, 2).try_cast("timestamp_ntz").alias("upper_bound"))
+    # ranges over text or numbers are not time partitions
+    return parents, children.filter("lower_bound IS NOT NULL AND upper_bound IS NOT NULL")
 
 
 def partition_calendar(relations: DataFrame, as_of: str, premake: int = 4) -> DataFrame:
@@ -138,7 +139,8 @@ def partition_calendar(relations: DataFrame, as_of: str, premake: int = 4) -> Da
     keys = [*DATABASE, "parent_oid"]
     span = children.groupBy(*keys).agg(F.min(F.to_date("lower_bound")).alias("_first"))
     end = F.date_add(F.lit(as_of).cast("date"), premake)
-    days = span.select(*keys, F.explode(F.sequence("_first", end)).alias("partition_date"))
+    # a parent whose first range lies beyond the horizon needs no partition yet
+    days = span.filter(F.col("_first") <= end).select(*keys, F.explode(F.sequence("_first", end)).alias("partition_date"))
     daily = children.filter(F.col("upper_bound") == F.col("lower_bound") + F.expr("INTERVAL 1 DAY")) \
         .filter(F.col("lower_bound") == F.col("lower_bound").cast("date").cast("timestamp_ntz")) \
         .select(*keys, F.to_date("lower_bound").alias("partition_date"), "partition_name")

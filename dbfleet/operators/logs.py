@@ -78,7 +78,7 @@ def slow_statement_log(parsed: DataFrame, threshold_ms: float = 500) -> DataFram
         "line_id", "host", "log_time", "usename", "datname", F.split(both, sep, 2).alias("_p"))
     rows = rows.filter(F.startswith(F.element_at("_p", 1), F.lit("\u0002")))
     rows = rows.select("line_id", "host", "log_time", "usename", "datname",
-                       F.substring(F.element_at("_p", 1), 2, 64).cast("double").alias("duration_ms"),
+                       F.substr(F.element_at("_p", 1), F.lit(2)).try_cast("double").alias("duration_ms"),
                        F.element_at("_p", 2).alias("statement"))
     return rows.filter(F.col("duration_ms") >= threshold_ms).select(
         "line_id", "host", "log_time", "usename", "datname", "duration_ms",

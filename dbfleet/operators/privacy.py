@@ -2,13 +2,13 @@
 
 Masking produces the dataset a masked role should see; it does not enforce access.
 Encryption is AES-256-GCM with a caller's 32-byte key and a fresh random nonce per
-value, so equal passwords give different ciphertexts.  Keys are redacted from printed
-plans through ``spark.sql.redaction.string.regex``.
+value, so equal passwords give different ciphertexts.  Keys travel as data, so that neither
+plans nor event logs hold them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dbfleet.functions.scalars import md5_digest, sha256_text
@@ -19,9 +19,6 @@ STAND_IN_NAMES = ["alder", "birch", "cedar", "elm", "fir", "hazel", "oak", "yew"
 
 PASSWORD_MASK = "********"
 
-# A binary literal of 32 bytes, as plans print it.
-_KEY_LITERAL = r"(?i)X'[0-9A-F]{64}'"
-
 
 def mask_partial(c, prefix: int = 2, padding: str = "******", suffix: int = 2):
     """Keep the first ``prefix`` and last ``suffix`` characters around a fixed padding."""
@@ -56,36 +53,29 @@ def masked_view(requests: DataFrame, role: str, masked_roles=("auditor",), seed:
     return requests.select(*cols)
 
 
-def _redact_keys(spark: SparkSession) -> None:
-    current = spark.conf.get("spark.sql.redaction.string.regex", None)
-    if not current:
-        spark.conf.set("spark.sql.redaction.string.regex", _KEY_LITERAL)
-    elif _KEY_LITERAL not in current:
-        spark.conf.set("spark.sql.redaction.string.regex", f"{current}|{_KEY_LITERAL}")
-
+def _with_key(df: DataFrame, key: bytes) -> DataFrame:
+    """Add the key as column ``_key`` from a broadcast one-row table.
 
-def encrypt_column(df: DataFrame, col: str, key: bytes, out: str | None = None) -> DataFrame:
-    """Replace ``col`` (or add ``out``) with its AES-256-GCM ciphertext."""
+    A literal would show up in plan texts and event logs; data doesn't.
+    """
     if len(key) != 32:
         raise ValueError("key must be 32 bytes")
-    _redact_keys(df.sparkSession)
-    cipher = F.aes_encrypt(F.col(col).cast("binary"), F.lit(key), F.lit("GCM"))
-    return df.withColumn(out or col, F.when(F.col(col).isNotNull(), cipher))
+    return df.join(F.broadcast(df.sparkSession.createDataFrame([(bytearray(key),)], "_key binary")))
 
 
-def decrypt_column(c, key: bytes, strict: bool = True):
-    """Plain text of a ciphertext; a wrong key or changed value fails, or gives NULL if not strict."""
-    col = F.col(c) if isinstance(c, str) else c
-    fn = F.aes_decrypt if strict else F.try_aes_decrypt
-    return fn(col, F.lit(key), F.lit("GCM")).cast("string")
+def encrypt_column(df: DataFrame, col: str, key: bytes, out: str | None = None) -> DataFrame:
+    """Replace ``col`` (or add ``out``) with its AES-256-GCM ciphertext."""
+    cipher = F.aes_encrypt(F.col(col).cast("binary"), F.col("_key"), F.lit("GCM"))
+    return _with_key(df, key).withColumn(out or col, F.when(F.col(col).isNotNull(), cipher)).drop("_key")
 
 
-def encrypt_passwords(requests: DataFrame, key: bytes, strict: bool = True) -> DataFrame:
-    """Encrypted passwords of the requests and their decryption with the same key."""
-    rows = drop_copies(requests.filter(F.col("password").isNotNull()).select("request_id", "password"),
-                       "admin_requests")
-    enc = encrypt_column(rows, "password", key, out="cipher")
-    return enc.select("request_id", "cipher", decrypt_column("cipher", key, strict).alias("decrypted"))
+def decrypt_column(df: DataFrame, col: str, key: bytes, out: str | None = None, strict: bool = True) -> DataFrame:
+    """Replace ``col`` (or add ``out``) with the plain text of its ciphertext.
+
+    A wrong key or changed value fails, or gives NULL if not strict.
+    """
+    fn = F.aes_decrypt if strict else F.try_aes_decrypt
+    return _with_key(df, key).withColumn(out or col, fn(F.col(col), F.col("_key"), F.lit("GCM")).cast("string")).drop("_key")
 
 
 def password_hash_lookup(requests: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ def top_statements(statements: DataFrame, by: str = "total", n: int | None = 20)
     rows = drop_copies(statements.select(*INSTANCE, *ENTRY, "query", "calls", "total_time", "rows"),
                        "statement_polls", scope=INSTANCE)
     width = 100 if by == "mean" else 50
-    share = 100 * F.col("total_time") / F.sum("total_time").over(Window.partitionBy(*INSTANCE))
+    share = F.try_divide(100 * F.col("total_time"), F.sum("total_time").over(Window.partitionBy(*INSTANCE)))
     scored = rows.select(
         *INSTANCE, *ENTRY, F.substring("query", 1, width).alias("short_query"), "calls", "rows",
         F.round("total_time", 2).alias("total_ms"),

@@ -55,8 +55,8 @@ def vacuum_pressure(relations: DataFrame, settings: DataFrame, n: int | None = 3
                        & F.col("autovacuum_vacuum_threshold").isNotNull())
     scored = rows.join(conf, INSTANCE).withColumn(
         "pressure",
-        F.col("n_dead_tup") / (F.col("n_live_tup") * F.col("autovacuum_vacuum_scale_factor")
-                               + F.col("autovacuum_vacuum_threshold")))
+        F.try_divide(F.col("n_dead_tup").cast("double"),
+                     F.col("n_live_tup") * F.col("autovacuum_vacuum_scale_factor") + F.col("autovacuum_vacuum_threshold")))
     ranked = top_per_scope(scored, DATABASE, [F.col("pressure").desc_nulls_last(), "oid"], n)
     return ranked.select(
         *DATABASE, "schemaname", "relname", "n_live_tup", "n_dead_tup",

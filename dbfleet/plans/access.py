@@ -120,8 +120,8 @@ def encrypt_passwords(spark: SparkSession, root: str, key: bytes | None = None,
     stored.write.mode("errorifexists").parquet(f"{out}/admin_requests")
     back = spark.read.parquet(f"{out}/admin_requests").filter(F.col("password").isNotNull())
     back = back.dropDuplicates(["request_id"])
-    return back.select("request_id", F.col("password").alias("cipher"),
-                       privacy.decrypt_column("password", key).alias("decrypted"))
+    back = back.select("request_id", F.col("password").alias("cipher"))
+    return privacy.decrypt_column(back, "cipher", key, out="decrypted")
 
 
 def password_hash_lookup(spark: SparkSession, root: str) -> DataFrame:

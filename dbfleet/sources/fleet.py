@@ -45,20 +45,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def spread_over_cores(df: DataFrame) -> DataFrame:
-    """Deal the rows round-robin over all cores when the scan yields fewer tasks than cores.
-
-    A file written as a single row group is read by a single task, so CPU-heavy per-row
-    work after the scan (the log-prefix regex) would run on one core.  A large table
-    already splits into many more tasks than cores and is returned as it is, with no
-    shuffle.  Only the plan is inspected (file splits), no data is read.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
-
-
 def read_tables(spark: SparkSession, root: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, root, n) for n in names]
 

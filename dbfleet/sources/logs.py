@@ -47,6 +47,8 @@ FIELDS = ["log_time", "pid", "client", "datname", "usename", "application", "com
 
 _SEP = "\u0001"
 _MARK = "\u0002"
+# How a line's own separator characters are written while it is taken apart.
+_ESCAPED = [("\u0003", "\u0003c"), (_MARK, "\u0003b"), (_SEP, "\u0003a")]
 
 PARSED_COLUMNS = ["line_id", "host", "log_time", "pid", "client", "datname", "usename",
                   "application", "command_tag", "level", "message", "parsed"]
@@ -62,6 +64,18 @@ def _combined():
     return "(?s)^(?:" + "|".join(f"(?:{p})" for p in parts) + ")$", offsets, n
 
 
+def _escaped(c):
+    for plain, written in _ESCAPED:
+        c = F.replace(c, F.lit(plain), F.lit(written))
+    return c
+
+
+def _restored(c):
+    for plain, written in reversed(_ESCAPED):
+        c = F.replace(c, F.lit(written), F.lit(plain))
+    return c
+
+
 def parse_server_logs(logs: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per log line with its prefix fields; unparsed lines keep the raw text.
 
@@ -74,7 +88,7 @@ def parse_server_logs(logs: DataFrame, keep: list[str] | None = None) -> DataFra
     # by SEP (groups of the formats that did not match come out empty); a line that does
     # not match comes back unchanged and does not start with the marker.
     replacement = _MARK + _SEP + _SEP.join(f"${i + 1}" for i in range(n_groups))
-    rewritten = F.regexp_replace(F.col("value"), F.lit(pattern), F.lit(replacement))
+    rewritten = F.regexp_replace(_escaped(F.col("value")), F.lit(pattern), F.lit(replacement))
     df = logs.select("line_id", "host", *keep, "value",
                      F.split(rewritten, _SEP, n_groups + 1).alias("_parts"))
     parts = F.col("_parts")
@@ -86,10 +100,11 @@ def parse_server_logs(logs: DataFrame, keep: list[str] | None = None) -> DataFra
             return F.lit(None).cast("string")
         return F.element_at(parts, offsets[fmt] + fields.index(field) + 2)
 
-    # the time field is never empty, so it tells which format matched
+    # the time field is never empty, so it tells which format matched; a line with an
+    # impossible date counts as unparsed
     fmt = F.when(~hit, F.lit(None))
     for name in FORMATS:
-        fmt = fmt.when(group(name, "log_time") != "", F.lit(name))
+        fmt = fmt.when(group(name, "log_time").try_cast("timestamp_ntz").isNotNull(), F.lit(name))
     df = df.withColumn("_fmt", fmt)
 
     def field(f: str):
@@ -100,16 +115,16 @@ def parse_server_logs(logs: DataFrame, keep: list[str] | None = None) -> DataFra
         return expr
 
     def nonempty(f: str):
-        return F.nullif(field(f), F.lit(""))
+        return _restored(F.nullif(field(f), F.lit("")))
 
     parsed = F.col("_fmt").isNotNull()
     fields = F.struct(
-        F.to_timestamp_ntz(field("log_time"), F.lit("yyyy-MM-dd HH:mm:ss.SSS")).alias("log_time"),
+        field("log_time").try_cast("timestamp_ntz").alias("log_time"),
         nonempty("pid").try_cast("int").alias("pid"),
         nonempty("client").alias("client"), nonempty("datname").alias("datname"),
         nonempty("usename").alias("usename"), nonempty("application").alias("application"),
         nonempty("command_tag").alias("command_tag"), nonempty("level").alias("level"),
-        F.when(parsed, field("message")).otherwise(F.col("value")).alias("message"),
+        F.when(parsed, _restored(field("message"))).otherwise(F.col("value")).alias("message"),
         parsed.alias("parsed"))
     # The fields leave through a one-row generator.  Catalyst pushes a filter down through
     # projections by substituting each column's expression, so a report filtering on

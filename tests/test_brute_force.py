@@ -160,14 +160,20 @@ def test_encryption_round_trip_and_wrong_key(spark):
     # made-up passwords for the test
     df = spark.createDataFrame([(1, "pässwörd"), (2, "pässwörd"), (3, None)], "request_id long, password string")
     enc = privacy.encrypt_column(df, "password", key, out="cipher").persist()
-    rows = {r.request_id: r for r in enc.select("request_id", "cipher",
-                                               privacy.decrypt_column("cipher", key).alias("plain")).collect()}
+    rows = {r.request_id: r for r in privacy.decrypt_column(enc, "cipher", key, out="plain").collect()}
     assert rows[1].plain == rows[2].plain == "pässwörd"
     assert rows[1].cipher != rows[2].cipher and rows[3].cipher is None
-    loose = enc.select(privacy.decrypt_column("cipher", other, strict=False).alias("p")).collect()
-    assert all(r.p is None for r in loose)
+    assert all(r.p is None for r in privacy.decrypt_column(enc, "cipher", other, out="p", strict=False).collect())
     with pytest.raises(Exception):
-        enc.filter("cipher IS NOT NULL").select(privacy.decrypt_column("cipher", other)).collect()
+        privacy.decrypt_column(enc.filter("cipher IS NOT NULL"), "cipher", other).collect()
+
+
+def test_encryption_key_is_not_in_the_plan(spark):
+    # made-up key and password
+    key = b"0123456789abcdef0123456789abcdef"
+    df = spark.createDataFrame([(1, "secret")], "request_id long, password string")
+    plan = privacy.encrypt_column(df, "password", key)._jdf.queryExecution().toString()
+    assert key.hex() not in plan.lower() and key.decode() not in plan
 
 
 def test_password_reuse_window(spark):
@@ -282,8 +288,7 @@ def _assert_same(got, want):
             assert (x == pytest.approx(y, rel=1e-9)) if isinstance(y, float) else x == y, f"{g} != {w}"
 
 
-@pytest.mark.parametrize("limit", [None, 0])
-def test_rank_windows_match_brute_force(spark, limit):
+def test_rank_windows_match_brute_force(spark):
     # made-up products: ties, NULL prices, a NULL brand, one-row and all-NULL groups, a repeated row
     import random
     rnd = random.Random(7)
@@ -291,21 +296,12 @@ def test_rank_windows_match_brute_force(spark, limit):
     rows += [(100, "solo", 4.0), (101, "nulls", None), (102, "nulls", None), (103, "a", 2.0), (103, "a", 2.0)]
     df = spark.createDataFrame(rows, "k long, g string, v double")
     want_ranks, want_dists = _brute_windows(rows)
-    got_ranks = [tuple(r) for r in windows.rank_windows(df, "g", "v", "k", window_group_limit=limit).collect()]
-    got_dists = [tuple(r) for r in windows.distribution_windows(df, "g", "v", "k", window_group_limit=limit).collect()]
+    got_ranks = [tuple(r) for r in windows.rank_windows(df, "g", "v", "k").collect()]
+    got_dists = [tuple(r) for r in windows.distribution_windows(df, "g", "v", "k").collect()]
     _assert_same(got_ranks, want_ranks)
     _assert_same(got_dists, want_dists)
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_position_ranking_matches_windows(spark, folder):
-    part = spark.read.parquet(os.path.join(data_root(folder), "part.parquet")) \
-        .select("p_partkey", "p_brand", "p_retailprice")
-    for job in (windows.rank_windows, windows.distribution_windows):
-        by_windows = job(part, "p_brand", "p_retailprice", "p_partkey").collect()
-        by_positions = job(part, "p_brand", "p_retailprice", "p_partkey", window_group_limit=0).collect()
-        _assert_same(by_positions, by_windows)
-
 
 def test_latest_children_ties_and_orphans(spark):
     parents = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "pk long, name string")

@@ -28,7 +28,7 @@ def test_delimited_report(spark, tmp_path):
 
 def test_partitioned_read_needs_bounds(spark):
     with pytest.raises(ValueError):
-        jdbc.foreign_table_scan(spark, "jdbc:postgresql://db.invalid/app", "t", partition_column="id")
+        jdbc.foreign_table_scan(spark, "jdbc:h2:mem:app", "t", partition_column="id")
 
 
 def test_materialize_refresh(spark, tmp_path):
