@@ -341,8 +341,9 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
                 n = len(texts.data)
                 change = np.zeros(n + 1, np.int64)
                 for column, shift, sign in ((5, 0, 1), (6, LENGTH, -1)):
-                    for x in batch.column(column)[row].values or []:
-                        change += sign * np.bincount(_ints(x, np.uint32).astype(np.int64) + shift, minlength=n + 1)
+                    parts = [_ints(x, np.uint32) for x in batch.column(column)[row].values or []]
+                    if parts:
+                        change += sign * np.bincount(np.concatenate(parts).astype(np.int64) + shift, minlength=n + 1)
                 gone = np.cumsum(change)[:n] > 0
                 opens = gone.copy()
                 opens[1:] &= ~gone[:-1]
