@@ -40,7 +40,7 @@ def test_calendar_starts_no_parent_beyond_the_horizon(spark):
 
 
 def test_dropped_tables_are_not_exported(spark):
-    old = [(T - dt.timedelta(days=1), 1, "t_2024_03_01", "r", False, None, None)]
+    old = [(T - dt.timedelta(days=1), 1, "t_2024_3_1", "r", False, None, None)]
     assert lifecycle.export_candidates(_relations(spark, old), "2024-03-05", ["public"]).count() == 1
     later = _relations(spark, [*old, (T, 2, "other", "v", False, None, None), (T, 3, "t_20240311120000_1_1", "r", False, None, None)])
     assert lifecycle.export_candidates(later, "2024-03-05", ["public"]).count() == 0
