@@ -65,7 +65,6 @@ def passages(texts: tb.Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     inside[tb.spread(*_clipped(np.maximum(ends - LENGTH + 1, texts.offsets[:-1]), ends, len(low)))] = False
     new = inside.copy()
     new[1:] &= (low[1:] != low[:-1]) | ~inside[:-1]
-    new[texts.offsets[:-1][texts.offsets[:-1] < len(low)]] &= True
     starts = np.flatnonzero(new)
     stop = np.flatnonzero(np.concatenate([inside[:-1] & (~inside[1:] | new[1:]), inside[-1:]])) + 1
     return value[(low[starts] & np.uint64(0xFFFFFFFF)).astype(np.int64)], starts, stop
