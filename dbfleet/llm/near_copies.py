@@ -11,11 +11,14 @@ too few parts also joins on its single shingles.
 Equal sets are one node from the start.  Of a group of up to ``NEAR`` sets with one part's
 value, every pair is a candidate.  Similar sets agree on more parts than one: on all but D of those in use.
 So a set whose values lie in few large groups meets its partners in small ones, and leaves
-the large groups.  In what remains of those, each set meets its ``NEXT`` successors and the
-group's most connected member, a number of pairs in proportion to the group's size.  Pairs whose bit
+the large groups; the others stay in as many of them as it takes to share one with every partner.
+There each set first meets its ``NEXT`` successors and the group's most connected member,
+which links most of a group of copies.  Pairs whose bit
 sketches (each shingle flips one of ``SKETCH_BITS`` bits) already differ in more than D bits
 are dropped, the others are verified on the whole sets, and links are closed to components.
 Each set's closest pair is verified first; after that only pairs between components are left.
+At last the sketches of all members of a large group that are still in different components are
+compared, in blocks of ``BLOCK``, so that no link between components is missed.
 
 Null, empty and blank texts have an empty set and link with nothing; a text of fewer than
 five words has one shingle.
@@ -25,7 +28,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
@@ -36,6 +39,9 @@ WORDS = 5
 THRESHOLD = (80, 100)
 NEAR = 12
 NEXT = 2
+BLOCK = 2048
+# Sketches that one task compares.
+CELL_ROWS = 100_000
 SKETCH_BITS = 1024
 GROWTH = 1.5
 SLICE_BYTES = 1 << 22
@@ -145,8 +151,8 @@ def nodes(docs: DataFrame, text: str = "text") -> DataFrame:
     return tb.append_columns(docs, text, NODE, start, SLICE_BYTES)
 
 
-def candidate_pairs(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Pairs (a, b) of ids of different sets that agree on a part."""
+def candidate_pairs(docs: DataFrame, text: str = "text") -> tuple[DataFrame, DataFrame]:
+    """Pairs (a, b) of ids of different sets that agree on a part, and the members (a, value) of large groups."""
     size = docs.agg(F.sum(F.octet_length(text))).first()[0] or 0
     buckets = 1 + size // BUCKET_BYTES
 
@@ -183,16 +189,20 @@ def candidate_pairs(docs: DataFrame, text: str = "text") -> DataFrame:
 
     sketched = tb.bounded_batches(docs).select(text).mapInArrow(sketch, "bucket long, values binary, sets binary, ids binary, spares binary")
     met = stored(sketched.groupBy("bucket").applyInArrow(meet, "a long, b long, spare int"), "groups")
-    large = met.where("spare >= 0")
-    # A set that can spare all its keys in large groups has met its partners elsewhere.
-    bound = large.groupBy("a", "spare").count().where("count > shiftright(spare, 2) - 1").drop("count")
-    kept = large.join(bound, ["a", "spare"], "left_semi").withColumn("bucket", F.pmod(F.xxhash64("b"), F.lit(buckets)))
+    # Partners that never meet in a small group share at least ``spare >> 2`` large ones.  So one of
+    # those is among the first of both, in any common order, when each leaves out the last but one of that number.
+    own = Window.partitionBy("a", "spare")
+    large = (met.where("spare >= 0").withColumn("place", F.row_number().over(own.orderBy("b"))).withColumn("of", F.count("*").over(own))
+             .where("place <= of - shiftright(spare, 2) + 1").select("a", F.col("b").alias("value")))
+    large = stored(large.distinct(), "large-groups")
+    kept = large.withColumn("bucket", F.pmod(F.xxhash64("value"), F.lit(buckets)))
 
     def meet_large(table: pa.Table) -> pa.Table:
-        a, b = group_pairs(table["b"].to_numpy(), table["a"].to_numpy())
+        a, b = group_pairs(table["value"].to_numpy(), table["a"].to_numpy())
         return pa.table({"a": a, "b": b})
 
-    return met.where("spare < 0").select("a", "b").union(kept.groupBy("bucket").applyInArrow(meet_large, "a long, b long")).distinct()
+    pairs = met.where("spare < 0").select("a", "b").union(kept.groupBy("bucket").applyInArrow(meet_large, "a long, b long"))
+    return pairs.distinct(), large
 
 
 def _groups(values: np.ndarray, ids: np.ndarray) -> np.ndarray:
@@ -246,23 +256,68 @@ def group_pairs(values: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.nda
                          np.concatenate([ids[top[group]], *(ids[a + k] for k, a in enumerate(at, 1))]))
 
 
+def sketches(found: DataFrame) -> DataFrame:
+    """(set_id, n_shingles, sketch) of every different set."""
+    return found.where("n_shingles > 0").select("set_id", "n_shingles", "sketch").dropDuplicates(["set_id"])
+
+
+def _maybe(differ: np.ndarray, n: np.ndarray, m: np.ndarray) -> np.ndarray:
+    """Can sets of ``n`` and ``m`` shingles be similar if at least ``differ`` are in one only?"""
+    keep, total = THRESHOLD
+    return ((total + keep) * differ <= (total - keep) * (n + m)) & (total * np.minimum(n, m) >= keep * np.maximum(n, m))
+
+
+def _matrix(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint64).reshape(len(column), -1)
+
+
 def close_pairs(pairs: DataFrame, found: DataFrame) -> DataFrame:
     """The pairs that may be similar enough by their sets' sizes and bit sketches."""
     def compare(batches):
-        keep, total = THRESHOLD
         for batch in batches:
-            n, m = (batch.column(k).to_numpy() for k in (2, 4))
-            x, y = (np.frombuffer(b"".join(batch.column(k).to_pylist()), np.uint64).reshape(len(n), -1) for k in (3, 5))
-            differ = np.bitwise_count(x ^ y).sum(1, dtype=np.int64)
-            maybe = ((total + keep) * differ <= (total - keep) * (n + m)) & (total * np.minimum(n, m) >= keep * np.maximum(n, m))
+            differ = np.bitwise_count(_matrix(batch.column(3)) ^ _matrix(batch.column(5))).sum(1, dtype=np.int64)
+            maybe = _maybe(differ, batch.column(2).to_numpy(), batch.column(4).to_numpy())
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(differ)], names=["a", "b", "differ"]).filter(pa.array(maybe))
 
-    sets = found.where("n_shingles > 0").select("set_id", "n_shingles", "sketch").dropDuplicates(["set_id"])
-    one, two = (sets.toDF(c, f"size_{c}", f"sketch_{c}") for c in "ab")
+    one, two = (sketches(found).toDF(c, f"size_{c}", f"sketch_{c}") for c in "ab")
     return pairs.join(one, "a").join(two, "b").select("a", "b", "size_a", "sketch_a", "size_b", "sketch_b").mapInArrow(
         compare, "a long, b long, differ long")
 
 
+def parted_pairs(large: DataFrame, at: DataFrame, found: DataFrame) -> DataFrame:
+    """Pairs (a, b) in one large group but different components that may be similar enough by their sketches.
+
+    ``at`` has the component of every linked set.  Members of a group are dealt into blocks, and
+    every two blocks meet in a task of their own.
+    """
+    placed = large.join(at.toDF("a", "at"), "a", "left").withColumn("at", F.coalesce("at", "a"))
+    mixed = placed.groupBy("value").agg(F.min("at").alias("low"), F.max("at").alias("high"), F.count("*").alias("members"))
+    mixed = stored(mixed.where("low < high").selectExpr("value", f"1 + members div {BLOCK} AS blocks", "members"), "mixed-groups")
+    rows = mixed.agg(F.sum(F.col("members") * F.col("blocks"))).first()[0] or 0
+    cells = (placed.join(mixed, "value").withColumn("block", F.pmod(F.xxhash64("a"), "blocks"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
+             .select("a", "at", F.xxhash64("value", F.least("block", "other"), F.greatest("block", "other")).alias("cell")))
+    cells = cells.join(sketches(found).withColumnRenamed("set_id", "a"), "a").withColumn("task", F.pmod("cell", F.lit(1 + rows // CELL_ROWS)))
+
+    def compare(table: pa.Table) -> pa.Table:
+        table = table.sort_by("cell")
+        cell, ids, at, size = (table[c].to_numpy() for c in ("cell", "a", "at", "n_shingles"))
+        sketch = _matrix(table["sketch"].combine_chunks())
+        pairs = [(ids[:0], ids[:0])]
+        for part in np.split(np.arange(len(cell)), np.flatnonzero(cell[1:] != cell[:-1]) + 1):
+            components, which, count = np.unique(at[part], return_inverse=True, return_counts=True)
+            # One of each pair lies outside the most common component.
+            outside = part[which != np.argmax(count)] if len(components) > 1 else part[:0]
+            for one in outside:
+                other = part[(at[part] != at[one]) & _maybe(0, size[part], size[one])]
+                other = other[_maybe(np.bitwise_count(sketch[other] ^ sketch[one]).sum(1, dtype=np.int64), size[other], size[one])]
+                pairs.append((np.full(len(other), ids[one]), ids[other]))
+        a, b = _unique_pairs(*(np.concatenate(x) for x in zip(*pairs)))
+        return pa.table({"a": a, "b": b})
+
+    return cells.select("task", "cell", "a", "at", "n_shingles", "sketch").groupBy("task").applyInArrow(compare, "a long, b long").distinct()
+
+
 def whole_sets(docs: DataFrame, pairs: DataFrame, text: str = "text") -> DataFrame:
     """(set_id, shingles) of every set in ``pairs``.
 
@@ -306,8 +361,10 @@ def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(two, "b").select("a", "b", "of_a", "of_b").mapInArrow(compare, "a long, b long")
 
 
-def linked_sets(docs: DataFrame, pairs: DataFrame, text: str = "text") -> DataFrame:
-    """(node, component) of the sets that similar pairs connect."""
+def linked_sets(docs: DataFrame, found: DataFrame, text: str = "text") -> DataFrame:
+    """(node, component) of the sets that similar pairs connect; ``found`` holds all sets' ids and sketches."""
+    pairs, large = candidate_pairs(docs, text)
+    pairs = stored(close_pairs(pairs, found), "pairs")
     sets = whole_sets(docs, pairs, text)
     ends = pairs.select("a", "b", "differ", F.explode(F.array("a", "b")).alias("node"))
     closest = ends.groupBy("node").agg(F.min(F.struct("differ", "a", "b")).alias("p")).select("p.a", "p.b").distinct()
@@ -316,7 +373,12 @@ def linked_sets(docs: DataFrame, pairs: DataFrame, text: str = "text") -> DataFr
     place = lambda c: at.toDF(c, f"at_{c}")
     apart = (pairs.select("a", "b").join(place("a"), "a", "left").join(place("b"), "b", "left")
              .where(F.coalesce("at_a", "a") != F.coalesce("at_b", "b")).select("a", "b").join(closest, ["a", "b"], "left_anti"))
-    return components(links.union(verified(apart, sets)))
+    links = stored(links.union(verified(apart, sets)), "links")
+    at = components(links)
+    parted = stored(parted_pairs(large, at, found).join(pairs, ["a", "b"], "left_anti"), "pairs")
+    if parted.isEmpty():
+        return at
+    return components(links.union(verified(parted, whole_sets(docs, parted, text))))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -343,8 +405,7 @@ def near_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     """(key, n_shingles, component_id): the smallest key that links reach, for every document."""
     docs = docs.select(key, text)
     found = stored(nodes(docs, text).drop(text), "shingle-nodes")
-    pairs = stored(close_pairs(candidate_pairs(docs, text), found), "pairs")
-    linked = linked_sets(docs, pairs, text)
+    linked = linked_sets(docs, found, text)
     grouped = found.join(linked, found["set_id"] == linked["node"], "left").withColumn("_group", F.coalesce("component", "set_id"))
     smallest = grouped.where("n_shingles > 0").groupBy("_group").agg(F.min(key).alias("_least"))
     return (grouped.join(smallest, "_group", "left")
