@@ -185,12 +185,19 @@ def lock_wait_chains(pairs: DataFrame) -> DataFrame:
     # the waiters and every closure round read the edges: compute the lock pairs once
     edges = pairs.select(*INSTANCE, F.col("blocked_pid").alias("src"),
                          F.col("blocking_pid").alias("dst")).distinct().checkpoint()
-    closure = reachability(edges, INSTANCE, materialised=True)
     waiters = edges.select(*INSTANCE, F.col("src").alias("pid")).distinct()
-    cyclic = closure.filter(F.col("src") == F.col("dst")).select(
-        *INSTANCE, F.col("src").alias("pid"), F.lit(True).alias("_cyc"))
-    roots = (closure.join(waiters.withColumnRenamed("pid", "dst"), [*INSTANCE, "dst"], "left_anti")
+    blockers = edges.select(*INSTANCE, F.col("dst").alias("pid")).distinct()
+    # Walk back from the roots: the processes that wait for one lock also wait for each other,
+    # and following every one of them forwards would visit each pair once per process.
+    ends = blockers.join(waiters, [*INSTANCE, "pid"], "left_anti").withColumnRenamed("pid", "dst")
+    roots = (reachability(edges, INSTANCE, src="dst", dst="src", starts=ends, materialised=True)
              .select(*INSTANCE, F.col("src").alias("pid"), F.col("dst").alias("root_pid"), "depth"))
+    # Two processes that wait for each other are a cycle; only others need a search for a longer one.
+    turned = edges.select(*INSTANCE, F.col("dst").alias("src"), F.col("src").alias("dst"))
+    mutual = edges.join(turned, [*INSTANCE, "src", "dst"], "left_semi").select(*INSTANCE, F.col("src").alias("pid")).distinct()
+    open_ = waiters.join(blockers, [*INSTANCE, "pid"], "left_semi").join(mutual, [*INSTANCE, "pid"], "left_anti")
+    longer = reachability(edges, INSTANCE, starts=open_.withColumnRenamed("pid", "src"), materialised=True)
+    cyclic = mutual.union(longer.filter("src = dst").select(*INSTANCE, F.col("src").alias("pid"))).withColumn("_cyc", F.lit(True))
     rows = waiters.join(roots, [*INSTANCE, "pid"], "left").join(cyclic, [*INSTANCE, "pid"], "left")
     in_cycle = F.coalesce(F.col("_cyc"), F.lit(False)) | F.col("root_pid").isNull()
     return rows.select(*INSTANCE, F.col("pid").cast("int"), F.col("root_pid").cast("int"),

@@ -65,17 +65,17 @@ def access_rule_queue_run(spark: SparkSession, root: str, as_of: str = AS_OF,
     """Validate and render pending rules, append the lines per cluster and write the queue back.
 
     ``out`` holds the queue state between runs: ``<out>/queue`` (versioned) and
-    ``<out>/rules/cluster_name=<c>/`` (appended access-file lines).  A run starts from the
+    ``<out>/rules/cluster_name=<c>/run=<n>`` (access-file lines of run n).  A run starts from the
     newest queue version when there is one, so a rule already marked DONE is not rendered
-    again.
+    again.  A run that failed before it stored the queue has the number of the next one, which
+    replaces its lines.
     """
     out = out or run_dir(spark, "access_rule_queue")
     queue_path = f"{out}/queue"
     rules = sinks.read_latest(spark, queue_path) or _t(spark, root, "rule_requests")
     outcomes = access.access_rule_queue(rules, as_of).persist()
     try:
-        lines = outcomes.filter(F.col("line").isNotNull()).select("cluster_name", "line")
-        lines.write.mode("append").partitionBy("cluster_name").text(f"{out}/rules")
+        sinks.write_rule_lines(outcomes, f"{out}/rules", len(sinks.complete_versions(spark, queue_path)))
         sinks.write_version(access.updated_queue(rules, outcomes), queue_path)
         # the returned rows are the stored outcome, not a second evaluation of the queue
         return _materialise(spark, outcomes, f"{out}/outcomes/{len(sinks.complete_versions(spark, queue_path))}")

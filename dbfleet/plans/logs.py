@@ -9,7 +9,7 @@ from dbfleet.operators import logs
 from dbfleet.session import run_dir
 from dbfleet.sources import sinks
 from dbfleet.sources.fleet import read_table
-from dbfleet.sources.logs import ERROR_LEVELS, parse_server_logs
+from dbfleet.sources.logs import ERROR_LEVELS, PARSED_COLUMNS, parse_server_logs
 
 
 def _parsed(spark: SparkSession, root: str, *markers: str) -> DataFrame:
@@ -29,9 +29,14 @@ def _parsed(spark: SparkSession, root: str, *markers: str) -> DataFrame:
     return parse_server_logs(logs)
 
 
-def server_log_parse(spark: SparkSession, root: str) -> DataFrame:
-    """Every log line split into its prefix fields; unparsed lines are flagged."""
-    return _parsed(spark, root)
+def server_log_parse(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Every log line split into its prefix fields; unparsed lines are flagged.
+
+    The lines are stored in ``out``.  ``<out>/parsed=false`` is the quarantine: the raw lines
+    that did not parse, with host, log_file and line_no.
+    """
+    out = out or run_dir(spark, "server_log_parse")
+    return sinks.store_parsed_logs(read_table(spark, root, "server_logs"), out).select(*PARSED_COLUMNS)
 
 
 def auth_failure_audit(spark: SparkSession, root: str) -> DataFrame:

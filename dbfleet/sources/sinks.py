@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
-    BooleanType, DateType, StringType, TimestampNTZType, TimestampType,
+    ArrayType, BooleanType, DateType, LongType, MapType, StringType, StructField, StructType, TimestampNTZType,
+    TimestampType,
 )
 
 from dbfleet.sources.logs import ERROR_LEVELS, SERVER_LOG_PARSE_SQL, parse_server_logs
@@ -104,25 +105,47 @@ def write_time_partitioned(df: DataFrame, col: str, grain: str, path: str,
     write_partitioned(df.withColumn(name, value), path, [name])
 
 
+def write_rule_lines(outcomes: DataFrame, path: str, run: int) -> None:
+    """Write rendered access-file lines to ``<path>/cluster_name=<c>/run=<run>``, replacing an earlier try of the run.
+
+    A line break inside a field becomes a space: it would start a rule of its own.
+    """
+    lines = outcomes.filter(F.col("line").isNotNull()).select(
+        "cluster_name", F.lit(run).alias("run"), F.regexp_replace("line", r"[\r\n]+", " ").alias("line"))
+    write_partitioned(lines, path, ["cluster_name", "run"], "text")
+
+
+def store_parsed_logs(logs: DataFrame, path: str, *partition_cols: str) -> DataFrame:
+    """Parse log lines once and store them: parsed ones under ``parsed=true``, the rest under ``parsed=false``.
+
+    Further ``partition_cols`` may name columns of the parsed lines or their ``log_day``.
+    Only the partitions present in the input are replaced.  Returns what is stored.
+    """
+    parsed = parse_server_logs(logs, keep=["log_file", "line_no"])
+    if partition_cols:
+        # Each day's lines go to few tasks, so that a day has few files; a large day is split.
+        parsed = parsed.withColumn("log_day", F.to_date("log_time")).hint("rebalance", *[F.col(c) for c in partition_cols])
+    write_partitioned(parsed, path, ["parsed", *partition_cols])
+    return read_parsed_logs(logs.sparkSession, path)
+
+
+def read_parsed_logs(spark: SparkSession, path: str) -> DataFrame:
+    """The lines that ``store_parsed_logs`` wrote."""
+    return spark.read.parquet(path).withColumn("parsed", F.col("parsed").cast("boolean"))
+
+
 def write_logs_by_day(logs: DataFrame, lines_path: str, quarantine_path: str) -> DataFrame:
-    """Parse log lines, store parsed ones by ``log_day`` and the rest in a quarantine.
+    """Parse log lines, store parsed ones by ``log_day`` and gather the rest in a quarantine.
 
     Returns lines written and error lines per day and host, read back from the store.
-    Rewriting the same input replaces its days instead of adding to them.
+    Rewriting the same input replaces its days instead of adding to them.  The quarantine is a
+    versioned table; lines of earlier inputs stay in it until an input holds them again.
     """
-    spark = logs.sparkSession
-    parsed = parse_server_logs(logs, keep=["log_file", "line_no", "value"])
-    parsed = parsed.persist()
-    try:
-        good = parsed.filter("parsed").drop("value", "parsed") \
-            .withColumn("log_day", F.to_date("log_time"))
-        write_partitioned(good, lines_path, ["log_day"])
-        bad = parsed.filter(~F.col("parsed")).select("line_id", "host", "log_file", "line_no", "value")
-        bad.write.mode("overwrite").parquet(quarantine_path)
-    finally:
-        parsed.unpersist()
-    stored = spark.read.parquet(lines_path)
-    return stored.groupBy(F.col("log_day").cast("date").alias("log_day"), "host").agg(
+    stored = store_parsed_logs(logs, lines_path, "log_day")
+    bad = stored.filter(~F.col("parsed")).select("line_id", "host", "log_file", "line_no", F.col("message").alias("value"))
+    earlier = read_latest(logs.sparkSession, quarantine_path)
+    write_version(replace_scope(earlier, bad, logs.select("line_id").distinct()), quarantine_path)
+    return stored.filter("parsed").groupBy(F.col("log_day").cast("date").alias("log_day"), "host").agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_if(F.col("level").isin(*ERROR_LEVELS)).alias("errors"))
 
@@ -194,6 +217,16 @@ def parse_copy_text(lines: DataFrame, schema, line_col: str = "line") -> DataFra
 # ---------------------------------------------------------------- whole-table exports
 
 
+CSV_OPTIONS = {"header": "true", "escape": '"'}
+
+
+def flat_columns(df: DataFrame) -> DataFrame:
+    """``df`` with arrays, maps and structs as JSON text, for formats that hold plain values only."""
+    nested = (ArrayType, MapType, StructType)
+    return df.select(*[F.to_json(f.name).alias(f.name) if isinstance(f.dataType, nested) else F.col(f.name)
+                       for f in df.schema.fields])
+
+
 def dump_tables(tables: dict[str, DataFrame], out_root: str, fmt: str = "parquet",
                 alias: str = "fleet_", stamp: str = "") -> DataFrame:
     """Write every table in full to ``<alias><table>_<format>_<stamp>`` and return a manifest.
@@ -201,20 +234,18 @@ def dump_tables(tables: dict[str, DataFrame], out_root: str, fmt: str = "parquet
     Each table is one distributed write.  A table that fails gets status FAILED and the
     others still run; the row count of a written table is read back from what was written.
     """
-    from pyspark.sql.types import LongType, StructField, StructType
-
     spark = next(iter(tables.values())).sparkSession
     rows = []
     for name, df in tables.items():
         folder = f"{alias}{name}_{fmt}_{stamp}"
         target = f"{out_root.rstrip('/')}/{folder}"
         try:
-            writer = df.write.mode("errorifexists").format(fmt)
             if fmt == "csv":
-                writer = writer.option("header", "true")
-            writer.save(target)
-            n = spark.read.format(fmt).schema(df.schema).load(target).count() if fmt != "csv" else \
-                spark.read.option("header", "true").csv(target).count()
+                flat_columns(df).write.mode("errorifexists").options(**CSV_OPTIONS).csv(target)
+                n = spark.read.options(**CSV_OPTIONS, multiLine="true").csv(target).count()
+            else:
+                df.write.mode("errorifexists").format(fmt).save(target)
+                n = spark.read.format(fmt).schema(df.schema).load(target).count()
             rows.append((name, fmt, folder, int(n), "OK"))
         except Exception:  # the manifest records the failure; other tables go on
             rows.append((name, fmt, folder, None, "FAILED"))

@@ -124,9 +124,7 @@ def stream_rule_queue(spark: SparkSession, root: str, out: str | None = None, so
             write_batch(rules.select("rule_id"), out, "seen", batch_id)
             outcomes = access.access_rule_queue(rules, as_of)
             write_batch(outcomes, out, "status", batch_id)
-            lines = spark.read.parquet(f"{out}/status/batch={batch_id}").filter(F.col("line").isNotNull())
-            (lines.select("cluster_name", "line").write.mode("overwrite").partitionBy("cluster_name")
-             .text(f"{out}/rules/batch={batch_id}"))
+            sinks.write_rule_lines(spark.read.parquet(f"{out}/status/batch={batch_id}"), f"{out}/rules", batch_id)
         finally:
             rules.unpersist()
 
@@ -298,23 +296,17 @@ def stream_log_ingest(spark: SparkSession, root: str, out: str | None = None,
                       source: str | None = None) -> DataFrame:
     """Parse streamed log lines into a day-partitioned store and a quarantine, exactly once.
 
-    Both outputs are Spark file sinks: their commit logs make every micro-batch visible
-    exactly once to readers, also after a restart from the checkpoints.
+    Both are partitions of one Spark file sink, ``parsed=true/log_day=<d>`` and ``parsed=false``, so a line is
+    read and parsed once.  The sink's commit log makes every micro-batch visible
+    exactly once to readers, also after a restart from the checkpoint.
     """
     out = out or run_dir(spark, "stream_log_ingest")
     parsed = parse_server_logs(read_stream(spark, _source(spark, root, "server_logs", source)),
-                               keep=["log_file", "line_no", "value"])
-    good = parsed.filter("parsed").withColumn("log_day", F.to_date("log_time")).drop("value")
-    bad = parsed.filter(~F.col("parsed"))
-    for df, name, parts in ((good, "lines", ["log_day"]), (bad, "quarantine", [])):
-        w = (df.writeStream.format("parquet").option("checkpointLocation", f"{out}/_checkpoint_{name}")
-             .option("path", f"{out}/{name}").trigger(availableNow=True))
-        if parts:
-            w = w.partitionBy(*parts)
-        w.start().awaitTermination()
-    lines = spark.read.parquet(f"{out}/lines").select(*PARSED_COLUMNS)
-    quarantine = spark.read.parquet(f"{out}/quarantine").select(*PARSED_COLUMNS)
-    return lines.unionByName(quarantine)
+                               keep=["log_file", "line_no"])
+    (parsed.withColumn("log_day", F.to_date("log_time")).writeStream.format("parquet").partitionBy("parsed", "log_day")
+     .option("checkpointLocation", f"{out}/_checkpoint").option("path", f"{out}/lines").trigger(availableNow=True)
+     .start().awaitTermination())
+    return sinks.read_parsed_logs(spark, f"{out}/lines").select(*PARSED_COLUMNS)
 
 
 # Reference SQL (DuckDB dialect) for the final results of the alarm and size-history streams:

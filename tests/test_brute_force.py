@@ -89,8 +89,8 @@ def test_node_transitions_random(spark):
 
 
 def test_lock_wait_chains_bfs(spark):
-    # 1 -> 2 -> 3 (root), 4 -> 2, 5 <-> 6 (cycle only), 7 -> 5, 8 -> 9 and 8 -> 3
-    edges = [(1, 2), (2, 3), (4, 2), (5, 6), (6, 5), (7, 5), (8, 9), (8, 3)]
+    # 1 -> 2 -> 3 (root), 4 -> 2, 5 <-> 6 (cycle only), 7 -> 5, 8 -> 9 and 8 -> 3, 10 -> 11 -> 12 -> 10
+    edges = [(1, 2), (2, 3), (4, 2), (5, 6), (6, 5), (7, 5), (8, 9), (8, 3), (10, 11), (11, 12), (12, 10)]
     pairs = spark.createDataFrame([("h", T0, a, b) for a, b in edges],
                                   "host string, snapshot_ts timestamp_ntz, blocked_pid int, blocking_pid int")
     got = sorted((r.pid, r.root_pid, r.depth, r.in_cycle) for r in activity.lock_wait_chains(pairs).collect())

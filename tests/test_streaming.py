@@ -75,7 +75,7 @@ def test_stream_rule_queue_once_across_restarts(spark, tmp_path):
     rules.write.parquet(os.path.join(src, "replayed"))
     again = jobs.stream_rule_queue(spark, root, out=out, source=src)
     assert _rows(first) == _rows(again) == _rows(access.access_rule_queue(rules, jobs.AS_OF))
-    lines = spark.read.text(os.path.join(out, "rules", "batch=*", "cluster_name=*"))
+    lines = spark.read.text(os.path.join(out, "rules"))
     assert lines.count() == again.filter("line IS NOT NULL").count()
 
 
