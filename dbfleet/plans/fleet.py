@@ -10,10 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dbfleet.operators import activity, alarms, fleet, instances, storage
+from dbfleet.operators import activity, alarms, fleet, instances, inventory, storage
 from dbfleet.session import run_dir
 from dbfleet.sources import sinks
-from dbfleet.sources.fleet import INSTANCE, read_table
+from dbfleet.sources.fleet import INSTANCE, read_table, table_path
 from dbfleet.sources.logs import ERROR_LEVELS, parse_server_logs
 
 AS_OF = "2024-03-11 00:00:00"
@@ -29,6 +29,12 @@ def lock_wait_chains(spark: SparkSession, root: str) -> DataFrame:
     return activity.lock_wait_chains(pairs)
 
 
+def server_list(spark: SparkSession, root: str, environment: str | None = None) -> DataFrame:
+    """Names, addresses and environments of the servers in the company's inventory."""
+    tables = (spark.read.parquet(table_path(root, f"inventory_{t}")) for t in ("services", "items", "links", "attributes"))
+    return inventory.server_list(*tables, environment)
+
+
 def partition_tree(spark: SparkSession, root: str) -> DataFrame:
     return storage.partition_tree(_t(spark, root, "relation_polls"))
 

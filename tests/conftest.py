@@ -19,7 +19,7 @@ from dbfleet.session import build_session
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
 
-FLEET_TABLES = ["host_polls", "setting_polls", "database_polls", "relation_polls", "session_polls",
+FLEET_TABLES = ["inventory_services", "inventory_items", "inventory_links", "inventory_attributes", "host_polls", "setting_polls", "database_polls", "relation_polls", "session_polls",
                 "lock_polls", "statement_polls", "role_polls", "admin_requests", "rule_requests",
                 "server_logs", "backup_jobs"]
 

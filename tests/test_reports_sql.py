@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from dbfleet.operators import access, activity, admin, alarms, fleet, instances, lifecycle, logs, privacy, statements, storage
+from dbfleet.operators import access, activity, admin, alarms, fleet, instances, inventory, lifecycle, logs, privacy, statements, storage
 from dbfleet.plans import access as access_jobs
 from dbfleet.plans import fleet as fleet_jobs
 from dbfleet.plans import health, lifecycle as lifecycle_jobs
@@ -86,6 +86,7 @@ CASES = {
     "export_candidates": (lifecycle_jobs.export_candidates, lifecycle.EXPORT_CANDIDATES_SQL),
     "access_rule_audit": (access_jobs.access_rule_audit, access.ACCESS_RULE_AUDIT_SQL),
     "audited_rules": (access_jobs.audited_rules, access.AUDITED_RULES_SQL),
+    "server_list": (fleet_jobs.server_list, inventory.SERVER_LIST_SQL),
     "lock_wait_chains": (fleet_jobs.lock_wait_chains, activity.LOCK_WAIT_CHAINS_SQL),
     "fleet_health_scorecard": (fleet_jobs.fleet_health_scorecard, fleet.FLEET_HEALTH_SCORECARD_SQL),
     "mask_admin_requests": (access_jobs.mask_admin_requests, privacy.MASK_ADMIN_REQUESTS_SQL),
