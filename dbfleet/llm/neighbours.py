@@ -5,7 +5,7 @@ smallest distance.  The tree is fitted on at most ``SAMPLE`` vectors; every vect
 into a leaf.  A query takes the tree's nodes from a priority queue, nearest first, which gives
 the order in which it visits leaves.  How many it visits is calibrated: ``PROBES`` queries are
 compared with all vectors, and visits widen until ``RECALL`` of their true neighbours
-lie in visited leaves.
+lie in visited leaves.  A query whose leaves hold fewer vectors than it asks for visits further ones.
 
 Leaves are searched in blocks of about ``BLOCK`` rows, so a leaf full of equal vectors is shared by many
 tasks.  Vectors that are null, zero, of another length than most, or hold a null or non-finite
@@ -58,14 +58,18 @@ class Tree:
                 a, n = self.first[parent], self.count[parent]
                 node[at] = a + np.argmin(((x[at][:, None] - self.centres[a:a + n]) ** 2).sum(2) if len(at) < 64 else _distances(x[at], self.centres[a:a + n]), 1)
 
-    def visits(self, query: np.ndarray, most: int) -> list[int]:
-        """The first ``most`` leaves for a query, taken best bin first from a priority queue."""
+    def visits(self, query: np.ndarray, leaves: int, rows: np.ndarray | None = None, least: int = 0) -> list[int]:
+        """The first ``leaves`` leaves for a query, taken best bin first from a priority queue.
+
+        With the number of ``rows`` in each node's leaf, visits go on until there are ``least`` of them.
+        """
         x = np.append(query, 0.0)
-        queue, out = [(0.0, 0)], []
-        while queue and len(out) < most:
+        queue, out, held = [(0.0, 0)], [], 0
+        while queue and (len(out) < leaves or (rows is not None and held < least)):
             _, node = heapq.heappop(queue)
             if not self.count[node]:
                 out.append(node)
+                held += 0 if rows is None else int(rows[node])
                 continue
             a, n = int(self.first[node]), int(self.count[node])
             for k, d in enumerate(((self.centres[a:a + n] - x) ** 2).sum(1).tolist()):
@@ -156,12 +160,14 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, key: str = "vec
     placed = stored(rows.where(same).mapInPandas(into_leaves, "vec_id long, v array<double>, leaf long"), "leaves")
     asked = clean(queries).where(same)
     visits = _calibrate(placed, asked, tree, k)
+    filled = placed.groupBy("leaf").count().toPandas()
+    held = spark.sparkContext.broadcast(np.bincount(filled["leaf"], filled["count"], len(tree.value.count)).astype(np.int64))
 
     def routes(batches):
         for b in batches:
             for begin in range(0, len(b), 64):
                 part = b.iloc[begin:begin + 64]
-                leaves = [tree.value.visits(x, visits) for x in part["v"]]
+                leaves = [tree.value.visits(x, visits, held.value, k + 1) for x in part["v"]]  # one may be the query itself
                 yield pd.DataFrame({"leaf": np.concatenate(leaves), "vec_id": np.repeat(part["vec_id"].to_numpy(), [len(x) for x in leaves]),
                                     "v": [x for x, n in zip(part["v"], leaves) for _ in n]})
 
