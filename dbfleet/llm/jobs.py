@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dbfleet.llm import (lattice, licences, line_quality, long_repeats, near_copies, neighbours,
-                         packing, perplexity, sentencepieces, toxicity)
+from dbfleet.llm import (contamination, fill_in_middle, filter_audit, lattice, licences, line_quality, long_repeats, near_copies,
+                         neighbours, packing, perplexity, sentencepieces, toxicity)
 
 
 def documents(spark: SparkSession, root: str, *columns: str) -> DataFrame:
@@ -84,3 +84,22 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What is left of every document without passages that an earlier document has."""
     left = long_repeats.remove_repeats(documents(spark, root, "doc_id", "text"))
     return left.select("doc_id", *long_repeats.REMOVED.names)
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five common filters remove from each source, in every order of applying them."""
+    docs = filter_audit.with_counts(documents(spark, root, "doc_id", "text", "source"))
+    filters = {"A": F.col("n_words") < 200, "B": 100 * F.col("n_distinct_words") < 50 * F.col("n_words"),
+               "C": 100 * F.col("n_upper") > 2 * F.col("n_chars"), "D": F.col("text").rlike("[#$%&*|]"), "E": None}
+    return filter_audit.filter_audit(docs, filters, spark.read.parquet(f"{root}/labels.parquet"))
+
+
+def fill_in_middle_forms(spark: SparkSession, root: str) -> DataFrame:
+    """Fill-in-the-middle form of every document, with digests of the output and of the text restored from it."""
+    return fill_in_middle.round_trip(documents(spark, root, "doc_id", "text"))
+
+
+def benchmark_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document stands in benchmark items, and in which."""
+    found = contamination.verbatim_matches(documents(spark, root, "doc_id", "text"), spark.read.parquet(f"{root}/benchmark.parquet"))
+    return contamination.summarised(found).select("doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated")
