@@ -191,10 +191,10 @@ def valid_ipv4(c) -> F.Column:
     return ok & F.forall(octets, lambda o: o.try_cast("int") <= 255)
 
 
-def validate_access_rules(rules: DataFrame) -> DataFrame:
-    """Pending rules with the first failing check as ``reason`` (NULL when valid)."""
-    pending = drop_copies(rules.filter(F.trim("status") == "PROGRESS"), "rule_requests")
-    t = pending.select("rule_id", *[_blank(c).alias(c) for c in
+def validate_access_rules(rules: DataFrame, status: str = "PROGRESS") -> DataFrame:
+    """Rules in ``status`` (by default pending ones) with the first failing check as ``reason`` (NULL when valid)."""
+    chosen = drop_copies(rules.filter(F.trim("status") == status), "rule_requests")
+    t = chosen.select("rule_id", *[_blank(c).alias(c) for c in
                                     ("rule_type", "db_name", "user_name", "ip_address", "method", "comment",
                                      "cluster_name")], "expire_date")
     reason = (F.when(~F.col("rule_type").isin(*RULE_TYPES), F.lit("type"))
@@ -221,14 +221,44 @@ def access_rule_queue(rules: DataFrame, as_of: str) -> DataFrame:
     return render_access_rules(validate_access_rules(rules), as_of)
 
 
-def updated_queue(rules: DataFrame, outcomes: DataFrame) -> DataFrame:
-    """The queue with DONE written on rendered rules."""
-    done = outcomes.filter(F.col("new_status") == "DONE").select("rule_id", F.lit(True).alias("_done"))
+def updated_queue(rules: DataFrame, outcomes: DataFrame, status: str = "DONE") -> DataFrame:
+    """The queue with ``status`` written on the rules whose outcome it is (by default the rendered ones)."""
+    done = outcomes.filter(F.col("new_status") == status).select("rule_id", F.lit(True).alias("_done"))
     return rules.join(done, "rule_id", "left").withColumn(
-        "status", F.when(F.col("_done"), F.lit("DONE")).otherwise(F.col("status"))).drop("_done") \
+        "status", F.when(F.col("_done"), F.lit(status)).otherwise(F.col("status"))).drop("_done") \
         .select(*rules.columns)
 
 
+def rules_in_effect(rules: DataFrame, as_of: str) -> DataFrame:
+    """Every handled rule with its access-file line, or marked EXPIRED if its last day is before ``as_of``.
+
+    A rule without a date never expires.  Lines carry no comment or time, so rebuilding a file changes nothing.
+    """
+    checked = validate_access_rules(rules, "DONE").filter("reason IS NULL").drop("cluster_name")
+    stored = rules.select("rule_id", "cluster_name").dropDuplicates(["rule_id"])
+    expired = F.coalesce(F.col("expire_date") < F.lit(as_of).cast("date"), F.lit(False))
+    line = F.concat("rule_type", F.lit("\t"), "db_name", F.lit("\t\t"), "user_name", F.lit("\t\t"), "ip_address", F.lit("/32 "), "method")
+    return checked.join(stored, "rule_id").select("rule_id", "cluster_name", F.when(expired, "EXPIRED").otherwise("DONE").alias("new_status"),
+                                                  F.when(~expired, line).alias("line"))
+
+
+def account_access_review(roles: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Every login account in its host's latest role snapshot, with what its sessions show of its use."""
+    latest = roles.groupBy("host").agg(F.max("snapshot_ts").alias("snapshot_ts"))
+    accounts = drop_copies(roles.filter("rolcanlogin").select(*INSTANCE, "oid", "rolname", "rolsuper", "rolvaliduntil")
+                           .join(latest, INSTANCE, "left_semi"), "role_polls")
+    # A connection that many polls saw is one backend; backends are gathered before they are counted.
+    backends = sessions.filter("usename IS NOT NULL").groupBy("host", F.col("usename").alias("rolname"), "pid", "backend_start").agg(
+        F.max("snapshot_ts").alias("last_seen"), F.collect_set("datname").alias("databases"))
+    seen = backends.groupBy("host", "rolname").agg(
+        F.max("last_seen").alias("last_seen"), F.count(F.lit(1)).alias("backends"),
+        F.array_distinct(F.flatten(F.collect_set("databases"))).alias("databases"))
+    expired = F.coalesce(F.col("rolvaliduntil") < F.col("snapshot_ts"), F.lit(False))
+    return accounts.join(seen, ["host", "rolname"], "left").select(
+        "host", "oid", "rolname", "rolsuper", expired.alias("expired"), "last_seen", F.coalesce("backends", F.lit(0)).alias("backends"),
+        F.array_sort(F.coalesce("databases", F.array().cast("array<string>"))).alias("databases"))
+
+
 # Reference SQL (DuckDB dialect) for the role listings.
 
 USER_ROLES_SQL = """
@@ -374,3 +404,27 @@ SELECT rule_id, cluster_name, reason, CASE WHEN reason IS NULL THEN 'DONE' ELSE
            || chr(9) || chr(9) || chr(9) || '## ' || cmt || ' ->> added 2024.03.11 00:00:00' END AS line
 FROM v
 """
+
+
+# Reference SQL (DuckDB dialect) for the rules that the access files hold, on 2024-06-30.
+ACCESS_FILE_REBUILD_SQL = r"""
+WITH t AS (SELECT rule_id, cluster_name, expire_date, trim(rule_type, ' ') AS rt, trim(db_name, ' ') AS db, trim(user_name, ' ') AS usr,
+                  trim(ip_address, ' ') AS ip, trim(method, ' ') AS m FROM rule_requests WHERE trim(status, ' ') = 'DONE'),
+v AS (SELECT *, coalesce(expire_date < DATE '2024-06-30', false) AS expired FROM t
+      WHERE rt IN ('host', 'hostssl', 'hostnossl') AND db <> '' AND usr <> '' AND m IN ('md5', 'scram-sha-256')
+        AND regexp_full_match(ip, '((25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])\.){3}(25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])'))
+SELECT rule_id, cluster_name, CASE WHEN expired THEN 'EXPIRED' ELSE 'DONE' END AS new_status,
+       CASE WHEN NOT expired THEN rt || chr(9) || db || chr(9) || chr(9) || usr || chr(9) || chr(9) || ip || '/32 ' || m END AS line FROM v
+"""
+
+
+# Reference SQL (DuckDB dialect) for login accounts and their use.
+ACCOUNT_ACCESS_REVIEW_SQL = """
+WITH a AS (SELECT DISTINCT host, snapshot_ts, oid, rolname, rolsuper, rolvaliduntil FROM role_polls r
+           WHERE rolcanlogin AND snapshot_ts = (SELECT max(snapshot_ts) FROM role_polls l WHERE l.host = r.host)),
+s AS (SELECT host, usename, max(snapshot_ts) AS last_seen, count(DISTINCT (pid, backend_start)) AS backends,
+             list_sort(list(DISTINCT datname) FILTER (WHERE datname IS NOT NULL)) AS databases FROM session_polls GROUP BY host, usename)
+SELECT a.host, a.oid, a.rolname, a.rolsuper, coalesce(a.rolvaliduntil < a.snapshot_ts, false) AS expired, s.last_seen,
+       coalesce(s.backends, 0) AS backends, coalesce(s.databases, CAST([] AS VARCHAR[])) AS databases
+FROM a LEFT JOIN s ON s.host = a.host AND s.usename = a.rolname
+"""

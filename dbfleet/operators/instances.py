@@ -31,6 +31,42 @@ def node_roles(polls: DataFrame) -> DataFrame:
     return p.select(*INSTANCE, role.alias("role"), code.cast("int").alias("code"))
 
 
+def node_role_history(polls: DataFrame) -> DataFrame:
+    """Periods in which each node stayed primary, standby or down.
+
+    A period is a run of polls with one role, in time order; a missing poll doesn't end it.
+    """
+    # Copies of a poll meet in their host's partition, where the windows need them as well.
+    p = polls.select("poll_id", *INSTANCE, "in_recovery").repartition("host").dropDuplicates(["host", "poll_id"])
+    in_order = Window.partitionBy("host").orderBy("snapshot_ts", "poll_id")
+    p = p.withColumn("role", role_of(F.col("in_recovery"))[0])
+    p = p.withColumn("_turn", (~F.col("role").eqNullSafe(F.lag("role").over(in_order))).cast("int"))
+    p = p.withColumn("_period", F.sum("_turn").over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    first = F.min(F.struct("snapshot_ts", "poll_id"))
+    periods = p.groupBy("host", "_period", "role").agg(first.alias("_first"), F.max("snapshot_ts").alias("last_seen_at"), F.count(F.lit(1)).alias("polls"))
+    return periods.select(F.col("_first.poll_id").alias("first_poll_id"), "host", "role", F.col("_first.snapshot_ts").alias("started_at"), "last_seen_at",
+                          F.lead("_first.snapshot_ts").over(Window.partitionBy("host").orderBy("_period")).alias("ended_at"), "polls")
+
+
+def database_growth_daily(databases: DataFrame) -> DataFrame:
+    """Size and growth of every user database for each day from its first to its last poll.
+
+    Days without polls repeat the last known size: every day with polls also fills the gap after it.
+    """
+    key = ["host", "datname"]
+    rows = databases.filter(is_user_database("datname")).select(*DATABASE, "size_bytes", F.to_date("snapshot_ts").alias("day"))
+    # Polls that were sent twice count once.
+    polls = rows.groupBy(*key, "day", "snapshot_ts").agg(F.max("size_bytes").alias("size_bytes"))
+    days = polls.groupBy(*key, "day").agg(F.count(F.lit(1)).alias("polls"), F.max_by("size_bytes", "snapshot_ts").alias("size_bytes"))
+    by_day = Window.partitionBy(*key).orderBy("day")
+    days = days.withColumns({"_grown": F.col("size_bytes") - F.lag("size_bytes").over(by_day),
+                             "_last": F.date_sub(F.coalesce(F.lead("day").over(by_day), F.date_add("day", 1)), 1)})
+    filled = days.withColumnRenamed("day", "_polled").withColumn("day", F.explode(F.sequence("_polled", "_last")))
+    polled = F.col("day") == F.col("_polled")
+    return filled.select(*key, "day", F.when(polled, F.col("polls")).otherwise(0).alias("polls"), "size_bytes",
+                         F.when(polled, F.col("_grown")).otherwise(0).alias("growth_bytes"))
+
+
 def bgwriter_health(polls: DataFrame) -> DataFrame:
     p = drop_copies(polls.filter(F.col("connect_ok"))
                     .select("poll_id", *INSTANCE, "buffers_clean", "maxwritten_clean",
@@ -374,3 +410,29 @@ SELECT host, poll_id, snapshot_ts, received_at, in_recovery,
        server_version, cluster_name, connect_ok
 FROM k WHERE n = 1
 """
+
+
+# Reference SQL (DuckDB dialect) for periods of one role.
+NODE_ROLE_HISTORY_SQL = """
+WITH p AS (SELECT DISTINCT poll_id, host, snapshot_ts,
+                  CASE WHEN in_recovery IS NULL THEN 'DB Down' WHEN in_recovery THEN 'Standby' ELSE 'Primary' END AS role FROM host_polls),
+n AS (SELECT *, row_number() OVER (PARTITION BY host ORDER BY snapshot_ts, poll_id)
+              - row_number() OVER (PARTITION BY host, role ORDER BY snapshot_ts, poll_id) AS run FROM p),
+g AS (SELECT host, role, run, arg_min(poll_id, (snapshot_ts, poll_id)) AS first_poll_id, min(snapshot_ts) AS started_at,
+             max(snapshot_ts) AS last_seen_at, count(*) AS polls FROM n GROUP BY host, role, run)
+SELECT first_poll_id, host, role, started_at, last_seen_at,
+       lead(started_at) OVER (PARTITION BY host ORDER BY started_at, first_poll_id) AS ended_at, polls FROM g
+"""
+
+
+# Reference SQL (DuckDB dialect) for the daily size series: every calendar day looks up the last poll up to its end.
+DATABASE_GROWTH_DAILY_SQL = """
+WITH p AS (SELECT DISTINCT host, datname, snapshot_ts, size_bytes FROM database_polls
+           WHERE datname NOT IN ('postgres', 'powa', 'template0', 'template1')),
+s AS (SELECT host, datname, CAST(unnest(generate_series(CAST(min(snapshot_ts) AS DATE), CAST(max(snapshot_ts) AS DATE), INTERVAL 1 DAY)) AS DATE) AS day
+      FROM p GROUP BY host, datname),
+d AS (SELECT s.host, s.datname, s.day, count(DISTINCT p.snapshot_ts) FILTER (WHERE CAST(p.snapshot_ts AS DATE) = s.day) AS polls,
+             arg_max(p.size_bytes, p.snapshot_ts) AS size_bytes
+      FROM s JOIN p ON p.host = s.host AND p.datname = s.datname AND CAST(p.snapshot_ts AS DATE) <= s.day GROUP BY ALL)
+SELECT *, size_bytes - lag(size_bytes) OVER (PARTITION BY host, datname ORDER BY day) AS growth_bytes FROM d
+"""

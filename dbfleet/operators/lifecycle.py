@@ -93,6 +93,32 @@ def backup_summary(jobs: DataFrame) -> DataFrame:
         F.min("started_at").alias("started_at"), F.max("finished_at").alias("finished_at"))
 
 
+# Timeline, log and segment of an archived file, eight hexadecimal digits each; a log has 256 segments.
+SEGMENT_FILE = r"(?:^|/)([0-9A-Fa-f]{8})([0-9A-Fa-f]{8})(000000[0-9A-Fa-f]{2})\z"
+
+
+def archive_recovery_windows(jobs: DataFrame) -> DataFrame:
+    """Unbroken runs of archived log segments of each host and timeline, and what is missing after each.
+
+    Recovery to a point in time needs every segment up to it.  Segments are numbered, so within a run
+    the number and the row's place in order grow alike, and their difference names the run.
+    """
+    archived = jobs.filter((F.col("kind") == "wal_archive") & F.col("ok") & F.col("path").rlike(SEGMENT_FILE))
+    timeline, log, segment = (F.conv(F.regexp_extract("path", SEGMENT_FILE, k), 16, 10).cast("long") for k in (1, 2, 3))
+    lines = ["host", "timeline"]
+    segments = archived.select("host", timeline.alias("timeline"), (log * 256 + segment).alias("position"), "started_at").groupBy(*lines, "position").agg(
+        F.min("started_at").alias("archived_from"), F.max("started_at").alias("archived_to"))
+    in_order = Window.partitionBy(*lines).orderBy("position")
+    runs = segments.withColumn("_run", F.col("position") - F.row_number().over(in_order)).groupBy(*lines, "_run").agg(
+        F.min("position").alias("_first"), F.max("position").alias("_last"), F.count(F.lit(1)).alias("segments"),
+        F.min("archived_from").alias("archived_from"), F.max("archived_to").alias("archived_to"))
+    after = F.lead("_first").over(Window.partitionBy(*lines).orderBy("_first"))
+    digits = lambda number: F.lpad(F.hex(number), 8, "0")
+    name = lambda position: F.concat(digits("timeline"), digits(F.shiftright(position, 8)), digits(F.col(position) % 256))
+    return runs.select(*lines, name("_first").alias("first_segment"), name("_last").alias("last_segment"), "segments", "archived_from", "archived_to",
+                       (after - F.col("_last") - 1).alias("missing_after"))
+
+
 # ---------------------------------------------------------------- exports
 
 
@@ -311,3 +337,18 @@ dated AS (SELECT *, TRY_CAST(p.y || '-' || lpad(p.m, 2, '0') || '-' || lpad(p.d,
 SELECT DISTINCT host, datname, schemaname, relname, p.stem AS stem, table_date FROM dated
 WHERE table_date BETWEEN CAST(DATE '2024-03-11' - INTERVAL 1 MONTH AS DATE) AND DATE '2024-03-10'
 """
+
+
+# Reference SQL (DuckDB dialect) for runs of archived segments: a run starts where the position before is missing.
+ARCHIVE_RECOVERY_WINDOWS_SQL = """
+WITH s AS (SELECT host, upper(regexp_extract(path, '[^/]*$')) AS file, started_at FROM backup_jobs
+           WHERE kind = 'wal_archive' AND ok AND regexp_matches(path, '(^|/)[0-9A-Fa-f]{16}000000[0-9A-Fa-f]{2}$')),
+n AS (SELECT host, CAST('0x' || file[1:8] AS BIGINT) AS timeline, CAST('0x' || file[9:16] AS BIGINT) * 256 + CAST('0x' || file[17:24] AS BIGINT) AS position,
+             file, min(started_at) AS a, max(started_at) AS b FROM s GROUP BY ALL),
+f AS (SELECT *, coalesce(position > 1 + lag(position) OVER w, true) AS fresh FROM n WINDOW w AS (PARTITION BY host, timeline ORDER BY position)),
+r AS (SELECT *, count(*) FILTER (WHERE fresh) OVER (PARTITION BY host, timeline ORDER BY position) AS run FROM f),
+g AS (SELECT host, timeline, run, min(file) AS first_segment, max(file) AS last_segment, count(*) AS segments, min(a) AS archived_from,
+             max(b) AS archived_to, min(position) AS lo, max(position) AS hi FROM r GROUP BY host, timeline, run)
+SELECT host, timeline, first_segment, last_segment, segments, archived_from, archived_to,
+       lead(lo) OVER (PARTITION BY host, timeline ORDER BY lo) - hi - 1 AS missing_after FROM g
+"""

@@ -8,7 +8,7 @@ collects a host's lines into one group.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dbfleet.sources.logs import ERROR_LEVELS, SERVER_LOG_PARSE_SQL
@@ -102,6 +102,33 @@ def ddl_policy_violations(parsed: DataFrame, allowed_users=("postgres",)) -> Dat
     return out.filter(F.col("usename").isNull() | ~F.col("usename").isin(*allowed_users))
 
 
+# Levels of lines that continue the message before them, and the event's column for each kept one.
+FOLLOW_UPS = {"DETAIL": "detail", "HINT": "hint", "QUERY": None, "CONTEXT": "context", "STATEMENT": "statement", "LOCATION": None}
+
+
+def log_error_events(parsed: DataFrame) -> DataFrame:
+    """One row per error with the detail, hint, context and statement lines that belong to it.
+
+    ``parsed`` also has ``log_file`` and ``line_no``.  Processes write to a file in turns, so a follow-up
+    line belongs to the last other line of its own process.  Work is dealt by process and file, which
+    no single host or file can overload, and only errors and their follow-up lines carry their text.
+    """
+    level, process, line = F.col("level"), ["host", "log_file", "pid"], F.struct("line_no", "line_id")
+    is_error, follows = level.isin(*ERROR_LEVELS), level.isin(*FOLLOW_UPS)
+    rows = parsed.filter("parsed").select(
+        *process, "line_no", "line_id", "level", F.when(~follows, F.struct("line_id", is_error.alias("error"))).alias("_own"),
+        F.when(is_error | follows, F.col("message")).alias("message"),
+        *[F.when(is_error, F.col(c)).alias(c) for c in ("log_time", "usename", "datname")])
+    so_far = Window.partitionBy(*process).orderBy("line_no", "line_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("_event", F.last("_own", ignorenulls=True).over(so_far)).filter("_event.error")
+    own = F.col("_own").isNotNull()
+    events = rows.groupBy(*process, F.col("_event.line_id").alias("event_id")).agg(
+        *[F.max(F.when(own, F.col(c))).alias(c) for c in ("log_time", "usename", "datname", "level", "message")],
+        *[F.min_by("message", F.when(level == name, line)).alias(c) for name, c in FOLLOW_UPS.items() if c])
+    return events.select(F.col("event_id").alias("line_id"), "host", "log_time", "pid", "usename", "datname", "level", "message",
+                         "detail", "hint", "context", "statement")
+
+
 # Reference SQL (DuckDB dialect) for failed password logins and for warning and error counts.
 AUTH_FAILURE_AUDIT_SQL = f"""
 WITH p AS ({SERVER_LOG_PARSE_SQL}),
@@ -153,3 +180,21 @@ SELECT level, pattern, count(*) AS lines, count(DISTINCT host) AS hosts, min(log
        max(log_time) AS last_seen, min(line_id) AS example_line_id
 FROM m GROUP BY level, pattern
 """
+
+
+# Reference SQL (DuckDB dialect) for errors with their follow-up lines: each follow-up line looks up the last other line
+# of its process.
+LOG_ERROR_EVENTS_SQL = f"""
+WITH p AS ({SERVER_LOG_PARSE_SQL}),
+l AS (SELECT p.*, s.log_file, s.line_no, p.level IN ('DETAIL', 'HINT', 'QUERY', 'CONTEXT', 'STATEMENT', 'LOCATION') AS follows
+      FROM p JOIN server_logs s USING (line_id) WHERE p.parsed),
+o AS (SELECT *, sum(CASE WHEN follows THEN 0 ELSE 1 END) OVER (PARTITION BY host, log_file, pid ORDER BY line_no, line_id
+                                                              ROWS UNBOUNDED PRECEDING) AS head FROM l),
+e AS (SELECT * FROM o WHERE level IN ('ERROR', 'FATAL', 'PANIC')),
+f AS (SELECT host, log_file, pid, head, level, arg_min(message, (line_no, line_id)) AS message FROM o WHERE follows GROUP BY ALL)
+SELECT e.line_id, e.host, e.log_time, e.pid, e.usename, e.datname, e.level, e.message,
+       max(f.message) FILTER (WHERE f.level = 'DETAIL') AS detail, max(f.message) FILTER (WHERE f.level = 'HINT') AS hint,
+       max(f.message) FILTER (WHERE f.level = 'CONTEXT') AS context, max(f.message) FILTER (WHERE f.level = 'STATEMENT') AS statement
+FROM e LEFT JOIN f ON f.host = e.host AND f.log_file = e.log_file AND f.pid IS NOT DISTINCT FROM e.pid AND f.head = e.head
+GROUP BY ALL
+"""

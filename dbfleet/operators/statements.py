@@ -75,6 +75,21 @@ def statement_deltas(statements: DataFrame) -> DataFrame:
                     "reset")
 
 
+def statement_regressions(statements: DataFrame, since: str) -> DataFrame:
+    """Mean time of every statement in the intervals since a time and in those before it."""
+    key, cut = ["host", *ENTRY], F.lit(since).cast("timestamp_ntz")
+    d = statement_deltas(statements).withColumn("_recent", F.when(F.col("prev_ts") >= cut, True).when(F.col("snapshot_ts") <= cut, False))
+    sides = {"recent": F.col("_recent"), "baseline": ~F.col("_recent")}
+    sums = d.filter("_recent IS NOT NULL").groupBy(*key).agg(
+        *[F.coalesce(F.sum(F.when(side, F.col("calls_delta"))), F.lit(0)).alias(f"{name}_calls") for name, side in sides.items()],
+        *[F.sum(F.when(side, F.col("time_delta"))).alias(f"_{name}_time") for name, side in sides.items()])
+    for name in sides:
+        sums = sums.withColumn(f"{name}_ms", F.try_divide(f"_{name}_time", f"{name}_calls"))
+    texts = statements.groupBy(*key).agg(F.max_by("query", "snapshot_ts").alias("query"))
+    return sums.join(texts, key).select(*key, "query", "recent_calls", "recent_ms", "baseline_calls", "baseline_ms",
+                                        F.try_divide("recent_ms", "baseline_ms").alias("ratio"))
+
+
 # Reference SQL (DuckDB dialect) for the top statements by total time per statement snapshot.
 TOP_STATEMENTS_SQL = """
 WITH e AS (SELECT DISTINCT * FROM statement_polls),
@@ -126,3 +141,17 @@ SELECT host, snapshot_ts, queryid, datname, usename, query, CAST(shared_blks_dir
                                         datname ASC NULLS FIRST, usename ASC NULLS FIRST) AS INTEGER) AS rank
 FROM e
 """
+
+
+# Reference SQL (DuckDB dialect) for mean statement times before and after a time.
+STATEMENT_REGRESSIONS_SQL = f"""
+WITH d AS ({STATEMENT_DELTAS_SQL}),
+i AS (SELECT *, prev_ts >= TIMESTAMP '2024-03-10' AS recent FROM d WHERE prev_ts >= TIMESTAMP '2024-03-10' OR snapshot_ts <= TIMESTAMP '2024-03-10'),
+q AS (SELECT host, queryid, datname, usename, arg_max(query, snapshot_ts) AS query FROM statement_polls GROUP BY ALL),
+g AS (SELECT host, queryid, datname, usename, coalesce(sum(calls_delta) FILTER (WHERE recent), 0) AS recent_calls,
+             sum(time_delta) FILTER (WHERE recent) / nullif(sum(calls_delta) FILTER (WHERE recent), 0) AS recent_ms,
+             coalesce(sum(calls_delta) FILTER (WHERE NOT recent), 0) AS baseline_calls,
+             sum(time_delta) FILTER (WHERE NOT recent) / nullif(sum(calls_delta) FILTER (WHERE NOT recent), 0) AS baseline_ms
+      FROM i GROUP BY host, queryid, datname, usename)
+SELECT g.*, q.query, recent_ms / nullif(baseline_ms, 0) AS ratio FROM g JOIN q USING (host, queryid, datname, usename)
+"""

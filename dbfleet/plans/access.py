@@ -20,6 +20,7 @@ from dbfleet.sources.fleet import read_table
 
 # The time at which the batch jobs below are evaluated unless a caller passes another.
 AS_OF = "2024-03-11 00:00:00"
+REBUILD_DAY = "2024-06-30"
 
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -89,6 +90,29 @@ def _materialise(spark: SparkSession, df: DataFrame, path: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def access_file_rebuild(spark: SparkSession, root: str, as_of: str = REBUILD_DAY, out: str | None = None) -> DataFrame:
+    """Write complete access files of all clusters and mark expired rules in the queue; returns the rules in effect.
+
+    ``<out>/files/v=<n>/cluster_name=<c>`` holds one file for each cluster of the queue.  All files of a
+    version replace the previous ones at once, also those of clusters that no rule is left for.  ``<out>/queue`` is
+    the queue, versioned as well; a later run starts from it.
+    """
+    out = out or run_dir(spark, "access_file_rebuild")
+    queue_path = f"{out}/queue"
+    queue = sinks.read_latest(spark, queue_path)
+    rules = queue if queue is not None else _t(spark, root, "rule_requests")
+    found = access.rules_in_effect(rules, as_of)
+    outcomes = _materialise(spark, found, f"{out}/outcomes/{len(sinks.complete_versions(spark, queue_path))}")
+    sinks.write_access_files(outcomes, rules.select("cluster_name").distinct(), f"{out}/files")
+    sinks.write_version(access.updated_queue(rules, outcomes, "EXPIRED"), queue_path)
+    return outcomes
+
+
+def account_access_review(spark: SparkSession, root: str) -> DataFrame:
+    """Login accounts with their rights, validity and last use, so that dormant ones stand out."""
+    return access.account_access_review(_t(spark, root, "role_polls"), _t(spark, root, "session_polls"))
+
+
 def append_rule_requests(spark: SparkSession, root: str, requested_at: str = AS_OF,
                          out: str | None = None) -> DataFrame:
     """New queue rows for failed rules, appended to a copy of the queue; returns the new rows."""

@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from dbfleet.operators import activity, alarms, instances, statements
 from dbfleet.sources.fleet import read_table
 
+REGRESSIONS_SINCE = "2024-03-10 00:00:00"
+
 
 def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
     return read_table(spark, root, name)
@@ -14,6 +16,21 @@ def _t(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 # sessions and locks
 
+def statement_regressions(spark: SparkSession, root: str, since: str = REGRESSIONS_SINCE) -> DataFrame:
+    """Each statement's mean time since ``since`` beside its mean time before."""
+    return statements.statement_regressions(_t(spark, root, "statement_polls"), since)
+
+
+def node_role_history(spark: SparkSession, root: str) -> DataFrame:
+    """Periods in which each node stayed primary, standby or down."""
+    return instances.node_role_history(_t(spark, root, "host_polls"))
+
+
+def database_growth_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Gap-free daily sizes of every user database."""
+    return instances.database_growth_daily(_t(spark, root, "database_polls"))
+
+
 def running_queries(spark: SparkSession, root: str) -> DataFrame:
     return activity.running_queries(_t(spark, root, "session_polls"))
 

@@ -44,6 +44,11 @@ def backup_summary(spark: SparkSession, root: str) -> DataFrame:
     return lifecycle.backup_summary(_t(spark, root, "backup_jobs"))
 
 
+def archive_recovery_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Spans of archived log segments within which each server can be recovered to a point in time."""
+    return lifecycle.archive_recovery_windows(_t(spark, root, "backup_jobs"))
+
+
 def dump_manager_run(spark: SparkSession, root: str, fmt: str = "parquet", alias: str = "fleet_",
                      as_of: str = AS_OF, out: str | None = None) -> DataFrame:
     """Write every fleet table in full to a stamped folder; returns the manifest."""
@@ -65,6 +70,19 @@ def export_copy_text(spark: SparkSession, root: str, out: str | None = None) ->
                                   "requested_at", "requested_date")
 
 
+def restore_copy_text(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Administration requests loaded back from the copy text that their export wrote.
+
+    Lines that don't fit the table go to ``<out>/rejected``.
+    """
+    out = out or run_dir(spark, "restore_copy_text")
+    export_copy_text(spark, root, out)
+    lines = spark.read.option("lineSep", "\n").text(f"{out}/admin_requests").select(F.col("value").alias("line"))
+    rows, rejected = sinks.restored_copy_text(lines, _t(spark, root, "admin_requests").schema)
+    rejected.write.mode("errorifexists").text(f"{out}/rejected")
+    return rows
+
+
 def partition_calendar(spark: SparkSession, root: str, as_of: str = AS_OF_DAY, premake: int = 4) -> DataFrame:
     return lifecycle.partition_calendar(_t(spark, root, "relation_polls"), as_of, premake)
 

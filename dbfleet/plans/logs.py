@@ -51,6 +51,11 @@ def log_message_patterns(spark: SparkSession, root: str) -> DataFrame:
     return logs.log_message_patterns(_parsed(spark, root))
 
 
+def log_error_events(spark: SparkSession, root: str) -> DataFrame:
+    """Logged errors, each with the detail, hint, context and statement lines written after it."""
+    return logs.log_error_events(parse_server_logs(read_table(spark, root, "server_logs"), keep=["log_file", "line_no"]))
+
+
 def slow_statement_log(spark: SparkSession, root: str) -> DataFrame:
     return logs.slow_statement_log(_parsed(spark, root, "duration: "))
 

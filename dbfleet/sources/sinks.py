@@ -59,7 +59,7 @@ def read_latest(spark: SparkSession, path: str, schema=None) -> DataFrame | None
     return reader.parquet(f"{path}/v={versions[-1]}")
 
 
-def write_version(df: DataFrame, path: str) -> int:
+def write_version(df: DataFrame, path: str, fmt: str = "parquet", partition_cols: list[str] | None = None) -> int:
     """Write ``df`` as the next version of the table at ``path``; returns its number."""
     spark = df.sparkSession
     fs, p = _fs(spark, path)
@@ -68,7 +68,7 @@ def write_version(df: DataFrame, path: str) -> int:
         existing = [int(s.getPath().getName()[2:]) for s in fs.listStatus(p)
                     if s.getPath().getName().startswith("v=") and s.getPath().getName()[2:].isdigit()]
     version = (max(existing) + 1) if existing else 0
-    df.write.mode("errorifexists").parquet(f"{path}/v={version}")
+    df.write.mode("errorifexists").partitionBy(*(partition_cols or [])).format(fmt).save(f"{path}/v={version}")
     return version
 
 
@@ -115,6 +115,21 @@ def write_rule_lines(outcomes: DataFrame, path: str, run: int) -> None:
     write_partitioned(lines, path, ["cluster_name", "run"], "text")
 
 
+def write_access_files(outcomes: DataFrame, clusters: DataFrame, path: str) -> int:
+    """Write one complete access file for each cluster, as the next version of all files at ``path``.
+
+    A file starts with a comment, so a cluster without rules has one too; its lines follow in the order of the rules.
+    Line breaks inside a field become spaces, as one would start a rule of its own.
+    """
+    heads = clusters.filter("cluster_name IS NOT NULL").select(
+        "cluster_name", F.lit(None).cast("long").alias("rule_id"), F.concat(F.lit("# client access rules of "), "cluster_name").alias("line"))
+    lines = heads.unionByName(outcomes.filter("line IS NOT NULL").select("cluster_name", "rule_id", "line"))
+    lines = lines.withColumn("line", F.regexp_replace("line", r"[\r\n]+", " "))
+    # A cluster's lines meet in one task, in order, and so in one file.
+    lines = lines.repartition("cluster_name").sortWithinPartitions("cluster_name", F.col("rule_id").asc_nulls_first())
+    return write_version(lines.select("cluster_name", "line"), path, "text", ["cluster_name"])
+
+
 def store_parsed_logs(logs: DataFrame, path: str, *partition_cols: str) -> DataFrame:
     """Parse log lines once and store them: parsed ones under ``parsed=true``, the rest under ``parsed=false``.
 
@@ -168,7 +183,7 @@ def copy_text_value(col: str, dtype) -> F.Column:
     elif isinstance(dtype, DateType):
         v = F.date_format(c, "yyyy-MM-dd")
     elif isinstance(dtype, BooleanType):
-        v = F.when(c, F.lit("t")).otherwise(F.lit("f"))
+        v = F.when(c, F.lit("t")).when(~c, F.lit("f"))
     else:
         v = c.cast("string")
     return F.coalesce(v, F.lit("\\N"))
@@ -190,28 +205,47 @@ def export_copy_text(df: DataFrame, path: str, date_col: str, partition_col: str
     return back.select(F.col(partition_col).cast("date").alias(partition_col), F.col("value").alias("line"))
 
 
-def parse_copy_text(lines: DataFrame, schema, line_col: str = "line") -> DataFrame:
-    """Read copy-text lines back into typed columns of ``schema`` (the inverse of the export)."""
+# What a field of a type other than text looks like in copy text.
+FIELD_PATTERNS = {LongType: r"-?[0-9]+", TimestampNTZType: r"[0-9]{4,}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?",
+                  TimestampType: r"[0-9]{4,}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?", DateType: r"[0-9]{4,}-[0-9]{2}-[0-9]{2}",
+                  BooleanType: "[tf]"}
+
+
+def _unescaped(field: F.Column) -> F.Column:
+    """Undo the escapes of a text field.  Pairs of backslashes are cut out first, so what follows one is no escape."""
+    def plain(part):
+        for written, meant in (("\\t", "\t"), ("\\n", "\n"), ("\\r", "\r")):
+            part = F.replace(part, F.lit(written), F.lit(meant))
+        return part
+
+    return F.array_join(F.transform(F.split(field, r"\\\\", -1), plain), "\\")
+
+
+def restored_copy_text(lines: DataFrame, schema: StructType, line_col: str = "line") -> tuple[DataFrame, DataFrame]:
+    """Rows of ``schema`` from copy-text lines, and the lines that don't fit it.
+
+    A line needs one field for each column, in order, and each field the form and range of its column's
+    type.  Repeated lines give repeated rows.
+    """
     parts = F.split(F.col(line_col), "\t", -1)
-    cols = []
+    rows = lines.select(F.col(line_col).alias("_line"), parts.alias("_parts"))
+    values, fits = [], F.size("_parts") == len(schema.fields)
     for i, f in enumerate(schema.fields):
-        raw = F.element_at(parts, i + 1)
-        text = F.when(raw != "\\N", raw)
+        field = F.nullif(F.get("_parts", F.lit(i)), F.lit("\\N"))
         if isinstance(f.dataType, StringType):
-            # undo escapes left to right: \\ first protected by a placeholder
-            v = F.replace(text, F.lit("\\\\"), F.lit("\u0000"))
-            v = F.replace(v, F.lit("\\t"), F.lit("\t"))
-            v = F.replace(v, F.lit("\\n"), F.lit("\n"))
-            v = F.replace(v, F.lit("\\r"), F.lit("\r"))
-            v = F.replace(v, F.lit("\u0000"), F.lit("\\"))
-        elif isinstance(f.dataType, TimestampNTZType):
-            v = F.to_timestamp_ntz(text)
-        elif isinstance(f.dataType, BooleanType):
-            v = text == "t"
+            value = _unescaped(field)
         else:
-            v = text.cast(f.dataType)
-        cols.append(v.cast(f.dataType).alias(f.name))
-    return lines.select(*cols)
+            value = (field == "t") if isinstance(f.dataType, BooleanType) else field.try_cast(f.dataType)
+            pattern = FIELD_PATTERNS.get(type(f.dataType))
+            fits &= field.isNull() | (value.isNotNull() & (field.rlike(f"^{pattern}\\z") if pattern else F.lit(True)))
+        values.append(value.alias(f.name))
+    rows = rows.withColumn("_fits", fits)
+    return rows.filter("_fits").select(*values), rows.filter("NOT _fits").select(F.col("_line").alias(line_col))
+
+
+def parse_copy_text(lines: DataFrame, schema: StructType, line_col: str = "line") -> DataFrame:
+    """Read copy-text lines back into typed columns of ``schema`` (the inverse of the export)."""
+    return restored_copy_text(lines, schema, line_col)[0]
 
 
 # ---------------------------------------------------------------- whole-table exports
@@ -314,3 +348,7 @@ SELECT CAST(requested_at AS DATE) AS requested_date,
        || coalesce(replace(replace(replace(replace(CAST(object_name AS VARCHAR), '\', '\\'), chr(9), '\t'), chr(10), '\n'), chr(13), '\r'), '\N') || chr(9) || coalesce(replace(replace(replace(replace(CAST(requested_by AS VARCHAR), '\', '\\'), chr(9), '\t'), chr(10), '\n'), chr(13), '\r'), '\N') AS line
 FROM admin_requests
 """
+
+
+# Reference SQL for the restored table: the rows that were exported.
+RESTORE_COPY_TEXT_SQL = "SELECT * FROM admin_requests"

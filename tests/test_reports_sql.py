@@ -106,6 +106,14 @@ CASES = {
     "export_copy_text": (lifecycle_jobs.export_copy_text, sinks.EXPORT_COPY_TEXT_SQL),
     "account_request_batch": (access_jobs.account_request_batch, admin.ACCOUNT_REQUEST_BATCH_SQL),
     "stats_collector_run": (fleet_jobs.stats_collector_run, fleet.STATS_COLLECTOR_RUN_SQL),
+    "log_error_events": (log_jobs.log_error_events, logs.LOG_ERROR_EVENTS_SQL),
+    "archive_recovery_windows": (lifecycle_jobs.archive_recovery_windows, lifecycle.ARCHIVE_RECOVERY_WINDOWS_SQL),
+    "node_role_history": (health.node_role_history, instances.NODE_ROLE_HISTORY_SQL),
+    "database_growth_daily": (health.database_growth_daily, instances.DATABASE_GROWTH_DAILY_SQL),
+    "statement_regressions": (health.statement_regressions, statements.STATEMENT_REGRESSIONS_SQL),
+    "access_file_rebuild": (access_jobs.access_file_rebuild, access.ACCESS_FILE_REBUILD_SQL),
+    "account_access_review": (access_jobs.account_access_review, access.ACCOUNT_ACCESS_REVIEW_SQL),
+    "restore_copy_text": (lifecycle_jobs.restore_copy_text, sinks.RESTORE_COPY_TEXT_SQL),
     "stream_collect_stats": (streaming.stream_collect_stats, streaming.STREAM_COLLECT_STATS_SQL),
 }
 
