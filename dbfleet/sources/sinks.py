@@ -81,7 +81,7 @@ def replace_scope(current: DataFrame | None, fresh: DataFrame, scopes: DataFrame
     if current is None:
         return fresh
     keys = scopes.columns
-    kept = current.join(scopes, keys, "left_anti")
+    kept = current.join(scopes, keys, "left_anti").select(*current.columns)
     return kept.unionByName(fresh.select(*current.columns))
 
 

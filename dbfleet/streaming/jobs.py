@@ -6,25 +6,27 @@ Each job reads one fleet table as a file stream and handles it in micro-batches
 
 Exactly-once handling: every micro-batch writes its rows under ``<table>/batch=<id>``
 with overwrite, so a batch that is replayed after a failure replaces its own earlier
-attempt instead of adding to it.  Jobs whose result depends on rows from several batches
-(a poll's sessions, a host's probe sequence) keep the batches' deduplicated rows as a
-table and recompute only the keys a batch touched.  Results do not depend on how rows
-are split into batches or on where the stream was stopped.
+attempt instead of adding to it.  What a result needs to know of earlier batches (a poll's
+sessions so far, the rules already handled, a host's probes) lies in Spark's state store,
+by key, so a batch costs no more the longer the stream has run.  Results do not depend on
+how rows are split into batches or on where the stream was stopped.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dbfleet.operators import access, alarms, fleet, instances
-from dbfleet.operators.activity import session_counts, setting_as_of_poll
+from dbfleet.operators.activity import setting_as_of_poll
 from dbfleet.session import run_dir
 from dbfleet.sources import sinks
 from dbfleet.sources.fleet import COPY_KEYS, INSTANCE, table_path
 from dbfleet.sources.logs import PARSED_COLUMNS, SERVER_LOG_PARSE_SQL, parse_server_logs
+from dbfleet.streaming.health import MOVES, STATE_STORE, NodeHealth
 
 AS_OF = "2024-03-11 00:00:00"
 
@@ -46,10 +48,29 @@ def read_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> D
             .parquet(stream_path(spark, path)))
 
 
-def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str) -> None:
-    """Run ``handler`` on every micro-batch of what is available now, then stop."""
-    q = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
-         .trigger(availableNow=True).start())
+@contextmanager
+def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+    """Session settings that hold within the block; a streaming query keeps those it started with."""
+    before = {k: spark.conf.get(k, None) for k in values}
+    for k, v in values.items():
+        spark.conf.set(k, v)
+    try:
+        yield
+    finally:
+        for k, v in before.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append",
+                settings: dict[str, str] | None = None) -> None:
+    """Run ``handler`` on every micro-batch of what is available now, then stop.
+
+    In ``mode`` "update" a batch holds the changed rows of an aggregate or of keyed state.
+    """
+    writer = (stream.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
+              .trigger(availableNow=True))
+    with _settings(stream.sparkSession, settings or {}):
+        q = writer.start()
     q.awaitTermination()
 
 
@@ -80,28 +101,31 @@ def _source(spark: SparkSession, root: str, table: str, source: str | None) -> s
 
 
 def stream_alarms(spark: SparkSession, root: str, out: str | None = None, source: str | None = None) -> DataFrame:
-    """Active-session and connection-limit alarms of every poll seen in the session stream."""
+    """Active-session and connection-limit alarms of every poll seen in the session stream.
+
+    The state store holds the sessions seen, to drop copies, and each poll's running counts.
+    """
     out = out or run_dir(spark, "stream_alarms")
     settings = spark.read.parquet(table_path(root, "setting_polls"))
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*INSTANCE, "pid", "state").dropDuplicates(COPY_KEYS["session_polls"])
-        write_batch(rows, out, "sessions", batch_id)
-        stored = read_batches(spark, out, "sessions", batch_id)
-        touched = stored.filter(F.col("batch") == batch_id).select(*INSTANCE).distinct()
-        counts = session_counts(stored.join(touched, INSTANCE, "left_semi"))
-        limit = setting_as_of_poll(touched, settings, "max_connections", "max_connections") \
+    def handle(counts: DataFrame, batch_id: int) -> None:
+        # the changed counts are used twice, and only once may the state be asked for them
+        write_batch(counts, out, "counts", batch_id)
+        counts = spark.read.parquet(f"{out}/counts/batch={batch_id}")
+        known = settings.join(counts.select("host").distinct(), "host", "left_semi")
+        limit = setting_as_of_poll(counts, known, "max_connections", "max_connections") \
             .withColumn("max_connections", F.col("max_connections").try_cast("int"))
         j = counts.join(limit, INSTANCE, "left")
         pct = F.try_divide(F.col("sessions") * 100.0, F.nullif(F.col("max_connections"), F.lit(0)).cast("double"))
         a_sev, a_raised = alarms.active_severity(F.col("active"))
         l_sev, l_raised = alarms.limit_severity(pct)
-        write_batch(j.select(*INSTANCE, F.col("active").cast("long"), a_sev.alias("active_severity"),
-                             a_raised.cast("int").alias("active_raised"), F.col("sessions").cast("long"),
-                             "max_connections", l_sev.alias("limit_severity"),
-                             l_raised.cast("int").alias("limit_raised")), out, "alarms", batch_id)
+        write_batch(j.select(*INSTANCE, "active", a_sev.alias("active_severity"), a_raised.cast("int").alias("active_raised"), "sessions",
+                             "max_connections", l_sev.alias("limit_severity"), l_raised.cast("int").alias("limit_raised")), out, "alarms", batch_id)
 
-    run_batches(read_stream(spark, _source(spark, root, "session_polls", source)), handle, f"{out}/_checkpoint")
+    sessions = read_stream(spark, _source(spark, root, "session_polls", source)).select(*INSTANCE, "pid", "state")
+    counts = sessions.dropDuplicates(COPY_KEYS["session_polls"]).groupBy(*INSTANCE).agg(
+        F.count("pid").alias("sessions"), F.count_if((F.col("state") == "active") & F.col("pid").isNotNull()).alias("active"))
+    run_batches(counts, handle, f"{out}/_checkpoint", "update")
     result = read_batches(spark, out, "alarms")
     return latest_per_key(result, INSTANCE, result.select(*INSTANCE, "batch")).drop("batch")
 
@@ -111,24 +135,18 @@ def stream_alarms(spark: SparkSession, root: str, out: str | None = None, source
 
 def stream_rule_queue(spark: SparkSession, root: str, out: str | None = None, source: str | None = None,
                       as_of: str = AS_OF) -> DataFrame:
-    """Each queued rule handled once: validated, rendered, lines appended per cluster, outcome stored."""
+    """Each queued rule handled once: validated, rendered, lines appended per cluster, outcome stored.
+
+    The ids of handled rules lie in the state store, so a rule that comes again never reaches a batch.
+    """
     out = out or run_dir(spark, "stream_rule_queue")
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rules = batch.dropDuplicates(["rule_id"])
-        earlier = read_batches(spark, out, "seen", batch_id - 1)
-        if earlier is not None:
-            rules = rules.join(earlier.select("rule_id"), "rule_id", "left_anti")
-        rules = rules.persist()
-        try:
-            write_batch(rules.select("rule_id"), out, "seen", batch_id)
-            outcomes = access.access_rule_queue(rules, as_of)
-            write_batch(outcomes, out, "status", batch_id)
-            sinks.write_rule_lines(spark.read.parquet(f"{out}/status/batch={batch_id}"), f"{out}/rules", batch_id)
-        finally:
-            rules.unpersist()
+    def handle(rules: DataFrame, batch_id: int) -> None:
+        write_batch(access.access_rule_queue(rules, as_of), out, "status", batch_id)
+        sinks.write_rule_lines(spark.read.parquet(f"{out}/status/batch={batch_id}"), f"{out}/rules", batch_id)
 
-    run_batches(read_stream(spark, _source(spark, root, "rule_requests", source)), handle, f"{out}/_checkpoint")
+    rules = read_stream(spark, _source(spark, root, "rule_requests", source))
+    run_batches(rules.dropDuplicates(["rule_id"]), handle, f"{out}/_checkpoint")
     return read_batches(spark, out, "status").select("rule_id", "cluster_name", "reason", "new_status", "line")
 
 
@@ -137,21 +155,17 @@ def stream_rule_queue(spark: SparkSession, root: str, out: str | None = None, so
 
 def stream_health_state(spark: SparkSession, root: str, out: str | None = None,
                         source: str | None = None) -> DataFrame:
-    """UP/DOWN transitions per node from the connect probes of the poll stream."""
-    out = out or run_dir(spark, "stream_health_state")
+    """UP/DOWN transitions per node from the connect probes of the poll stream.
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        probes = batch.select("poll_id", "host", "snapshot_ts", "connect_ok").dropDuplicates(["poll_id"])
-        write_batch(probes, out, "probes", batch_id)
-        stored = read_batches(spark, out, "probes", batch_id)
-        hosts = stored.filter(F.col("batch") == batch_id).select("host").distinct()
-        write_batch(hosts, out, "touched", batch_id)
-        moves = instances.node_transitions(stored.join(hosts, "host", "left_semi").drop("batch"))
-        write_batch(moves, out, "transitions", batch_id)
-
-    run_batches(read_stream(spark, _source(spark, root, "host_polls", source)), handle, f"{out}/_checkpoint")
+    Hosts keep their probes by day in the state store (``NodeHealth``).  A batch writes the transitions of the days
+    that it changed, and the newest batch of a day counts.
+    """
+    out = out or run_dir(spark, "stream_health_state")
+    probes = read_stream(spark, _source(spark, root, "host_polls", source)).select("host", "poll_id", "snapshot_ts", "connect_ok")
+    moves = probes.groupBy("host").transformWithStateInPandas(NodeHealth(), MOVES, "Update", "None")
+    run_batches(moves, lambda batch, batch_id: write_batch(batch, out, "transitions", batch_id), f"{out}/_checkpoint", "update", STATE_STORE)
     moves = read_batches(spark, out, "transitions")
-    return latest_per_key(moves, ["host"], read_batches(spark, out, "touched")).select("host", "snapshot_ts", "state")
+    return latest_per_key(moves, ["host", "day"], moves).filter("snapshot_ts IS NOT NULL").select("host", "snapshot_ts", "state")
 
 
 # ---------------------------------------------------------------- collector reports
@@ -159,32 +173,38 @@ def stream_health_state(spark: SparkSession, root: str, out: str | None = None,
 
 def stream_collect_stats(spark: SparkSession, root: str, out: str | None = None,
                          source: str | None = None) -> DataFrame:
-    """Collector reports kept current as polls stream in; returns rows per report scope."""
+    """Collector reports kept current as polls stream in; returns rows per report scope.
+
+    ``latest/batch=<id>`` holds the newest poll of every host after a batch, the only thing that the next one needs
+    to know.  A host is collected again when its newest poll changes, and also when the time up to
+    which reports are taken passes a catalog snapshot of it.
+    """
     out = out or run_dir(spark, "stream_collect_stats")
     tables = {n: spark.read.parquet(table_path(root, n)) for n in ("relation_polls", "database_polls", "setting_polls")}
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.dropDuplicates(["poll_id"]), out, "polls", batch_id)
-        polls = read_batches(spark, out, "polls", batch_id)
-        order = F.struct("snapshot_ts", "poll_id")
-        now = polls.groupBy("host").agg(F.max(order).alias("_now"))
-        before = polls.filter(F.col("batch") < batch_id).groupBy("host").agg(F.max(order).alias("_before"))
-        # a host is refreshed only when this batch brought it a newer latest poll
-        changed = now.join(before, "host", "left").filter(
-            F.col("_before").isNull() | (F.col("_now") > F.col("_before"))).select("host").persist()
+        fresh = batch.select("host", "snapshot_ts", "poll_id", "in_recovery", "server_version")
+        before = spark.read.parquet(f"{out}/latest/batch={batch_id - 1}") if batch_id else fresh.limit(0)
+        newest = F.max_by(F.struct(*fresh.columns), F.struct("snapshot_ts", "poll_id")).alias("_poll")
+        write_batch(before.unionByName(fresh).groupBy("host").agg(newest).select("_poll.*"), out, "latest", batch_id)
+        now = spark.read.parquet(f"{out}/latest/batch={batch_id}")
+        start, end = (polls.agg(F.max("snapshot_ts")).first()[0] for polls in (before, now))
+        if end is None:
+            return
+        due = now.join(before, ["host", "snapshot_ts", "poll_id"], "left_anti").select("host")
+        if start is not None:
+            snapshots = tables["relation_polls"].filter((F.col("snapshot_ts") > F.lit(start)) & (F.col("snapshot_ts") <= F.lit(end)))
+            due = due.unionByName(snapshots.select("host").join(now, "host", "left_semi"))
+        due = due.distinct().persist()
         try:
-            if changed.isEmpty():
-                return
-            as_of = polls.agg(F.max("snapshot_ts")).first()[0].isoformat(sep=" ")
-            reports, counts, _ = fleet.collector_reports(
-                polls.drop("batch").join(changed, "host", "left_semi"), tables["relation_polls"],
-                tables["database_polls"], tables["setting_polls"], as_of)
-            for name, fresh in {**reports, "_counts": counts}.items():
+            reports, counts, _ = fleet.collector_reports(now.join(due, "host", "left_semi"), tables["relation_polls"], tables["database_polls"],
+                                                         tables["setting_polls"], end.isoformat(sep=" "))
+            for name, rows in {**reports, "_counts": counts}.items():
                 path = f"{out}/{name}"
-                current = sinks.read_latest(spark, path, schema=fresh.schema)
-                sinks.write_version(sinks.replace_scope(current, fresh, changed), path)
+                current = sinks.read_latest(spark, path, schema=rows.schema)
+                sinks.write_version(sinks.replace_scope(current, rows, due), path)
         finally:
-            changed.unpersist()
+            due.unpersist()
 
     run_batches(read_stream(spark, _source(spark, root, "host_polls", source)), handle, f"{out}/_checkpoint")
     counts = sinks.read_latest(spark, f"{out}/_counts")

@@ -3,11 +3,16 @@ and a restart over the same checkpoint neither repeats nor loses rows."""
 
 from __future__ import annotations
 
+import datetime as dt
 import os
+import random
+import shutil
 
 from pyspark.sql import functions as F
 
 from dbfleet.operators import access, alarms, fleet
+from dbfleet.operators.instances import node_transitions
+from dbfleet.plans import fleet as fleet_jobs
 from dbfleet.sources.logs import parse_server_logs
 from dbfleet.streaming import jobs
 
@@ -94,5 +99,48 @@ def test_stream_health_state_out_of_order(spark, tmp_path):
     src = str(tmp_path / "src")
     polls = _split(spark, root, "host_polls", src, parts=4)
     got = jobs.stream_health_state(spark, root, out=str(tmp_path / "out"), source=src)
-    from dbfleet.operators.instances import node_transitions
     assert _rows(got) == _rows(node_transitions(polls.dropDuplicates(["poll_id"])))
+
+
+def test_late_probes_change_later_days(spark, tmp_path):
+    """Made-up probes that arrive in any order, some twice, over several runs of the stream."""
+    rnd = random.Random(6)
+    start = dt.datetime(2024, 3, 4)
+    probes = [(k, f"h{k % 2}", start + dt.timedelta(hours=5 * (k // 2)), rnd.random() < 0.5) for k in range(160)]
+    rnd.shuffle(probes)
+    schema, src, out = "poll_id long, host string, snapshot_ts timestamp_ntz, connect_ok boolean", tmp_path / "src", str(tmp_path / "out")
+    for k in range(4):
+        spark.createDataFrame(probes[40 * k:40 * k + 45], schema).coalesce(1).write.mode("append").parquet(str(src))
+        got = jobs.stream_health_state(spark, "", out=out, source=str(src))
+        assert _rows(got) == _rows(node_transitions(spark.createDataFrame(probes[:40 * k + 45], schema)))
+    assert spark.conf.get("spark.sql.streaming.stateStore.providerClass").endswith("HDFSBackedStateStoreProvider")
+
+
+def test_batches_read_no_earlier_rows(spark, tmp_path):
+    """Results stay right when everything that earlier batches stored as input is gone."""
+    root, src, out = data_root("sf0.01"), str(tmp_path / "src"), str(tmp_path / "out")
+    sessions = spark.read.parquet(os.path.join(root, "session_polls.parquet"))
+    parts = sessions.withColumn("_part", F.pmod(F.xxhash64("host", "snapshot_ts", "pid"), F.lit(2)))
+    parts.filter("_part = 0").drop("_part").coalesce(1).write.parquet(src)
+    jobs.stream_alarms(spark, root, out=out, source=src)
+    shutil.rmtree(os.path.join(out, "counts"))
+    parts.filter("_part = 1").drop("_part").coalesce(1).write.mode("append").parquet(src)
+    sessions.limit(50).coalesce(1).write.mode("append").parquet(src)  # copies
+    got = jobs.stream_alarms(spark, root, out=out, source=src).select("host", "snapshot_ts", "sessions")
+    assert _rows(got) == _rows(sessions.groupBy("host", "snapshot_ts").agg(F.count_distinct("pid")))
+
+
+def test_collector_stream_follows_hosts_whose_polls_end_early(spark, tmp_path):
+    root, src = data_root("sf0.01"), str(tmp_path / "src")
+    polls = spark.read.parquet(os.path.join(root, "host_polls.parquet"))
+    quiet = polls.filter("in_recovery = false").agg(F.min("host")).first()[0]
+    early = polls.filter((F.col("host") != quiet) | (F.col("snapshot_ts") < F.lit("2024-03-06").cast("timestamp_ntz")))
+    early.orderBy("snapshot_ts").coalesce(1).write.option("maxRecordsPerFile", 1 + early.count() // 4).parquet(src)
+    got = jobs.stream_collect_stats(spark, root, out=str(tmp_path / "out"), source=src)
+    tables = tmp_path / "tables"
+    for name in ("relation_polls", "database_polls", "setting_polls"):
+        spark.read.parquet(os.path.join(root, f"{name}.parquet")).write.parquet(str(tables / f"{name}.parquet"))
+    early.write.parquet(str(tables / "host_polls.parquet"))
+    as_of = early.agg(F.max("snapshot_ts")).first()[0].isoformat(sep=" ")
+    want = fleet_jobs.stats_collector_run(spark, str(tables), as_of, str(tmp_path / "batch"))
+    assert _rows(got) == _rows(want) and got.filter(F.col("host") == quiet).count() > 0
