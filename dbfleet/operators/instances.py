@@ -12,6 +12,9 @@ from dbfleet.sources.fleet import DATABASE, INSTANCE, drop_copies
 
 GIB = 1 << 30
 
+# Autovacuum workers of a server that doesn't report the setting: the server's default.
+DEFAULT_AUTOVACUUM_WORKERS = 3
+
 # Multipliers of the units in which the server reports memory settings.
 UNIT_BYTES = {"8kB": 8192, "kB": 1024, "MB": 1048576}
 
@@ -110,7 +113,7 @@ def config_advice(polls: DataFrame, settings: DataFrame) -> DataFrame:
     names = ["max_connections", "shared_buffers", "work_mem", "maintenance_work_mem",
              "effective_cache_size", "autovacuum_max_workers"]
     conf = latest_snapshot(settings.select("host", "snapshot_ts", "name", "setting", "unit"), ["host"])
-    conf = drop_copies(conf.filter(F.col("name").isin(*names)), "setting_polls")
+    conf = drop_copies(conf, "setting_polls")
     mult = F.coalesce(F.element_at(F.create_map(*[x for k, v in UNIT_BYTES.items()
                                                   for x in (F.lit(k), F.lit(v))]), F.col("unit")),
                       F.lit(1))
@@ -131,7 +134,7 @@ def config_advice(polls: DataFrame, settings: DataFrame) -> DataFrame:
         advice("shared_buffers", F.col("b")),
         advice("work_mem", (F.col("ram") - F.col("b")) / (16 * F.col("cores"))),
         advice("maintenance_work_mem",
-               F.least(0.15 * (F.col("ram") - F.col("b")) / F.col("autovacuum_max_workers"),
+               F.least(0.15 * (F.col("ram") - F.col("b")) / F.coalesce("autovacuum_max_workers", F.lit(DEFAULT_AUTOVACUUM_WORKERS)),
                        F.lit(float(GIB)))),
         advice("effective_cache_size", F.col("b") + F.col("os_cache")),
     )).alias("r"))
@@ -395,7 +398,7 @@ SELECT b.host, n.name, st.current,
        CAST(CASE n.name WHEN 'max_connections' THEN greatest(4 * b.cores, 100)
                         WHEN 'shared_buffers' THEN b.buf
                         WHEN 'work_mem' THEN (b.ram - b.buf) / (16 * b.cores)
-                        WHEN 'maintenance_work_mem' THEN least(0.15 * (b.ram - b.buf) / b.workers, 1073741824)
+                        WHEN 'maintenance_work_mem' THEN least(0.15 * (b.ram - b.buf) / coalesce(b.workers, 3), 1073741824)
                         WHEN 'effective_cache_size' THEN b.buf + b.os_cache END AS DOUBLE) AS recommended
 FROM b CROSS JOIN names n LEFT JOIN st ON st.host = b.host AND st.name = n.name
 """

@@ -17,9 +17,12 @@ from dbfleet.sources.fleet import DATABASE, INSTANCE, drop_copies
 DUMP_KINDS = ["dump", "role_dump", "full_dump"]
 DEFAULT_DUMP_FORMAT = "custom"
 
-# FOR VALUES FROM ('a') TO ('b') of a range partition
+# FOR VALUES FROM ('a') TO ('b') of a range partition, and of one by time: both bounds start with a full date.
+# A bound like '1000' is a number, though it could be read as a year.
 RANGE_BOUND = r"^FOR VALUES FROM \('([^']*)'\) TO \('([^']*)'\)$"
 
+TIME_BOUND = r"^FOR VALUES FROM \('([0-9]{4,}-[0-9]{2}-[0-9]{2}[^']*)'\) TO \('([0-9]{4,}-[0-9]{2}-[0-9]{2}[^']*)'\)$"
+
 # <stem>_<year>_<month>_<day>, numbers without leading zeros
 DAILY_SUFFIX = r"^(.+)_([1-9][0-9]*)_([1-9][0-9]?)_([1-9][0-9]?)$"
 
@@ -151,11 +154,11 @@ def range_partitions(relations: DataFrame) -> tuple[DataFrame, DataFrame]:
     parents = rel.filter(F.col("relkind") == "p").select(
         *DATABASE, F.col("oid").alias("parent_oid"), F.col("schemaname").alias("parent_schema"),
         F.col("relname").alias("parent_name"))
-    children = rel.filter(F.col("relispartition") & F.col("partition_bound").rlike(RANGE_BOUND)).select(
+    children = rel.filter(F.col("relispartition") & F.col("partition_bound").rlike(TIME_BOUND)).select(
         *DATABASE, "parent_oid", F.col("relname").alias("partition_name"),
         F.regexp_extract("partition_bound", RANGE_BOUND, 1).try_cast("timestamp_ntz").alias("lower_bound"),
         F.regexp_extract("partition_bound", RANGE_BOUND, 2).try_cast("timestamp_ntz").alias("upper_bound"))
-    # ranges over text or numbers are not time partitions
+    # nor is a range with impossible dates a time partition
     return parents, children.filter("lower_bound IS NOT NULL AND upper_bound IS NOT NULL")
 
 

@@ -89,8 +89,12 @@ _DDL = (r"(?is)^statement: (" + "|".join(DDL_VERBS) + ") (" + "|".join(DDL_OBJEC
         + r")(?: (.*))?$")
 
 
-def ddl_policy_violations(parsed: DataFrame, allowed_users=("postgres",)) -> DataFrame:
-    """Create, alter or drop of functions, rules, triggers or tables by users not allowed."""
+def ddl_policy_violations(parsed: DataFrame, allowed_users=("postgres",), protected: list[str] | None = None) -> DataFrame:
+    """Create, alter or drop of functions, rules, triggers or tables by users not allowed.
+
+    With ``protected`` only statements on these objects count, whatever their schema: "t" also stands for
+    "public.t", while "public.t" is that table alone.
+    """
     msg = F.col("message")
     rows = parsed.filter(F.col("parsed") & F.lower(msg).startswith("statement: ") & msg.rlike(_DDL))
     verb = F.upper(F.regexp_extract(msg, _DDL, 1))
@@ -99,6 +103,10 @@ def ddl_policy_violations(parsed: DataFrame, allowed_users=("postgres",)) -> Dat
     obj = F.split(F.split(rest, " ", 2)[0], r"\(", 2)[0]
     out = rows.select("line_id", "host", "log_time", "usename",
                       F.concat(verb, F.lit(" "), kind).alias("tag"), obj.alias("object"))
+    if protected is not None:
+        plain = F.lower(F.replace("object", F.lit('"'), F.lit("")))
+        names = [p.lower() for p in protected]
+        out = out.filter(plain.isin(*names) | F.substring_index(plain, ".", -1).isin(*names))
     return out.filter(F.col("usename").isNull() | ~F.col("usename").isin(*allowed_users))
 
 

@@ -174,7 +174,7 @@ def index_columns(relations: DataFrame) -> DataFrame:
                  lambda k: (k > 0) & (k <= F.size(F.col("column_names")))),
         lambda k: F.element_at(F.col("column_names"), k))
     return joined.select(*DATABASE, "table_name", F.col("relname").alias("index_name"),
-                         F.array_join(names, ", ").alias("columns"))
+                         F.array_join(names, ",").alias("columns"))
 
 
 def index_usage_pct(relations: DataFrame) -> DataFrame:
@@ -218,7 +218,7 @@ def seq_scan_report(relations: DataFrame, n: int | None = 5) -> DataFrame:
                        .select(*DATABASE, "oid", "schemaname", "relname", "seq_scan", "seq_tup_read"),
                        "relation_polls", scope=DATABASE)
     ranked = top_per_scope(rows, DATABASE,
-                           [F.col("seq_scan").asc_nulls_last(), F.col("seq_tup_read").asc(), "oid"], n)
+                           [F.col("seq_scan").asc_nulls_last(), F.col("seq_tup_read").desc(), "oid"], n)
     return ranked.select(
         *DATABASE, "schemaname", "relname", "seq_scan", "seq_tup_read",
         F.when(F.col("seq_scan") != 0, F.expr("seq_tup_read div seq_scan")).cast("long")
@@ -444,7 +444,7 @@ FROM r
 SEQ_SCAN_REPORT_SQL = """
 WITH r AS (SELECT DISTINCT * FROM relation_polls WHERE relkind = 'r' AND schemaname NOT IN ('pg_catalog', 'information_schema') AND NOT starts_with(schemaname, 'pg_toast') AND seq_tup_read > 0),
 k AS (SELECT *, row_number() OVER (PARTITION BY host, snapshot_ts, datname
-                                   ORDER BY seq_scan ASC NULLS LAST, seq_tup_read ASC, oid ASC NULLS FIRST) AS rank
+                                   ORDER BY seq_scan ASC NULLS LAST, seq_tup_read DESC, oid ASC NULLS FIRST) AS rank
       FROM r)
 SELECT host, snapshot_ts, datname, schemaname, relname, seq_scan, seq_tup_read,
        CASE WHEN seq_scan <> 0 THEN seq_tup_read // seq_scan END AS rows_per_scan, CAST(rank AS INTEGER) AS rank
@@ -492,7 +492,7 @@ i AS (SELECT * FROM r WHERE relkind = 'i')
 SELECT i.host, i.snapshot_ts, i.datname, t.relname AS table_name, i.relname AS index_name,
        array_to_string(list_transform(list_filter(coalesce(i.indkey, []),
                                                   lambda a: a > 0 AND a <= len(coalesce(t.column_names, []))),
-                                      lambda a: t.column_names[a]), ', ') AS columns
+                                      lambda a: t.column_names[a]), ',') AS columns
 FROM i JOIN t ON t.host = i.host AND t.snapshot_ts = i.snapshot_ts AND t.datname = i.datname AND t.oid = i.indrelid
 """
 

@@ -60,8 +60,9 @@ def slow_statement_log(spark: SparkSession, root: str) -> DataFrame:
     return logs.slow_statement_log(_parsed(spark, root, "duration: "))
 
 
-def ddl_policy_violations(spark: SparkSession, root: str) -> DataFrame:
-    return logs.ddl_policy_violations(_parsed(spark, root))
+def ddl_policy_violations(spark: SparkSession, root: str, protected: list[str] | None = None) -> DataFrame:
+    """DDL by users who may not run it, on any object or on the ``protected`` ones."""
+    return logs.ddl_policy_violations(_parsed(spark, root), protected=protected)
 
 
 def write_logs_by_day(spark: SparkSession, root: str) -> DataFrame:

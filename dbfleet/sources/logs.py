@@ -7,13 +7,14 @@ Hosts write one of three ``log_line_prefix`` formats:
 * C: ``%m [%p] %h %d %u %i ``  - time, pid, client, database, user, tag
 
 after which the server writes ``LEVEL:  message``.  Client, database and user never hold
-spaces, the application and the command tag may, so each format is one anchored regular
-expression that pins the time, the numeric pid and the level.  Formats are tried in the
-order A, C, B; a line none of them matches is kept, flagged ``parsed = false``.
-
-The three formats are one alternation, so a line costs a single regular-expression pass:
-the match is rewritten into its groups joined by a separator and split once, instead of
-extracting every group with a pass of its own.
+spaces, the application and the command tag may, and messages may hold text like a level or a
+number.  Of all ways to read a line, the one with the earliest level counts, so what follows a level is
+never taken for one; then the formats in the order A, C, B; then the longest application.  A line
+that no format fits is kept, flagged ``parsed = false``.
+
+A line costs a single regular-expression pass: lookaheads read its start in each format, and the
+match is rewritten into their groups joined by a separator and split once, instead of extracting every
+group with a pass of its own.
 """
 
 from __future__ import annotations
@@ -27,23 +28,21 @@ LEVELS = ["DEBUG1", "DEBUG2", "DEBUG3", "DEBUG4", "DEBUG5", "INFO", "NOTICE", "W
 
 ERROR_LEVELS = ["ERROR", "FATAL", "PANIC"]
 
-_TIME = r"(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}) UTC"
+_TIME = r"(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}) UTC "
+_AFTER_TIME = ".{28}"
 _LEVEL = "(" + "|".join(LEVELS) + "):  "
-_WORD = r"([^ ]*)"
+_WORD = r"([^ ]*) "
 
-# field order of each format's groups
+# Start of a line up to its message in each format, and the fields of the groups.  Every part is as short as can be, which
+# finds the earliest level.  In A the first number counts as pid for now: if no level follows it, none follows a later one.
 FORMATS = {
-    "A": (rf"^{_TIME} {_WORD} {_WORD} {_WORD} (.*) (\d+) (.*?) {_LEVEL}(.*)$",
-          ["log_time", "client", "datname", "usename", "application", "pid", "command_tag",
-           "level", "message"]),
-    "C": (rf"^{_TIME} \[(\d+)\] {_WORD} {_WORD} {_WORD} (.*?) {_LEVEL}(.*)$",
-          ["log_time", "pid", "client", "datname", "usename", "command_tag", "level", "message"]),
-    "B": (rf"^{_TIME} \[(\d+)\] {_LEVEL}(.*)$",
-          ["log_time", "pid", "level", "message"]),
+    "A": (rf"{_WORD}{_WORD}{_WORD}(?>(.*?) (\d+) )(.*?) {_LEVEL}", ["client", "datname", "usename", "application", "pid", "command_tag", "level"]),
+    "C": (rf"\[(\d+)\] {_WORD}{_WORD}{_WORD}(.*?) {_LEVEL}", ["pid", "client", "datname", "usename", "command_tag", "level"]),
+    "B": (rf"\[(\d+)\] {_LEVEL}", ["pid", "level"]),
 }
 
-FIELDS = ["log_time", "pid", "client", "datname", "usename", "application", "command_tag",
-          "level", "message"]
+# An application, pid and command tag with a later number that can be the pid as well.
+_LONGER_APPLICATION = r"^(.*) (\d+) (.*)$"
 
 _SEP = "\u0001"
 _MARK = "\u0002"
@@ -54,14 +53,17 @@ PARSED_COLUMNS = ["line_id", "host", "log_time", "pid", "client", "datname", "us
                   "application", "command_tag", "level", "message", "parsed"]
 
 
-def _combined():
-    """All formats as one alternation (tried in order) and each format's group offset."""
-    offsets, parts, n = {}, [], 0
-    for name, (pattern, fields) in FORMATS.items():
-        offsets[name] = n
-        parts.append(pattern[1:-1])  # strip the anchors; the alternation is anchored once
-        n += len(fields)
-    return "(?s)^(?:" + "|".join(f"(?:{p})" for p in parts) + ")$", offsets, n
+def _line_starts() -> tuple[str, dict[str, int], int]:
+    """One pattern for the start of a line in every format, and the place of each format's first group.
+
+    Group 1 is the time; a format's first group holds all of the line before its message.
+    """
+    places, pattern, n = {}, f"(?s)^(?={_TIME})", 2
+    for name, (start, fields) in FORMATS.items():
+        places[name] = n
+        pattern += f"(?=({_AFTER_TIME}{start})?)"
+        n += 1 + len(fields)
+    return pattern, places, n - 1
 
 
 def _escaped(c):
@@ -83,48 +85,49 @@ def parse_server_logs(logs: DataFrame, keep: list[str] | None = None) -> DataFra
     ``line_no`` for the quarantine).
     """
     keep = keep or []
-    pattern, offsets, n_groups = _combined()
-    # A matching line is rewritten to MARK, SEP, then every group of every format joined
-    # by SEP (groups of the formats that did not match come out empty); a line that does
-    # not match comes back unchanged and does not start with the marker.
-    replacement = _MARK + _SEP + _SEP.join(f"${i + 1}" for i in range(n_groups))
-    rewritten = F.regexp_replace(_escaped(F.col("value")), F.lit(pattern), F.lit(replacement))
+    pattern, places, n_groups = _line_starts()
+    # A line that starts with a time gets MARK and the groups in front, joined by SEP (groups of
+    # formats that don't fit come out empty), and follows them itself.
+    groups = _MARK + _SEP + _SEP.join(f"${i + 1}" for i in range(n_groups)) + _SEP
+    rewritten = F.regexp_replace(_escaped(F.col("value")), F.lit(pattern), F.lit(groups))
     df = logs.select("line_id", "host", *keep, "value",
-                     F.split(rewritten, _SEP, n_groups + 1).alias("_parts"))
-    parts = F.col("_parts")
-    hit = F.element_at(parts, 1) == _MARK
-
-    def group(fmt: str, field: str):
-        fields = FORMATS[fmt][1]
-        if field not in fields:
-            return F.lit(None).cast("string")
-        return F.element_at(parts, offsets[fmt] + fields.index(field) + 2)
-
-    # the time field is never empty, so it tells which format matched; a line with an
-    # impossible date counts as unparsed
-    fmt = F.when(~hit, F.lit(None))
-    for name in FORMATS:
-        fmt = fmt.when(group(name, "log_time").try_cast("timestamp_ntz").isNotNull(), F.lit(name))
+                     F.split(rewritten, _SEP, n_groups + 2).alias("_parts"))
+    part = lambda k: F.element_at("_parts", k + 1)
+    timed = F.element_at("_parts", 1) == _MARK
+    size = {name: F.when(timed, F.nullif(F.length(part(place)), F.lit(0))) for name, place in places.items()}
+    # an impossible date leaves a line unparsed
+    log_time = F.when(timed, part(1).try_cast("timestamp_ntz"))
+    df = df.select("*", log_time.alias("_time"), F.when(log_time.isNotNull(), F.least(*size.values())).alias("_start"))
+    fmt = F.lit(None).cast("string")
+    for name in reversed(FORMATS):
+        fmt = F.when(F.col("_start") == size[name], name).otherwise(fmt)
     df = df.withColumn("_fmt", fmt)
 
     def field(f: str):
-        expr = None
-        for name in FORMATS:
-            g = group(name, f)
-            expr = F.when(F.col("_fmt") == name, g) if expr is None else expr.when(F.col("_fmt") == name, g)
+        expr = F.lit(None).cast("string")
+        for name, (_, fields) in FORMATS.items():
+            if f in fields:
+                expr = F.when(F.col("_fmt") == name, part(places[name] + 1 + fields.index(f))).otherwise(expr)
         return expr
 
+    # Rarely a later number can be the pid too.
+    names = ["application", "pid", "command_tag"]
+    joined = F.concat_ws(" ", *[field(f) for f in names])
+    again = (F.col("_fmt") == "A") & field("command_tag").rlike(r"(^| )\d+ ")
+    settled = {f: F.when(again, F.regexp_extract(joined, "(?s)" + _LONGER_APPLICATION, k)).otherwise(field(f)) for k, f in enumerate(names, 1)}
+
     def nonempty(f: str):
-        return _restored(F.nullif(field(f), F.lit("")))
+        return _restored(F.nullif(settled.get(f, field(f)), F.lit("")))
 
     parsed = F.col("_fmt").isNotNull()
+    message = F.substr(part(n_groups + 1), F.col("_start") + 1)
     fields = F.struct(
-        field("log_time").try_cast("timestamp_ntz").alias("log_time"),
+        F.when(parsed, F.col("_time")).alias("log_time"),
         nonempty("pid").try_cast("int").alias("pid"),
         nonempty("client").alias("client"), nonempty("datname").alias("datname"),
         nonempty("usename").alias("usename"), nonempty("application").alias("application"),
         nonempty("command_tag").alias("command_tag"), nonempty("level").alias("level"),
-        F.when(parsed, _restored(field("message"))).otherwise(F.col("value")).alias("message"),
+        F.when(parsed, _restored(message)).otherwise(F.col("value")).alias("message"),
         parsed.alias("parsed"))
     # The fields leave through a one-row generator.  Catalyst pushes a filter down through
     # projections by substituting each column's expression, so a report filtering on
@@ -133,39 +136,26 @@ def parse_server_logs(logs: DataFrame, keep: list[str] | None = None) -> DataFra
     return df.select("line_id", "host", *keep, F.inline(F.array(fields)))
 
 
-def parsed_lines(logs: DataFrame) -> DataFrame:
-    """Only the lines whose prefix parsed."""
-    return parse_server_logs(logs).filter(F.col("parsed"))
-
-
-# Reference SQL (DuckDB dialect) for the parsed lines: each prefix format as one full-line
-# pattern, tried A, C, B.
+# Reference SQL (DuckDB dialect) for the parsed lines: the shortest start of the line in each format, then the fields of the
+# shortest of these.
 _SQL_TIME = r"(\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\.\d{3}) UTC"
-_SQL_LEVEL = r"(DEBUG[1-5]|INFO|NOTICE|WARNING|ERROR|LOG|FATAL|PANIC|DETAIL|HINT|QUERY|CONTEXT|STATEMENT|LOCATION)"
-_SQL_FORMAT_A = rf"^{_SQL_TIME} (\S*) (\S*) (\S*) (.*) (\d+) (.*?) {_SQL_LEVEL}:  (.*)$"
-_SQL_FORMAT_C = rf"^{_SQL_TIME} \[(\d+)\] (\S*) (\S*) (\S*) (.*?) {_SQL_LEVEL}:  (.*)$"
-_SQL_FORMAT_B = rf"^{_SQL_TIME} \[(\d+)\] {_SQL_LEVEL}:  (.*)$"
+_SQL_LEVEL = r"(?:DEBUG[1-5]|INFO|NOTICE|WARNING|ERROR|LOG|FATAL|PANIC|DETAIL|HINT|QUERY|CONTEXT|STATEMENT|LOCATION)"
 
 SERVER_LOG_PARSE_SQL = rf"""
-WITH f AS (SELECT *, CASE WHEN regexp_matches(value, '(?s){_SQL_FORMAT_A}') THEN 'A'
-                          WHEN regexp_matches(value, '(?s){_SQL_FORMAT_C}') THEN 'C'
-                          WHEN regexp_matches(value, '(?s){_SQL_FORMAT_B}') THEN 'B' END AS fmt
+WITH h AS (SELECT line_id, host, value,
+                  nullif(regexp_extract(value, '(?s)^{_SQL_TIME} [^ ]* [^ ]* [^ ]* .*? \d+ .*? {_SQL_LEVEL}:  ', 0), '') AS a,
+                  nullif(regexp_extract(value, '(?s)^{_SQL_TIME} \[\d+\] [^ ]* [^ ]* [^ ]* .*? {_SQL_LEVEL}:  ', 0), '') AS c,
+                  nullif(regexp_extract(value, '(?s)^{_SQL_TIME} \[\d+\] {_SQL_LEVEL}:  ', 0), '') AS b
            FROM server_logs),
-p AS (SELECT line_id, host, value, fmt,
-             regexp_extract(value, '(?s){_SQL_FORMAT_A}', ['t', 'client', 'db', 'usr', 'app', 'pid', 'tag', 'lvl', 'msg']) AS a,
-             regexp_extract(value, '(?s){_SQL_FORMAT_C}', ['t', 'pid', 'client', 'db', 'usr', 'tag', 'lvl', 'msg']) AS c,
-             regexp_extract(value, '(?s){_SQL_FORMAT_B}', ['t', 'pid', 'lvl', 'msg']) AS b
-      FROM f)
-SELECT line_id, host,
-       CAST(CASE fmt WHEN 'A' THEN a.t WHEN 'C' THEN c.t WHEN 'B' THEN b.t END AS TIMESTAMP) AS log_time,
-       TRY_CAST(CASE fmt WHEN 'A' THEN a.pid WHEN 'C' THEN c.pid WHEN 'B' THEN b.pid END AS INTEGER) AS pid,
-       nullif(CASE fmt WHEN 'A' THEN a.client WHEN 'C' THEN c.client END, '') AS client,
-       nullif(CASE fmt WHEN 'A' THEN a.db WHEN 'C' THEN c.db END, '') AS datname,
-       nullif(CASE fmt WHEN 'A' THEN a.usr WHEN 'C' THEN c.usr END, '') AS usename,
-       nullif(CASE fmt WHEN 'A' THEN a.app END, '') AS application,
-       nullif(CASE fmt WHEN 'A' THEN a.tag WHEN 'C' THEN c.tag END, '') AS command_tag,
-       CASE fmt WHEN 'A' THEN a.lvl WHEN 'C' THEN c.lvl WHEN 'B' THEN b.lvl END AS level,
-       CASE fmt WHEN 'A' THEN a.msg WHEN 'C' THEN c.msg WHEN 'B' THEN b.msg ELSE value END AS message,
-       fmt IS NOT NULL AS parsed
+f AS (SELECT *, least(length(a), length(c), length(b)) AS n,
+             CASE WHEN TRY_CAST(regexp_extract(value, '(?s)^{_SQL_TIME}', 1) AS TIMESTAMP) IS NULL THEN NULL
+                  WHEN length(a) = n THEN 'A' WHEN length(c) = n THEN 'C' WHEN length(b) = n THEN 'B' END AS fmt FROM h),
+p AS (SELECT *, CASE fmt
+        WHEN 'A' THEN regexp_extract(a, '(?s)^{_SQL_TIME} ([^ ]*) ([^ ]*) ([^ ]*) (.*) (\d+) (.*) ({_SQL_LEVEL}):  $', ['t', 'client', 'db', 'usr', 'app', 'pid', 'tag', 'lvl'])
+        WHEN 'C' THEN regexp_extract(c, '(?s)^{_SQL_TIME} \[(\d+)\] ([^ ]*) ([^ ]*) ([^ ]*) (.*)() ({_SQL_LEVEL}):  $', ['t', 'pid', 'client', 'db', 'usr', 'tag', 'app', 'lvl'])
+        WHEN 'B' THEN regexp_extract(b, '(?s)^{_SQL_TIME} \[(\d+)\]()()()()() ({_SQL_LEVEL}):  $', ['t', 'pid', 'client', 'db', 'usr', 'tag', 'app', 'lvl']) END AS m FROM f)
+SELECT line_id, host, TRY_CAST(m.t AS TIMESTAMP) AS log_time, TRY_CAST(m.pid AS INTEGER) AS pid, nullif(m.client, '') AS client, nullif(m.db, '') AS datname,
+       nullif(m.usr, '') AS usename, nullif(m.app, '') AS application, nullif(m.tag, '') AS command_tag, m.lvl AS level,
+       CASE WHEN fmt IS NULL THEN value ELSE substr(value, n + 1) END AS message, fmt IS NOT NULL AS parsed
 FROM p
 """
