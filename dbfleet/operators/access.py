@@ -30,19 +30,19 @@ RULE_METHODS = ["md5", "scram-sha-256"]
 
 
 def acl_privileges(relations: DataFrame) -> DataFrame:
-    """One row per (relation, grantee, privilege) decoded from the access lists."""
+    """One row per (relation, grantee, grantor, privilege) decoded from the access lists."""
     rows = relations.filter(F.col("relkind").isin("r", "v", "p") & F.col("relacl").isNotNull())
     rows = drop_copies(rows.select(*DATABASE, "oid", "schemaname", "relname", "relacl"), "relation_polls")
     item = rows.select(*DATABASE, "schemaname", "relname", F.explode("relacl").alias("item"))
-    pat = r"^(.*)=([^=/]*)/([^/]*)$"
+    pat = r"^(.*)=([^=/]*)/([^/]*)$"  # grantee, letters and grantor
     grantee = F.regexp_extract("item", pat, 1)
     letters = F.regexp_extract("item", pat, 2)
     mapping = F.create_map(*[x for k, v in ACL_PRIVILEGES.items() for x in (F.lit(k), F.lit(v))])
     dec = item.filter(F.col("item").rlike(pat)).select(
         *DATABASE, "schemaname", "relname",
         F.when(grantee == "", F.lit("PUBLIC")).otherwise(grantee).alias("grantee"),
-        F.explode(F.split(letters, "")).alias("letter"))
-    return dec.select(*DATABASE, "schemaname", "relname", "grantee",
+        F.regexp_extract("item", pat, 3).alias("grantor"), F.explode(F.split(letters, "")).alias("letter"))
+    return dec.select(*DATABASE, "schemaname", "relname", "grantee", "grantor",
                       F.element_at(mapping, F.col("letter")).alias("privilege")) \
         .filter(F.col("privilege").isNotNull())
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dbfleet.functions.scalars import is_user_database
+from dbfleet.functions.scalars import is_user_database, seconds_between
 from dbfleet.operators.instances import latest_per_host
 from dbfleet.sources.fleet import DATABASE, INSTANCE, drop_copies
 
@@ -84,6 +84,28 @@ def backup_generations(jobs: DataFrame, keep: int = 3) -> DataFrame:
                     (F.col("generation") <= keep).alias("keep"))
 
 
+def server_restore_plan(databases: DataFrame, jobs: DataFrame, as_of: str) -> DataFrame:
+    """Backup files that bring each server back to its state before ``as_of``: its roles first, then every user database.
+
+    The newest backup finished by then is taken, be it of the one database or of the whole server.  Steps
+    without a usable backup are listed with empty columns.
+    """
+    cut = F.lit(as_of).cast("timestamp_ntz")
+    present = latest_of(databases.select(*DATABASE), ["host"], as_of)
+    steps = present.select("host", F.lit(1).alias("step"), F.lit(None).cast("string").alias("datname")).unionByName(
+        present.filter(is_user_database("datname")).select("host", F.lit(2).alias("step"), "datname")).distinct()
+    usable = jobs.filter(F.col("ok") & (F.col("finished_at") <= cut))
+    newest = F.max_by(F.struct("job_id", "kind", "path", "started_at"), F.struct("started_at", "job_id")).alias("_job")
+    roles = usable.filter(F.col("kind").isin("role_dump", "full_dump")).groupBy("host").agg(newest).select("host", F.lit(1).alias("step"), F.col("_job").alias("_roles"))
+    whole = usable.filter("kind = 'full_dump'").groupBy("host").agg(newest).select("host", F.lit(2).alias("step"), F.col("_job").alias("_whole"))
+    single = usable.filter("kind = 'dump'").groupBy("host", "datname").agg(newest).select("host", F.lit(2).alias("step"), "datname", F.col("_job").alias("_single"))
+    found = steps.join(roles, ["host", "step"], "left").join(whole, ["host", "step"], "left").join(single, ["host", "step", "datname"], "left")
+    age = lambda job: F.struct(F.col(f"{job}.started_at"), F.col(f"{job}.job_id"))
+    job = F.when(F.col("_single").isNull() | (age("_whole") > age("_single")), F.coalesce("_whole", "_single")).otherwise(F.col("_single"))
+    found = found.select("host", "step", "datname", F.coalesce("_roles", job).alias("_job")).select("host", "step", "datname", "_job.*")
+    return found.withColumn("lost_seconds", F.floor(seconds_between(cut, "started_at")))
+
+
 def backup_summary(jobs: DataFrame) -> DataFrame:
     """Jobs, outcomes and deleted files of each nightly run."""
     j = drop_copies(jobs.filter(F.col("kind") != "wal_archive"), "backup_jobs")
@@ -355,3 +377,16 @@ g AS (SELECT host, timeline, run, min(file) AS first_segment, max(file) AS last_
 SELECT host, timeline, first_segment, last_segment, segments, archived_from, archived_to,
        lead(lo) OVER (PARTITION BY host, timeline ORDER BY lo) - hi - 1 AS missing_after FROM g
 """
+
+
+# Reference SQL (DuckDB dialect) for the restore plan at 2024-03-11 00:00:00.
+SERVER_RESTORE_PLAN_SQL = """
+WITH d AS (SELECT DISTINCT host, datname, snapshot_ts FROM database_polls WHERE snapshot_ts <= TIMESTAMP '2024-03-11'),
+l AS (SELECT d.* FROM d JOIN (SELECT host, max(snapshot_ts) AS ts FROM d GROUP BY host) m ON m.host = d.host AND m.ts = d.snapshot_ts),
+s AS (SELECT DISTINCT host, 1 AS step, NULL AS datname FROM l
+      UNION ALL SELECT host, 2, datname FROM l WHERE datname NOT IN ('postgres', 'powa', 'template0', 'template1')),
+j AS (SELECT DISTINCT job_id, host, datname AS of, kind, path, started_at FROM backup_jobs WHERE ok AND finished_at <= TIMESTAMP '2024-03-11'),
+r AS (SELECT s.*, j.job_id, j.kind, j.path, j.started_at, row_number() OVER (PARTITION BY s.host, s.step, s.datname ORDER BY j.started_at DESC NULLS LAST, j.job_id DESC) AS n
+      FROM s LEFT JOIN j ON j.host = s.host AND (j.kind = 'full_dump' OR s.step = 1 AND j.kind = 'role_dump' OR s.step = 2 AND j.kind = 'dump' AND j.of = s.datname))
+SELECT host, step, datname, job_id, kind, path, started_at, CAST(floor(epoch(TIMESTAMP '2024-03-11' - started_at)) AS BIGINT) AS lost_seconds FROM r WHERE n = 1
+"""

@@ -90,6 +90,46 @@ def statement_regressions(statements: DataFrame, since: str) -> DataFrame:
                                         F.try_divide("recent_ms", "baseline_ms").alias("ratio"))
 
 
+# Tables that a statement reads or changes, and columns that it compares with something.
+_TABLES = r'(?i)\b(?:from|join|update)\s+(?:only\s+)?((?:[\w$]+|"[^"]+")(?:\.(?:[\w$]+|"[^"]+"))?)'
+_COMPARED = r'(?i)((?:[\w$]+|"[^"]+")(?:\.(?:[\w$]+|"[^"]+"))?)\s*(?:=|<|>|!=|\b(?:in|like|ilike|between|is)\b)'
+
+
+def index_advice(statements: DataFrame, relations: DataFrame) -> DataFrame:
+    """Columns that statements filter or join by and that no index of their table starts with, costliest first.
+
+    Statements count with their totals in each host's latest snapshot, and tables and indexes as in each database's.
+    A statement's columns are looked up in the tables it names, so words that are no columns of these
+    drop out.  Names without a schema stand for the tables of that name in every schema.  ``total_ms`` is the time of all
+    these statements; ``rank`` goes by it within a database.
+    """
+    scope = ["host", "datname"]
+    newest = lambda df, by: df.join(df.groupBy(*by).agg(F.max("snapshot_ts").alias("snapshot_ts")), [*by, "snapshot_ts"], "left_semi")
+    rows = drop_copies(newest(statements.select(*INSTANCE, *ENTRY, "query", "calls", "total_time"), ["host"]), "statement_polls")
+    # Literals and comments hold no columns; what is compared stands after the first WHERE or ON.
+    text = F.regexp_replace("query", r"'[^']*'|--[^\n]*|(?s:/\*.*?\*/)", " ")
+    unquoted = lambda names: F.array_distinct(F.transform(names, lambda n: F.when(n.contains('"'), F.replace(n, F.lit('"'), F.lit(""))).otherwise(F.lower(n))))
+    rows = rows.withColumn("_text", text).filter(F.col("_text").rlike(r"(?i)\b(?:where|on)\b"))
+    rows = rows.select(*scope, "queryid", "usename", "calls", "total_time", unquoted(F.regexp_extract_all("_text", F.lit(_TABLES), F.lit(1))).alias("_tables"),
+                       unquoted(F.regexp_extract_all(F.regexp_extract("_text", r"(?is)\b(?:where|on)\b(.*)", 1), F.lit(_COMPARED), F.lit(1))).alias("_columns"))
+    last = lambda name: F.substring_index(name, ".", -1)
+    used = rows.select(*scope, "queryid", "usename", "calls", "total_time", "_columns", F.explode("_tables").alias("_table")).withColumn("relname", last(F.col("_table")))
+
+    current = drop_copies(newest(relations.filter(F.col("relkind").isin("r", "p", "i")).select(
+        *INSTANCE, "datname", "oid", "schemaname", "relname", "relkind", "column_names", "total_bytes", "n_live_tup", "indrelid", "indkey"), scope), "relation_polls")
+    leading = current.filter("relkind = 'i'").groupBy(*scope, F.col("indrelid").alias("oid")).agg(F.collect_set(F.get("indkey", F.lit(0))).alias("_leading"))
+    tables = current.filter("relkind <> 'i'").join(leading, [*scope, "oid"], "left")
+    lacking = used.join(tables, [*scope, "relname"]).filter((F.col("_table") == F.col("relname")) | (F.col("_table") == F.concat_ws(".", "schemaname", "relname")))
+    lacking = lacking.withColumn("column_name", F.explode(F.array_distinct(F.transform("_columns", last))))
+    place = F.array_position("column_names", F.col("column_name"))
+    lacking = lacking.filter((place > 0) & ~F.coalesce(F.array_contains("_leading", place.cast("int")), F.lit(False)))
+    found = lacking.groupBy(*scope, "schemaname", "relname", "column_name").agg(
+        F.count_distinct("queryid", "usename").alias("statements"), F.sum("calls").alias("calls"), F.sum("total_time").alias("total_ms"),
+        F.max("n_live_tup").alias("live_rows"), F.max("total_bytes").alias("total_bytes"))
+    order = Window.partitionBy(*scope).orderBy(F.col("total_ms").desc(), "schemaname", "relname", "column_name")
+    return found.withColumn("rank", F.row_number().over(order))
+
+
 # Reference SQL (DuckDB dialect) for the top statements by total time per statement snapshot.
 TOP_STATEMENTS_SQL = """
 WITH e AS (SELECT DISTINCT * FROM statement_polls),

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dbfleet.operators import activity, alarms, fleet, instances, inventory, storage
+from dbfleet.operators import activity, alarms, changes, fleet, instances, inventory, storage
 from dbfleet.session import run_dir
 from dbfleet.sources import sinks
 from dbfleet.sources.fleet import INSTANCE, read_table, table_path
@@ -35,6 +35,32 @@ def server_list(spark: SparkSession, root: str, environment: str | None = None)
     return inventory.server_list(*tables, environment)
 
 
+def inventory_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Monitored servers that the inventory lacks, calls deleted or records wrongly."""
+    tables = (spark.read.parquet(table_path(root, f"inventory_{t}")) for t in ("services", "items", "links", "attributes"))
+    return changes.inventory_reconciliation(_t(spark, root, "host_polls"), *tables)
+
+
+def setting_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Changed server settings with their old and new values."""
+    return changes.setting_changes(_t(spark, root, "setting_polls"))
+
+
+def catalog_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What changed in every database's catalog from one snapshot to the next."""
+    return changes.catalog_changes(_t(spark, root, "relation_polls"))
+
+
+def cluster_primary_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Times when a cluster had no primary or more than one."""
+    return changes.cluster_primary_incidents(_t(spark, root, "host_polls"))
+
+
+def privilege_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Privileges given or taken away outside the administration functions."""
+    return changes.privilege_drift(_t(spark, root, "relation_polls"), _t(spark, root, "admin_requests"))
+
+
 def partition_tree(spark: SparkSession, root: str) -> DataFrame:
     return storage.partition_tree(_t(spark, root, "relation_polls"))
 

@@ -21,6 +21,11 @@ def statement_regressions(spark: SparkSession, root: str, since: str = REGRESSIO
     return statements.statement_regressions(_t(spark, root, "statement_polls"), since)
 
 
+def index_advice(spark: SparkSession, root: str) -> DataFrame:
+    """Columns that costly statements filter by and no index starts with."""
+    return statements.index_advice(_t(spark, root, "statement_polls"), _t(spark, root, "relation_polls"))
+
+
 def node_role_history(spark: SparkSession, root: str) -> DataFrame:
     """Periods in which each node stayed primary, standby or down."""
     return instances.node_role_history(_t(spark, root, "host_polls"))

@@ -40,6 +40,11 @@ def backup_generations(spark: SparkSession, root: str) -> DataFrame:
     return lifecycle.backup_generations(_t(spark, root, "backup_jobs"))
 
 
+def server_restore_plan(spark: SparkSession, root: str, as_of: str = AS_OF) -> DataFrame:
+    """Which backups to restore, in which order, to bring every server back to its state before ``as_of``."""
+    return lifecycle.server_restore_plan(_t(spark, root, "database_polls"), _t(spark, root, "backup_jobs"), as_of)
+
+
 def backup_summary(spark: SparkSession, root: str) -> DataFrame:
     return lifecycle.backup_summary(_t(spark, root, "backup_jobs"))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from dbfleet.operators import access, activity, admin, alarms, fleet, instances, inventory, lifecycle, logs, privacy, statements, storage
+from dbfleet.operators import access, activity, admin, alarms, changes, fleet, instances, inventory, lifecycle, logs, privacy, statements, storage
 from dbfleet.plans import access as access_jobs
 from dbfleet.plans import fleet as fleet_jobs
 from dbfleet.plans import health, lifecycle as lifecycle_jobs
@@ -114,6 +114,12 @@ CASES = {
     "access_file_rebuild": (access_jobs.access_file_rebuild, access.ACCESS_FILE_REBUILD_SQL),
     "account_access_review": (access_jobs.account_access_review, access.ACCOUNT_ACCESS_REVIEW_SQL),
     "restore_copy_text": (lifecycle_jobs.restore_copy_text, sinks.RESTORE_COPY_TEXT_SQL),
+    "setting_changes": (fleet_jobs.setting_changes, changes.SETTING_CHANGES_SQL),
+    "catalog_changes": (fleet_jobs.catalog_changes, changes.CATALOG_CHANGES_SQL),
+    "cluster_primary_incidents": (fleet_jobs.cluster_primary_incidents, changes.CLUSTER_PRIMARY_INCIDENTS_SQL),
+    "inventory_reconciliation": (fleet_jobs.inventory_reconciliation, changes.INVENTORY_RECONCILIATION_SQL),
+    "privilege_drift": (fleet_jobs.privilege_drift, changes.PRIVILEGE_DRIFT_SQL),
+    "server_restore_plan": (lifecycle_jobs.server_restore_plan, lifecycle.SERVER_RESTORE_PLAN_SQL),
     "stream_collect_stats": (streaming.stream_collect_stats, streaming.STREAM_COLLECT_STATS_SQL),
 }
 
