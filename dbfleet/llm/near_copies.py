@@ -43,12 +43,13 @@ BLOCK = 2048
 # Sketches that one task compares.
 CELL_ROWS = 100_000
 SKETCH_BITS = 1024
+WIDE_BITS = 4096
 GROWTH = 1.5
 SLICE_BYTES = 1 << 22
 # Text bytes whose sketches one task compares.
 BUCKET_BYTES = 16 << 20
-# Sets to verify are picked by a broadcast list up to this many, and by a join beyond.
-MAX_BROADCAST = 2_000_000
+# Bits of the filter that keeps most sets that need no verification out of the shuffle: 8 MB at any input size.
+FILTER_BITS = 1 << 26
 NODE = StructType([StructField("n_shingles", LongType()), StructField("set_id", LongType()),
                    StructField("sketch", BinaryType())])
 
@@ -85,11 +86,11 @@ def set_ids(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return out.view(np.int64)
 
 
-def bit_sketches(shingles: np.ndarray, sizes: np.ndarray) -> list[bytes]:
+def bit_sketches(shingles: np.ndarray, sizes: np.ndarray, bits: int = SKETCH_BITS) -> list[bytes]:
     """For each set the parity of its shingles on every bit of the sketch."""
-    width = SKETCH_BITS // 64
+    width = bits // 64
     out = np.zeros((len(sizes), width), np.uint64)
-    bit = (shingles >> np.uint64(20)) % np.uint64(SKETCH_BITS)
+    bit = (shingles >> np.uint64(20)) % np.uint64(bits)
     slot = np.repeat(np.arange(len(sizes)), sizes) * width + (bit >> np.uint64(6)).astype(np.int64)
     np.bitwise_xor.at(out.reshape(-1), slot, np.uint64(1) << (bit & np.uint64(63)))
     return [row.tobytes() for row in out]
@@ -181,18 +182,20 @@ def candidate_pairs(docs: DataFrame, text: str = "text") -> tuple[DataFrame, Dat
         read = lambda name, kind: [np.frombuffer(x.as_buffer(), kind) for x in table[name]]
         values, spares = np.concatenate(read("values", np.uint32)), np.concatenate(read("spares", np.uint8))
         ids = np.concatenate([i[s] for i, s in zip(read("ids", np.int64), read("sets", np.uint32))])
-        (a, b), (value, member, spare) = small_groups(values, ids, spares)
-        # Members of large groups follow as (set, spare, value).
+        (a, b), (value, member, spare, members) = small_groups(values, ids, spares)
+        # Members of large groups follow as (set, value, spare, size of the group).
         value = value.astype(np.int64) | table["bucket"][0].as_py() << 32
         return pa.table({"a": np.concatenate([a, member]), "b": np.concatenate([b, value]),
-                         "spare": pa.array(np.concatenate([np.full(len(a), -1), spare]).astype(np.int32))})
+                         "spare": pa.array(np.concatenate([np.full(len(a), -1), spare]).astype(np.int32)),
+                         "members": np.concatenate([np.zeros(len(a), np.int64), members])})
 
     sketched = tb.bounded_batches(docs).select(text).mapInArrow(sketch, "bucket long, values binary, sets binary, ids binary, spares binary")
-    met = stored(sketched.groupBy("bucket").applyInArrow(meet, "a long, b long, spare int"), "groups")
+    met = stored(sketched.groupBy("bucket").applyInArrow(meet, "a long, b long, spare int, members long"), "groups")
     # Partners that never meet in a small group share at least ``spare >> 2`` large ones.  So one of
     # those is among the first of both, in any common order, when each leaves out the last but one of that number.
+    # Smaller groups come first, so that sets leave the largest ones.
     own = Window.partitionBy("a", "spare")
-    large = (met.where("spare >= 0").withColumn("place", F.row_number().over(own.orderBy("b"))).withColumn("of", F.count("*").over(own))
+    large = (met.where("spare >= 0").withColumn("place", F.row_number().over(own.orderBy("members", "b"))).withColumn("of", F.count("*").over(own))
              .where("place <= of - shiftright(spare, 2) + 1").select("a", F.col("b").alias("value")))
     large = stored(large.distinct(), "large-groups")
     kept = large.withColumn("bucket", F.pmod(F.xxhash64("value"), F.lit(buckets)))
@@ -227,7 +230,7 @@ def _unique_pairs(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 def small_groups(values: np.ndarray, ids: np.ndarray, spares: np.ndarray) -> tuple[tuple, tuple]:
-    """All pairs of ids in groups of up to ``NEAR`` equal values, and the rows of larger groups."""
+    """All pairs of ids in groups of up to ``NEAR`` equal values, and the rows of larger groups with their groups' sizes."""
     order = _groups(values, ids)
     v, i = values[order], ids[order]
     count = np.searchsorted(v, v, "right") - np.searchsorted(v, v)
@@ -235,7 +238,7 @@ def small_groups(values: np.ndarray, ids: np.ndarray, spares: np.ndarray) -> tup
     v, i = v[few], i[few]
     at = [np.flatnonzero(v[k:] == v[:-k]) for k in range(1, NEAR)]
     pairs = _unique_pairs(np.concatenate([i[a] for a in at]), np.concatenate([i[a + k] for k, a in enumerate(at, 1)]))
-    return pairs, (values[many], ids[many], spares[many])
+    return pairs, (values[many], ids[many], spares[many], count[~few])
 
 
 def group_pairs(values: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -318,6 +321,22 @@ def parted_pairs(large: DataFrame, at: DataFrame, found: DataFrame) -> DataFrame
     return cells.select("task", "cell", "a", "at", "n_shingles", "sketch").groupBy("task").applyInArrow(compare, "a long, b long").distinct()
 
 
+def id_filter(ids: DataFrame) -> np.ndarray:
+    """``FILTER_BITS`` bits, one of them set for every id."""
+    bit = F.shiftright("set_id", 20).bitwiseAND(FILTER_BITS - 1) + 1  # Spark's bitmaps count from 1
+    parts = ids.groupBy(F.bitmap_bucket_number(bit).alias("part")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(bit)).alias("bits"))
+    out = np.zeros(FILTER_BITS // 8, np.uint8)
+    for part, bits in parts.toLocalIterator():
+        out[len(bits) * (part - 1):len(bits) * part] = np.frombuffer(bits, np.uint8)
+    return out
+
+
+def maybe_in(bits: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Which ids have their bit set?  All that were put in, and few others."""
+    bit = (ids >> 20) & (FILTER_BITS - 1)
+    return bits[bit >> 3] >> (bit & 7).astype(np.uint8) & 1 > 0
+
+
 def whole_sets(docs: DataFrame, pairs: DataFrame, text: str = "text") -> DataFrame:
     """(set_id, shingles) of every set in ``pairs``.
 
@@ -325,26 +344,34 @@ def whole_sets(docs: DataFrame, pairs: DataFrame, text: str = "text") -> DataFra
     a probability of about n / 2**32 each, and it matters only on the edge of the threshold.
     """
     wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    listed = wanted.limit(MAX_BROADCAST + 1).toArrow()["set_id"].to_numpy()
-    known = docs.sparkSession.sparkContext.broadcast(np.sort(listed) if len(listed) <= MAX_BROADCAST else None)
+    known = docs.sparkSession.sparkContext.broadcast(id_filter(wanted))
 
     def sets(batches):
         for batch in batches:
             for texts in tb.text_slices(batch.column(0), SLICE_BYTES):
                 shingles, sizes = shingle_sets(texts)
                 ids = set_ids(shingles, sizes)
-                keep = ~tb.repeated(ids)[1] & (sizes > 0)
-                if known.value is not None:
-                    keep &= np.isin(ids, known.value)
+                keep = ~tb.repeated(ids)[1] & (sizes > 0) & maybe_in(known.value, ids)
                 end, short = np.cumsum(sizes), shingles.astype(np.uint32)
                 yield pa.RecordBatch.from_arrays([pa.array(ids[keep]), pa.array(
                     [short[end[k] - sizes[k]:end[k]].tobytes() for k in np.flatnonzero(keep)], pa.binary())],
                     names=["set_id", "shingles"])
 
     found = tb.bounded_batches(docs).select(text).mapInArrow(sets, "set_id long, shingles binary")
-    if len(listed) > MAX_BROADCAST:
-        found = found.join(wanted, "set_id", "left_semi")
-    return stored(found.dropDuplicates(["set_id"]), "shingle-sets")
+    return stored(found.join(wanted, "set_id", "left_semi").dropDuplicates(["set_id"]), "shingle-sets")
+
+
+def wide_sketches(sets: DataFrame) -> DataFrame:
+    """Sketches of ``WIDE_BITS`` bits from whole sets: sharper, for pairs that the short ones can't tell apart."""
+    def sketch(batches):
+        for batch in batches:
+            shingles = [np.frombuffer(x.as_buffer(), np.uint32) for x in batch["shingles"]]
+            sizes = np.array([len(s) for s in shingles], np.int64)
+            hashes = tb.mix(np.concatenate(shingles).astype(np.uint64)) if shingles else np.zeros(0, np.uint64)
+            yield pa.RecordBatch.from_arrays([batch["set_id"], pa.array(sizes), pa.array(bit_sketches(hashes, sizes, WIDE_BITS), pa.binary())],
+                                             names=["set_id", "n_shingles", "sketch"])
+
+    return sets.mapInArrow(sketch, "set_id long, n_shingles long, sketch binary")
 
 
 def verified(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -373,6 +400,8 @@ def linked_sets(docs: DataFrame, found: DataFrame, text: str = "text") -> DataFr
     place = lambda c: at.toDF(c, f"at_{c}")
     apart = (pairs.select("a", "b").join(place("a"), "a", "left").join(place("b"), "b", "left")
              .where(F.coalesce("at_a", "a") != F.coalesce("at_b", "b")).select("a", "b").join(closest, ["a", "b"], "left_anti"))
+    # Most of these are alike, but not similar enough; wide sketches spare the join their whole sets.
+    apart = stored(close_pairs(apart, wide_sketches(sets)).select("a", "b"), "pairs")
     links = stored(links.union(verified(apart, sets)), "links")
     at = components(links)
     parted = stored(parted_pairs(large, at, found).join(pairs, ["a", "b"], "left_anti"), "pairs")
