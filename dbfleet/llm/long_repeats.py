@@ -101,7 +101,8 @@ class RunIndex:
     def __init__(self, data: np.ndarray, sizes: np.ndarray, documents: np.ndarray):
         """``documents`` holds the smallest document of each passage."""
         ends = np.cumsum(sizes)
-        text = np.insert(data, ends, 0)
+        # Byte 0 ends a passage; a text's own ones become 255, which UTF-8 never uses.
+        text = np.insert(np.where(data == 0, np.uint8(255), data), ends, 0)
         self.last = ends + np.arange(len(sizes))  # the separators' places
         order = suffix_order(text)
         before = text[order - 1]
@@ -174,7 +175,10 @@ def _slices(docs: DataFrame, key: str, text: str) -> DataFrame:
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     name = f"text_slices_{uuid.uuid4().hex}"
     cut.write.bucketBy(buckets, "slice").option("compression", "zstd").option("path", run_dir(spark, "text-slices")).saveAsTable(name)
-    return spark.table(name)
+    slices = spark.table(name)
+    # The frame knows its files and buckets by now.  Dropping a table with a path of its own leaves them.
+    spark.sql(f"DROP TABLE {name}")
+    return slices
 
 
 def _texts(batch: pa.RecordBatch, row: int, first: int = 1) -> tuple[np.ndarray, tb.Texts]:

@@ -17,6 +17,7 @@ from __future__ import annotations
 
 import base64
 import bisect
+import re
 import zlib
 from pathlib import Path
 
@@ -36,6 +37,8 @@ GROUP_PIECES = 1 << 17
 SLICE_BYTES = 1 << 22
 # How a text is cut before pairs are merged; it belongs to the vocabulary.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# Tokens beside the merged ones.  A text is cut at these first, wherever they stand in it.
+ADDED_TOKENS = {"<|endoftext|>": 50256}
 # White space beyond ASCII, on which a word's start can't be told from the byte before it.
 WIDE_SPACES = [chr(c).encode() for c in (0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000)]
 PIECES = StructType([StructField("piece", IntegerType()), StructField("start", LongType()),
@@ -46,7 +49,8 @@ class Encoder:
     """Byte-level BPE over slices of texts, encoding every different word of a slice once."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.encoding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.encoding = tiktoken.Encoding("corpus", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=ADDED_TOKENS)
+        self.added = re.compile("|".join(map(re.escape, ADDED_TOKENS)).encode())
         self.widths = np.zeros(max(ranks.values()) + 1, np.int64)
         for token, i in ranks.items():
             self.widths[i] = len(token)
@@ -66,7 +70,7 @@ class Encoder:
         starts = np.flatnonzero(new)
         ends = np.append(starts[1:], len(data))[:len(starts)]
         whole = np.zeros(len(texts), bool)
-        odd = _wide_spaces(data)
+        odd = np.concatenate([_wide_spaces(data), np.array([m.start() for m in self.added.finditer(data)], np.int64)])
         whole[np.searchsorted(offsets, odd, "right") - 1] = True
         text = np.searchsorted(offsets, starts, "right") - 1
         _, example, which = np.unique(tb.span_hashes(tb.prefix_hashes(data), starts, ends), return_index=True, return_inverse=True)
@@ -95,7 +99,7 @@ class Encoder:
             return flat, np.concatenate([[0], np.cumsum(per_text)])
         parts = np.split(flat, np.cumsum(per_text)[:-1])
         for k in np.flatnonzero(whole):
-            parts[k] = np.array(self.encoding.encode_ordinary(data[offsets[k]:offsets[k + 1]].tobytes().decode()), np.uint32)
+            parts[k] = np.array(self.encoding.encode(data[offsets[k]:offsets[k + 1]].tobytes().decode(), allowed_special="all"), np.uint32)
         return np.concatenate(parts), np.cumsum([0, *map(len, parts)])
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 class LabelledTexts:
     texts: pa.Array
     labels: np.ndarray
-    shares: np.ndarray  # of labels 0 and 1 among all labelled rows, one row of each added
+    shares: np.ndarray  # of labels 0 and 1 among all texts that can be sampled, one of each added
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, label: str, per_class: tuple[int, int],
@@ -27,8 +27,9 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, key: str, label: str, pe
     key, any one may be taken.
     """
     marks = labels.where(F.col(label).isin(0, 1)).groupBy(key).agg(F.max(label).cast("int").alias("_label"))
-    counts = dict(marks.groupBy("_label").count().collect())
+    # Labels of other documents, such as held-out ones, count for nothing.
     sizes = docs.where(F.length(text) > 0).groupBy(key).agg(F.max(F.octet_length(text)).alias("_size")).join(marks, key)
+    counts = dict(sizes.groupBy("_label").count().collect())
     order = [F.xxhash64(key), F.col(key)]
     chosen = [r for k in (0, 1)
               for r in _fitting(sizes.where(F.col("_label") == k).orderBy(*order).limit(per_class[k]).collect(), max_bytes // 2)]
