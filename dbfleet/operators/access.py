@@ -229,7 +229,7 @@ def updated_queue(rules: DataFrame, outcomes: DataFrame, status: str = "DONE") -
         .select(*rules.columns)
 
 
-def rules_in_effect(rules: DataFrame, as_of: str) -> DataFrame:
+def access_file_rules(rules: DataFrame, as_of: str) -> DataFrame:
     """Every handled rule with its access-file line, or marked EXPIRED if its last day is before ``as_of``.
 
     A rule without a date never expires.  Lines carry no comment or time, so rebuilding a file changes nothing.

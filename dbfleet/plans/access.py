@@ -101,7 +101,7 @@ def access_file_rebuild(spark: SparkSession, root: str, as_of: str = REBUILD_DAY
     queue_path = f"{out}/queue"
     queue = sinks.read_latest(spark, queue_path)
     rules = queue if queue is not None else _t(spark, root, "rule_requests")
-    found = access.rules_in_effect(rules, as_of)
+    found = access.access_file_rules(rules, as_of)
     outcomes = _materialise(spark, found, f"{out}/outcomes/{len(sinks.complete_versions(spark, queue_path))}")
     sinks.write_access_files(outcomes, rules.select("cluster_name").distinct(), f"{out}/files")
     sinks.write_version(access.updated_queue(rules, outcomes, "EXPIRED"), queue_path)
