@@ -14,6 +14,7 @@ how rows are split into batches or on where the stream was stopped.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -29,6 +30,9 @@ from dbfleet.sources.logs import PARSED_COLUMNS, SERVER_LOG_PARSE_SQL, parse_ser
 from dbfleet.streaming.health import MOVES, STATE_STORE, NodeHealth
 
 AS_OF = "2024-03-11 00:00:00"
+# A micro-batch has a price of its own (each partition's state is loaded and stored), whatever it holds.  So a run
+# takes a table in this many at most, however many files it has, and a stop loses only the work of one of them.
+BATCHES = 4
 
 
 # ---------------------------------------------------------------- plumbing
@@ -42,10 +46,11 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def read_stream(spark: SparkSession, path: str, files_per_trigger: int = 1) -> DataFrame:
-    schema = spark.read.parquet(path).schema
-    return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_trigger)
-            .parquet(stream_path(spark, path)))
+def read_stream(spark: SparkSession, path: str, files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of a table's files, by default so many at a time that ``BATCHES`` micro-batches take them all."""
+    table = spark.read.parquet(path)
+    files = files_per_trigger or max(1, math.ceil(len(table.inputFiles()) / BATCHES))
+    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files).parquet(stream_path(spark, path))
 
 
 @contextmanager

@@ -8,6 +8,7 @@ import os
 import random
 import shutil
 
+import pytest
 from pyspark.sql import functions as F
 
 from dbfleet.operators import access, alarms, fleet
@@ -144,3 +145,14 @@ def test_collector_stream_follows_hosts_whose_polls_end_early(spark, tmp_path):
     as_of = early.agg(F.max("snapshot_ts")).first()[0].isoformat(sep=" ")
     want = fleet_jobs.stats_collector_run(spark, str(tables), as_of, str(tmp_path / "batch"))
     assert _rows(got) == _rows(want) and got.filter(F.col("host") == quiet).count() > 0
+
+
+@pytest.mark.parametrize(("job", "table"), [
+    (jobs.stream_alarms, "session_polls"),
+])
+def test_many_files_take_few_batches(spark, tmp_path, job, table):
+    root, src, out = data_root("sf0.001"), str(tmp_path / "src"), str(tmp_path / "out")
+    _split(spark, root, table, src, parts=16)
+    assert len(spark.read.parquet(src).inputFiles()) > 2 * jobs.BATCHES
+    job(spark, root, out=out, source=src)
+    assert sum(name.isdigit() for name in os.listdir(os.path.join(out, "_checkpoint", "commits"))) <= jobs.BATCHES
