@@ -149,6 +149,7 @@ def test_collector_stream_follows_hosts_whose_polls_end_early(spark, tmp_path):
 
 @pytest.mark.parametrize(("job", "table"), [
     (jobs.stream_alarms, "session_polls"),
+    (jobs.stream_health_state, "host_polls"),
     (jobs.stream_collect_stats, "host_polls"),
 ])
 def test_many_files_take_few_batches(spark, tmp_path, job, table):
