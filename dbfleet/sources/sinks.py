@@ -112,7 +112,8 @@ def write_rule_lines(outcomes: DataFrame, path: str, run: int) -> None:
     """
     lines = outcomes.filter(F.col("line").isNotNull()).select(
         "cluster_name", F.lit(run).alias("run"), F.regexp_replace("line", r"[\r\n]+", " ").alias("line"))
-    write_partitioned(lines, path, ["cluster_name", "run"], "text")
+    # A cluster's lines go to few tasks, so that a run adds few files to it.
+    write_partitioned(lines.hint("rebalance", F.col("cluster_name")), path, ["cluster_name", "run"], "text")
 
 
 def write_access_files(outcomes: DataFrame, clusters: DataFrame, path: str) -> int:
