@@ -149,6 +149,7 @@ def test_collector_stream_follows_hosts_whose_polls_end_early(spark, tmp_path):
 
 @pytest.mark.parametrize(("job", "table"), [
     (jobs.stream_alarms, "session_polls"),
+    (jobs.stream_log_ingest, "server_logs"),
     (jobs.stream_rule_queue, "rule_requests"),
     (jobs.stream_size_history, "database_polls"),
     (jobs.stream_health_state, "host_polls"),
