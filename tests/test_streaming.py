@@ -156,8 +156,8 @@ def test_collector_stream_follows_hosts_whose_polls_end_early(spark, tmp_path):
     (jobs.stream_collect_stats, "host_polls"),
 ])
 def test_many_files_take_few_batches(spark, tmp_path, job, table):
-    root, src, out = data_root("sf0.001"), str(tmp_path / "src"), str(tmp_path / "out")
-    _split(spark, root, table, src, parts=16)
+    root, src, out = data_root("sf0.01"), str(tmp_path / "src"), str(tmp_path / "out")
+    _split(spark, root, table, src, parts=24)
     assert len(spark.read.parquet(src).inputFiles()) > 2 * jobs.BATCHES
     job(spark, root, out=out, source=src)
     assert sum(name.isdigit() for name in os.listdir(os.path.join(out, "_checkpoint", "commits"))) <= jobs.BATCHES
