@@ -140,43 +140,48 @@ def collected_hosts(polls: DataFrame, as_of: str) -> DataFrame:
         "host", F.col("snapshot_ts").alias("poll_ts"), "server_version")
 
 
-def collector_reports(polls: DataFrame, relations: DataFrame, databases: DataFrame, settings: DataFrame,
-                      as_of: str) -> tuple[dict[str, DataFrame], DataFrame, DataFrame]:
-    """The four collector reports of every collected host.
+def collected_snapshots(polls: DataFrame, relations: DataFrame, as_of: str) -> DataFrame:
+    """The collected hosts, each with the time of its latest catalog snapshot at or before ``as_of``, if it has one."""
+    snaps = relations.filter(F.col("snapshot_ts") <= F.lit(as_of).cast("timestamp_ntz")).groupBy("host").agg(
+        F.max("snapshot_ts").alias("snapshot_ts"))
+    return collected_hosts(polls, as_of).join(snaps, "host", "left")
 
-    Returns ``(reports, counts, hosts)``: report name to rows (each with ``host`` and,
-    except ``version``, ``datname``), one count row per report, host and database, and the
-    collected hosts.
+
+def collected_relations(hosts: DataFrame, relations: DataFrame) -> DataFrame:
+    """Relations of the user databases in the snapshots of ``hosts`` (see ``collected_snapshots``)."""
+    return relations.join(hosts, INSTANCE, "left_semi").filter(is_user_database("datname"))
+
+
+def collector_reports(hosts: DataFrame, relations: DataFrame, databases: DataFrame, settings: DataFrame) -> dict[str, DataFrame]:
+    """The four collector reports: name to rows, each with ``host`` and, except ``version``, ``datname``.
+
+    Several reports read ``hosts`` (of ``collected_snapshots``) and ``relations`` (of ``collected_relations``), so
+    both are best stored before.
     """
-    hosts = collected_hosts(polls, as_of)
-    cut = F.lit(as_of).cast("timestamp_ntz")
-    rel = relations.filter(F.col("snapshot_ts") <= cut).join(hosts.select("host"), "host", "left_semi")
-    snap = rel.groupBy("host").agg(F.max("snapshot_ts").alias("snapshot_ts"))
-    rel = rel.join(snap, INSTANCE, "left_semi").filter(is_user_database("datname"))
-    scopes = rel.select(*DATABASE).distinct()
-    dbs = databases.join(snap, INSTANCE, "left_semi")
-    reports = {
-        "dead_rows": storage.vacuum_pressure(rel, settings, n=30, min_dead=10000),
+    dbs = databases.join(hosts, INSTANCE, "left_semi")
+    return {
+        "dead_rows": storage.vacuum_pressure(relations, settings.join(hosts, INSTANCE, "left_semi"), n=30, min_dead=10000),
         "cache_hit": instances.cache_hit_ratio(dbs).filter(F.col("datname").isNotNull())
-        .join(scopes, DATABASE, "left_semi"),
-        "large_tables": storage.largest_relations(rel, n=30, min_bytes=100_000_000),
+        .join(relations, DATABASE, "left_semi"),
+        "large_tables": storage.largest_relations(relations, n=30, min_bytes=100_000_000),
         "version": hosts.select("host", "server_version"),
     }
-    counts = []
+
+
+def collector_counts(hosts: DataFrame, relations: DataFrame, written: dict[str, DataFrame]) -> DataFrame:
+    """One row per report, collected host and database with its number of rows in the ``written`` reports."""
+    scopes = relations.select(*DATABASE).distinct()
+    out = hosts.select(F.lit("version").alias("report"), "host", F.lit(None).cast("string").alias("datname"),
+                       F.lit(1).cast("long").alias("rows"))
     for name in ("dead_rows", "cache_hit", "large_tables"):
-        n = reports[name].groupBy(*DATABASE).agg(F.count(F.lit(1)).alias("rows"))
-        counts.append(scopes.join(n, DATABASE, "left").select(
-            F.lit(name).alias("report"), "host", "datname",
-            F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows")))
-    counts.append(hosts.select(F.lit("version").alias("report"), "host",
-                               F.lit(None).cast("string").alias("datname"), F.lit(1).cast("long").alias("rows")))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return reports, out, hosts.select("host")
-
-
-__all__ = ["health_scorecard", "settings_as_of", "accepted_times", "history_rows", "size_history_samples", "collector_reports",
+        n = written[name].groupBy(*DATABASE).agg(F.count(F.lit(1)).alias("rows"))
+        out = out.unionByName(scopes.join(n, DATABASE, "left").select(
+            F.lit(name).alias("report"), "host", "datname", F.coalesce(F.col("rows"), F.lit(0)).cast("long").alias("rows")))
+    return out
+
+
+__all__ = ["health_scorecard", "settings_as_of", "accepted_times", "history_rows", "size_history_samples", "collected_snapshots",
+           "collected_relations", "collector_reports", "collector_counts",
            "COLLECTOR_REPORTS", "SERVICE_DATABASES"]
 
 

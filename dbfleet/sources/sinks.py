@@ -85,6 +85,12 @@ def replace_scope(current: DataFrame | None, fresh: DataFrame, scopes: DataFrame
     return kept.unionByName(fresh.select(*current.columns))
 
 
+def refresh_scope(spark: SparkSession, path: str, fresh: DataFrame, scopes: DataFrame) -> DataFrame:
+    """Write the next version of the table at ``path``, with ``fresh`` for the rows of ``scopes``; returns that version."""
+    write_version(replace_scope(read_latest(spark, path, schema=fresh.schema), fresh, scopes), path)
+    return read_latest(spark, path, schema=fresh.schema)
+
+
 # ---------------------------------------------------------------- partitioned tables
 
 

@@ -83,6 +83,12 @@ def write_batch(df: DataFrame, out: str, name: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{out}/{name}/batch={batch_id}")
 
 
+def stored_batch(df: DataFrame, out: str, name: str, batch_id: int) -> DataFrame:
+    """Write a batch's rows and read them back, so that later steps don't repeat the work before them."""
+    write_batch(df, out, name, batch_id)
+    return df.sparkSession.read.schema(df.schema).parquet(f"{out}/{name}/batch={batch_id}")
+
+
 def read_batches(spark: SparkSession, out: str, name: str, upto: int | None = None) -> DataFrame | None:
     """Rows written by the batches so far (up to and including ``upto``), with their ``batch``."""
     path = f"{out}/{name}"
@@ -200,16 +206,14 @@ def stream_collect_stats(spark: SparkSession, root: str, out: str | None = None,
         if start is not None:
             snapshots = tables["relation_polls"].filter((F.col("snapshot_ts") > F.lit(start)) & (F.col("snapshot_ts") <= F.lit(end)))
             due = due.unionByName(snapshots.select("host").join(now, "host", "left_semi"))
-        due = due.distinct().persist()
-        try:
-            reports, counts, _ = fleet.collector_reports(now.join(due, "host", "left_semi"), tables["relation_polls"], tables["database_polls"],
-                                                         tables["setting_polls"], end.isoformat(sep=" "))
-            for name, rows in {**reports, "_counts": counts}.items():
-                path = f"{out}/{name}"
-                current = sinks.read_latest(spark, path, schema=rows.schema)
-                sinks.write_version(sinks.replace_scope(current, rows, due), path)
-        finally:
-            due.unpersist()
+        # Several reports read each of these, so they are made once.
+        due = stored_batch(due.distinct(), out, "_due", batch_id)
+        hosts = stored_batch(fleet.collected_snapshots(now.join(due, "host", "left_semi"), tables["relation_polls"], end.isoformat(sep=" ")),
+                             out, "_hosts", batch_id)
+        relations = stored_batch(fleet.collected_relations(hosts, tables["relation_polls"]), out, "_relations", batch_id)
+        reports = fleet.collector_reports(hosts, relations, tables["database_polls"], tables["setting_polls"])
+        written = {name: sinks.refresh_scope(spark, f"{out}/{name}", rows, due) for name, rows in reports.items()}
+        sinks.refresh_scope(spark, f"{out}/_counts", fleet.collector_counts(hosts, relations, written), due)
 
     run_batches(read_stream(spark, _source(spark, root, "host_polls", source)), handle, f"{out}/_checkpoint")
     counts = sinks.read_latest(spark, f"{out}/_counts")

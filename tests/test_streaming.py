@@ -161,3 +161,22 @@ def test_many_files_take_few_batches(spark, tmp_path, job, table):
     assert len(spark.read.parquet(src).inputFiles()) > 2 * jobs.BATCHES
     job(spark, root, out=out, source=src)
     assert sum(name.isdigit() for name in os.listdir(os.path.join(out, "_checkpoint", "commits"))) <= jobs.BATCHES
+
+
+def test_collector_reads_the_catalog_snapshots_twice(spark, tmp_path, monkeypatch):
+    """Once for the latest snapshot of every host and once for its rows, however many reports use them."""
+    root, read = data_root("sf0.01"), spark.sparkContext.accumulator(0)
+    table = fleet_jobs._t
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def tracked(session, folder, name):
+        df = table(session, folder, name)
+        return df.mapInArrow(counted, df.schema) if name == "relation_polls" else df
+
+    monkeypatch.setattr(fleet_jobs, "_t", tracked)
+    assert fleet_jobs.stats_collector_run(spark, root, out=str(tmp_path / "out")).count() > 0
+    assert 0 < read.value <= 2 * table(spark, root, "relation_polls").count()
