@@ -33,6 +33,7 @@ AS_OF = "2024-03-11 00:00:00"
 # A micro-batch has a price of its own (each partition's state is loaded and stored), whatever it holds.  So a run
 # takes a table in this many at most, however many files it has, and a stop loses only the work of one of them.
 BATCHES = 4
+LEAST_PARTITIONS = 16
 
 
 # ---------------------------------------------------------------- plumbing
@@ -66,6 +67,16 @@ def _settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
 
 
+def state_partitions(spark: SparkSession) -> dict[str, str]:
+    """Setting for keyed state that Python handles: a partition for each core, at least ``LEAST_PARTITIONS``.
+
+    Every batch starts a Python worker and opens a store for each partition, which takes longer than the work on a few
+    hosts.  A stream keeps the number that its first run had.
+    """
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return {"spark.sql.shuffle.partitions": str(min(usual, max(LEAST_PARTITIONS, spark.sparkContext.defaultParallelism)))}
+
+
 def run_batches(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str, mode: str = "append",
                 settings: dict[str, str] | None = None) -> None:
     """Run ``handler`` on every micro-batch of what is available now, then stop.
@@ -174,7 +185,8 @@ def stream_health_state(spark: SparkSession, root: str, out: str | None = None,
     out = out or run_dir(spark, "stream_health_state")
     probes = read_stream(spark, _source(spark, root, "host_polls", source)).select("host", "poll_id", "snapshot_ts", "connect_ok")
     moves = probes.groupBy("host").transformWithStateInPandas(NodeHealth(), MOVES, "Update", "None")
-    run_batches(moves, lambda batch, batch_id: write_batch(batch, out, "transitions", batch_id), f"{out}/_checkpoint", "update", STATE_STORE)
+    run_batches(moves, lambda batch, batch_id: write_batch(batch, out, "transitions", batch_id), f"{out}/_checkpoint", "update",
+                {**STATE_STORE, **state_partitions(spark)})
     moves = read_batches(spark, out, "transitions")
     return latest_per_key(moves, ["host", "day"], moves).filter("snapshot_ts IS NOT NULL").select("host", "snapshot_ts", "state")
 

@@ -180,3 +180,15 @@ def test_collector_reads_the_catalog_snapshots_twice(spark, tmp_path, monkeypatc
     monkeypatch.setattr(fleet_jobs, "_t", tracked)
     assert fleet_jobs.stats_collector_run(spark, root, out=str(tmp_path / "out")).count() > 0
     assert 0 < read.value <= 2 * table(spark, root, "relation_polls").count()
+
+
+def test_node_health_keeps_its_state_in_few_partitions(spark, tmp_path):
+    out, usual = tmp_path / "out", spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        jobs.stream_health_state(spark, data_root("sf0.001"), out=str(out))
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    stores = [name for name in os.listdir(out / "_checkpoint" / "state" / "0") if name.isdigit()]
+    assert 0 < len(stores) <= max(jobs.LEAST_PARTITIONS, spark.sparkContext.defaultParallelism)
