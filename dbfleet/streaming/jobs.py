@@ -256,16 +256,11 @@ def stream_size_history(spark: SparkSession, root: str, out: str | None = None,
     out = out or run_dir(spark, "stream_size_history")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("host", "snapshot_ts", "datname", "size_bytes").dropDuplicates(
-            COPY_KEYS["database_polls"])
-        write_batch(rows, out, "samples", batch_id)
-        new = spark.read.parquet(f"{out}/samples/batch={batch_id}").persist()
-        try:
-            if new.isEmpty():
-                return
+        # copies are dropped where the samples are used
+        write_batch(batch.select("host", "snapshot_ts", "datname", "size_bytes"), out, "samples", batch_id)
+        new = spark.read.parquet(f"{out}/samples/batch={batch_id}")
+        if not new.isEmpty():
             _throttle_batch(spark, out, new, batch_id)
-        finally:
-            new.unpersist()
 
     run_batches(read_stream(spark, _source(spark, root, "database_polls", source)), handle, f"{out}/_checkpoint")
     marks = read_batches(spark, out, "marks")
@@ -298,36 +293,33 @@ def _throttle_batch(spark: SparkSession, out: str, new: DataFrame, batch_id: int
     else:
         hosts = touched.withColumn("_accepted", F.lit(None).cast("timestamp_ntz")) \
             .withColumn("_seen", F.lit(None).cast("timestamp_ntz"))
-    hosts = hosts.withColumn("_late", F.col("_seen").isNotNull() & (F.col("t0") <= F.col("_seen"))).persist()
-    try:
-        on_time = hosts.filter(~F.col("_late"))
-        samples = new.join(on_time.select("host"), "host", "left_semi")
-        seeds = on_time.filter(F.col("_accepted").isNotNull()).select("host", F.col("_accepted").alias("record_date"))
-        late = hosts.filter(F.col("_late")).select("host", "t0")
-        if not late.isEmpty():
-            # throttle late hosts again from t0 over their stored samples, continuing from
-            # the last time accepted before t0
-            stored = read_batches(spark, out, "samples", batch_id).drop("batch")
-            samples = samples.unionByName(stored.join(late, "host").filter(F.col("snapshot_ts") >= F.col("t0"))
-                                          .drop("t0"))
-            times = resolved_batches(read_batches(spark, out, "accepted").filter(F.col("batch") < batch_id),
-                                     marks, "snapshot_ts")
-            before = times.join(late, "host").filter(F.col("snapshot_ts") < F.col("t0")) \
-                .groupBy("host").agg(F.max("snapshot_ts").alias("record_date"))
-            seeds = seeds.unionByName(before)
-        accepted = fleet.accepted_times(samples, seeds)
-        write_batch(accepted, out, "accepted", batch_id)
-        taken = spark.read.parquet(f"{out}/accepted/batch={batch_id}")
-        write_batch(fleet.history_rows(samples, taken), out, "history", batch_id)
-        # the commit: a batch's rows count only once its marks are written
-        newest = taken.groupBy("host").agg(F.max("snapshot_ts").alias("_taken"))
-        late_seed = seeds.groupBy("host").agg(F.max("record_date").alias("_seed"))
-        commit = (hosts.join(newest, "host", "left").join(late_seed, "host", "left")
-                  .select("host", "t0", F.coalesce("_taken", "_seed").alias("last_accepted"),
-                          F.greatest("_seen", "_newest").alias("last_seen")))
-        write_batch(commit, out, "marks", batch_id)
-    finally:
-        hosts.unpersist()
+    hosts = stored_batch(hosts.withColumn("_late", F.col("_seen").isNotNull() & (F.col("t0") <= F.col("_seen"))), out, "_hosts", batch_id)
+    on_time = hosts.filter(~F.col("_late"))
+    samples = new.join(on_time.select("host"), "host", "left_semi")
+    seeds = on_time.filter(F.col("_accepted").isNotNull()).select("host", F.col("_accepted").alias("record_date"))
+    late = hosts.filter(F.col("_late")).select("host", "t0")
+    if not late.isEmpty():
+        # throttle late hosts again from t0 over their stored samples, continuing from
+        # the last time accepted before t0
+        stored = read_batches(spark, out, "samples", batch_id).drop("batch")
+        samples = samples.unionByName(stored.join(late, "host").filter(F.col("snapshot_ts") >= F.col("t0"))
+                                      .drop("t0"))
+        times = resolved_batches(read_batches(spark, out, "accepted").filter(F.col("batch") < batch_id),
+                                 marks, "snapshot_ts")
+        before = times.join(late, "host").filter(F.col("snapshot_ts") < F.col("t0")) \
+            .groupBy("host").agg(F.max("snapshot_ts").alias("record_date"))
+        seeds = seeds.unionByName(before)
+    seeds = stored_batch(seeds, out, "_seeds", batch_id)
+    accepted = fleet.accepted_times(samples, seeds)
+    taken = stored_batch(accepted, out, "accepted", batch_id)
+    write_batch(fleet.history_rows(samples, taken), out, "history", batch_id)
+    # the commit: a batch's rows count only once its marks are written
+    newest = taken.groupBy("host").agg(F.max("snapshot_ts").alias("_taken"))
+    late_seed = seeds.groupBy("host").agg(F.max("record_date").alias("_seed"))
+    commit = (hosts.join(newest, "host", "left").join(late_seed, "host", "left")
+              .select("host", "t0", F.coalesce("_taken", "_seed").alias("last_accepted"),
+                      F.greatest("_seen", "_newest").alias("last_seen")))
+    write_batch(commit, out, "marks", batch_id)
 
 
 # ---------------------------------------------------------------- log ingest

@@ -192,3 +192,14 @@ def test_node_health_keeps_its_state_in_few_partitions(spark, tmp_path):
         spark.conf.set("spark.sql.shuffle.partitions", usual)
     stores = [name for name in os.listdir(out / "_checkpoint" / "state" / "0") if name.isdigit()]
     assert 0 < len(stores) <= max(jobs.LEAST_PARTITIONS, spark.sparkContext.defaultParallelism)
+
+
+def test_size_history_stores_samples_in_few_files(spark, tmp_path):
+    out, usual = tmp_path / "out", spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        jobs.stream_size_history(spark, data_root("sf0.01"), out=str(out))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", usual)
+    files = [name for name in os.listdir(out / "samples" / "batch=0") if name.endswith(".parquet")]
+    assert 0 < len(files) <= spark.sparkContext.defaultParallelism
