@@ -18,7 +18,7 @@ def documents(spark: SparkSession, root: str, *columns: str) -> DataFrame:
 
 def quality_rules(spark: SparkSession, root: str) -> DataFrame:
     """Word counts, repetition, perplexity and the resulting verdict on every document."""
-    scored = perplexity.perplexity_rules(documents(spark, root, "doc_id", "text", "lang"))
+    scored = perplexity.perplexity_rules(documents(spark, root, "doc_id", "text", "lang"), keep_text=False)
     return scored.select("doc_id", *perplexity.COUNTS, "base_failed", "kept", "log_perplexity")
 
 

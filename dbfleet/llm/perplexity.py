@@ -6,15 +6,16 @@ count as one character, and so do punctuation marks and the marks in ``SYMBOLS``
 gram is the number that its symbols make.  Spark counts the grams of all texts and, from
 those, the different characters before each shorter gram.
 
-Each task of the scoring needs the whole model, so it holds only grams that matter: a gram
-must make up ``LEAST_SHARE`` of all grams, where a script's own share counts for it with its
-square root, so that a rare script keeps a model too.  With 32 scripts that makes 5.7 /
-``LEAST_SHARE`` grams of each length at the very most, whatever the corpus.  Grams of three characters or more
-must also occur twice, or else any text would know its own.  What is left out goes to the shorter grams.
-The model is kept as arrays sorted by gram.
+Every gram of every text gets its exact probability, however rare it is.  Each task of the
+scoring holds the contexts that are used most for their size, with all grams after them: at
+most ``HELD`` entries of each length, whatever the corpus.  The grams whose context it does not hold are
+looked up by a join with the table of all grams, and their scores are added to their text's.
+
+A count of one leaves a gram of three characters or more wholly to the shorter grams, or else
+any text would know its own.
 
 Perplexity is taken per character of a text's words, so that stretches of symbols between
-the words count against a text.  A second pass takes its quartiles for each language.  A
+the words count against a text.  Its quartiles are taken for each language.  A
 document is kept if it passes the base rules (``MIN_WORDS`` words at least, and at most ``MAX_REPEATED``
 percent of its words in repeated three-word windows) and its log-perplexity lies within
 ``BAND`` times the distance between quartile and median, on either side of the median; texts
@@ -32,7 +33,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BooleanType, DoubleType, LongType, StructField, StructType
 
 from dbfleet.llm import textbytes as tb
 from dbfleet.llm.tables import stored
@@ -48,8 +49,7 @@ SYMBOLS = b"#*$%&|<>"
 ORDER = 5
 BITS = 12
 HASHED_FROM = 0xC00
-SCRIPT_BITS = 7  # symbols that differ only in these bits belong to one script
-LEAST_SHARE = 2.0 ** -20
+HELD = 1 << 19  # contexts and grams of each length that a scoring task holds
 START = 10  # the newline, which also stands before a text's first character
 # A text of fewer words has a wider band: its mean strays by the square root of its length.
 STEADY_WORDS = 200
@@ -130,10 +130,10 @@ def gram_counts(docs: DataFrame, text: str = "text") -> DataFrame:
 
 @dataclass
 class Level:
-    """The model's grams of one length, sorted, with their log10 probabilities after their context.
+    """Grams of one length, sorted, with their log10 probabilities after their context.
 
-    ``contexts`` are the grams' different contexts, sorted; ``left`` is the log10 weight that
-    each leaves to the shorter grams.
+    ``contexts`` are the contexts held, sorted, each with all its grams; ``left`` is the
+    log10 weight that each leaves to the shorter grams.
     """
 
     grams: np.ndarray
@@ -142,6 +142,12 @@ class Level:
     left: np.ndarray
 
 
+class Model(list[Level]):
+    """The levels that a task holds, shortest grams first, and the table of all longest grams: (gram, score)."""
+
+    scores: DataFrame
+
+
 def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Place of each key, and whether it is there."""
     if not len(sorted_keys):
@@ -151,65 +157,62 @@ def _find(sorted_keys: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.nda
 
 
 def log_probability(levels: list[Level], grams: np.ndarray) -> np.ndarray:
-    """log10 probability of each gram's last character after the others; shorter grams stand in for unknown ones."""
+    """log10 probability of each gram's last character after the others; NaN if the levels don't hold what it takes."""
     if not levels:
         return np.full(len(grams), -BITS * np.log10(2))
     level = levels[-1]
     at, known = _find(level.grams, grams)
-    out = np.zeros(len(grams))
+    out = np.full(len(grams), np.nan)
     out[known] = level.scores[at[known]]
-    rest = grams[~known]
-    if len(rest):
-        at, found = _find(level.contexts, rest >> BITS)
-        weight = np.zeros(len(rest))
-        weight[found] = level.left[at[found]]
-        shorter, where = np.unique(rest & ((1 << BITS * (len(levels) - 1)) - 1), return_inverse=True)
-        out[~known] = weight + log_probability(levels[:-1], shorter)[where]
+    at, held = _find(level.contexts, grams >> BITS)
+    held &= ~known
+    if held.any():
+        shorter, where = np.unique(grams[held] & ((1 << BITS * (len(levels) - 1)) - 1), return_inverse=True)
+        out[held] = level.left[at[held]] + log_probability(levels[:-1], shorter)[where]
     return out
 
 
-def level_of(levels: list[Level], grams: np.ndarray, shares: np.ndarray) -> Level:
-    """The next longer level over ``levels`` from grams and their discounted shares after their context."""
-    order = np.argsort(grams)
-    grams, shares = grams[order], shares[order]
-    contexts, where = np.unique(grams >> BITS, return_inverse=True)
-    left = np.maximum(1 - np.bincount(where, shares, len(contexts)), 1e-9)
-    shorter = 10 ** log_probability(levels, grams & ((1 << BITS * len(levels)) - 1))
-    return Level(grams, np.log10(shares + left[where] * shorter).astype(np.float32), contexts, np.log10(left).astype(np.float32))
+def held_level(scores: DataFrame, contexts: DataFrame) -> Level:
+    """The contexts used most for the entries that they take, ``HELD`` entries at most, with their grams."""
+    sizes = contexts.groupBy("use").agg(F.sum(F.col("known") + 1).alias("entries")).orderBy(F.desc("use")).collect()
+    fits = np.cumsum([r.entries for r in sizes]) <= HELD
+    used = F.col("use").isin([r.use for r, fit in zip(sizes, fits) if fit])
+    grams = scores.where(used & F.col("known")).select("gram", "score").toArrow().sort_by("gram")
+    held = contexts.where(used).select("context", F.log10("left").cast("float").alias("left")).toArrow().sort_by("context")
+    return Level(*(table[c].to_numpy() for table in (grams, held) for c in table.column_names))
 
 
-def fit(counted: DataFrame) -> list[Level]:
+def fit(counted: DataFrame) -> Model:
     """Modified Kneser-Ney estimates from the counts of the longest grams, (gram, n).
 
     Shorter grams count the different characters before them, not their occurrences.  The
     three discounts of a length follow from how many grams have counts 1 to 4.
     """
-    kept = []
-    for order in range(ORDER, 0, -1):
-        script = F.shiftright(F.col("gram").bitwiseAND((1 << BITS) - 1), SCRIPT_BITS)
-        sizes = counted.groupBy(script.alias("script")).agg(
-            F.sum("n").alias("n"), *(F.count_if(F.col("n") == k).alias(f"n{k}") for k in (1, 2, 3, 4))).collect()
-        n = [max(1, sum(r[f"n{k}"] for r in sizes)) for k in (1, 2, 3, 4)]
+    shorter_by = lambda order: F.col("gram").bitwiseAND((1 << BITS * order) - 1)
+    counts = [counted]
+    for order in range(ORDER - 1, 0, -1):
+        counts.append(stored(counts[-1].groupBy(shorter_by(order).alias("gram")).agg(F.count("*").alias("n")), f"grams-{order}"))
+    model = Model()
+    for order, counted in enumerate(reversed(counts), 1):
+        n = [max(1, x) for x in counted.agg(*(F.count_if(F.col("n") == k) for k in (1, 2, 3, 4))).first()]
         y = n[0] / (n[0] + 2 * n[1])
         cut = np.clip([1 - 2 * y * n[1] / n[0], 2 - 3 * y * n[2] / n[1], 3 - 4 * y * n[3] / n[2]], 0.1, [0.9, 1.8, 2.7]).tolist()
-        total = sum(r["n"] for r in sizes)
-        least = F.create_map(*(F.lit(x) for r in sizes for x in (r["script"], LEAST_SHARE * (r["n"] * total) ** 0.5))) if sizes else F.lit(None)
-        context = F.shiftright("gram", BITS)
-        totals = counted.groupBy(context.alias("context")).agg(F.sum("n").alias("total"))
-        often = counted.where(F.col("n") >= (2 if order > 2 else 1))
-        if sizes:
-            often = often.where(F.col("n") >= least[script])
-        discount = F.when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1]).otherwise(cut[2])
-        found = (often.withColumn("context", context).join(totals, "context")
-                 .select("gram", ((F.col("n") - discount) / F.col("total")).alias("share")).toArrow())
-        kept.append((found["gram"].to_numpy(), found["share"].to_numpy()))
+        if order > 2:
+            cut[0] = 1.0
+        kept = F.col("n") - F.when(F.col("n") == 1, cut[0]).when(F.col("n") == 2, cut[1]).otherwise(cut[2])
+        counted = counted.select("gram", F.shiftright("gram", BITS).alias("context"), "n", kept.alias("kept"))
+        contexts = counted.groupBy("context").agg(F.sum("n").alias("total"), F.sum("kept").alias("kept"), F.count_if(F.col("kept") > 0).alias("known"))
+        contexts = stored(contexts.select("context", "total", "known", F.greatest(1 - F.col("kept") / F.col("total"), F.lit(1e-9)).alias("left"),
+                                          F.floor(4 * F.log2(F.col("total") / (F.col("known") + 1))).alias("use")), f"contexts-{order}")
+        scores = counted.join(contexts.drop("known"), "context")
         if order > 1:
-            counted = stored(counted.groupBy(F.col("gram").bitwiseAND((1 << BITS * (order - 1)) - 1).alias("gram"))
-                             .agg(F.count("*").alias("n")), f"grams-{order - 1}")
-    levels: list[Level] = []
-    for grams, shares in reversed(kept):
-        levels.append(level_of(levels, grams, shares))
-    return levels
+            scores = scores.join(model.scores.select(F.col("gram").alias("shorter"), F.col("score").alias("after")), shorter_by(order - 1) == F.col("shorter"))
+        else:
+            scores = scores.withColumn("after", F.lit(-BITS * np.log10(2).item()))
+        score = F.log10(F.col("kept") / F.col("total") + F.col("left") * F.pow(F.lit(10.0), "after"))
+        model.scores = stored(scores.select("gram", score.cast("float").alias("score"), (F.col("kept") > 0).alias("known"), "use"), f"scores-{order}")
+        model.append(held_level(model.scores, contexts))
+    return model
 
 
 def text_counts(texts: tb.Texts) -> list[np.ndarray]:
@@ -244,11 +247,14 @@ def text_counts(texts: tb.Texts) -> list[np.ndarray]:
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 MEASURES = StructType([*(StructField(c, LongType()) for c in COUNTS), StructField("base_failed", BooleanType()),
-                       StructField("log_perplexity", DoubleType())])
+                       StructField("_likelihood", DoubleType()), StructField("_rare", ArrayType(LongType()))])
 
 
 def measure(docs: DataFrame, model, text: str = "text") -> DataFrame:
-    """Append the counts, the base rules' verdict and the log10 perplexity of each text."""
+    """Append the counts, the base rules' verdict, the log10 likelihood of each text and the grams that it leaves out.
+
+    These are the grams for which ``model``, a broadcast list of levels, doesn't hold what it takes.
+    """
     def start():
         levels = model.value
 
@@ -256,23 +262,42 @@ def measure(docs: DataFrame, model, text: str = "text") -> DataFrame:
             counts = text_counts(texts)
             codes, n = gram_codes(texts)
             grams, where = np.unique(codes, return_inverse=True)
-            likelihood = tb.sums(log_probability(levels, grams)[where], n)
+            scores = log_probability(levels, grams)[where]
+            rare = np.isnan(scores)
+            ends = np.concatenate([[0], np.cumsum(tb.sums(rare.astype(np.int64), n))]).astype(np.int32)
             failed = (counts[0] < MIN_WORDS) | (100 * counts[4] > MAX_REPEATED * counts[0])
-            return [*counts, failed, -likelihood / np.maximum(counts[1], 1)]
+            return [*counts, failed, tb.sums(np.where(rare, 0, scores), n), pa.ListArray.from_arrays(ends, codes[rare])]
         return of
 
     return tb.append_columns(docs, text, MEASURES, start)
 
 
-def perplexity_rules(docs: DataFrame, text: str = "text", lang: str = "lang", band: float = BAND) -> DataFrame:
-    """Append the counts, ``log_perplexity`` and ``kept`` to every document."""
-    model = docs.sparkSession.sparkContext.broadcast(fit(stored(gram_counts(docs, text), "grams")))
-    usual = (measure(docs.select(text, lang), model, text).where("not base_failed").groupBy(F.col(lang).alias("_lang"))
+def with_perplexity(docs: DataFrame, text: str = "text", keep_text: bool = True) -> DataFrame:
+    """Append the counts, the base rules' verdict and ``log_perplexity`` to every document."""
+    model = fit(stored(gram_counts(docs, text), "grams"))
+    numbered = docs.drop("log_perplexity").withColumn("_row", F.monotonically_increasing_id())
+    measured = measure(numbered, docs.sparkSession.sparkContext.broadcast(list(model)), text)
+    measured = stored(measured if keep_text else measured.drop(text), "measures")
+    rare = measured.select("_row", F.explode("_rare").alias("gram")).join(model.scores, "gram")
+    # As a stored table the sums have a known size, by which Spark chooses the join.
+    rare = stored(rare.groupBy("_row").agg(F.sum("score").alias("_rest")), "rare-grams")
+    likelihood = F.col("_likelihood") + F.coalesce("_rest", F.lit(0.0))
+    return (measured.drop("_rare").join(rare, "_row", "left")
+            .withColumn("log_perplexity", -likelihood / F.greatest(F.lit(1), F.col("word_chars")))
+            .drop("_row", "_likelihood", "_rest"))
+
+
+def perplexity_rules(docs: DataFrame, text: str = "text", lang: str = "lang", band: float = BAND, keep_text: bool = True) -> DataFrame:
+    """Append the counts, ``log_perplexity`` and ``kept`` to every document.
+
+    Without ``keep_text`` the result lacks the text column, which then isn't stored on the way.
+    """
+    scored = with_perplexity(docs.drop("kept"), text, keep_text)
+    usual = (scored.where("not base_failed").groupBy(F.col(lang).alias("_lang"))
              .agg(F.percentile_approx("log_perplexity", [0.25, 0.5, 0.75], 10_000).alias("_q")))
     reach = lambda a, b: F.greatest(F.lit(LEAST_REACH), band * (F.col("_q")[b] - F.col("_q")[a]))
     # As a stored table the bands have a known size, by which Spark chooses the join.
     bands = stored(usual.select("_lang", F.col("_q")[1].alias("_middle"), reach(0, 1).alias("_below"), reach(1, 2).alias("_above")), "bands")
-    scored = measure(docs, model, text).drop("kept")
     room = F.sqrt(F.greatest(F.lit(1.0), STEADY_WORDS / F.greatest(F.lit(1), F.col("n_words"))))
     off = F.col("log_perplexity") - F.col("_middle")
     usual_text = off.between(-room * F.col("_below"), room * F.col("_above"))

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -66,6 +68,46 @@ def test_character_model_adds_up(spark, texts):
         assert abs((10 ** perplexity.log_probability(levels, context << perplexity.BITS | after)).sum() - 1) < 1e-3
 
 
+def gram_chances(counts: Counter) -> dict[int, float]:
+    """Kneser-Ney probability of every gram, computed gram by gram."""
+    levels = [counts]
+    for order in range(perplexity.ORDER - 1, 0, -1):
+        levels.append(Counter(g & ((1 << perplexity.BITS * order) - 1) for g in levels[-1]))
+    chances = {}
+    for order, counts in enumerate(reversed(levels), 1):
+        n = [max(1, sum(c == k for c in counts.values())) for k in (1, 2, 3, 4)]
+        y = n[0] / (n[0] + 2 * n[1])
+        off = [min(max(k - (k + 1) * y * n[k] / n[k - 1], 0.1), 0.9 * k) for k in (1, 2, 3)]
+        kept = {g: c - (1 if c == 1 and order > 2 else off[min(c, 3) - 1]) for g, c in counts.items()}
+        total, used = Counter(), Counter()
+        for g, c in counts.items():
+            total[g >> perplexity.BITS] += c
+            used[g >> perplexity.BITS] += kept[g]
+        shorter = (1 << perplexity.BITS * (order - 1)) - 1
+        chances = {g: kept[g] / total[g >> perplexity.BITS] + max(1 - used[g >> perplexity.BITS] / total[g >> perplexity.BITS], 1e-9)
+                   * (chances[g & shorter] if order > 1 else 2.0 ** -perplexity.BITS) for g in counts}
+    return chances
+
+
+def test_rare_grams_have_their_exact_probability(spark, monkeypatch):
+    """Two texts share words that make up less than a millionth of all text; tasks hold few grams."""
+    monkeypatch.setattr(perplexity, "HELD", 300, raising=False)
+    rnd = random.Random(5)
+    common = [prose(rnd, 400) for _ in range(4)]
+    rare = [" ".join(rnd.sample(["quixotry", "vexillum", "zugzwang", "jackdaw", "fjord", "kyphosis"], 6) + prose(rnd, 60).split()) for _ in range(2)]
+    times = 4_000_000 // sum(map(len, common))
+    codes = lambda t: perplexity.gram_codes(textbytes.Texts(np.frombuffer(t.encode(), np.uint8), np.array([0, len(t.encode())])))[0].tolist()
+    counts = Counter()
+    for t, n in [*((t, times) for t in common), *((t, 1) for t in rare)]:
+        for g in codes(t):
+            counts[g] += n
+    chances = gram_chances(counts)
+    rows = [(i, t, "en") for i, t in enumerate([*rare, *common * times])]
+    got = perplexity.perplexity_rules(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    for r in got.where("doc_id < 6").select("text", "word_chars", "log_perplexity").collect():
+        assert abs(r.log_perplexity + sum(math.log10(chances[g]) for g in codes(r.text)) / r.word_chars) < 1e-5
+
+
 def test_junk_of_known_letters_is_rejected(spark):
     """Random letters of a script and clean text in it have the same letters and word lengths."""
     rnd = random.Random(8)
