@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dbfleet.llm import jobs, long_repeats, near_copies, packing, perplexity, toxicity
-from dbfleet.llm.tables import stored
+from dbfleet.llm.tables import picked, stored
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that are short, repetitive or of unusual perplexity for their language."""
-    return perplexity.perplexity_rules(docs).where("kept").select(docs.columns)
+    marked = docs.withColumn("_row_key", F.xxhash64("doc_id", "text", "lang"))
+    ruled = perplexity.perplexity_rules(marked.select("_row_key", "text", "lang"), keep_text=False)
+    return picked(marked, "_row_key", ruled.select("_row_key", F.col("kept").alias("wanted"))).select(docs.columns)
 
 
 def toxic_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from dbfleet.llm import textbytes as tb
-from dbfleet.llm.tables import stored
+from dbfleet.llm.tables import picked, stored
 
 WORDS = 5
 THRESHOLD = (80, 100)
@@ -448,5 +448,5 @@ def one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text") -> Dat
     """
     marked = docs.withColumn("_copy", F.xxhash64(key, text))
     groups = near_copies(marked.select(F.struct(key, "_copy").alias("_key"), text), "_key", text)
-    chosen = groups.where(F.col("_key").eqNullSafe(F.col("component_id"))).select("_key._copy").distinct()
-    return marked.join(chosen, "_copy", "left_semi").dropDuplicates(["_copy"]).select(docs.columns)
+    verdicts = groups.select("_key._copy", F.col("_key").eqNullSafe(F.col("component_id")).alias("wanted"))
+    return picked(marked, "_copy", verdicts, once=True).select(docs.columns)

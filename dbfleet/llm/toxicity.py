@@ -13,6 +13,7 @@ among the labelled ones, as the softmax sees it.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -31,10 +32,30 @@ SCALE = np.float32(10)
 # Training takes at most so many texts with labels 0 and 1, and so many bytes of them.
 PER_CLASS = (3400, 1700)
 MAX_BYTES = 48 << 20
-Bag = tuple[np.ndarray, np.ndarray]  # gram buckets and their weights
 SCORES = StructType([StructField("score", DoubleType()), StructField("predicted", IntegerType())])
 
 
+@dataclass
+class Bags:
+    """The gram buckets of texts, end to end, with their weights in each text's mean.
+
+    A few long arrays, not some for every text: the driver gets their memory back after training.
+    """
+
+    buckets: np.ndarray
+    weights: np.ndarray
+    sizes: np.ndarray
+
+    @staticmethod
+    def joined(parts: Iterable[Bags]) -> Bags:
+        buckets, weights, sizes = bytearray(), bytearray(), [np.zeros(0, np.int64)]
+        for part in parts:
+            buckets += part.buckets.tobytes()
+            weights += part.weights.tobytes()
+            sizes.append(part.sizes)
+        return Bags(np.frombuffer(buckets, np.uint16), np.frombuffer(weights, np.float32), np.concatenate(sizes))
+
+
 @dataclass
 class Words:
     """Lower-cased words of a slice, one mark before and after each, and where they lie."""
@@ -67,7 +88,7 @@ def marked_words(texts: tb.Texts) -> Words:
     return Words(data, begin, begin + size, per_text)
 
 
-def text_bags(texts: tb.Texts) -> list[Bag]:
+def text_bags(texts: tb.Texts) -> Bags:
     """For each text the buckets of its grams and their weights in the text's mean."""
     words = marked_words(texts)
     owner = np.repeat(np.arange(len(texts)), words.per_text)
@@ -85,10 +106,10 @@ def text_bags(texts: tb.Texts) -> list[Bag]:
     key, place = np.unique(owner[word] * BUCKETS + bucket, return_inverse=True)
     weights = np.bincount(place, weight[word], len(key)).astype(np.float32)
     cut = np.searchsorted(key, np.arange(len(texts) + 1) * BUCKETS)
-    return [((key[a:b] % BUCKETS).astype(np.int32), weights[a:b]) for a, b in zip(cut[:-1], cut[1:])]
+    return Bags((key % BUCKETS).astype(np.uint16), weights, np.diff(cut))
 
 
-def train(bags: list[Bag], toxic: np.ndarray, shares: np.ndarray, epochs: int = 20, batch: int = 64,
+def train(bags: Bags, toxic: np.ndarray, shares: np.ndarray, epochs: int = 20, batch: int = 64,
           rate: float = 0.1, seed: int = 1) -> tuple[np.ndarray, float]:
     """Learn gram vectors and softmax together, by gradient steps of adaptive size.
 
@@ -100,12 +121,13 @@ def train(bags: list[Bag], toxic: np.ndarray, shares: np.ndarray, epochs: int =
     softmax = np.where(np.arange(WIDTH)[:, None] % 2 == [0, 1], 1, -1).astype(np.float32)
     bias = np.zeros(2, np.float32)
     slope_mean, square_mean, step = np.zeros_like(vectors), np.zeros_like(vectors), 0
+    starts = np.cumsum(bags.sizes) - bags.sizes
     for _ in range(epochs):
-        order = rng.permutation([k for k, b in enumerate(bags) if len(b[0])])
+        order = rng.permutation(np.flatnonzero(bags.sizes))
         for rows in np.split(order, range(batch, len(order), batch)) if len(order) else []:
-            grams = np.concatenate([bags[r][0] for r in rows])
-            weights = np.concatenate([bags[r][1] for r in rows]) * SCALE
-            sizes = np.array([len(bags[r][0]) for r in rows])
+            sizes = bags.sizes[rows]
+            at = tb.spread(starts[rows], sizes)
+            grams, weights = bags.buckets[at], bags.weights[at] * SCALE
             means = np.stack([np.add.reduceat(v[grams] * weights, np.cumsum(sizes) - sizes) for v in vectors], 1)
             logits = means @ softmax + bias
             error = np.exp(logits - logits.max(1, keepdims=True))
@@ -143,7 +165,7 @@ def toxicity_scores(docs: DataFrame, labelled: DataFrame, labels: DataFrame, key
                     label: str = "toxic", text: str = "text") -> DataFrame:
     """Append ``score`` and ``predicted`` to ``docs``; learns from ``labelled`` texts alone."""
     sample = labelled_sample(labelled, labels, key, label, PER_CLASS, MAX_BYTES, text)
-    bags = [bag for texts in tb.text_slices(sample.texts, 1 << 19) for bag in text_bags(texts)]
+    bags = Bags.joined(text_bags(texts) for texts in tb.text_slices(sample.texts, 1 << 16))
     model = docs.sparkSession.sparkContext.broadcast(train(bags, sample.labels, sample.shares))
 
     def start():

@@ -13,10 +13,11 @@ import numpy as np
 import pyarrow as pa
 import pytest
 import sentencepiece
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from dbfleet.llm import (lattice, licences, line_quality, long_repeats, near_copies, neighbours, packing, perplexity, sentencepieces,
-                         textbytes, toxicity)
+                         tables, textbytes, toxicity)
 
 TOKENIZERS = os.environ["TOKENIZER_DIR"]
 ODD = [None, "", " ", "\n\n", "a", "Ä b\tc", "x" * 3000, "one two three four", "😀 日本　語 \x1c end ", "a\n \nb"]
@@ -359,6 +360,30 @@ def test_classifiers_on_held_out_texts(spark, label, score):
     assert len(odd) == len(ODD) and odd.score.between(0, 1).all()
 
 
+def test_kept_texts_stay_in_their_partition(spark):
+    """Ids 9, 19, ... copy the text before them; 0, 40, ... come twice."""
+    rows = spark.range(0, 400, 1, 4).selectExpr("id AS doc_id", "id div 100 AS home", "id - int(id % 10 = 9) AS seed", "explode(sequence(1, 1 + int(id % 40 = 0)))")
+    docs = rows.selectExpr("doc_id", "home", "array_join(transform(sequence(1, 60), k -> hex(hash(seed, k))), ' ') AS text")
+    got = near_copies.one_of_each(docs).withColumn("now", F.spark_partition_id()).toPandas()
+    assert sorted(got.doc_id) == [i for i in range(400) if i % 10 != 9]
+    assert (got.now == got.home).sum() >= 340
+
+
+@pytest.mark.parametrize("bits", [1 << 25, 1 << 6])
+def test_picked_rows_whatever_the_filter_holds(spark, monkeypatch, bits):
+    monkeypatch.setattr(tables, "FILTER_BITS", bits)
+    docs = spark.range(600).selectExpr("id", "xxhash64(id % 500) AS mark")
+    verdicts = docs.selectExpr("mark", "mark % 5 != 0 AS wanted")
+    expected = docs.where("mark % 5 != 0").toPandas()
+    assert sorted(tables.picked(docs, "mark", verdicts).toPandas().id) == sorted(expected.id)
+    assert sorted(tables.picked(docs, "mark", verdicts, once=True).toPandas().mark) == sorted(set(expected.mark))
+
+
+def test_training_grams_of_slices_join(texts):
+    whole, parts = (toxicity.Bags.joined(map(toxicity.text_bags, textbytes.text_slices(pa.array(texts), size))) for size in (1 << 30, 500))
+    assert whole.sizes.sum() == len(whole.buckets) and all(np.array_equal(getattr(whole, c), getattr(parts, c)) for c in ("buckets", "weights", "sizes"))
+
+
 def test_empty_tables(spark):
     none = frame(spark, ["x"]).limit(0)
     assert perplexity.perplexity_rules(none).count() == near_copies.near_copies(none).count() == long_repeats.remove_repeats(none).count() == 0
