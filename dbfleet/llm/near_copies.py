op8_parity_sketch_join: near copies are joined on fewer, fuller parts

Symptom: Finding near-duplicate texts shuffled 204 MB for 0.1 GB of text but 1319 MB for 0.51 GB, a growth power of 1.16.
Evidence: Every text was joined on all its parts. Parts of one or two shingles agree between unrelated texts, and such pairs grow faster than the data; their sketches and whole shingle sets then went through further joins.
Fix: How many shingles can differ is now bounded by the text's own size, not by its size band, and a text joins on that many parts plus two, the fullest first. Similar texts still share at least two of them, so no link is lost.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 692 -> 667 s, shuffle 1.60 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 3.89 -> 3.38 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 76 -> 72 MB; at 6 GB of input CPU 4942 -> 3992 s, shuffle 23.38 -> 10.75 GB, spill 0.00 -> 0.00 GB, read 39.36 -> 34.73 GB, longest task 39 -> 26 s, peak JVM execution memory of a task 252 -> 159 MB; with hot keys, at 0.6 GB of input CPU 654 -> 573 s, shuffle 0.71 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.10 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 111 -> 111 MB.

@@ -5,11 +5,12 @@ shingles are dealt over parts by hash, and each part keeps the XOR of its shingl
 differing shingle changes one part, so the number of parts that differ is a lower bound of
 the symmetric difference of two sets.  Sets with a Jaccard similarity of ``THRESHOLD`` or
 more differ in at most D shingles, D depending on their sizes; with more than D parts in use they
-agree on one, and joining on the parts' values finds them.  A text whose shingles fill
-too few parts also joins on its single shingles.
+agree on one, and joining on the parts' values finds them.  D + ``SURPLUS`` parts of each text are
+enough for that; its fullest ones are taken, since texts that aren't similar seldom agree on them.  A text
+whose shingles fill too few parts also joins on its single shingles.
 
 Equal sets are one node from the start.  Of a group of up to ``NEAR`` sets with one part's
-value, every pair is a candidate.  Similar sets agree on more parts than one: on all but D of those in use.
+value, every pair is a candidate.  Similar sets agree on more parts than one: on all but D of those taken.
 So a set whose values lie in few large groups meets its partners in small ones, and leaves
 the large groups; the others stay in as many of them as it takes to share one with every partner.
 There each set first meets its ``NEXT`` successors and the group's most connected member,
@@ -39,6 +40,8 @@ WORDS = 5
 THRESHOLD = (80, 100)
 NEAR = 12
 NEXT = 2
+# Parts of a set that are joined on beyond the number in which a similar set can differ.
+SURPLUS = 2
 BLOCK = 2048
 # Sketches that one task compares.
 CELL_ROWS = 100_000
@@ -113,26 +116,35 @@ def part_values(shingles: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np
     keep, total = THRESHOLD
     edges = size_bands(int(sizes.max(initial=1)))
     own = np.searchsorted(edges, sizes)
+    # Shingles in which a similar set can differ: it has at most total / keep times as many.
+    reach = (sizes + sizes * total // keep) * (total - keep) // (total + keep)
     owner = np.repeat(np.arange(len(sizes)), sizes)
     keys, sets, spares = [], [], []
     for step in (0, 1):
         # A larger partner in the next band is possible from this size on.
-        used = (sizes > 0) & ((step == 0) | (total * sizes >= keep * (edges[own] + 1)))
+        used = (reach > 0) & ((step == 0) | (total * sizes >= keep * (edges[own] + 1)))
         band = np.where(used, own + step, 0)
         differ = (2 * edges[band] * (total - keep)) // (total + keep)
         used &= differ > 0  # else only equal sets are similar
         parts = np.where(used, differ + differ // 4 + 2, 0)
+        differ = np.minimum(differ, reach)
         base = np.cumsum(parts) - parts
         at = np.flatnonzero(used[owner])
         h, o = shingles[at], owner[at]
         part = ((h >> np.uint64(32)) * parts[o].astype(np.uint64)) >> np.uint64(32)
         value = np.zeros(int(parts.sum()), np.uint64)
-        np.bitwise_xor.at(value, base[o] + part.astype(np.int64), h)
+        slot = base[o] + part.astype(np.int64)
+        np.bitwise_xor.at(value, slot, h)
         of = np.repeat(np.arange(len(sizes)), parts)
         place = np.arange(len(value)) - base[of]
         filled = np.flatnonzero(value)
         filling = np.bincount(of[filled], minlength=len(sizes))
         few = used & (filling <= differ)
+        # Parts that agree hold the same shingles, so similar sets have them in one order: the fullest first.
+        held = np.bincount(slot, minlength=len(value))
+        filled = filled[np.lexsort((-held[filled], of[filled]))]
+        first, filling = np.cumsum(filling) - filling, np.minimum(filling, differ + SURPLUS)
+        filled = filled[tb.spread(first, filling)]
         single = np.flatnonzero(few[o])
         mark = lambda o, place: tb.mix((band[o] * (1 << 32) + place + 1).astype(np.uint64))
         keys += [tb.mix(value[filled] + mark(of[filled], place[filled])), tb.mix(h[single] + mark(o[single], 1 << 31))]

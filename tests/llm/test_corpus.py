@@ -137,6 +137,24 @@ def test_near_copies_match_brute_force(spark, texts):
     assert [(got[i].n_shingles, got[i].component_id) for i in range(len(texts))] == [(len(s), g) for s, g in zip(sets, group)]
 
 
+def test_similar_sets_share_few_join_keys():
+    rnd = np.random.default_rng(5)
+    for n in [*range(1, 60), *range(60, 900, 7)]:
+        one = rnd.integers(1, 1 << 63, n, dtype=np.uint64)
+        cut, more = sorted(rnd.integers(0, n // 5 + 1, 2))[::rnd.choice([-1, 1])]
+        two = np.concatenate([one[cut:], rnd.integers(1, 1 << 63, more, dtype=np.uint64)])
+        sizes = np.array([n, 0, len(two)])
+        keys, sets, spares = near_copies.part_values(np.concatenate([one, two]), sizes)
+        assert not (sets == 1).any()
+        found = [{(int(s) & 3, int(s) >> 2): set(keys[(sets == k) & (spares == s)].tolist()) for s in np.unique(spares[sets == k])} for k in (0, 2)]
+        for kinds, size in zip(found, (n, len(two))):
+            # Two sets with a similarity of 0.8 differ in at most a quarter of the smaller one's shingles.
+            assert all(len(of_kind) <= size / 4 + 2 for (kind, _), of_kind in kinds.items() if kind < 2)
+        if cut + more and 100 * (n - cut) >= 80 * (n + more):
+            # Each may leave out all but one of the keys that it can spare.
+            assert any(len(a & b) >= max(1, spare_a, spare_b) for (_, spare_a), a in found[0].items() for (_, spare_b), b in found[1].items())
+
+
 def test_large_groups_miss_no_link(spark, monkeypatch):
     """Copies in one large group are linked even if no pair of neighbours in it was tried."""
     rnd = random.Random(8)
