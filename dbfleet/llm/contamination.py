op12_suffix_array_decontamination: only words that can match are sorted

Symptom: Looking for benchmark passages took 147 CPU seconds a GB of text, 135 of them in Python.
Evidence: A profile of single shards showed some 60 % of the time in sorting every word of every document five times for the suffix array, though 89 % of the words can't be part of a match.
Fix: Words without a neighbour that they also have in some benchmark item, and that aren't a whole item themselves, are left out of the suffix array. The search in it is unchanged, and so are the matches.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 303 -> 177 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 23 -> 11 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1793 -> 667 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 56 -> 20 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 179 -> 118 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,8 +2,9 @@
 
 Texts are compared by words (runs of letters, digits and characters beyond ASCII, A to Z in
 lower case).  Each task turns its documents, some ``SHARD_BYTES`` at a time, into a suffix
-array: all places where a word starts, sorted by the words from there on.  Every suffix of every
-benchmark item is then looked up in it by binary search.  Places that share ``WINDOW`` words with a
+array: the places where a word starts, sorted by the words from there on.  Words without a neighbour that they
+also have in some item can't be part of a match, so they are left out before sorting.  Every suffix of every
+benchmark item is then looked up in the array by binary search.  Places that share ``WINDOW`` words with a
 suffix lie side by side in the array; longer matches go on at the next word of both texts, so the
 array is only sorted that deep.
 
@@ -22,6 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -49,7 +51,10 @@ Span = tuple[np.ndarray, np.ndarray]  # lowest and highest rank that fits at eac
 
 @dataclass
 class Words:
-    """Hashes of the words of several texts, laid out with ``WINDOW`` empty places after each text."""
+    """Hashes of words of several texts, laid out with ``WINDOW`` empty places after each text.
+
+    The places of words that are left out are empty too.
+    """
 
     hashes: np.ndarray
     places: np.ndarray
@@ -65,7 +70,7 @@ class Words:
 
     @property
     def size(self) -> int:
-        return len(self.hashes) + WINDOW * len(self.per_text)
+        return int(self.per_text.sum()) + WINDOW * len(self.per_text)
 
     @property
     def first_places(self) -> np.ndarray:
@@ -135,6 +140,8 @@ class Items:
     words: Words
     starts: np.ndarray  # places of the suffixes that can match
     sizes: np.ndarray  # words that have to agree
+    pairs: pa.Array  # hashes of every two words in a row
+    single: pa.Array  # words that are a whole item
 
     @classmethod
     def of(cls, ids: list[str], texts: list[str]) -> Items:
@@ -142,12 +149,23 @@ class Items:
         words = Words.of(whole)
         size = np.minimum(words.per_text, WINDOW)
         count = np.where(size > 0, words.per_text - size + 1, 0)
-        return cls(pa.array(ids, pa.string()), words, tb.spread(words.first_places, count), np.repeat(size, count))
+        pairs, _ = tb.window_hashes(words.hashes, words.per_text, 2)
+        single = words.hashes[words.per_text[words.text_of] == 1]
+        return cls(pa.array(ids, pa.string()), words, tb.spread(words.first_places, count), np.repeat(size, count),
+                   pa.array(np.unique(pairs)), pa.array(np.unique(single)))
+
+    def matchable(self, words: Words) -> Words:
+        """The words that have a neighbour as in some item, or are a whole item; no others can match."""
+        pairs, at = tb.window_hashes(words.hashes, words.per_text, 2)
+        at = at[pc.is_in(pa.array(pairs), self.pairs).to_numpy(zero_copy_only=False)]
+        keep = pc.is_in(pa.array(words.hashes), self.single).to_numpy(zero_copy_only=False).copy()
+        keep[at] = keep[at + 1] = True
+        return Words(words.hashes[keep], words.places[keep], words.text_of[keep], words.per_text)
 
 
 def shard_matches(texts: tb.Texts, items: Items) -> tuple[np.ndarray, pa.Array]:
     """Number of words of each text and its matches, by start."""
-    words = Words.of(texts)
+    words = items.matchable(Words.of(texts))
     array = SuffixArray(words)
     first, count = (x[items.starts] for x in array.search(items.words))
     if count.sum() > PAIRS and len(texts) > 1:

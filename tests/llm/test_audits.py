@@ -8,10 +8,11 @@ import re
 from collections import Counter
 from itertools import permutations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from dbfleet.llm import contamination, fill_in_middle, filter_audit
+from dbfleet.llm import contamination, fill_in_middle, filter_audit, textbytes
 
 ODD = [None, "", " ", "\n\n", "a", "Ä b\tc", "x" * 3000, "one two three four", "😀 日本　語 \x1c end \x00", "a <P> mark"]
 
@@ -146,6 +147,25 @@ def test_benchmark_overlap(spark, monkeypatch, limit):
     assert left == {k for k, r in got.items() if not r.contaminated} and left
 
 
+def test_only_words_that_can_match_are_sorted(spark, monkeypatch):
+    rnd = random.Random(4)
+    text = lambda n: " ".join(rnd.choice("abcdefghijklmnopqrst") for _ in range(n))
+    items = [(1, "e"), (2, "b a"), (2, "b a"), (3, "q r s"), (4, text(12)), (5, text(30)), (6, ""), (None, None)]
+    docs = ODD + [text(rnd.randint(0, 40)) for _ in range(60)] + [f"{text(5)} {items[k][1]} {text(5)}" for k in (4, 5)] + [items[5][1][4:]] * 2
+    table = spark.createDataFrame([(k, t) for k, t in enumerate(docs)], "doc_id long, text string").repartition(2)
+    found = contamination.summarised(contamination.verbatim_matches(table, spark.createDataFrame(items, "item_id long, text string")))
+    for r in found.collect():
+        assert (r.n_words, r.n_hit, r.n_items, r.items_sha256, r.contaminated) == expected_overlap(docs[r.doc_id], items)
+
+    sizes, real = [], contamination.SuffixArray
+    monkeypatch.setattr(contamination, "SuffixArray", lambda words: sizes.append(len(words.hashes)) or real(words))
+    passage = " ".join(f"w{k}" for k in range(20))
+    (shard,) = textbytes.text_slices(pa.array([" ".join(f"other{k} w{k % 20}" for k in range(500)), f"before {passage} after"]))
+    counts, matches = contamination.shard_matches(shard, contamination.Items.of(["7"], [passage]))
+    assert sizes == [20] and counts.tolist() == [1000, 22]
+    assert matches.to_pylist() == [[], [{"item": "7", "start": 1, "length": 20, "item_start": 0}]]
+
+
 def test_longest_match_is_one_match(spark):
     item = " ".join(f"w{k}" for k in range(60))
     docs = spark.createDataFrame([(1, f"before {item} after"), (2, item[:120])], "doc_id long, text string")
